@@ -38,9 +38,9 @@ class Deployment:
         """Fit the model on the complete listings and save it in place of an older one."""
         SalesModel.fit(complete_listings(listings)).save(self.model)
 
-    def score(self, records: DataFrame) -> StreamJob:
+    def score(self, records: DataFrame, *, reset: bool = False) -> StreamJob:
         """The job that scores a stream with the model saved now and appends it to the table."""
-        return score_to_table(records, self.model, self.table, self.progress)
+        return score_to_table(records, self.model, self.table, self.progress, reset=reset)
 
     def report(self) -> DataFrame:
         """The live report on what the table holds now."""

@@ -27,7 +27,7 @@ _SUMMARY_DIMENSIONS = ("genre", "platform", "release_year")
 
 
 class MarketReport(NamedTuple):
-    """The four parts of the report, each for every genre choice."""
+    """The four parts of the report."""
 
     cards: DataFrame
     yearly_sales: DataFrame
@@ -36,7 +36,7 @@ class MarketReport(NamedTuple):
 
 
 def market_report(listings: DataFrame) -> MarketReport:
-    """Headline cards, yearly trend, top publishers and detail rows."""
+    """Headline cards, yearly trend, top publishers and detail rows, for every choice."""
     return MarketReport(
         headline_cards(listings),
         yearly_sales(listings),
@@ -45,6 +45,22 @@ def market_report(listings: DataFrame) -> MarketReport:
     )
 
 
+def report_page(listings: DataFrame, genre: str | None = None) -> MarketReport:
+    """The report for one genre, or for all rows, with display text and in display order."""
+    selected = select_genre(listings, genre)
+    report = market_report(selected)
+
+    def listed(part: DataFrame, order: str) -> DataFrame:
+        return part.where("is_all").drop(*CHOICE).orderBy(order)
+
+    return MarketReport(
+        card_texts(headline_cards(selected, [genre])),
+        listed(report.yearly_sales, "release_year"),
+        listed(report.top_publishers, "pos"),
+        listed(report.first_rows, "pos"),
+    )
+
+
 def filter_choices(listings: DataFrame) -> DataFrame:
     """The filter's choices: all genres at ``pos`` 0, then each genre as it first appears."""
     genres = (

@@ -22,14 +22,22 @@ CONSOLE_ROWS = 100
 
 
 def score_to_table(
-    records: DataFrame, model: Location, table: CatalogTable, progress_root: Location
+    records: DataFrame,
+    model: Location,
+    table: CatalogTable,
+    progress_root: Location,
+    *,
+    reset: bool = False,
 ) -> StreamJob:
     """Append every scorable record with its estimate to a table.
 
     The table's schema picks the columns. For tracing a row's origin it may include
-    ``model_version`` and ``run_no``, which counts this job's starts from 1.
+    ``model_version`` and ``run_no``, which counts this job's starts from 1. With ``reset`` the
+    table and the progress both start afresh.
     """
     scored = score_records(records, SalesModel.load(model))
+    if reset:
+        table.reset()
     if "run_no" in table.schema.names:
         runs = progress_root / f"{progress_of(table, progress_root).name}-runs"
         scored = scored.withColumn("run_no", F.lit(_register_run(runs)))
