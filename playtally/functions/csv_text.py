@@ -4,8 +4,6 @@ Cells are comma-separated and optionally quoted, inner quotes are doubled, a bac
 ordinary character and no cell spans lines.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,19 +24,15 @@ def split_lines(text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, still quoted.
+    """The cells of a line, without their quoting.
 
     ``from_csv`` is not used because it fails the job on a very wide line and cuts text at U+FFFF.
     """
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    with_quotes = F.transform(quoted_cells, _unquoted)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def name_cells(cells: Column, names: Sequence[str]) -> list[Column]:
-    """Bind cells to names by position. Empty and absent cells are null, extra ones are ignored."""
-    return [_cell_text(F.get(cells, position)).alias(name) for position, name in enumerate(names)]
-
-
 def count_cells(line: Column) -> Column:
     """The width of a line. A comma separates cells when an even number of quotes precedes it."""
     return F.length(F.regexp_replace(line, _ALL_BUT_SEPARATORS, "")) + 1
@@ -49,10 +43,6 @@ def has_open_quote(line: Column) -> Column:
     return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
-def _cell_text(cell: Column) -> Column:
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return (
-        F.when(cell.isin("", '""'), None)
-        .when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(cell)
-    )
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)

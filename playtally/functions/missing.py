@@ -21,9 +21,9 @@ def is_finite(number: Column) -> Column:
 
 def text_or_null(text: Column) -> Column:
     """The text, or null if it is a missing-value marker."""
-    return F.when(has_text(text), text)
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
 def finite_or_null(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
-    return F.when(is_finite(number), number)
+    return F.when(F.abs(number) < math.inf, number)

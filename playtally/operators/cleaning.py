@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.missing import finite_or_null, has_text, is_finite, text_or_null
 from playtally.functions.numbers import to_year
+from playtally.functions.once import computed_once
 from playtally.functions.times import to_event_time
 from playtally.schemas import CATEGORIES, MODEL_INPUTS
 
@@ -26,7 +27,8 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 
 def timed(rows: DataFrame) -> DataFrame:
     """The rows with a valid ``transaction_time``, parsed into ``event_time``."""
-    return with_event_time(rows).where(F.col("event_time").isNotNull())
+    event_time = computed_once(to_event_time(F.col("transaction_time")))
+    return rows.withColumn("event_time", event_time).where(F.col("event_time").isNotNull())
 
 
 def typed_listings(listings: DataFrame) -> DataFrame:

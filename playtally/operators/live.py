@@ -44,7 +44,7 @@ def report(predictions: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
 
 def latest_card(predictions: DataFrame) -> DataFrame:
     """The newest prediction, with the texts that its cards display."""
-    return with_residual(_newest(predictions, 1)).select(
+    return with_residual(live_view(predictions, 1)).select(
         "game_name",
         "transaction_time",
         "real_sales",
@@ -70,20 +70,18 @@ def chart_series(predictions: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
     return series.select("pos", "series", "event_time", "amount")
 
 
-def _newest(predictions: DataFrame, size: int) -> DataFrame:
-    order = [F.col(name).desc_nulls_last() for name in _ROW_ORDER]
-    return with_finite_numbers(predictions.select(*_ROW_ORDER)).orderBy(order).limit(size)
-
-
 def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
 def _view(predictions: DataFrame, size: int, total_rows: Column) -> DataFrame:
     """The newest row has the table's greatest time, so that needs no scan of its own."""
+    newest_first = [F.col(name).desc_nulls_last() for name in _ROW_ORDER]
     in_order = F.sort_array(F.collect_list(F.struct(*_ROW_ORDER)))
     return (
-        _newest(predictions, size)
+        with_finite_numbers(predictions.select(*_ROW_ORDER))
+        .orderBy(newest_first)
+        .limit(size)
         .agg(in_order.alias("rows"), F.max("transaction_time").alias("newest_time"))
         .select(F.posexplode("rows").alias("pos", "row"), "newest_time")
         .select("pos", "row.*", total_rows.alias("total_rows"), "newest_time")

@@ -9,23 +9,38 @@ from pyspark.sql import functions as F
 from playtally.functions.times import to_clock_text
 from playtally.operators.ordering import numbered, top_per_group
 from playtally.schemas import LISTING
+from playtally.storage.folders import materialize
 
 # A sender's usual pace: ten records every five seconds.
 CHUNK_ROWS = 10
 CHUNK_SECONDS = 5
 
+_CANDIDATES_PER_PLACE = 32
+
 
 def draw_samples(pool: DataFrame, seeds: Sequence[int], size: int = CHUNK_ROWS) -> DataFrame:
     """For each seed, exactly ``size`` listings, or the whole pool if it is smaller.
 
     A draw takes the smallest MD5 digests of ``seed:game_rank``, so it can be repeated anywhere
-    and does not depend on how the pool is stored.
+    and does not depend on how the pool is stored. Digests are spread evenly, so only the few below
+    a cut-off need sorting. Should those ever fall short, the whole pool is sorted after all.
     """
-    tickets = pool.withColumn("seed", F.explode(F.lit(list(seeds)))).withColumn(
+    seeds, pool_rows = sorted(set(seeds)), pool.count()
+    tickets = pool.withColumn("seed", F.explode(F.lit(seeds))).withColumn(
         "ticket", F.md5(F.concat_ws(":", "seed", "game_rank"))
     )
-    drawn = top_per_group(tickets, ["seed"], ["ticket", "game_rank"], size)
-    return drawn.select("seed", "pos", *LISTING.names)
+
+    def draw(candidates: DataFrame) -> DataFrame:
+        drawn = top_per_group(candidates, ["seed"], ["ticket", "game_rank"], size)
+        return drawn.select("seed", "pos", *LISTING.names)
+
+    expected = _CANDIDATES_PER_PLACE * size
+    if pool_rows > expected:
+        cut_off = f"{2**128 * expected // pool_rows:032x}"
+        samples = materialize(draw(tickets.where(F.col("ticket") < cut_off)))
+        if samples.count() == len(seeds) * size:
+            return samples
+    return draw(tickets)
 
 
 def cut_into_chunks(

@@ -16,8 +16,8 @@ from playtally.storage.tables import publish
 
 _log = logging.getLogger(__name__)
 
-# About 100 MB of stored predictions.
-_ROWS_PER_FILE = 10_000_000
+# About 50 MB of stored predictions.
+_ROWS_PER_FILE = 2_000_000
 
 
 def live_report(spark: SparkSession, data_dir: str) -> DataFrame:

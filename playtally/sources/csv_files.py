@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from playtally.functions.csv_text import CSV_OPTIONS, name_cells, split_cells, split_lines
+from playtally.functions.csv_text import CSV_OPTIONS, split_cells, split_lines
 from playtally.functions.missing import text_or_null
 from playtally.functions.numbers import to_decimal, to_integer, to_year
+from playtally.functions.once import computed_once
 from playtally.schemas import CSV_HEADER, LISTING, SALE_RECORD
 from playtally.sources.tables import file_stream, require
 from playtally.storage.folders import Location
@@ -80,11 +81,9 @@ def write_feed_files(records: DataFrame, path: str) -> None:
 
 
 def cells_of_lines(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One text column for each name, from the CSV record in ``line_text``."""
-    # Behind a generator, later filters cannot make Spark split the line again for every cell.
-    split_once = F.explode(F.array(split_cells(F.col("line_text"))))
-    split = lines.select(*keep, split_once.alias("cells"))
-    return split.select(*keep, *name_cells(F.col("cells"), names))
+    """Bind the cells of ``line_text`` to names by position; absent cells are null."""
+    split = lines.select(*keep, computed_once(split_cells(F.col("line_text"))).alias("cells"))
+    return split.select(*keep, *[F.get("cells", i).alias(name) for i, name in enumerate(names)])
 
 
 def _as_text(schema: StructType) -> StructType:
@@ -94,7 +93,7 @@ def _as_text(schema: StructType) -> StructType:
 def _typed_cell(field: StructField) -> Column:
     cell = F.col(field.name)
     if field.dataType == StringType():
-        return cell
+        return F.when(cell != "", cell)
     return to_decimal(cell) if field.dataType == DoubleType() else to_integer(cell, field.dataType)
 
 
