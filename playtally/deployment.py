@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from playtally.model.forest import SalesModel
+from playtally.model import forest
 from playtally.operators import live
 from playtally.operators.cleaning import complete_listings
 from playtally.schemas import PREDICTION
@@ -36,7 +36,7 @@ class Deployment:
 
     def train(self, listings: DataFrame) -> None:
         """Fit the model on the complete listings and save it in place of an older one."""
-        SalesModel.fit(complete_listings(listings)).save(self.model)
+        forest.train(complete_listings(listings), self.model)
 
     def score(self, records: DataFrame, *, reset: bool = False) -> StreamJob:
         """The job that scores a stream with the model saved now and appends it to the table."""

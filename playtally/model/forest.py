@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -19,7 +19,9 @@ from playtally.model.categories import (
     CategoryIndex,
     with_feature_vector,
 )
+from playtally.operators.ordering import numbered
 from playtally.schemas import MODEL_INPUTS, TRAINING_COLUMNS
+from playtally.session import map_concurrently
 from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location, materialize
 
@@ -33,6 +35,9 @@ SEED = 42
 MAX_INDEXES = 4096
 _SHARED_INDEXES = 256
 
+# The most inputs whose estimates a model keeps ready. At five numbers each, they are broadcast.
+MAX_READY_ESTIMATES = 500_000
+
 # Rows with equal inputs are passed to the forest as at most this many weighted examples. A single
 # one would be left out of a third of the bootstrap samples, however many rows it stands for.
 _EXAMPLES_PER_INPUT = 16
@@ -41,6 +46,17 @@ _EXAMPLES_PER_INPUT = 16
 _EXAMPLES_PER_PARTITION = 100_000
 _FEWEST_PARTITIONS = 8
 
+_READY_SCHEMA = ", ".join(f"{name} double" for name in (*FEATURE_COLUMNS, "ready_estimate"))
+
+
+def train(rows: DataFrame, root: Location, depth: int = DEPTH) -> None:
+    """Fit the model on complete listings and save it for the scoring jobs.
+
+    An older model at ``root`` stays in service unless the new one is fitted and saved in full.
+    """
+    training = TrainingSet.of(rows)
+    training.fit(depth).with_ready_estimates(training.frequent_inputs()).save(root)
+
 
 class SalesSummary(NamedTuple):
     """The sales figures that a model was fitted on."""
@@ -53,16 +69,16 @@ class SalesSummary(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete listings, prepared once for any number of fits."""
+    """Complete listings, reduced to ``games`` and ``sales`` for each distinct encoded input."""
 
     index: CategoryIndex
-    examples: DataFrame
+    inputs: DataFrame
     sales: SalesSummary
 
     @classmethod
     def of(cls, rows: DataFrame) -> TrainingSet:
-        """Read the rows once. All later work grows only with the number of distinct inputs."""
-        figure, games = F.col("global_sales"), F.col("games")
+        """Read the rows once; raises ``NoTrainingRowsError`` if there are none."""
+        figure, games, sales = F.col("global_sales"), F.col("games"), F.col("sales")
         tallies = materialize(
             rows.groupBy(*MODEL_INPUTS).agg(
                 F.count("*").alias("games"),
@@ -71,34 +87,44 @@ class TrainingSet:
                 F.max(figure).alias("highest"),
             )
         )
-        copies = F.least(games, F.lit(_EXAMPLES_PER_INPUT))
-        n_rows, total, lowest, highest, n_examples = tallies.agg(
-            F.sum(games), sales_sum(F.col("sales")), F.min("lowest"), F.max("highest"), F.sum(copies)
+        n_examples, *summary = tallies.agg(
+            F.sum(F.least(games, F.lit(_EXAMPLES_PER_INPUT))),
+            F.sum(games),
+            sales_sum(sales) / F.sum(games),
+            F.min("lowest"),
+            F.max("highest"),
         ).first()
-        if not n_rows:
+        if not n_examples:
             raise NoTrainingRowsError(f"No row has all of {', '.join(TRAINING_COLUMNS)}.")
 
-        index = CategoryIndex.fit(tallies, "games").limited_to(MAX_INDEXES, _SHARED_INDEXES, tallies)
-        if n_examples <= max(index.sizes.values()):
-            # MLlib wants at least one example for each index, including that of unseen values.
-            copies = copies * 2
+        index = CategoryIndex.fit(tallies, weight="games")
+        index = index.limited_to(MAX_INDEXES, _SHARED_INDEXES, tallies)
         partitions = max(_FEWEST_PARTITIONS, math.ceil(n_examples / _EXAMPLES_PER_PARTITION))
         inputs = materialize(
             index.encode(tallies)
             .repartition(partitions, *FEATURE_COLUMNS)
             .groupBy(*FEATURE_COLUMNS)
-            .agg(F.sum(games).alias("games"), sales_sum(F.col("sales")).alias("sales"))
+            .agg(F.sum(games).alias("games"), sales_sum(sales).alias("sales"))
             .sortWithinPartitions(*FEATURE_COLUMNS)
         )
-        examples = with_feature_vector(inputs).select(
+        return cls(index, inputs, SalesSummary(*summary))
+
+    def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> SalesModel:
+        """Grow a forest.
+
+        A split's gain depends only on the counts and sums on either side, so weighted means lead
+        to the same splits as the rows that they stand for.
+        """
+        games = F.col("games")
+        copies = F.least(games, F.lit(_EXAMPLES_PER_INPUT)).cast("int")
+        if self.sales.rows <= max(self.index.sizes.values()):
+            # MLlib wants at least one example for each index, including that of unseen values.
+            copies = copies * 2
+        examples = with_feature_vector(self.inputs).select(
             "features",
             (F.col("sales") / games).alias("label"),
-            F.explode(F.array_repeat(games / copies, copies.cast("int"))).alias("weight"),
+            F.explode(F.array_repeat(games / copies, copies)).alias("weight"),
         )
-        return cls(index, examples, SalesSummary(n_rows, total / n_rows, lowest, highest))
-
-    def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> SalesModel:
-        """Grow a forest."""
         forest = RandomForestRegressor(
             numTrees=trees,
             maxDepth=depth,
@@ -107,7 +133,14 @@ class TrainingSet:
             cacheNodeIds=True,
             seed=seed,
         )
-        return SalesModel(self.index, forest.fit(self.examples), self.sales)
+        return SalesModel(self.index, forest.fit(examples), self.sales)
+
+    def frequent_inputs(self) -> DataFrame:
+        """The inputs with the most listings, at most ``MAX_READY_ESTIMATES`` of them."""
+        if self.sales.rows <= MAX_READY_ESTIMATES:
+            return self.inputs
+        in_order = numbered(self.inputs, [F.desc("games"), *FEATURE_COLUMNS])
+        return in_order.where(F.col("pos") < MAX_READY_ESTIMATES).repartition(_FEWEST_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -120,6 +153,7 @@ class SalesModel:
     index: CategoryIndex
     forest: RandomForestRegressionModel
     sales: SalesSummary
+    ready_estimates: DataFrame | None = None
     version: int | None = None
 
     @classmethod
@@ -133,33 +167,54 @@ class SalesModel:
         saved = CommittedFolder(root).newest()
         if saved is None:
             raise ModelNotFoundError(f"No sales model is saved at {root.uri}. Train one first.")
-        folder = root / saved.name
+        spark, folder = root.spark, root / saved.name
         facts = json.loads((folder / "model.json").read_text())
-        labels = root.spark.read.schema(LABELS_SCHEMA).parquet((folder / "labels").uri)
+        labels = spark.read.schema(LABELS_SCHEMA).parquet((folder / "labels").uri)
+        ready = folder / "ready_estimates"
         return cls(
             CategoryIndex(labels, facts["sizes"], facts["table_bytes"]),
-            RandomForestRegressionModel.read().session(root.spark).load((folder / "forest").uri),
+            RandomForestRegressionModel.read().session(spark).load((folder / "forest").uri),
             SalesSummary(**facts["sales"]),
+            spark.read.schema(_READY_SCHEMA).parquet(ready.uri) if ready.exists() else None,
             saved.last,
         )
 
     def save(self, root: Location) -> None:
-        """Replace the model at a location. The older one stays in service until this is whole."""
-        versions = CommittedFolder(root)
+        """Make this the model at a location, as its next version."""
+        writers = {
+            "labels": self.index.labels.write.format("parquet"),
+            "forest": self.forest.write().session(root.spark),
+        }
+        if self.ready_estimates is not None:
+            writers["ready_estimates"] = self.ready_estimates.write.format("parquet")
         facts = {
             "sizes": self.index.sizes,
             "table_bytes": self.index.table_bytes,
             "sales": self.sales._asdict(),
         }
+        versions = CommittedFolder(root)
         with versions.commit(0, versions.next_number()) as folder:
-            self.index.labels.write.parquet((folder / "labels").uri)
-            self.forest.write().session(root.spark).save((folder / "forest").uri)
+            map_concurrently(root.spark, lambda n: writers[n].save((folder / n).uri), writers)
             (folder / "model.json").write_text(json.dumps(facts))
 
+    def with_ready_estimates(self, inputs: DataFrame) -> SalesModel:
+        """The same model, which looks up its estimates for these encoded inputs.
+
+        Walking fifty trees takes far longer than everything else that happens to a record, and
+        most live records are about games that the history lists.
+        """
+        predicted = self.forest.transform(with_feature_vector(inputs))
+        ready = predicted.select(*FEATURE_COLUMNS, F.col("prediction").alias("ready_estimate"))
+        return replace(self, ready_estimates=ready)
+
     def transform(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the feature columns and the estimate to scorable rows of a batch or a stream."""
         encoded = self.index.encode(rows)
-        predicted = self.forest.transform(with_feature_vector(encoded))
+        columns, estimate = encoded.columns, F.col("prediction")
+        if self.ready_estimates is not None:
+            encoded = encoded.join(F.broadcast(self.ready_estimates), list(FEATURE_COLUMNS), "left")
+            estimate = F.coalesce("ready_estimate", estimate)
         # On very few rows a tree can draw an empty sample, and it then predicts 0.
-        estimate = F.greatest(F.least("prediction", F.lit(self.sales.highest)), F.lit(self.sales.lowest))
-        return predicted.select(*encoded.columns, estimate.alias(column))
+        bounded = F.least(F.greatest(estimate, F.lit(self.sales.lowest)), F.lit(self.sales.highest))
+        predicted = self.forest.transform(with_feature_vector(encoded))
+        return predicted.select(*columns, bounded.alias(column))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playtally.model import drift, evaluation
 from playtally.model.categories import FEATURE_COLUMNS, CategoryIndex, with_feature_vector
-from playtally.model.forest import SalesModel
+from playtally.model.forest import SalesModel, train
 from playtally.model.linear import linear_effects
 from playtally.model.scoring import estimate_gaps, score_records
 from playtally.operators.cleaning import complete_listings
@@ -42,7 +42,7 @@ def batch_score_backlog(
     """Score the whole stored feed at once, as after an outage; a rerun replaces the table."""
     folder = job_folder(spark, output)
     saved = SalesModel.load(model_location(data_dir, folder, model))
-    scored = with_residual(score_records(read_table(spark, data_dir, "sale_feed", spread=True), saved))
+    scored = with_residual(score_records(read_table(spark, data_dir, "sale_feed"), saved))
     columns = ["real_sales", "ai_prediction", "residual", "within_tolerance"]
     return publish(scored.select("file_id", "line_no", *MODEL_INPUTS, *columns), folder / "table")
 
@@ -91,7 +91,7 @@ def model_depth_tuning(spark: SparkSession, data_dir: str, output: str | None =
     scores = evaluation.cross_validate_depths(rows)
     best = scores.where("is_best").first()
     if best:
-        SalesModel.fit(rows, best.max_depth).save(job_folder(spark, output))
+        train(rows, job_folder(spark, output), best.max_depth)
     return scores
 
 
@@ -114,13 +114,13 @@ def model_location(data_dir: str, folder: Location, model: str | None) -> Locati
     """Where a scoring job finds its model: at ``model``, or newly trained below its folder."""
     if model is not None:
         return Location(folder.spark, model)
-    SalesModel.fit(_training_rows(folder.spark, data_dir)).save(folder / "model")
+    train(_training_rows(folder.spark, data_dir), folder / "model")
     return folder / "model"
 
 
 def _replace_model(rows: DataFrame, root: Location) -> SalesModel:
     """Fit, save and load again, so that results show what the scoring jobs will get."""
-    SalesModel.fit(rows).save(root)
+    train(rows, root)
     return SalesModel.load(root)
 
 

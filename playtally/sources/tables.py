@@ -13,47 +13,28 @@ from playtally.schemas import INPUT_TABLES
 from playtally.storage.folders import Location
 from playtally.storage.tables import empty_table
 
-# Spark gives a scan task at least this much to read, and counts as much for opening a file.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 # By default Spark silently skips a file that is dated a week before the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
 
 def read_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    *,
-    missing_ok: bool = False,
-    spread: bool = False,
+    spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False
 ) -> DataFrame:
-    """Read an input table; with ``missing_ok`` an absent one reads as empty.
-
-    ``spread`` is for jobs that spend much time on each row: a table too small to give every core
-    a task is dealt out over the cores. A larger table is never shuffled.
-    """
+    """Read an input table; with ``missing_ok`` an absent one reads as empty."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
     if missing_ok and not table.exists():
         return empty_table(spark, INPUT_TABLES[name])
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(require(table, f"Table {name}").uri)
-    return _spread_if_small(rows, table) if spread else rows
+    return spark.read.schema(INPUT_TABLES[name]).parquet(require(table, f"Table {name}").uri)
 
 
 def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    *,
-    files_per_batch: int | None = None,
-    spread: bool = False,
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream an input table: the files it has now and, if it is a folder, those added later."""
     table = require(Location(spark, f"{data_dir}/{name}.parquet"), f"Table {name}")
     # Spark streams folders and patterns but not single files, so a file is named by a pattern.
     path = f"{table.uri.removesuffix(table.name)}{{{table.name}}}" if table.is_file() else table.uri
-    rows = file_stream(spark, INPUT_TABLES[name], files_per_batch).parquet(path)
-    return _spread_if_small(rows, table) if spread else rows
+    return file_stream(spark, INPUT_TABLES[name], files_per_batch).parquet(path)
 
 
 def file_stream(
@@ -69,10 +50,3 @@ def require(location: Location, what: str) -> Location:
     if not location.exists():
         raise InputNotFoundError(f"{what} was not found at {location.uri}.")
     return location
-
-
-def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if table.is_smaller_than(cores * _SMALLEST_SPLIT_BYTES, bytes_per_file=_SMALLEST_SPLIT_BYTES):
-        return rows.repartition(cores)
-    return rows

@@ -47,15 +47,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
-    def is_smaller_than(self, limit_bytes: int, bytes_per_file: int = 0) -> bool:
-        """Whether the files at or below here stay under a size. Listing stops once they do not."""
-        files = self._file_system.listFiles(self._path, True)
-        size = 0
-        while size < limit_bytes and files.hasNext():
-            length = files.next().getLen()
-            size += length + bytes_per_file if length else 0
-        return size < limit_bytes
-
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._path)
