@@ -8,8 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from playtally.functions.missing import finite_or_null
-
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
@@ -20,10 +18,10 @@ def to_integer(text: Column, integer_type: DataType) -> Column:
 
 
 def to_decimal(text: Column) -> Column:
-    """A finite decimal number as a double; ``0,35`` is not one."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    """A decimal number as a double, infinite if it is too large for one; ``0,35`` gives null."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def to_year(text: Column) -> Column:
     """A year as spreadsheets write it: ``2006``, ``2006.0`` and ``2006.7`` all give 2006."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double").try_cast("int"))
+    return to_decimal(text).try_cast("int")

@@ -5,7 +5,7 @@ repeated, and the categories are always learned from the fitting side alone.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from playtally.errors import NoTrainingRowsError
 from playtally.functions.sales import within_tolerance
 from playtally.model.forest import SalesModel, TrainingSet
-from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
-from playtally.session import map_concurrently
+from playtally.schemas import CATEGORIES, MODEL_INPUTS
+from playtally.session import run_concurrently
 from playtally.storage.folders import materialize
 from playtally.storage.tables import empty_table
 
@@ -27,25 +27,20 @@ _SCORES = (
 
 def score_model(model: SalesModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The model's errors on each group of rows, and the RMSE of guessing its training mean."""
-    n_rows, sales = F.col("count"), F.col("global_sales")
+    sales = F.col("global_sales")
     error = F.col("prediction") - sales
-
-    def mean(value):
-        return F.sum(value * n_rows) / F.sum(n_rows)
-
-    # Rows that agree in inputs and sales are scored once.
     return (
-        model.transform(rows.groupBy(*by, *TRAINING_COLUMNS).count())
+        model.transform(rows)
         .groupBy(*by)
         .agg(
             F.lit(model.sales.rows).cast("bigint").alias("fit_rows"),
-            F.sum(n_rows).alias("test_rows"),
-            F.sum(model.index.is_unseen(*CATEGORIES).cast("int") * n_rows).alias("unseen_rows"),
-            F.sqrt(mean((sales - model.sales.mean) ** 2)).alias("baseline_rmse"),
-            F.sqrt(mean(error**2)).alias("rmse"),
-            mean(F.abs(error)).alias("mae"),
-            mean(error).alias("bias"),
-            mean(within_tolerance(error).cast("int")).alias("within_share"),
+            F.count("*").alias("test_rows"),
+            F.count_if(model.index.is_unseen(*CATEGORIES)).alias("unseen_rows"),
+            F.sqrt(F.avg((sales - model.sales.mean) ** 2)).alias("baseline_rmse"),
+            F.sqrt(F.avg(error**2)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+            F.avg(within_tolerance(error).cast("int")).alias("within_share"),
         )
     )
 
@@ -81,7 +76,8 @@ def cross_validate_depths(
             for depth in depths
         ]
 
-    tested = map_concurrently(spark, test_fold, occupied if len(occupied) > 1 else [])
+    testable = occupied if len(occupied) > 1 else []
+    tested = run_concurrently(spark, *[partial(test_fold, fold) for fold in testable])
     scores = _stack(spark, "max_depth int, fold int", [part for fold in tested for part in fold])
     depth_in_order = Window.partitionBy("max_depth").orderBy("fold")
     all_folds = depth_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,7 +105,7 @@ def backtest_years(rows: DataFrame, years: int = 3) -> DataFrame:
         return materialize(scores).withColumn("test_year", F.lit(tested))
 
     # The last year fetched only proves that the one after it has rows to fit on.
-    tested = map_concurrently(spark, test_year, latest[:-1])
+    tested = run_concurrently(spark, *[partial(test_year, one) for one in latest[:-1]])
     return _stack(spark, "test_year int", tested).drop("within_share")
 
 

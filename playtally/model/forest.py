@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -19,9 +19,9 @@ from playtally.model.categories import (
     CategoryIndex,
     with_feature_vector,
 )
-from playtally.operators.ordering import numbered
-from playtally.schemas import MODEL_INPUTS, TRAINING_COLUMNS
-from playtally.session import map_concurrently
+from playtally.model.leaves import LeafTables
+from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
+from playtally.session import run_concurrently
 from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location, materialize
 
@@ -35,9 +35,6 @@ SEED = 42
 MAX_INDEXES = 4096
 _SHARED_INDEXES = 256
 
-# The most inputs whose estimates a model keeps ready. At five numbers each, they are broadcast.
-MAX_READY_ESTIMATES = 500_000
-
 # Rows with equal inputs are passed to the forest as at most this many weighted examples. A single
 # one would be left out of a third of the bootstrap samples, however many rows it stands for.
 _EXAMPLES_PER_INPUT = 16
@@ -46,17 +43,6 @@ _EXAMPLES_PER_INPUT = 16
 _EXAMPLES_PER_PARTITION = 100_000
 _FEWEST_PARTITIONS = 8
 
-_READY_SCHEMA = ", ".join(f"{name} double" for name in (*FEATURE_COLUMNS, "ready_estimate"))
-
-
-def train(rows: DataFrame, root: Location, depth: int = DEPTH) -> None:
-    """Fit the model on complete listings and save it for the scoring jobs.
-
-    An older model at ``root`` stays in service unless the new one is fitted and saved in full.
-    """
-    training = TrainingSet.of(rows)
-    training.fit(depth).with_ready_estimates(training.frequent_inputs()).save(root)
-
 
 class SalesSummary(NamedTuple):
     """The sales figures that a model was fitted on."""
@@ -109,7 +95,7 @@ class TrainingSet:
         )
         return cls(index, inputs, SalesSummary(*summary))
 
-    def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> SalesModel:
+    def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> FittedModel:
         """Grow a forest.
 
         A split's gain depends only on the counts and sums on either side, so weighted means lead
@@ -132,61 +118,68 @@ class TrainingSet:
             weightCol="weight",
             cacheNodeIds=True,
             seed=seed,
-        )
-        return SalesModel(self.index, forest.fit(examples), self.sales)
-
-    def frequent_inputs(self) -> DataFrame:
-        """The inputs with the most listings, at most ``MAX_READY_ESTIMATES`` of them."""
-        if self.sales.rows <= MAX_READY_ESTIMATES:
-            return self.inputs
-        in_order = numbered(self.inputs, [F.desc("games"), *FEATURE_COLUMNS])
-        return in_order.where(F.col("pos") < MAX_READY_ESTIMATES).repartition(_FEWEST_PARTITIONS)
+        ).fit(examples)
+        leaves = LeafTables.of(forest, [self.index.sizes[name] + 1 for name in CATEGORIES])
+        return FittedModel(self.index, leaves, self.sales, forest=forest)
 
 
 @dataclass(frozen=True)
 class SalesModel:
-    """Category indexes, feature assembly and forest, fitted, saved and loaded as one.
+    """Category indexes and forest as one model, which takes rows with the four plain inputs.
 
     ``version`` counts the models saved at one location from 1; it is None before saving.
     """
 
     index: CategoryIndex
-    forest: RandomForestRegressionModel
+    leaves: LeafTables
     sales: SalesSummary
-    ready_estimates: DataFrame | None = None
     version: int | None = None
 
-    @classmethod
-    def fit(cls, rows: DataFrame, depth: int = DEPTH) -> SalesModel:
+    @staticmethod
+    def fit(rows: DataFrame, depth: int = DEPTH) -> FittedModel:
         """Fit on complete listings; raises ``NoTrainingRowsError`` if there are none."""
         return TrainingSet.of(rows).fit(depth)
 
-    @classmethod
-    def load(cls, root: Location) -> SalesModel:
+    @staticmethod
+    def is_saved(root: Location) -> bool:
+        """Whether ``load`` would find a model at this location."""
+        return CommittedFolder(root).newest() is not None
+
+    @staticmethod
+    def load(root: Location) -> SalesModel:
         """The newest model saved at a location; raises ``ModelNotFoundError`` without one."""
         saved = CommittedFolder(root).newest()
         if saved is None:
             raise ModelNotFoundError(f"No sales model is saved at {root.uri}. Train one first.")
-        spark, folder = root.spark, root / saved.name
-        facts = json.loads((folder / "model.json").read_text())
-        labels = spark.read.schema(LABELS_SCHEMA).parquet((folder / "labels").uri)
-        ready = folder / "ready_estimates"
-        return cls(
+        folder = root / saved.name
+        facts = json.loads((folder / "model.json").read_bytes())
+        labels = root.spark.read.schema(LABELS_SCHEMA).parquet((folder / "labels").uri)
+        return SalesModel(
             CategoryIndex(labels, facts["sizes"], facts["table_bytes"]),
-            RandomForestRegressionModel.read().session(spark).load((folder / "forest").uri),
+            LeafTables.from_bytes((folder / "leaves.npz").read_bytes()),
             SalesSummary(**facts["sales"]),
-            spark.read.schema(_READY_SCHEMA).parquet(ready.uri) if ready.exists() else None,
             saved.last,
         )
 
+    def transform(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        """Add the feature columns and the estimate to scorable rows of a batch or a stream."""
+        estimate = self.leaves.estimate(*FEATURE_COLUMNS)
+        # On very few rows a tree can draw an empty sample, and it then predicts 0.
+        bounded = F.least(F.greatest(estimate, F.lit(self.sales.lowest)), F.lit(self.sales.highest))
+        return self.index.encode(rows).withColumn(column, bounded)
+
+
+@dataclass(frozen=True, kw_only=True)
+class FittedModel(SalesModel):
+    """A model fresh from training, with the MLlib ``forest`` that its leaf tables came from."""
+
+    forest: RandomForestRegressionModel
+
     def save(self, root: Location) -> None:
-        """Make this the model at a location, as its next version."""
-        writers = {
-            "labels": self.index.labels.write.format("parquet"),
-            "forest": self.forest.write().session(root.spark),
-        }
-        if self.ready_estimates is not None:
-            writers["ready_estimates"] = self.ready_estimates.write.format("parquet")
+        """Make this the next version at a location; the older one serves until it is complete.
+
+        Beside what ``load`` reads, the forest is kept in MLlib's format for other Spark programs.
+        """
         facts = {
             "sizes": self.index.sizes,
             "table_bytes": self.index.table_bytes,
@@ -194,27 +187,10 @@ class SalesModel:
         }
         versions = CommittedFolder(root)
         with versions.commit(0, versions.next_number()) as folder:
-            map_concurrently(root.spark, lambda n: writers[n].save((folder / n).uri), writers)
-            (folder / "model.json").write_text(json.dumps(facts))
-
-    def with_ready_estimates(self, inputs: DataFrame) -> SalesModel:
-        """The same model, which looks up its estimates for these encoded inputs.
-
-        Walking fifty trees takes far longer than everything else that happens to a record, and
-        most live records are about games that the history lists.
-        """
-        predicted = self.forest.transform(with_feature_vector(inputs))
-        ready = predicted.select(*FEATURE_COLUMNS, F.col("prediction").alias("ready_estimate"))
-        return replace(self, ready_estimates=ready)
-
-    def transform(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        """Add the feature columns and the estimate to scorable rows of a batch or a stream."""
-        encoded = self.index.encode(rows)
-        columns, estimate = encoded.columns, F.col("prediction")
-        if self.ready_estimates is not None:
-            encoded = encoded.join(F.broadcast(self.ready_estimates), list(FEATURE_COLUMNS), "left")
-            estimate = F.coalesce("ready_estimate", estimate)
-        # On very few rows a tree can draw an empty sample, and it then predicts 0.
-        bounded = F.least(F.greatest(estimate, F.lit(self.sales.lowest)), F.lit(self.sales.highest))
-        predicted = self.forest.transform(with_feature_vector(encoded))
-        return predicted.select(*columns, bounded.alias(column))
+            (folder / "model.json").write_bytes(json.dumps(facts).encode())
+            run_concurrently(
+                root.spark,
+                lambda: self.forest.write().session(root.spark).save((folder / "forest").uri),
+                lambda: self.index.labels.write.parquet((folder / "labels").uri),
+                lambda: (folder / "leaves.npz").write_bytes(self.leaves.to_bytes()),
+            )

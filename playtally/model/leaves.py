@@ -1,0 +1,113 @@
+"""A fitted forest as lookup tables, for scoring many rows.
+
+MLlib scores row by row and searches a set of publishers at many of a tree's steps, which costs
+far more than reading and writing the record. But each value of a feature can reach a fixed set of
+a tree's leaves, and the four sets of a row have exactly one leaf in common. With the sets as bit
+masks, an Arrow batch is scored by a few array lookups, and the estimates are MLlib's own to the
+last bit. The idea is that of QuickScorer (Lucchese et al., SIGIR 2015).
+"""
+
+from __future__ import annotations
+
+import io
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MASK_BITS = 32
+
+# MLlib lists a tree's nodes depth first, the left branch before the right.
+_NODE = re.compile(r"If \(feature (\d+) (?:in \{(.*)\}|<= (.*))\)|Predict: (.*)")
+
+
+@dataclass(frozen=True)
+class LeafTables:
+    """The leaves of all trees, in blocks of up to 32. The size follows the forest, not the data.
+
+    ``masks[feature][block, value]`` has a bit for each leaf that the value can reach, and
+    ``estimates[block, bit]`` is that leaf's estimate. Years are numbered by the ``year_cuts``
+    that lie below them.
+    """
+
+    masks: Sequence[np.ndarray]
+    estimates: np.ndarray
+    year_cuts: np.ndarray
+    trees: int
+
+    @classmethod
+    def of(cls, forest: RandomForestRegressionModel, category_sizes: Sequence[int]) -> LeafTables:
+        """Tables for a forest whose features are categories of these sizes and then the year."""
+        trees = [_NODE.findall(text) for text in forest.toDebugString.split(" Tree ")[1:]]
+        year_cuts = np.unique([float(cut) for nodes in trees for _, _, cut, _ in nodes if cut])
+        values = [*map(np.arange, category_sizes), np.append(year_cuts, np.inf)]
+        blocks = [
+            leaves[start : start + _MASK_BITS]
+            for leaves in (list(_leaves(nodes, values)) for nodes in trees)
+            for start in range(0, len(leaves), _MASK_BITS)
+        ]
+        masks = [np.zeros((len(blocks), len(feature)), np.uint32) for feature in values]
+        # The extra last estimate, 0, is for rows whose leaf is in another block of the tree.
+        estimates = np.zeros((len(blocks), _MASK_BITS + 1))
+        for block, leaves in enumerate(blocks):
+            for bit, (reached_by, estimate) in enumerate(leaves):
+                estimates[block, bit] = estimate
+                for mask, reaches in zip(masks, reached_by):
+                    mask[block] |= reaches.astype(np.uint32) << bit
+        return cls(masks, estimates, year_cuts, len(trees))
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> LeafTables:
+        """The tables that ``to_bytes`` wrote."""
+        *masks, estimates, year_cuts, trees = np.load(io.BytesIO(content)).values()
+        return cls(masks, estimates, year_cuts, int(trees))
+
+    def to_bytes(self) -> bytes:
+        """The tables as the content of an ``.npz`` file."""
+        content = io.BytesIO()
+        np.savez_compressed(content, *self.masks, self.estimates, self.year_cuts, self.trees)
+        return content.getvalue()
+
+    def estimate(self, *features: Column | str) -> Column:
+        """The forest's estimate from the category indexes and the year, none of them null."""
+        # Tasks get plain arrays rather than this object, so executors need not have the package.
+        masks, estimates, year_cuts, trees = self.masks, self.estimates, self.year_cuts, self.trees
+
+        @F.arrow_udf("double")
+        def forest_estimate(*columns: pa.Array) -> pa.Array:
+            *indexes, years = (column.to_numpy() for column in columns)
+            values = [*(index.astype(np.intp) for index in indexes), year_cuts.searchsorted(years)]
+            total = np.zeros(len(years))
+            for block, leaf_estimates in enumerate(estimates):
+                reachable = [mask[block].take(value) for mask, value in zip(masks, values)]
+                leaf_bit = np.bitwise_and.reduce(reachable)
+                total += leaf_estimates.take(np.bitwise_count(leaf_bit - 1))
+            return pa.array(total / trees)
+
+        return forest_estimate(*features)
+
+
+def _leaves(
+    nodes: Sequence[tuple[str, ...]], values: Sequence[np.ndarray]
+) -> Iterator[tuple[list[np.ndarray], float]]:
+    """For each leaf of a tree, which values of each feature lead to it, and its estimate."""
+    branches = [[np.ones(len(feature), bool) for feature in values]]
+    for feature, left_values, cut, estimate in nodes:
+        reached_by = branches.pop()
+        if estimate:
+            yield reached_by, float(estimate)
+            continue
+        split = int(feature)
+        if cut:
+            goes_left = values[split] <= float(cut)
+        else:
+            goes_left = np.isin(values[split], np.fromstring(left_values, sep=",").astype(int))
+        for side in (~goes_left, goes_left):
+            branch = reached_by.copy()
+            branch[split] = reached_by[split] & side
+            branches.append(branch)

@@ -7,17 +7,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.missing import finite_or_null, has_text, is_finite, text_or_null
+from playtally.functions.missing import (
+    finite_or_null,
+    has_text,
+    is_finite,
+    text_or_null,
+    with_finite_numbers,
+)
 from playtally.functions.numbers import to_year
 from playtally.functions.once import computed_once
 from playtally.functions.times import to_event_time
 from playtally.schemas import CATEGORIES, MODEL_INPUTS
 
-
-def with_finite_numbers(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null, in every double column."""
-    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-    return rows.withColumns({name: finite_or_null(F.col(name)) for name in doubles})
+_TEXTS = ("game_name", *CATEGORIES)
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def timed(rows: DataFrame) -> DataFrame:
 
 def typed_listings(listings: DataFrame) -> DataFrame:
     """All listings, with integer years and with null for every kind of missing value."""
-    texts = {name: text_or_null(F.col(name)) for name in ("game_name", *CATEGORIES)}
+    texts = {name: text_or_null(F.col(name)) for name in _TEXTS if name in listings.columns}
     return with_finite_numbers(listings).withColumns({**texts, "release_year": _year(listings)})
 
 

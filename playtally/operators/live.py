@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.display import dollar_millions, millions, shortest_text, two_decimals_text
+from playtally.functions.missing import with_finite_numbers
 from playtally.functions.sales import residual, within_tolerance
-from playtally.operators.cleaning import with_event_time, with_finite_numbers
+from playtally.operators.cleaning import with_event_time
 from playtally.schemas import PREDICTION
 
 # How many predictions the live report shows.
@@ -25,7 +26,7 @@ def with_residual(predictions: DataFrame) -> DataFrame:
 
 def live_view(predictions: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
     """The newest rows, oldest first from ``pos`` 0, with ``total_rows`` and ``newest_time``."""
-    return _view(predictions, size, _row_count(predictions))
+    return _view(_recent(predictions, size), size, _row_count(predictions))
 
 
 def advance_view(view: DataFrame, arrivals: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
@@ -70,6 +71,18 @@ def chart_series(predictions: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
     return series.select("pos", "series", "event_time", "amount")
 
 
+def _recent(predictions: DataFrame, size: int) -> DataFrame:
+    """The rows whose time is among the ``size`` greatest.
+
+    Only the time column is read in full. The table grows roughly in time order, so a filter on it
+    lets the scan of the other columns skip nearly every file.
+    """
+    time = F.col("transaction_time")
+    newest = predictions.select(time).orderBy(time.desc_nulls_last()).limit(size)
+    found, since = newest.agg(F.count(time), F.min(time)).first()
+    return predictions.where(time >= since) if found == size else predictions
+
+
 def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 

@@ -43,6 +43,7 @@ def look_up_in_large_table(rows: DataFrame, table: DataFrame, key: str) -> DataF
         return broadcast_join(rows, demand.select(key))
 
     hot_keys = demand.where(F.col("count") > keyed_rows / MAX_BROADCAST_KEYS).select(key)
-    hot = rows.join(F.broadcast(hot_keys), key, "left_semi").unionByName(rows.where(~has_key))
-    cold = rows.where(has_key).join(F.broadcast(hot_keys), key, "left_anti")
-    return broadcast_join(hot, hot_keys).unionByName(cold.join(table, key, "left"))
+    marked = rows.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), key, "left")
+    stays_in_place = F.col("_hot").isNotNull() | ~has_key
+    hot, cold = marked.where(stays_in_place), marked.where(~stays_in_place)
+    return broadcast_join(hot, hot_keys).unionByName(cold.join(table, key, "left")).drop("_hot")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playtally.functions.display import dollar_millions, whole_number_text
 from playtally.functions.sales import comparable, sales_sum
 from playtally.operators.cleaning import typed_listings
-from playtally.operators.ordering import numbered, top_per_group
+from playtally.operators.ordering import numbered, shortlist, top_per_group
 from playtally.schemas import LISTING, SALES_COLUMNS
 
 # The filter's label for "all genres", and the lengths of the report's lists.
@@ -167,9 +167,9 @@ def best_selling_titles(listings: DataFrame, limit: int = TOP_LIST_ROWS) -> Data
 
 def first_rows(listings: DataFrame, limit: int = DETAIL_ROWS) -> DataFrame:
     """Each choice's first listings in export order."""
-    # The first rows overall are among the first rows of their genres, so only those are doubled.
-    candidates = top_per_group(typed_listings(listings), ["genre"], _export_order(), limit)
-    first = top_per_group(_by_choice(candidates.drop("pos")), CHOICE, _export_order(), limit)
+    # The first rows overall are among the first rows of their genres.
+    candidates = shortlist(typed_listings(listings), "genre", "game_rank", limit)
+    first = top_per_group(_by_choice(candidates), CHOICE, _export_order(), limit)
     return first.select(*CHOICE, "pos", *LISTING.names)
 
 
@@ -187,6 +187,7 @@ def leading_platforms(listings: DataFrame) -> DataFrame:
         )
     )
     year_sales = F.col("year_sales")
+    share = F.when(comparable(year_sales) != 0, F.col("leader.sales") / year_sales)
     return years.select(
         "release_year",
         F.col("leader.platform").alias("top_platform"),
@@ -194,7 +195,7 @@ def leading_platforms(listings: DataFrame) -> DataFrame:
         "year_games",
         F.col("leader.sales").alias("platform_sales"),
         year_sales,
-        F.when(comparable(year_sales) != 0, F.col("leader.sales") / year_sales).alias("sales_share"),
+        share.alias("sales_share"),
     )
 
 

@@ -16,6 +16,10 @@ Order = Sequence[Column | str]
 
 _RANKING_SHARDS = 256
 _WINDOW_BLOCK_ROWS = 4096
+_BUCKETS_PER_PLACE = 8
+
+# The most groups whose cut-offs are broadcast.
+MAX_SHORTLISTED_GROUPS = 1000
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_COUNTER_BITS = 33
@@ -36,6 +40,31 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int)
     return first_rows(first_rows(sharded, *by, "_shard").drop("_shard", "pos"), *by)
 
 
+def shortlist(rows: DataFrame, by: str, value: str, limit: int) -> DataFrame:
+    """Few rows that include each group's ``limit`` smallest by ``value``, with null greatest.
+
+    This spares ``top_per_group`` the sorting of wide rows. A group's values are dealt into
+    buckets, and the ``limit`` smallest bucket minima prove that nothing above them is needed.
+    Groups other than the largest, and those with too few values, pass whole.
+    """
+    bucket = F.pmod(F.xxhash64(value), F.lit(_BUCKETS_PER_PLACE * limit))
+    cut_off = F.get(F.sort_array(F.collect_list("minimum")), limit - 1)
+    cut_offs = (
+        rows.groupBy(F.col(by).alias("_group"), bucket)
+        .agg(F.min(value).alias("minimum"), F.count("*").alias("size"))
+        .groupBy("_group")
+        .agg(cut_off.alias("_cut_off"), F.sum("size").alias("size"))
+        .orderBy(F.desc("size"))
+        .limit(MAX_SHORTLISTED_GROUPS)
+        .drop("size")
+    )
+    return (
+        rows.join(F.broadcast(cut_offs), F.col(by).eqNullSafe(F.col("_group")), "left")
+        .where(F.col("_cut_off").isNull() | (F.col(value) <= F.col("_cut_off")))
+        .select(rows.columns)
+    )
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns, with null lowest.
 

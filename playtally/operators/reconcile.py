@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.missing import finite_or_null
-from playtally.operators.cleaning import (
-    complete_listings,
-    timed,
-    typed_listings,
-    with_finite_numbers,
-)
+from playtally.functions.missing import finite_or_null, with_finite_numbers
+from playtally.operators.cleaning import complete_listings, timed, typed_listings
 from playtally.operators.lookups import look_up_in_large_table
 from playtally.operators.ordering import greatest_per_key
 from playtally.schemas import LISTING, TRAINING_COLUMNS

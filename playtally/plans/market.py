@@ -1,11 +1,12 @@
 """Jobs behind the historical market report. An absent history reads as an empty one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import market
-from playtally.session import map_concurrently
+from playtally.session import run_concurrently
 from playtally.sources.tables import read_table
 from playtally.storage.folders import Location, job_folder
 from playtally.storage.tables import publish
@@ -76,8 +77,8 @@ def history_summary_table(
 def publish_report(listings: DataFrame, folder: Location) -> market.MarketReport:
     """Write each part of the market report as a table below ``folder``; return them as stored."""
     parts = market.market_report(listings)._asdict()
-    stored = map_concurrently(folder.spark, lambda name: publish(parts[name], folder / name), parts)
-    return market.MarketReport(*stored)
+    writes = [partial(publish, part, folder / name) for name, part in parts.items()]
+    return market.MarketReport(*run_concurrently(folder.spark, *writes))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playtally.model import drift, evaluation
 from playtally.model.categories import FEATURE_COLUMNS, CategoryIndex, with_feature_vector
-from playtally.model.forest import SalesModel, train
+from playtally.model.forest import SalesModel
 from playtally.model.linear import linear_effects
 from playtally.model.scoring import estimate_gaps, score_records
 from playtally.operators.cleaning import complete_listings
@@ -21,7 +21,8 @@ from playtally.storage.tables import publish
 
 def train_sales_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the model on the raw CSV export and save it; return its estimates for those lines."""
-    rows = complete_listings(parse_export_lines(read_table(spark, data_dir, "history_csv")))
+    listings = parse_export_lines(read_table(spark, data_dir, "history_csv"))
+    rows = complete_listings(materialize(listings.select("line_no", *TRAINING_COLUMNS)))
     model = _replace_model(rows, job_folder(spark, output))
     return model.transform(rows).select("line_no", *TRAINING_COLUMNS, "prediction")
 
@@ -91,7 +92,7 @@ def model_depth_tuning(spark: SparkSession, data_dir: str, output: str | None =
     scores = evaluation.cross_validate_depths(rows)
     best = scores.where("is_best").first()
     if best:
-        train(rows, job_folder(spark, output), best.max_depth)
+        SalesModel.fit(rows, best.max_depth).save(job_folder(spark, output))
     return scores
 
 
@@ -111,16 +112,18 @@ def linear_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_location(data_dir: str, folder: Location, model: str | None) -> Location:
-    """Where a scoring job finds its model: at ``model``, or newly trained below its folder."""
+    """Where a scoring job finds its model: at ``model``, or trained once below its folder."""
     if model is not None:
         return Location(folder.spark, model)
-    train(_training_rows(folder.spark, data_dir), folder / "model")
-    return folder / "model"
+    own = folder / "model"
+    if not SalesModel.is_saved(own):
+        SalesModel.fit(_training_rows(folder.spark, data_dir)).save(own)
+    return own
 
 
 def _replace_model(rows: DataFrame, root: Location) -> SalesModel:
     """Fit, save and load again, so that results show what the scoring jobs will get."""
-    train(rows, root)
+    SalesModel.fit(rows).save(root)
     return SalesModel.load(root)
 
 

@@ -6,8 +6,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.missing import with_finite_numbers
 from playtally.operators import accuracy, live
-from playtally.operators.cleaning import complete_listings, with_event_time, with_finite_numbers
+from playtally.operators.cleaning import complete_listings, with_event_time
 from playtally.operators.reconcile import count_copies
 from playtally.sources.tables import read_table
 from playtally.storage.catalog import CatalogTable

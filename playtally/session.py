@@ -1,13 +1,12 @@
 """Starting a Spark session, and sharing one between jobs that run side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 4
@@ -37,10 +36,8 @@ def iceberg_settings(catalog: str, warehouse: str) -> dict[str, str]:
     }
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run a Spark job for each item, a few at a time, so that their idle phases overlap."""
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run Spark jobs a few at a time, so that their idle phases overlap, and list the results."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

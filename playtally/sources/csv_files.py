@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from playtally.functions.csv_text import CSV_OPTIONS, split_cells, split_lines
-from playtally.functions.missing import text_or_null
+from playtally.functions.missing import text_or_null, with_finite_numbers
 from playtally.functions.numbers import to_decimal, to_integer, to_year
 from playtally.functions.once import computed_once
 from playtally.schemas import CSV_HEADER, LISTING, SALE_RECORD
@@ -29,7 +29,7 @@ def read_export(spark: SparkSession, path: str, *, missing_ok: bool = False) ->
     cells = reader.csv(require(export, "The CSV export").uri)
     # Concatenated exports repeat their header, so it is recognised by content, not by position.
     is_header = F.col("game_rank").eqNullSafe(CSV_HEADER[0])
-    return cells.where(~is_header).select(_listing_columns())
+    return with_finite_numbers(cells.where(~is_header).select(_listing_columns()))
 
 
 def export_record_lines(lines: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def export_record_lines(lines: DataFrame) -> DataFrame:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Typed listings, each with its ``line_no``, from the export's lines."""
     cells = cells_of_lines(export_record_lines(lines), LISTING.names, keep=["line_no"])
-    return cells.select("line_no", *_listing_columns())
+    return with_finite_numbers(cells.select("line_no", *_listing_columns()))
 
 
 def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = Non
     inbox = require(Location(spark, path), "The watched folder")
     reader = file_stream(spark, _as_text(SALE_RECORD), files_per_batch)
     cells = reader.options(**CSV_OPTIONS).csv(inbox.uri, header=True)
-    return cells.select(_record_columns())
+    return with_finite_numbers(cells.select(_record_columns()))
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
@@ -57,13 +57,14 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
 
     The first line of a file is taken for its header, whatever it holds.
     """
+    numbered_lines = F.posexplode(split_lines(F.col("file_text"))).alias("i", "line_text")
     lines = (
-        files.select("file_id", F.posexplode(split_lines(F.col("file_text"))).alias("i", "line_text"))
+        files.select("file_id", numbered_lines)
         .where((F.col("i") > 0) & (F.col("line_text") != ""))
         .withColumn("line_no", F.col("i") + 1)
     )
     cells = cells_of_lines(lines, SALE_RECORD.names, keep=["file_id", "line_no"])
-    return cells.select("file_id", "line_no", *_record_columns())
+    return with_finite_numbers(cells.select("file_id", "line_no", *_record_columns()))
 
 
 def write_feed_files(records: DataFrame, path: str) -> None:

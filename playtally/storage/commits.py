@@ -48,7 +48,7 @@ class CommittedFolder:
         """Give a new folder to write into, and commit it if the block succeeds."""
         name = f"{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}"
         yield self.root / name
-        (self._markers / name).write_text("")
+        (self._markers / name).write_bytes(b"")
         self._superseded_since[name] = None
 
     def current(self, before: int | None = None) -> list[Commit]:

@@ -51,19 +51,19 @@ class Location:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._path)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; an existing one is never overwritten."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -81,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise StorageError(f"Set {_SHARED_FOLDER_SETTING} to a folder on shared storage.")
         folder = tempfile.mkdtemp(prefix="playtally-")
     if context.getCheckpointDir() is None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.errors import InputNotFoundError
 from playtally.storage.commits import Commit, CommittedFolder
 from playtally.storage.folders import Location
 
@@ -90,3 +91,11 @@ class BatchTable(_CommittedTable):
 def publish(rows: DataFrame, root: Location) -> DataFrame:
     """Write rows as the table at ``root``, replacing an older one, and return them as stored."""
     return SnapshotTable(root, rows.schema).replace(rows)
+
+
+def read_published(root: Location) -> DataFrame:
+    """The table that was last published at ``root``."""
+    newest = CommittedFolder(root).newest()
+    if newest is None:
+        raise InputNotFoundError(f"No table has been published at {root.uri}.")
+    return root.spark.read.parquet((root / newest.name).uri)

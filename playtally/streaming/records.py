@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.functions.missing import with_finite_numbers
 from playtally.model.categories import FEATURE_COLUMNS, CategoryIndex
-from playtally.operators.cleaning import scorable, with_finite_numbers
+from playtally.operators.cleaning import scorable
 from playtally.operators.reconcile import COMPARISON, compare_with_listings
 from playtally.schemas import SALE_RECORD
 from playtally.storage.catalog import CatalogTable

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.functions.missing import with_finite_numbers
 from playtally.functions.sales import sales_sum
 from playtally.operators.accuracy import compared, count_misses
-from playtally.operators.cleaning import scorable, timed, with_finite_numbers
+from playtally.operators.cleaning import scorable, timed
 from playtally.operators.feed import activity_periods, activity_slots
 from playtally.operators.market import TOP_LIST_ROWS, by_sales, headline_figures, tally
 from playtally.operators.ordering import greatest_per_key, top_per_group

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.missing import with_finite_numbers
 from playtally.operators import live
-from playtally.operators.cleaning import timed, with_finite_numbers
+from playtally.operators.cleaning import timed
 from playtally.operators.reconcile import latest_per_game
 from playtally.schemas import PREDICTION
 from playtally.storage.catalog import CatalogTable
