@@ -21,11 +21,23 @@ from playtally.storage.folders import Location, materialize
 from playtally.storage.tables import publish
 from playtally.streaming.job import StreamJob
 from playtally.streaming.scoring import score_to_console
-from playtally.streaming.views import watch_report
+from playtally.streaming.views import follow_table, watch_report
 
 _SHOWN_ROWS = 100
 _SHOWN_WIDTH = 40
 
+# The parameters of ready-made jobs that can be set here, with their types and help texts.
+_JOB_OPTIONS = {
+    "model": (str, "saved model to score with (a newly trained one)"),
+    "genre": (str, "genre to select"),
+    "seed": (int, "seed of the random order"),
+    "start": (datetime.fromisoformat, "time of the first chunk"),
+    "time": (datetime.fromisoformat, "time to stamp on the records"),
+    "files_per_batch": (int, "most files to take in one batch"),
+    "table_name": (str, "[catalog.]namespace.table"),
+    "table_format": (str, "format of that table"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -80,6 +92,14 @@ def _live_report(spark: SparkSession, args: Namespace) -> None:
         _show(live.report(predictions))
 
 
+def _live_view(spark: SparkSession, args: Namespace) -> None:
+    """Keep a small table of the newest predictions current, reading only what is new."""
+    job = follow_table(_deployment(spark, args).table, Location(spark, args.home) / "live_view")
+    print(f"Publishing the live view at {job.written.uri}")
+    _run_stream(job, args)
+    _show(job.read())
+
+
 def _market_report(spark: SparkSession, args: Namespace) -> None:
     """Show the historical market report, or write it for all genres."""
     listings = materialize(read_export(spark, args.export, missing_ok=True))
@@ -97,10 +117,12 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _job(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
+    given = {name: getattr(args, name, None) for name in _JOB_OPTIONS}
+    options = {name: value for name, value in given.items() if value is not None}
     if "output" in inspect.signature(args.job).parameters:
-        result = args.job(spark, args.data, output=args.output)
+        result = args.job(spark, args.data, output=args.output, **options)
     else:
-        result = args.job(spark, args.data)
+        result = args.job(spark, args.data, **options)
         if args.output:
             result = publish(result, Location(spark, args.output))
     _show(result)
@@ -112,7 +134,8 @@ def _location(spark: SparkSession, args: Namespace, name: str) -> Location:
 
 def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
     table_format = "iceberg" if args.iceberg_warehouse else args.table_format
-    table = CatalogTable(_location(spark, args, "predictions"), args.table, table_format=table_format)
+    files = _location(spark, args, "predictions")
+    table = CatalogTable(files, args.table, table_format=table_format)
     return Deployment(_location(spark, args, "model"), table, _location(spark, args, "progress"))
 
 
@@ -171,6 +194,7 @@ def _parser() -> ArgumentParser:
     command("console", _console, places, stream)
     add = command("live-report", _live_report, places).add_argument
     add("--watch", action="store_true", help="refresh every two seconds until stopped")
+    command("live-view", _live_view, places, stream)
     add = command("market-report", _market_report, export).add_argument
     add("--genre", help="show one genre rather than all")
     add("--output", help="write the report's tables below this folder instead")
@@ -182,5 +206,8 @@ def _parser() -> ArgumentParser:
         added = jobs.add_parser(name, help=text.splitlines()[0], description=text)
         added.add_argument("--data", required=True, help="folder of Parquet tables")
         added.add_argument("--output", help="folder to write to")
+        for option in sorted(_JOB_OPTIONS.keys() & inspect.signature(job).parameters.keys()):
+            parse, text = _JOB_OPTIONS[option]
+            added.add_argument(f"--{option.replace('_', '-')}", type=parse, help=text)
         added.set_defaults(job=job)
     return parser

@@ -12,6 +12,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # The reader fails on a wider line. A feed file that lost its line breaks exceeds the default.
+    "maxColumns": "131072",
 }
 
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'

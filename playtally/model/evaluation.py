@@ -1,28 +1,36 @@
 """Measuring the sales model on rows that it was not fitted on.
 
 Every function takes complete listings. Splits follow ``game_rank`` or the year, so they can be
-repeated, and the categories are always learned from the fitting side alone.
+repeated, and the categories are always learned from the fitting side alone. However many models
+a function fits, it reads the listings at most twice.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
+from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally.errors import NoTrainingRowsError
 from playtally.functions.sales import within_tolerance
 from playtally.model.forest import SalesModel, TrainingSet
-from playtally.schemas import CATEGORIES, MODEL_INPUTS
+from playtally.model.tallies import tallied_rmse, tally_inputs
+from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
 from playtally.session import run_concurrently
 from playtally.storage.folders import materialize
-from playtally.storage.tables import empty_table
+from playtally.storage.tables import small_table
 
-_SCORES = (
-    "fit_rows bigint, test_rows bigint, unseen_rows bigint, "
-    "baseline_rmse double, rmse double, mae double, bias double, within_share double"
+_FOLD_SCORES = (
+    "max_depth int, fold int, fit_rows bigint, test_rows bigint, "
+    "baseline_rmse double, rmse double, mean_rmse double, is_best boolean"
 )
+_YEAR_SCORES = (
+    "test_year int, fit_rows bigint, test_rows bigint, unseen_rows bigint, "
+    "baseline_rmse double, rmse double, mae double, bias double"
+)
+_IMPORTANCES = "feature string, distinct_values bigint, importance double, pos int"
 
 
 def score_model(model: SalesModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +41,6 @@ def score_model(model: SalesModel, rows: DataFrame, by: Sequence[str] = ()) -> D
         model.transform(rows)
         .groupBy(*by)
         .agg(
-            F.lit(model.sales.rows).cast("bigint").alias("fit_rows"),
             F.count("*").alias("test_rows"),
             F.count_if(model.index.is_unseen(*CATEGORIES)).alias("unseen_rows"),
             F.sqrt(F.avg((sales - model.sales.mean) ** 2)).alias("baseline_rmse"),
@@ -47,15 +54,15 @@ def score_model(model: SalesModel, rows: DataFrame, by: Sequence[str] = ()) -> D
 
 def holdout_scores(rows: DataFrame, fit_tenths: int = 7) -> DataFrame:
     """Errors on the ``fit`` rows and on the held-out ``test`` rows; null without rows to fit."""
+    errors = ("baseline_rmse", "rmse", "mae", "within_share")
     is_fit = F.pmod("game_rank", F.lit(10)) < fit_tenths
     labelled = rows.withColumn("split", F.when(is_fit, "fit").otherwise("test"))
     try:
         scores = score_model(SalesModel.fit(rows.where(is_fit)), labelled, ["split"])
     except NoTrainingRowsError:
         scores = labelled.groupBy("split").agg(F.count("*").alias("test_rows"))
-    return _stack(rows.sparkSession, "split string", [scores]).select(
-        "split", F.col("test_rows").alias("n_rows"), "baseline_rmse", "rmse", "mae", "within_share"
-    )
+        scores = scores.withColumns(dict.fromkeys(errors, F.lit(None).cast("double")))
+    return scores.select("split", F.col("test_rows").alias("n_rows"), *errors)
 
 
 def cross_validate_depths(
@@ -63,72 +70,65 @@ def cross_validate_depths(
 ) -> DataFrame:
     """Each depth's error on each fold; ``is_best`` marks the depth with the lowest mean error."""
     spark = rows.sparkSession
-    fold_of_row = F.pmod("game_rank", F.lit(folds)).cast("int")
-    occupied = sorted(fold for (fold,) in rows.select(fold_of_row).distinct().dropna().collect())
+    tallies = tally_inputs(rows, F.pmod("game_rank", F.lit(folds)).alias("fold"))
+    sizes = dict(tallies.groupBy("fold").agg(F.sum("games")).dropna().collect())
 
-    def test_fold(fold: int) -> list[DataFrame]:
-        training = TrainingSet.of(rows.where(fold_of_row != fold))
-        held_out = rows.where(fold_of_row == fold)
+    def test_fold(fold: int) -> list[dict]:
+        training = TrainingSet.of(tallies.where(F.col("fold") != fold))
+        held_out = tallies.where(F.col("fold") == fold)
+        split = {"fold": fold, "fit_rows": training.sales.rows, "test_rows": sizes[fold]}
         return [
-            materialize(score_model(training.fit(depth), held_out)).withColumns(
-                {"max_depth": F.lit(depth), "fold": F.lit(fold)}
-            )
+            {"max_depth": depth, **split, **_squared_errors(training.fit(depth), held_out).asDict()}
             for depth in depths
         ]
 
-    testable = occupied if len(occupied) > 1 else []
-    tested = run_concurrently(spark, *[partial(test_fold, fold) for fold in testable])
-    scores = _stack(spark, "max_depth int, fold int", [part for fold in tested for part in fold])
-    depth_in_order = Window.partitionBy("max_depth").orderBy("fold")
-    all_folds = depth_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scores = materialize(scores.withColumn("mean_rmse", F.avg("rmse").over(all_folds)))
-    best_depth = scores.agg(F.min(F.struct("mean_rmse", "max_depth"))["max_depth"]).scalar()
-    return scores.select(
-        "max_depth",
-        "fold",
-        "fit_rows",
-        "test_rows",
-        "baseline_rmse",
-        "rmse",
-        "mean_rmse",
-        (F.col("max_depth") == best_depth).alias("is_best"),
-    )
+    testable = sorted(sizes) if len(sizes) > 1 else []
+    scores = list(chain(*run_concurrently(spark, *[partial(test_fold, n) for n in testable])))
+    for score in scores:
+        same_depth = [other for other in scores if other["max_depth"] == score["max_depth"]]
+        score["mean_rmse"] = fmean(other["rmse"] for other in same_depth)
+    best = min(scores, key=lambda score: (score["mean_rmse"], score["max_depth"]), default=None)
+    marked = [{**score, "is_best": score["max_depth"] == best["max_depth"]} for score in scores]
+    return small_table(spark, _FOLD_SCORES, marked)
 
 
 def backtest_years(rows: DataFrame, years: int = 3) -> DataFrame:
     """For each of the latest years, the errors of a model fitted on all years before it."""
     spark, year = rows.sparkSession, F.col("release_year")
-    latest = [row.release_year for row in rows.select(year).distinct().sort(-year).take(years + 1)]
+    tallies = tally_inputs(rows)
+    # The last year fetched only proves that the one after it has rows to fit on.
+    latest = tallies.select(year).distinct().orderBy(year.desc()).take(years + 1)
+    testable = [row.release_year for row in latest[:-1]]
+    held_out = materialize(rows.where(year.isin(testable)).select(*TRAINING_COLUMNS))
 
-    def test_year(tested: int) -> DataFrame:
-        scores = score_model(SalesModel.fit(rows.where(year < tested)), rows.where(year == tested))
-        return materialize(scores).withColumn("test_year", F.lit(tested))
+    def test_year(tested: int) -> dict:
+        model = TrainingSet.of(tallies.where(year < tested)).fit()
+        errors = score_model(model, held_out.where(year == tested)).first()
+        return {"test_year": tested, "fit_rows": model.sales.rows, **errors.asDict()}
 
-    # The last year fetched only proves that the one after it has rows to fit on.
-    tested = run_concurrently(spark, *[partial(test_year, one) for one in latest[:-1]])
-    return _stack(spark, "test_year int", tested).drop("within_share")
+    scores = run_concurrently(spark, *[partial(test_year, tested) for tested in testable])
+    return small_table(spark, _YEAR_SCORES, scores)
 
 
 def feature_importance(rows: DataFrame) -> DataFrame:
     """Each input's share of the error that the forest's splits remove, and its number of values."""
+    tallies = tally_inputs(rows)
+    distinct_values = tallies.agg(*[F.count_distinct(name) for name in MODEL_INPUTS]).first()
     try:
-        shares = SalesModel.fit(rows).forest.featureImportances.toArray().tolist()
+        shares = TrainingSet.of(tallies).fit().forest.featureImportances.toArray().tolist()
     except NoTrainingRowsError:
         shares = [0.0] * len(MODEL_INPUTS)
-    ranking = sorted(zip(MODEL_INPUTS, shares), key=lambda item: (-item[1], item[0]))
+    ranking = sorted(zip(shares, MODEL_INPUTS, distinct_values), key=lambda r: (-r[0], r[1]))
     features = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count_distinct(name).alias("distinct_values"),
-            F.lit(share).alias("importance"),
-            F.lit(pos).alias("pos"),
-        )
-        for pos, (name, share) in enumerate(ranking, start=1)
+        {"feature": name, "distinct_values": values, "importance": share, "pos": pos}
+        for pos, (share, name, values) in enumerate(ranking, start=1)
     ]
-    return rows.agg(F.array(*features).alias("features")).select(F.inline("features"))
+    return small_table(rows.sparkSession, _IMPORTANCES, features)
 
 
-def _stack(spark: SparkSession, keys: str, scores: Sequence[DataFrame]) -> DataFrame:
-    """All score rows, with the same columns even if there are none."""
-    no_scores = empty_table(spark, StructType.fromDDL(f"{keys}, {_SCORES}"))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scores, no_scores)
+def _squared_errors(model: SalesModel, tallies: DataFrame) -> Row:
+    errors = model.transform(tallies).agg(
+        tallied_rmse(F.lit(model.sales.mean)).alias("baseline_rmse"),
+        tallied_rmse(F.col("prediction")).alias("rmse"),
+    )
+    return errors.first()

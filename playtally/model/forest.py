@@ -20,6 +20,7 @@ from playtally.model.categories import (
     with_feature_vector,
 )
 from playtally.model.leaves import LeafTables
+from playtally.model.tallies import mean_sales, tally_inputs
 from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
 from playtally.session import run_concurrently
 from playtally.storage.commits import CommittedFolder
@@ -62,28 +63,22 @@ class TrainingSet:
     sales: SalesSummary
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TrainingSet:
-        """Read the rows once; raises ``NoTrainingRowsError`` if there are none."""
-        figure, games, sales = F.col("global_sales"), F.col("games"), F.col("sales")
-        tallies = materialize(
-            rows.groupBy(*MODEL_INPUTS).agg(
-                F.count("*").alias("games"),
-                sales_sum(figure).alias("sales"),
-                F.min(figure).alias("lowest"),
-                F.max(figure).alias("highest"),
-            )
-        )
-        n_examples, *summary = tallies.agg(
+    def of(cls, tallies: DataFrame) -> TrainingSet:
+        """Learn the categories of ``tally_inputs``; raises ``NoTrainingRowsError`` without any."""
+        games, sales = F.col("games"), F.col("sales")
+        totals = tallies.agg(
             F.sum(F.least(games, F.lit(_EXAMPLES_PER_INPUT))),
             F.sum(games),
             sales_sum(sales) / F.sum(games),
             F.min("lowest"),
             F.max("highest"),
-        ).first()
+        )
+        (n_examples, *summary), index = run_concurrently(
+            tallies.sparkSession, totals.first, lambda: CategoryIndex.fit(tallies, weight="games")
+        )
         if not n_examples:
             raise NoTrainingRowsError(f"No row has all of {', '.join(TRAINING_COLUMNS)}.")
 
-        index = CategoryIndex.fit(tallies, weight="games")
         index = index.limited_to(MAX_INDEXES, _SHARED_INDEXES, tallies)
         partitions = max(_FEWEST_PARTITIONS, math.ceil(n_examples / _EXAMPLES_PER_PARTITION))
         inputs = materialize(
@@ -108,7 +103,7 @@ class TrainingSet:
             copies = copies * 2
         examples = with_feature_vector(self.inputs).select(
             "features",
-            (F.col("sales") / games).alias("label"),
+            mean_sales().alias("label"),
             F.explode(F.array_repeat(games / copies, copies)).alias("weight"),
         )
         forest = RandomForestRegressor(
@@ -138,7 +133,7 @@ class SalesModel:
     @staticmethod
     def fit(rows: DataFrame, depth: int = DEPTH) -> FittedModel:
         """Fit on complete listings; raises ``NoTrainingRowsError`` if there are none."""
-        return TrainingSet.of(rows).fit(depth)
+        return TrainingSet.of(tally_inputs(rows)).fit(depth)
 
     @staticmethod
     def is_saved(root: Location) -> bool:

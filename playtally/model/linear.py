@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.model.categories import INDEX_COLUMNS, CategoryIndex
-from playtally.schemas import CATEGORIES, MODEL_INPUTS
+from playtally.model.tallies import mean_sales, tally_inputs
+from playtally.schemas import CATEGORIES
 from playtally.storage.folders import materialize
 from playtally.storage.tables import empty_table
 
@@ -39,15 +40,8 @@ def linear_effects(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
     The intercept is not penalised. Every row also carries the fit's ``rmse``.
     """
     spark = rows.sparkSession
-    games, mean = F.col("games"), F.col("mean")
-    tallies = materialize(
-        rows.groupBy(*MODEL_INPUTS).agg(
-            F.count("*").alias("games"),
-            F.avg("global_sales").alias("mean"),
-            F.var_pop("global_sales").alias("variance"),
-        )
-    )
-    (n_rows,) = tallies.agg(F.sum(games)).first()
+    tallies = tally_inputs(rows)
+    (n_rows,) = tallies.agg(F.sum("games")).first()
     if not n_rows:
         return empty_table(spark, StructType.fromDDL(_EFFECTS))
 
@@ -59,7 +53,7 @@ def linear_effects(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
             *[F.col(name).cast("int") for name in INDEX_COLUMNS],
             ((F.col("year_value") - BASE_YEAR) / 10).alias("decades"),
             "games",
-            "mean",
+            mean_sales().alias("mean"),
             "variance",
         )
     )
@@ -68,7 +62,7 @@ def linear_effects(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
     intercept, slope = solution[:2].tolist()
 
     effects = {}
-    residuals = inputs.withColumn("residual", mean - intercept - slope * F.col("decades"))
+    residuals = inputs.withColumn("residual", F.col("mean") - intercept - slope * F.col("decades"))
     for category, start in terms.starts.items():
         size, key = index.sizes[category], f"{category}_idx"
         table = {key: np.arange(size, dtype="int32"), "coefficient": solution[start : start + size]}

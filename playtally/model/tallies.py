@@ -1,0 +1,38 @@
+"""Training rows reduced to one row for each distinct input.
+
+Squared error depends on a group of rows only through their count, mean and variance. So the
+history is read once, and all fitting works on tallies, whose number follows the variety of the
+market rather than the length of the history.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playtally.functions.sales import sales_sum
+from playtally.schemas import MODEL_INPUTS
+from playtally.storage.folders import materialize
+
+
+def tally_inputs(rows: DataFrame, *by: Column) -> DataFrame:
+    """For each input of the complete listings, its ``games`` and a summary of their sales."""
+    figure = F.col("global_sales")
+    return materialize(
+        rows.groupBy(*by, *MODEL_INPUTS).agg(
+            F.count("*").alias("games"),
+            sales_sum(figure).alias("sales"),
+            F.var_pop(figure).alias("variance"),
+            F.min(figure).alias("lowest"),
+            F.max(figure).alias("highest"),
+        )
+    )
+
+
+def mean_sales() -> Column:
+    """The mean sales figure of a tally's rows."""
+    return F.col("sales") / F.col("games")
+
+
+def tallied_rmse(estimate: Column) -> Column:
+    """Aggregate: the root mean squared error of an estimate over the rows behind the tallies."""
+    mean_square = F.col("variance") + (mean_sales() - estimate) ** 2
+    return F.sqrt(F.sum(mean_square * F.col("games")) / F.sum("games"))

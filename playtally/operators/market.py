@@ -15,6 +15,7 @@ from playtally.functions.sales import comparable, sales_sum
 from playtally.operators.cleaning import typed_listings
 from playtally.operators.ordering import numbered, shortlist, top_per_group
 from playtally.schemas import LISTING, SALES_COLUMNS
+from playtally.storage.folders import materialize
 
 # The filter's label for "all genres", and the lengths of the report's lists.
 ALL_GENRES = "Tümü"
@@ -37,9 +38,10 @@ class MarketReport(NamedTuple):
 
 def market_report(listings: DataFrame) -> MarketReport:
     """Headline cards, yearly trend, top publishers and detail rows, for every choice."""
+    tallies = materialize(_yearly_tallies(listings))
     return MarketReport(
-        headline_cards(listings),
-        yearly_sales(listings),
+        _cards(tallies, None),
+        _sales_by(tallies, "release_year"),
         best_selling_publishers(listings),
         first_rows(listings),
     )
@@ -47,14 +49,14 @@ def market_report(listings: DataFrame) -> MarketReport:
 
 def report_page(listings: DataFrame, genre: str | None = None) -> MarketReport:
     """The report for one genre, or for all rows, with display text and in display order."""
-    selected = select_genre(listings, genre)
-    report = market_report(selected)
+    report = market_report(select_genre(listings, genre))
+    label = F.lit(ALL_GENRES if genre is None else genre)
 
     def listed(part: DataFrame, order: str) -> DataFrame:
         return part.where("is_all").drop(*CHOICE).orderBy(order)
 
     return MarketReport(
-        card_texts(headline_cards(selected, [genre])),
+        card_texts(report.cards.where("is_all").withColumn("choice", label)),
         listed(report.yearly_sales, "release_year"),
         listed(report.top_publishers, "pos"),
         listed(report.first_rows, "pos"),
@@ -114,14 +116,7 @@ def headline_cards(listings: DataFrame, genres: Sequence[str | None] | None = No
 
     The all-rows choice and any genre that is asked for get a card even if no row matches.
     """
-    tallies = _by_choice(tally(typed_listings(listings), "genre", "release_year", "platform"))
-    if genres is not None:
-        named = [genre for genre in genres if genre is not None]
-        is_wanted = F.when(F.col("is_all"), None in genres).otherwise(F.col("choice").isin(named))
-        tallies = tallies.where(is_wanted)
-    blank = _choices(listings.sparkSession, [None] if genres is None else genres)
-    tallies = tallies.unionByName(blank.withColumn("games", F.lit(0)), allowMissingColumns=True)
-    return headline_figures(tallies, CHOICE)
+    return _cards(_yearly_tallies(listings), genres)
 
 
 def card_texts(cards: DataFrame) -> DataFrame:
@@ -138,12 +133,13 @@ def card_texts(cards: DataFrame) -> DataFrame:
 
 def yearly_sales(listings: DataFrame) -> DataFrame:
     """Each choice's sales by release year."""
-    return _sales_by(listings, "release_year")
+    return _sales_by(tally(typed_listings(listings), "genre", "release_year"), "release_year")
 
 
 def best_selling_publishers(listings: DataFrame, limit: int = TOP_LIST_ROWS) -> DataFrame:
     """Each choice's publishers with the most sales, by name on ties."""
-    best = top_per_group(_sales_by(listings, "publisher"), CHOICE, by_sales("publisher"), limit)
+    totals = _sales_by(tally(typed_listings(listings), "genre", "publisher"), "publisher")
+    best = top_per_group(totals, CHOICE, by_sales("publisher"), limit)
     return best.select(*CHOICE, "pos", "publisher", "total_sales")
 
 
@@ -251,9 +247,23 @@ def _export_order() -> list[Column]:
     return [F.col(name).asc_nulls_last() for name in LISTING.names]
 
 
-def _sales_by(listings: DataFrame, column: str) -> DataFrame:
-    known = typed_listings(listings).where(F.col(column).isNotNull())
-    by_choice = _by_choice(tally(known, "genre", column))
+def _yearly_tallies(listings: DataFrame) -> DataFrame:
+    return tally(typed_listings(listings), "genre", "release_year", "platform")
+
+
+def _cards(tallies: DataFrame, genres: Sequence[str | None] | None) -> DataFrame:
+    tallies = _by_choice(tallies)
+    if genres is not None:
+        named = [genre for genre in genres if genre is not None]
+        is_wanted = F.when(F.col("is_all"), None in genres).otherwise(F.col("choice").isin(named))
+        tallies = tallies.where(is_wanted)
+    blank = _choices(tallies.sparkSession, [None] if genres is None else genres)
+    tallies = tallies.unionByName(blank.withColumn("games", F.lit(0)), allowMissingColumns=True)
+    return headline_figures(tallies, CHOICE)
+
+
+def _sales_by(tallies: DataFrame, column: str) -> DataFrame:
+    by_choice = _by_choice(tallies.where(F.col(column).isNotNull()))
     return by_choice.groupBy(*CHOICE, column).agg(sales_sum(F.col("sales")).alias("total_sales"))
 
 

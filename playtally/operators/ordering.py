@@ -130,10 +130,10 @@ def lower_median(rows: DataFrame, by: str, value: str, weight: str) -> DataFrame
         .agg(F.sum("_n").alias("_n"))
         .withColumn("_place", middle - before_range)
         .where(F.col("_place").between(1, F.col("_n")))
-        .drop("_n")
+        .select(F.struct(by, "_range").alias("_middle"), "_place")
     )
     return (
-        ranges.join(middle_ranges, [by, "_range"])
+        ranges.join(middle_ranges, F.struct(by, "_range") == F.col("_middle"))
         .withColumn("_reached", F.sum("_n").over(group.orderBy(value)))
         .where(F.col("_reached") >= F.col("_place"))
         .groupBy(by)

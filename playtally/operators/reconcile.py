@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.missing import finite_or_null, with_finite_numbers
+from playtally.functions.sales import sales_sum
 from playtally.operators.cleaning import complete_listings, timed, typed_listings
 from playtally.operators.lookups import look_up_in_large_table
 from playtally.operators.ordering import greatest_per_key
@@ -63,6 +64,22 @@ def compare_with_listings(records: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def repeated_listings(listings: DataFrame) -> DataFrame:
+    """The games, by title, platform and year, that are listed under more than one rank.
+
+    ``surplus_sales`` is what the listings after the first add to the market report's totals.
+    """
+    identified = typed_listings(listings).where("game_name IS NOT NULL AND platform IS NOT NULL")
+    first_sales = F.coalesce(F.min_by("global_sales", "game_rank"), F.lit(0.0))
+    games = identified.groupBy("game_name", "platform", "release_year").agg(
+        F.count("*").alias("listings"),
+        F.min("game_rank").alias("first_rank"),
+        F.max("game_rank").alias("last_rank"),
+        (sales_sum(F.col("global_sales")) - first_sales).alias("surplus_sales"),
+    )
+    return games.where(F.col("listings") > 1)
+
+
 def latest_per_game(predictions: DataFrame) -> DataFrame:
     """The newest prediction of each title on each platform."""
     newest = ["transaction_time", "genre", "real_sales", "ai_prediction"]

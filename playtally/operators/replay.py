@@ -26,9 +26,8 @@ def draw_samples(pool: DataFrame, seeds: Sequence[int], size: int = CHUNK_ROWS)
     a cut-off need sorting. Should those ever fall short, the whole pool is sorted after all.
     """
     seeds, pool_rows = sorted(set(seeds)), pool.count()
-    tickets = pool.withColumn("seed", F.explode(F.lit(seeds))).withColumn(
-        "ticket", F.md5(F.concat_ws(":", "seed", "game_rank"))
-    )
+    tickets = pool.withColumn("seed", F.explode(F.lit(seeds)))
+    tickets = tickets.withColumn("ticket", _ticket(F.col("seed")))
 
     def draw(candidates: DataFrame) -> DataFrame:
         drawn = top_per_group(candidates, ["seed"], ["ticket", "game_rank"], size)
@@ -44,12 +43,24 @@ def draw_samples(pool: DataFrame, seeds: Sequence[int], size: int = CHUNK_ROWS)
 
 
 def cut_into_chunks(
-    pool: DataFrame, start: datetime, size: int = CHUNK_ROWS, seconds_apart: int = CHUNK_SECONDS
+    pool: DataFrame,
+    start: datetime,
+    size: int = CHUNK_ROWS,
+    seconds_apart: int = CHUNK_SECONDS,
+    seed: int | None = None,
 ) -> DataFrame:
-    """All listings in rank order, in chunks that are stamped at a steady pace from ``start``."""
+    """All listings, in chunks that are stamped at a steady pace from ``start``.
+
+    They come in rank order or, with a ``seed``, in the random order that its sample starts.
+    """
+    if seed is None:
+        in_order = numbered(pool, ["game_rank"])
+    else:
+        tickets = pool.withColumn("ticket", _ticket(F.lit(seed)))
+        in_order = numbered(tickets, ["ticket", "game_rank"], keep=LISTING.names)
     earlier_chunks = F.expr(f"pos div {size}")
     delay = F.make_dt_interval(secs=F.lit(seconds_apart)) * earlier_chunks
-    return numbered(pool, ["game_rank"]).select(
+    return in_order.select(
         (earlier_chunks + 1).alias("chunk_no"),
         (F.col("pos") % size + 1).cast("int").alias("pos"),
         *LISTING.names,
@@ -63,5 +74,9 @@ def stamp(listings: DataFrame, time: datetime | None = None) -> DataFrame:
     return listings.select(*LISTING.names, to_clock_text(moment).alias("transaction_time"))
 
 
+def _ticket(seed: Column) -> Column:
+    return F.md5(F.concat_ws(":", seed, "game_rank"))
+
+
 def _zoneless(time: datetime) -> Column:
     return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.cleaning import complete_listings, rejected_listings
 from playtally.operators.csv_quality import column_profile
-from playtally.operators.reconcile import merge_feed
+from playtally.operators.reconcile import merge_feed, repeated_listings
 from playtally.sources.csv_files import parse_export_lines
 from playtally.sources.tables import read_table
 from playtally.storage.folders import job_folder, materialize
@@ -34,6 +34,11 @@ def history_rejects(spark: SparkSession, data_dir: str, output: str | None = Non
     return publish(rejects, job_folder(spark, output))
 
 
+def history_repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the games that the export lists more than once, and the sales that this adds."""
+    return repeated_listings(read_table(spark, data_dir, "game_history"))
+
+
 def history_merge_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history with each game's newest live figures, and say what became of each row.
 

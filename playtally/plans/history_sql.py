@@ -64,6 +64,18 @@ FROM game_history AS stored JOIN listings AS typed USING (game_rank)
 WHERE game_rank NOT IN (SELECT game_rank FROM training)
 """
 
+REPEATED_LISTINGS = f"""
+WITH {LISTINGS}, in_order AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY game_name, platform, release_year ORDER BY game_rank) AS n
+    FROM listings WHERE game_name IS NOT NULL AND platform IS NOT NULL
+)
+SELECT game_name, platform, release_year, count(*) AS listings,
+       min(game_rank) AS first_rank, max(game_rank) AS last_rank,
+       coalesce(fsum(global_sales) FILTER (n > 1), 0) AS surplus_sales
+FROM in_order GROUP BY game_name, platform, release_year HAVING count(*) > 1
+"""
+
 MERGED_HISTORY = f"""
 WITH {LISTINGS}, {FEED}, winners AS (
     SELECT {", ".join(LISTING.names)}

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.deployment import Deployment
 from playtally.operators import replay
 from playtally.operators.cleaning import complete_listings
 from playtally.sources.csv_files import watch_feed, write_feed_files
@@ -31,6 +32,17 @@ def replay_chunks(
     return replay.cut_into_chunks(pool, start)
 
 
+def replay_shuffled_chunks(
+    spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, seed: int = 42
+) -> DataFrame:
+    """Cut the clean history into stamped chunks of ten random listings, each listing once.
+
+    In rank order the best sellers would come first; this way any stretch is a fair sample.
+    """
+    pool = complete_listings(read_table(spark, data_dir, "game_history"))
+    return replay.cut_into_chunks(pool, start, seed=seed)
+
+
 def replay_publish_csv(
     spark: SparkSession,
     data_dir: str,
@@ -46,3 +58,23 @@ def replay_publish_csv(
     pool = complete_listings(read_table(spark, data_dir, "game_history"))
     write_feed_files(replay.stamp(pool, time), inbox)
     return append_to_folder(watch_feed(spark, inbox), folder).catch_up()
+
+
+def replay_backfill_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime = BACKFILL_START,
+    seed: int = 42,
+) -> DataFrame:
+    """Fill a new deployment's predictions table from the history and return its live report.
+
+    The history takes the way of live sales: as CSV files through ``output/inbox``, then through
+    the scoring stream. Senders can drop their own files there afterwards.
+    """
+    folder = job_folder(spark, output)
+    system, inbox = Deployment.under(folder), (folder / "inbox").uri
+    system.train(read_table(spark, data_dir, "game_history"))
+    write_feed_files(replay_shuffled_chunks(spark, data_dir, start, seed), inbox)
+    system.score(watch_feed(spark, inbox)).catch_up()
+    return system.report()

@@ -11,13 +11,20 @@ SELECT seed,
 FROM (SELECT unnest(range(42, 54))::INTEGER AS seed, * FROM training) QUALIFY pos <= 10
 """
 
-CHUNKS = f"""
-WITH {LISTINGS}
-SELECT n // 10 + 1 AS chunk_no, (n % 10 + 1)::INTEGER AS pos, * EXCLUDE (n),
-       strftime(TIMESTAMP '2025-05-01' + to_seconds(n // 10 * 5), '%Y-%m-%d %H:%M:%S')
-           AS transaction_time
-FROM (SELECT row_number() OVER (ORDER BY game_rank) - 1 AS n, * FROM training)
-"""
+
+def _chunks(order: str) -> str:
+    return f"""
+    WITH {LISTINGS}
+    SELECT n // 10 + 1 AS chunk_no, (n % 10 + 1)::INTEGER AS pos, * EXCLUDE (n),
+           strftime(TIMESTAMP '2025-05-01' + to_seconds(n // 10 * 5), '%Y-%m-%d %H:%M:%S')
+               AS transaction_time
+    FROM (SELECT row_number() OVER (ORDER BY {order}) - 1 AS n, * FROM training)
+    """
+
+
+CHUNKS = _chunks("game_rank")
+
+SHUFFLED_CHUNKS = _chunks("md5('42:' || game_rank), game_rank")
 
 _ON_ONE_LINE = ", ".join(
     rf"regexp_replace({name}, '[\r\n]', ' ', 'g') AS {name}"

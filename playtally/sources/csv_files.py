@@ -1,7 +1,7 @@
 """The two CSV inputs: the historical export and the files of the live feed.
 
 Each comes as real files or as text in a table. Cells are always read as text first and typed one
-by one, so a bad cell never takes its neighbours with it and no line can fail a job.
+by one, so a bad cell neither fails a job nor takes its neighbours with it.
 """
 
 from collections.abc import Sequence
@@ -45,7 +45,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the sale records in the CSV files that arrive in a folder."""
+    """A stream of the sale records in the CSV files that arrive in a folder.
+
+    A file's first line that is not empty is taken for its header, whatever it holds.
+    """
     inbox = require(Location(spark, path), "The watched folder")
     reader = file_stream(spark, _as_text(SALE_RECORD), files_per_batch)
     cells = reader.options(**CSV_OPTIONS).csv(inbox.uri, header=True)

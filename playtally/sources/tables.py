@@ -38,7 +38,7 @@ def stream_table(
 
 
 def file_stream(
-    spark: SparkSession, schema: StructType, files_per_batch: int | None
+    spark: SparkSession, schema: StructType, files_per_batch: int | None = None
 ) -> DataStreamReader:
     """A reader of arriving files. Without a limit, a batch takes the whole backlog."""
     reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)

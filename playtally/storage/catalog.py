@@ -38,6 +38,7 @@ class CatalogTable:
         self.name = name or f"playtally_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}.live"
         self.schema = schema
         self.format = table_format.lower()
+        self.is_plain_files = self.format in _FILE_FORMATS
         self._spark = root.spark
         self._generations = CommittedFolder(root)
 
@@ -48,14 +49,14 @@ class CatalogTable:
         generation = self.root / self._generations.newest().name
         self._create_namespace()
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._definition(generation)}")
-        if self.format in _FILE_FORMATS:
+        if self.is_plain_files:
             self._point_at(generation)
         return generation
 
     def reset(self) -> None:
         """Start again without rows and without stream progress. The old files stay on disk."""
         generation = self.create_if_absent()
-        if self.format not in _FILE_FORMATS:
+        if not self.is_plain_files:
             self._spark.sql(f"REPLACE TABLE {self._definition(generation)}")
         self._start_generation()
         self.create_if_absent()
@@ -95,7 +96,7 @@ class CatalogTable:
         return f"{self.name} ({self.schema.toDDL()}) USING {self.format} {self._placed(generation)}"
 
     def _placed(self, folder: Location) -> str:
-        if self.format not in _FILE_FORMATS:
+        if not self.is_plain_files:
             return ""
         escaped = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
         return f"LOCATION '{escaped}'"

@@ -1,7 +1,8 @@
 """Parquet output tables whose readers only ever see whole writes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns)
 
 
+def small_table(spark: SparkSession, columns: str, rows: Sequence[Mapping]) -> DataFrame:
+    """A handful of result rows, such as model scores, as a table with these DDL columns."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[name] for row in rows] for name in schema.names}
+    return spark.createDataFrame(pa.table(values), schema) if rows else empty_table(spark, schema)
+
+
 class _CommittedTable:
     def __init__(self, root: Location, schema: StructType):
         self.root = root

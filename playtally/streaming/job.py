@@ -1,7 +1,8 @@
 """A stream, its output and its saved progress, and the usual ways to put the three together."""
 
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,21 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, so that none picks up the settings meant for another.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run. Every run resumes where the one before it stopped.
 
-    ``written`` is a path that exists once the job has produced output, and ``read`` gives that
-    output as it is now. ``large_state`` keeps state in RocksDB rather than on the heap.
+    ``read`` gives the output as it is now. If that is plain files, ``written`` is a path that
+    exists once there are any. ``large_state`` keeps state in RocksDB rather than on the heap.
     """
 
     writer: DataStreamWriter
     progress: Location
-    written: Location
+    written: Location | None
     read: Callable[[], DataFrame]
     interval: str = DEFAULT_INTERVAL
     large_state: bool = False
@@ -52,14 +56,22 @@ class StreamJob:
             query.stop()
         return self.read()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        if self.written.exists() and not self.progress.exists():
+    def _require_matching_progress(self) -> None:
+        """Output without progress would hide new batches, and the reverse would lose old ones."""
+        if self.written.exists():
+            matches = self.progress.exists()
+        else:
+            matches = not (self.progress / "commits").names()
+        if not matches:
             raise StorageError(
-                f"There is output at {self.written.uri} but no progress at {self.progress.uri}. "
-                "New batches would be taken for old ones; restore the progress or reset both."
+                f"Of the output at {self.written.uri} and its progress at {self.progress.uri}, "
+                "only one is left. Going on would lose records; restore it or reset both."
             )
-        spark = self.progress.spark
-        with _defaults(spark, _STATE_ON_DISK) if self.large_state else nullcontext():
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.written is not None:
+            self._require_matching_progress()
+        with _starting, _defaults(self.progress.spark, _STATE_ON_DISK if self.large_state else {}):
             return self._launch(writer.option("checkpointLocation", self.progress.uri))
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -101,7 +113,7 @@ def append_to_table(rows: DataFrame, table: CatalogTable, progress_root: Locatio
     return _TableJob(
         rows.select(table.schema.names).writeStream.format(table.format).outputMode("append"),
         progress=progress,
-        written=table.root / progress.name / SINK_LOG,
+        written=table.root / progress.name / SINK_LOG if table.is_plain_files else None,
         read=table.read,
         table_name=table.name,
     )

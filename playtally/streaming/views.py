@@ -11,6 +11,7 @@ from playtally.operators import live
 from playtally.operators.cleaning import timed
 from playtally.operators.reconcile import latest_per_game
 from playtally.schemas import PREDICTION
+from playtally.sources.tables import file_stream
 from playtally.storage.catalog import CatalogTable
 from playtally.storage.folders import Location, materialize
 from playtally.storage.tables import BatchTable, SnapshotTable, empty_table
@@ -37,6 +38,20 @@ def maintain_live_view(predictions: DataFrame, folder: Location) -> StreamJob:
     )
 
 
+def follow_table(table: CatalogTable, folder: Location) -> StreamJob:
+    """Maintain the live view of a table that another job appends to, below ``folder``.
+
+    After the table was reset, the job must be started again and then begins a new view.
+    """
+    generation = table.create_if_absent()
+    if table.is_plain_files:
+        reader = file_stream(folder.spark, table.schema)
+        arrivals = reader.format(table.format).load(generation.uri)
+    else:
+        arrivals = folder.spark.readStream.table(table.name)
+    return maintain_live_view(arrivals, folder / generation.name)
+
+
 def maintain_latest_per_game(predictions: DataFrame, folder: Location) -> StreamJob:
     """Upsert the newest validly timed prediction of each title and platform.
 

@@ -36,7 +36,7 @@ YEARS = ["2006", "2007", "2008", "2012", "1999", "2006.0", "2006.7", " 2007", "2
 BAD_YEARS = ["TBA", "2007-08", "2006d", "0x7d6", "NaN", "Infinity", "99999999999", "２００６"]
 SALES = [0.25, 0.1, 0.2, 0.3, 0.0, -0.0, -0.5, 1.0, 2.675, 3.0, 0.125, 12.5, 1234.56, 0.0001234]
 BAD_SALES = [None, math.nan, math.inf, -math.inf]
-BAD_NUMBER_CELLS = ["0,35", "N/A", "NaN", "nan", "1e999", "1f", "5.", ".5", "+7", "-", "9" * 25]
+BAD_NUMBER_CELLS = ["0,35", "N/A", "NaN", "nan", "1e999", "1f", "5.", ".5", "+7", "-"]
 ESTIMATES = [0.25, 0.5, 0.49999, 2.25, 3.0, -0.1, -1.0, 2.675, 1.0, 0.3]
 BAD_TIMES = [
     None,
@@ -64,9 +64,9 @@ MOMENTS = [
 OFFSETS = [0, 5, 59, 60, 120, 181, 241, 302, 303, 600]
 
 
-def awkward_tables(seed=7):
-    """The rows of all five input tables."""
-    maker = _Maker(seed)
+def awkward_tables(seed=7, learnable=False):
+    """The rows of all five input tables; if ``learnable``, sales depend on the model's inputs."""
+    maker = _LearnableMaker(seed) if learnable else _Maker(seed)
     return {
         "game_history": [maker.listing(rank) for rank in maker.ranks],
         "history_csv": [{"line_no": 2 * n, "line_text": maker.export_line()} for n in range(600)],
@@ -77,6 +77,8 @@ def awkward_tables(seed=7):
 
 
 class _Maker(random.Random):
+    odd_number_cells = (*BAD_NUMBER_CELLS, "9" * 25)
+
     def __init__(self, seed):
         super().__init__(seed)
         self.ranks = [*self.sample(range(-50, 2000), 700), 2**40, 2**40 + 7]
@@ -138,7 +140,7 @@ class _Maker(random.Random):
     def line(self, values):
         cells = ["" if value is None else str(value).replace("\r\n", " ") for value in values]
         for position in (0, 3, 6, 10):
-            cells[position] = self.pick([cells[position]], BAD_NUMBER_CELLS, 0.05)
+            cells[position] = self.pick([cells[position]], self.odd_number_cells, 0.05)
         cells = self.pick([cells], [cells[:4], cells[:-1], [*cells, "extra"]])
         text = io.StringIO()
         quoting = self.pick([csv.QUOTE_MINIMAL], [csv.QUOTE_ALL])
@@ -169,3 +171,13 @@ class _Maker(random.Random):
             }
             for file_id in self.sample(range(1000), 200)
         ]
+
+
+class _LearnableMaker(_Maker):
+    odd_number_cells = BAD_NUMBER_CELLS
+
+    def listing(self, rank):
+        listing = super().listing(rank)
+        sales = 1 + 6 * (listing["genre"] == "Kart") + 2 * (listing["publisher"] == "Fern Works")
+        noisy = round(sales + self.gauss(0, 0.4), 2)
+        return {**listing, "global_sales": self.pick([noisy], BAD_SALES)}

@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from playtally.model.forest import SalesModel
+from playtally.operators.cleaning import complete_listings
 from playtally.schemas import INPUT_TABLES
 from playtally.session import start_session
+from playtally.sources.tables import read_table
 from playtally.storage.folders import Location
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
     session = start_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -28,7 +32,8 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture
@@ -53,3 +58,30 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
+
+
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    """Awkward tables whose sales depend mostly on the genre, and a little on the publisher."""
+    tables = awkward_tables(learnable=True)
+    return write_tables(tmp_path_factory.mktemp("learnable"), files=3, **tables)
+
+
+@pytest.fixture(scope="session")
+def training_rows(spark, learnable_dir):
+    """The complete listings of the learnable tables."""
+    return complete_listings(read_table(spark, learnable_dir, "game_history"))
+
+
+@pytest.fixture(scope="session")
+def model(training_rows):
+    """A model fitted on those listings."""
+    return SalesModel.fit(training_rows)
+
+
+@pytest.fixture(scope="session")
+def saved_model(spark, model, tmp_path_factory):
+    """Where that model is saved."""
+    root = Location(spark, str(tmp_path_factory.mktemp("model")))
+    model.save(root)
+    return root

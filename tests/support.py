@@ -59,7 +59,9 @@ def write_tables(data_dir, files=1, **tables):
         table.mkdir(parents=True, exist_ok=True)
         for part in range(files):
             content = _arrow_table(INPUT_TABLES[name], rows[part::files])
-            pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(content, table / ".partial")
+            (table / ".partial").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 
@@ -103,6 +105,21 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(rows_of(result), expected)
 
 
+def assert_sound_estimates(rows, labels):
+    """Rows end in an estimate that lies within the labels and depends only on the other values."""
+    assert rows
+    assert all(min(labels) <= row[-1] <= max(labels) for row in rows)
+    assert len(set(rows)) == len({row[:-1] for row in rows})
+
+
+def forget_last_commit(progress):
+    """Leave a stream's progress as a crash does that strikes just after a batch was written."""
+    commits = Path(progress.removeprefix("file:")) / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def plan_of(result):
     """The physical plan as text, with scans' filters and columns in full."""
     jvm = result.sparkSession._jvm

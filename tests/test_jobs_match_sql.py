@@ -18,6 +18,7 @@ from playtally.plans import (
     streams,
     streams_sql,
 )
+from playtally.session import run_concurrently
 from tests.support import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -25,6 +26,7 @@ SQL_OF_JOB = {
     history.history_csv_column_types: history_sql.EXPORT_COLUMN_PROFILE,
     history.history_clean: history_sql.COMPLETE_LISTINGS,
     history.history_rejects: history_sql.REJECTED_LISTINGS,
+    history.history_repeated_listings: history_sql.REPEATED_LISTINGS,
     history.history_merge_feed: history_sql.MERGED_HISTORY,
     market.history_report: market_sql.HEADLINE_CARDS,
     market.history_cards_text: market_sql.CARD_TEXTS,
@@ -53,6 +55,7 @@ SQL_OF_JOB = {
     feed.approx_frequent_publishers: feed_sql.FREQUENT_PUBLISHERS,
     replay.replay_sample: replay_sql.SAMPLES,
     replay.replay_chunks: replay_sql.CHUNKS,
+    replay.replay_shuffled_chunks: replay_sql.SHUFFLED_CHUNKS,
     replay.replay_publish_csv: replay_sql.PUBLISHED_RECORDS,
     modelling.category_index: modelling_sql.CATEGORY_INDEX,
     modelling.training_features: modelling_sql.TRAINING_FEATURES,
@@ -74,7 +77,13 @@ SQL_OF_JOB = {
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, job):
+    def compare_on(data_dir):
+        assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+
+    run_concurrently(
+        spark,
+        lambda: compare_on(sample_dir),
+        lambda: compare_on(awkward_dir),
+        lambda: compare_on(empty_dir),
+    )
