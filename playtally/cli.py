@@ -17,11 +17,11 @@ from playtally.plans.market import publish_report
 from playtally.session import iceberg_settings, start_session
 from playtally.sources.csv_files import read_export, watch_feed, write_feed_files
 from playtally.storage.catalog import CatalogTable
-from playtally.storage.folders import Location, materialize
+from playtally.storage.folders import Location, job_folder, materialize
 from playtally.storage.tables import publish
 from playtally.streaming.job import StreamJob
 from playtally.streaming.scoring import score_to_console
-from playtally.streaming.views import follow_table, watch_report
+from playtally.streaming.views import watch_report
 
 _SHOWN_ROWS = 100
 _SHOWN_WIDTH = 40
@@ -84,7 +84,7 @@ def _live_report(spark: SparkSession, args: Namespace) -> None:
     """Show the newest predictions."""
     table = _deployment(spark, args).table
     if args.watch:
-        for report in watch_report(table):
+        for report in watch_report(table, job_folder(spark, args.view)):
             _show(report)
     else:
         predictions = table.read()
@@ -92,14 +92,6 @@ def _live_report(spark: SparkSession, args: Namespace) -> None:
         _show(live.report(predictions))
 
 
-def _live_view(spark: SparkSession, args: Namespace) -> None:
-    """Keep a small table of the newest predictions current, reading only what is new."""
-    job = follow_table(_deployment(spark, args).table, Location(spark, args.home) / "live_view")
-    print(f"Publishing the live view at {job.written.uri}")
-    _run_stream(job, args)
-    _show(job.read())
-
-
 def _market_report(spark: SparkSession, args: Namespace) -> None:
     """Show the historical market report, or write it for all genres."""
     listings = materialize(read_export(spark, args.export, missing_ok=True))
@@ -194,7 +186,7 @@ def _parser() -> ArgumentParser:
     command("console", _console, places, stream)
     add = command("live-report", _live_report, places).add_argument
     add("--watch", action="store_true", help="refresh every two seconds until stopped")
-    command("live-view", _live_view, places, stream)
+    add("--view", help="folder in which --watch keeps its state, so that it can resume")
     add = command("market-report", _market_report, export).add_argument
     add("--genre", help="show one genre rather than all")
     add("--output", help="write the report's tables below this folder instead")

@@ -21,7 +21,7 @@ from playtally.model.categories import (
 )
 from playtally.model.leaves import LeafTables
 from playtally.model.tallies import mean_sales, tally_inputs
-from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
+from playtally.schemas import CATEGORIES, TRAINING_COLUMNS
 from playtally.session import run_concurrently
 from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location, materialize

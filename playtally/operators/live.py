@@ -37,8 +37,13 @@ def advance_view(view: DataFrame, arrivals: DataFrame, size: int = LIVE_ROWS) ->
 
 
 def report(predictions: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
-    """The live view with each row's parsed time, residual and tolerance flag."""
-    return with_residual(with_event_time(live_view(predictions, size))).select(
+    """The live report on a table of predictions."""
+    return report_on_view(live_view(predictions, size))
+
+
+def report_on_view(view: DataFrame) -> DataFrame:
+    """A live view with each row's parsed time, residual and tolerance flag."""
+    return with_residual(with_event_time(view)).select(
         "pos", *TIE_BREAK, "event_time", "residual", "within_tolerance", "total_rows", "newest_time"
     )
 

@@ -17,6 +17,8 @@ _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader of its own, each start of a stream would compile its plans again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

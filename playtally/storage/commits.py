@@ -52,7 +52,7 @@ class CommittedFolder:
         self._superseded_since[name] = None
 
     def current(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the present state, or the state before a number, newest first."""
+        """The commits of the present state, or of the state before a number, newest first."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._markers.names()))
         commits = [Commit(int(match[1]), int(match[2]), match[0]) for match in matches]
         chosen = []

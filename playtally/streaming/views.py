@@ -13,7 +13,7 @@ from playtally.operators.reconcile import latest_per_game
 from playtally.schemas import PREDICTION
 from playtally.sources.tables import file_stream
 from playtally.storage.catalog import CatalogTable
-from playtally.storage.folders import Location, materialize
+from playtally.storage.folders import Location
 from playtally.storage.tables import BatchTable, SnapshotTable, empty_table
 from playtally.streaming.job import StreamJob, for_each_batch, table_folder
 
@@ -38,20 +38,6 @@ def maintain_live_view(predictions: DataFrame, folder: Location) -> StreamJob:
     )
 
 
-def follow_table(table: CatalogTable, folder: Location) -> StreamJob:
-    """Maintain the live view of a table that another job appends to, below ``folder``.
-
-    After the table was reset, the job must be started again and then begins a new view.
-    """
-    generation = table.create_if_absent()
-    if table.is_plain_files:
-        reader = file_stream(folder.spark, table.schema)
-        arrivals = reader.format(table.format).load(generation.uri)
-    else:
-        arrivals = folder.spark.readStream.table(table.name)
-    return maintain_live_view(arrivals, folder / generation.name)
-
-
 def maintain_latest_per_game(predictions: DataFrame, folder: Location) -> StreamJob:
     """Upsert the newest validly timed prediction of each title and platform.
 
@@ -66,12 +52,27 @@ def maintain_latest_per_game(predictions: DataFrame, folder: Location) -> Stream
     return for_each_batch(with_finite_numbers(named), "append", upsert, folder, table.read)
 
 
-def watch_report(table: CatalogTable, seconds: float = REFRESH_SECONDS) -> Iterator[DataFrame]:
-    """An endless series of live reports on a table that another job is appending to.
+def watch_report(
+    table: CatalogTable, folder: Location, seconds: float = REFRESH_SECONDS
+) -> Iterator[DataFrame]:
+    """An endless series of live reports on a table that a stream is appending to.
 
-    Each report is computed from one committed state of the table.
+    A refresh reads only the commits since the one before, each of them whole, and adds them to a
+    live view below ``folder``. When the table is reset, the view starts afresh too.
     """
+    followed = None
     while True:
         next_refresh = time.monotonic() + seconds
-        yield materialize(live.report(table.read()))
+        generation = table.create_if_absent()
+        if generation.name != followed:
+            followed = generation.name
+            job = maintain_live_view(_appended_rows(table, generation), folder / followed)
+        yield live.report_on_view(job.catch_up())
         time.sleep(max(0.0, next_refresh - time.monotonic()))
+
+
+def _appended_rows(table: CatalogTable, generation: Location) -> DataFrame:
+    spark = generation.spark
+    if table.is_plain_files:
+        return file_stream(spark, table.schema).format(table.format).load(generation.uri)
+    return spark.readStream.table(table.name)

@@ -37,7 +37,6 @@ def test_the_stages_run_one_by_one_and_together(spark, run, export, tmp_path):
     assert stored_rows() == 10
     assert run("console", *places, "--once").count("2025-05-01 10:00:00") == 10
     assert "prediction_text" in run("live-report", *places)
-    assert run("live-view", *places, "--once").count("Game ") == 10
 
     run("publish", *export, *places)
     assert run("run", *export, *places).count("Game ") == 25

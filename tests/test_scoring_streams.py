@@ -17,7 +17,7 @@ from playtally.schemas import PREDICTION
 from playtally.sources.csv_files import parse_feed_files
 from playtally.sources.tables import read_table, stream_table
 from playtally.streaming.job import progress_of
-from playtally.streaming.views import follow_table, watch_report
+from playtally.streaming.views import watch_report
 from tests.support import (
     assert_matches_sql,
     forget_last_commit,
@@ -105,15 +105,15 @@ def test_a_reset_rebuilds_the_table_from_the_whole_feed(folder, feed, saved_mode
     assert rows_of(table, "file_id", "run_no") == [(1, 1)] * 10 + [(2, 1)] * 10
 
 
-def test_reports_during_writes_see_whole_commits_only(spark, system, feed):
-    reports = watch_report(system.table, seconds=0)
+def test_reports_during_writes_see_whole_commits_only(spark, system, feed, folder):
+    reports = watch_report(system.table, folder / "view", seconds=0)
     assert next(reports).isEmpty()
     query = system.score(feed.deliver(1)).start("0 seconds")
     try:
         query.processAllAvailable()
         uncommitted = frame(spark, PREDICTION, [prediction()])
         uncommitted.write.mode("append").parquet(system.table.create_if_absent().uri)
-        assert next(reports).first().total_rows == 10
+        assert next(reports).first().total_rows == system.report().first().total_rows == 10
         feed.deliver(2)
         query.processAllAvailable()
         assert rows_of(next(reports), "pos", "total_rows") == [(pos, 20) for pos in range(20)]
@@ -121,14 +121,11 @@ def test_reports_during_writes_see_whole_commits_only(spark, system, feed):
         query.stop()
 
 
-def test_the_followed_view_equals_the_one_computed_from_the_table(system, feed, folder):
-    def followed():
-        return follow_table(system.table, folder / "view").catch_up()
-
-    assert followed().isEmpty()
+def test_watched_reports_equal_those_computed_from_the_whole_table(system, feed, folder):
+    reports = watch_report(system.table, folder / "view", seconds=0)
     for file_id in (1, 2, 3):
-        system.score(feed.deliver(file_id)).catch_up()
-        assert rows_of(followed()) == rows_of(live.live_view(system.table.read()))
+        system.score(feed.deliver(file_id), reset=file_id == 3).catch_up()
+        assert rows_of(next(reports)) == rows_of(system.report())
 
 
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, system, feed):
