@@ -41,9 +41,12 @@ _JOB_OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     settings = {}
     if getattr(args, "iceberg_warehouse", None):
+        if args.table.count(".") < 2:
+            parser.error("--iceberg-warehouse needs --table as catalog.namespace.table")
         settings = iceberg_settings(args.table.partition(".")[0], args.iceberg_warehouse)
     try:
         args.command(start_session(settings), args)

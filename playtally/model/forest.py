@@ -41,8 +41,10 @@ _SHARED_INDEXES = 256
 _EXAMPLES_PER_INPUT = 16
 
 # Bootstrap samples are drawn by partition, so the layout follows the data and not the cluster.
+# Every partition sends statistics on all open nodes, so more partitions are not always better.
 _EXAMPLES_PER_PARTITION = 100_000
 _FEWEST_PARTITIONS = 8
+_MOST_PARTITIONS = 4096
 
 
 class SalesSummary(NamedTuple):
@@ -80,7 +82,8 @@ class TrainingSet:
             raise NoTrainingRowsError(f"No row has all of {', '.join(TRAINING_COLUMNS)}.")
 
         index = index.limited_to(MAX_INDEXES, _SHARED_INDEXES, tallies)
-        partitions = max(_FEWEST_PARTITIONS, math.ceil(n_examples / _EXAMPLES_PER_PARTITION))
+        partitions = math.ceil(n_examples / _EXAMPLES_PER_PARTITION)
+        partitions = min(max(partitions, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
         inputs = materialize(
             index.encode(tallies)
             .repartition(partitions, *FEATURE_COLUMNS)

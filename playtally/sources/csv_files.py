@@ -15,7 +15,7 @@ from playtally.functions.missing import text_or_null, with_finite_numbers
 from playtally.functions.numbers import to_decimal, to_integer, to_year
 from playtally.functions.once import computed_once
 from playtally.schemas import CSV_HEADER, LISTING, SALE_RECORD
-from playtally.sources.tables import file_stream, require
+from playtally.sources.tables import file_stream, is_present, require
 from playtally.storage.folders import Location
 from playtally.storage.tables import empty_table
 
@@ -23,10 +23,10 @@ from playtally.storage.tables import empty_table
 def read_export(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFrame:
     """Typed listings from an export file or a folder of them, incomplete ones included."""
     export = Location(spark, path)
-    if missing_ok and not export.exists():
+    if not is_present(export, "The CSV export", missing_ok):
         return empty_table(spark, LISTING)
-    reader = spark.read.schema(_as_text(LISTING)).options(**CSV_OPTIONS)
-    cells = reader.csv(require(export, "The CSV export").uri)
+    reader = spark.read.schema(_as_text(LISTING.names)).options(**CSV_OPTIONS)
+    cells = reader.csv(export.uri)
     # Concatenated exports repeat their header, so it is recognised by content, not by position.
     is_header = F.col("game_rank").eqNullSafe(CSV_HEADER[0])
     return with_finite_numbers(cells.where(~is_header).select(_listing_columns()))
@@ -47,11 +47,12 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the sale records in the CSV files that arrive in a folder.
 
-    A file's first line that is not empty is taken for its header, whatever it holds.
+    A file's first line that is not empty is taken for its header. Cells bind by position, and
+    Spark logs a warning for a file with an unexpected header.
     """
     inbox = require(Location(spark, path), "The watched folder")
-    reader = file_stream(spark, _as_text(SALE_RECORD), files_per_batch)
-    cells = reader.options(**CSV_OPTIONS).csv(inbox.uri, header=True)
+    reader = file_stream(spark, _as_text(CSV_HEADER), files_per_batch)
+    cells = reader.options(**CSV_OPTIONS).csv(inbox.uri, header=True).toDF(*SALE_RECORD.names)
     return with_finite_numbers(cells.select(_record_columns()))
 
 
@@ -90,8 +91,8 @@ def cells_of_lines(lines: DataFrame, names: Sequence[str], keep: Sequence[str] =
     return split.select(*keep, *[F.get("cells", i).alias(name) for i, name in enumerate(names)])
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _typed_cell(field: StructField) -> Column:

@@ -4,6 +4,8 @@ Table ``NAME`` is ``NAME.parquet``, either one file or a folder of files. Schema
 opening a table starts no Spark job.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ from playtally.schemas import INPUT_TABLES
 from playtally.storage.folders import Location
 from playtally.storage.tables import empty_table
 
+_log = logging.getLogger(__name__)
+
 # By default Spark silently skips a file that is dated a week before the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
@@ -22,9 +26,9 @@ def read_table(
 ) -> DataFrame:
     """Read an input table; with ``missing_ok`` an absent one reads as empty."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
-    if missing_ok and not table.exists():
+    if not is_present(table, f"Table {name}", missing_ok):
         return empty_table(spark, INPUT_TABLES[name])
-    return spark.read.schema(INPUT_TABLES[name]).parquet(require(table, f"Table {name}").uri)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table.uri)
 
 
 def stream_table(
@@ -50,3 +54,12 @@ def require(location: Location, what: str) -> Location:
     if not location.exists():
         raise InputNotFoundError(f"{what} was not found at {location.uri}.")
     return location
+
+
+def is_present(location: Location, what: str, missing_ok: bool) -> bool:
+    """Like ``require``, but with ``missing_ok`` an absent input only gives a warning and False."""
+    if missing_ok and not location.exists():
+        _log.warning("%s was not found at %s and reads as empty.", what, location.uri)
+        return False
+    require(location, what)
+    return True

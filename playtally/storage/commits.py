@@ -74,6 +74,7 @@ class CommittedFolder:
     def remove_own_superseded(self) -> None:
         """Remove commits that this very object wrote and that no reader should need any more.
 
+        A marker goes at once, which keeps listings short, and its files after a grace period.
         Commits of earlier runs and of other writers are never removed.
         """
         commits = self.current()
@@ -83,8 +84,8 @@ class CommittedFolder:
         for name in self._superseded_since.keys() - needed:
             since = self._superseded_since[name]
             if since is None:
+                (self._markers / name).remove()
                 self._superseded_since[name] = now
             elif now - since >= READER_GRACE_SECONDS:
-                (self._markers / name).remove()
                 (self.root / name).remove()
                 del self._superseded_since[name]

@@ -1,7 +1,7 @@
 """A stream, its output and its saved progress, and the usual ways to put the three together."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,7 +15,9 @@ from playtally.storage.folders import Location
 DEFAULT_INTERVAL = "5 seconds"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+
+# Settings for state that grows with the feed: it goes to disk rather than on the heap.
+LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +26,9 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings for state of a few thousand rows. Each partition writes a file in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "16"}
+
 # Streams start one at a time, so that none picks up the settings meant for another.
 _starting = threading.Lock()
 
@@ -33,7 +38,7 @@ class StreamJob:
     """A stream that is ready to run. Every run resumes where the one before it stopped.
 
     ``read`` gives the output as it is now. If that is plain files, ``written`` is a path that
-    exists once there are any. ``large_state`` keeps state in RocksDB rather than on the heap.
+    exists once there are any. ``settings`` apply where the session has no value of its own.
     """
 
     writer: DataStreamWriter
@@ -41,7 +46,7 @@ class StreamJob:
     written: Location | None
     read: Callable[[], DataFrame]
     interval: str = DEFAULT_INTERVAL
-    large_state: bool = False
+    settings: Mapping[str, str] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run in the background until stopped, with a batch at every interval."""
@@ -71,7 +76,7 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.written is not None:
             self._require_matching_progress()
-        with _starting, _defaults(self.progress.spark, _STATE_ON_DISK if self.large_state else {}):
+        with _starting, _defaults(self.progress.spark, self.settings or {}):
             return self._launch(writer.option("checkpointLocation", self.progress.uri))
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -127,15 +132,15 @@ def for_each_batch(
     read: Callable[[], DataFrame],
     *,
     interval: str = DEFAULT_INTERVAL,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """Pass each batch to ``handle``, which writes below ``table_folder`` and may see one twice."""
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return StreamJob(writer, folder / "progress", table_folder(folder), read, interval, large_state)
+    return StreamJob(writer, folder / "progress", table_folder(folder), read, interval, settings)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them when it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

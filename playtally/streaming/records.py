@@ -13,6 +13,7 @@ from playtally.storage.catalog import CatalogTable
 from playtally.storage.folders import Location
 from playtally.storage.tables import BatchTable
 from playtally.streaming.job import (
+    LARGE_STATE,
     StreamJob,
     append_to_folder,
     append_to_table,
@@ -61,8 +62,8 @@ def first_sightings(feed: DataFrame, folder: Location) -> StreamJob:
         .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
     )
     table = BatchTable(table_folder(folder), SALE_RECORD)
-    new_records = sightings.where("is_new")
-    return for_each_batch(new_records, "update", table.add, folder, table.read, large_state=True)
+    new = sightings.where("is_new")
+    return for_each_batch(new, "update", table.add, folder, table.read, settings=LARGE_STATE)
 
 
 def listing_changes(feed: DataFrame, listings: DataFrame, folder: Location) -> StreamJob:

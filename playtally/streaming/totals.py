@@ -19,7 +19,13 @@ from playtally.operators.market import TOP_LIST_ROWS, by_sales, headline_figures
 from playtally.operators.ordering import greatest_per_key, top_per_group
 from playtally.storage.folders import Location
 from playtally.storage.tables import BatchTable, SnapshotTable, empty_table
-from playtally.streaming.job import StreamJob, for_each_batch, table_folder
+from playtally.streaming.job import (
+    LARGE_STATE,
+    SMALL_STATE,
+    StreamJob,
+    for_each_batch,
+    table_folder,
+)
 
 # A window raises an alert if it has this many rows and more than this share of them miss.
 ALERT_MIN_RECORDS = 25
@@ -38,7 +44,7 @@ def hourly_sales(feed: DataFrame, folder: Location) -> StreamJob:
         )
     )
     table = _upserted(table_folder(folder), totals.schema, ["hour_start", "genre"])
-    return for_each_batch(totals, "update", table.add, folder, table.read)
+    return for_each_batch(totals, "update", table.add, folder, table.read, settings=SMALL_STATE)
 
 
 def accuracy_alerts(
@@ -58,7 +64,7 @@ def accuracy_alerts(
         .withColumn("alert", alert)
     )
     table = _upserted(table_folder(folder), windows.schema, ["window_start"])
-    return for_each_batch(windows, "update", table.add, folder, table.read)
+    return for_each_batch(windows, "update", table.add, folder, table.read, settings=SMALL_STATE)
 
 
 def sending_periods(feed: DataFrame, folder: Location) -> StreamJob:
@@ -69,9 +75,11 @@ def sending_periods(feed: DataFrame, folder: Location) -> StreamJob:
     """
     slots = activity_slots(feed)
     table = _upserted(table_folder(folder), slots.schema, ["slot_start"])
-    return for_each_batch(
-        slots, "update", table.add, folder, read=lambda: activity_periods(table.read())
-    )
+
+    def read() -> DataFrame:
+        return activity_periods(table.read())
+
+    return for_each_batch(slots, "update", table.add, folder, read, settings=SMALL_STATE)
 
 
 def genre_cards(feed: DataFrame, folder: Location) -> StreamJob:
@@ -86,7 +94,7 @@ def genre_cards(feed: DataFrame, folder: Location) -> StreamJob:
 
     schema = cards(empty_table(folder.spark, tallies.schema)).schema
     table = SnapshotTable(table_folder(folder), schema)
-    return for_each_batch(tallies, "complete", publish, folder, table.read)
+    return for_each_batch(tallies, "complete", publish, folder, table.read, settings=SMALL_STATE)
 
 
 def daily_top_publishers(
@@ -116,7 +124,7 @@ def daily_top_publishers(
     def read() -> DataFrame:
         return ranking.read().select("sale_day", "pos", "publisher", "records", "total_sales")
 
-    return for_each_batch(running, "update", publish, folder, read, large_state=True)
+    return for_each_batch(running, "update", publish, folder, read, settings=LARGE_STATE)
 
 
 def _sales_records(feed: DataFrame) -> DataFrame:
