@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -116,23 +118,26 @@ class TrainingSet:
             weightCol="weight",
             cacheNodeIds=True,
             seed=seed,
-        ).fit(examples)
-        leaves = LeafTables.of(forest, [self.index.sizes[name] + 1 for name in CATEGORIES])
-        return FittedModel(self.index, leaves, self.sales, forest=forest)
+        )
+        return FittedModel(self.index, self.sales, forest=forest.fit(examples))
 
 
 @dataclass(frozen=True)
-class SalesModel:
+class SalesModel(ABC):
     """Category indexes and forest as one model, which takes rows with the four plain inputs.
 
     ``version`` counts the models saved at one location from 1; it is None before saving.
     """
 
     index: CategoryIndex
-    leaves: LeafTables
     sales: SalesSummary
     version: int | None = None
 
+    @property
+    @abstractmethod
+    def leaves(self) -> LeafTables:
+        """The forest in the form that scores rows."""
+
     @staticmethod
     def fit(rows: DataFrame, depth: int = DEPTH) -> FittedModel:
         """Fit on complete listings; raises ``NoTrainingRowsError`` if there are none."""
@@ -144,7 +149,7 @@ class SalesModel:
         return CommittedFolder(root).newest() is not None
 
     @staticmethod
-    def load(root: Location) -> SalesModel:
+    def load(root: Location) -> SavedModel:
         """The newest model saved at a location; raises ``ModelNotFoundError`` without one."""
         saved = CommittedFolder(root).newest()
         if saved is None:
@@ -152,12 +157,8 @@ class SalesModel:
         folder = root / saved.name
         facts = json.loads((folder / "model.json").read_bytes())
         labels = root.spark.read.schema(LABELS_SCHEMA).parquet((folder / "labels").uri)
-        return SalesModel(
-            CategoryIndex(labels, facts["sizes"], facts["table_bytes"]),
-            LeafTables.from_bytes((folder / "leaves.npz").read_bytes()),
-            SalesSummary(**facts["sales"]),
-            saved.last,
-        )
+        index = CategoryIndex(labels, facts["sizes"], facts["table_bytes"])
+        return SavedModel(index, SalesSummary(**facts["sales"]), saved.last, folder=folder)
 
     def transform(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the feature columns and the estimate to scorable rows of a batch or a stream."""
@@ -169,10 +170,14 @@ class SalesModel:
 
 @dataclass(frozen=True, kw_only=True)
 class FittedModel(SalesModel):
-    """A model fresh from training, with the MLlib ``forest`` that its leaf tables came from."""
+    """A model fresh from training, with the ``forest`` as MLlib grew it."""
 
     forest: RandomForestRegressionModel
 
+    @cached_property
+    def leaves(self) -> LeafTables:
+        return LeafTables.of(self.forest, [self.index.sizes[name] + 1 for name in CATEGORIES])
+
     def save(self, root: Location) -> None:
         """Make this the next version at a location; the older one serves until it is complete.
 
@@ -192,3 +197,14 @@ class FittedModel(SalesModel):
                 lambda: self.index.labels.write.parquet((folder / "labels").uri),
                 lambda: (folder / "leaves.npz").write_bytes(self.leaves.to_bytes()),
             )
+
+
+@dataclass(frozen=True, kw_only=True)
+class SavedModel(SalesModel):
+    """One version of the model, as it was saved in ``folder``."""
+
+    folder: Location
+
+    @cached_property
+    def leaves(self) -> LeafTables:
+        return LeafTables.from_bytes((self.folder / "leaves.npz").read_bytes())

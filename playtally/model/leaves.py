@@ -44,6 +44,8 @@ class LeafTables:
     def of(cls, forest: RandomForestRegressionModel, category_sizes: Sequence[int]) -> LeafTables:
         """Tables for a forest whose features are categories of these sizes and then the year."""
         trees = [_NODE.findall(text) for text in forest.toDebugString.split(" Tree ")[1:]]
+        if sum(map(len, trees)) != forest.totalNumNodes:
+            raise ValueError("This version of MLlib describes its trees in an unknown way.")
         year_cuts = np.unique([float(cut) for nodes in trees for _, _, cut, _ in nodes if cut])
         values = [*map(np.arange, category_sizes), np.append(year_cuts, np.inf)]
         blocks = [

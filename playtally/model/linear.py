@@ -31,6 +31,8 @@ BASE_YEAR = 2000
 # The largest system that is solved directly; its matrix takes 8 MB.
 MAX_DIRECT_TERMS = 1024
 
+_PULLS_PER_PARTITION = 1_000_000
+
 _EFFECTS = "term string, label string, coefficient double, n_rows bigint, rmse double"
 
 
@@ -170,7 +172,8 @@ def _solve_iteratively(inputs: DataFrame, terms: _Terms, ridge: float) -> np.nda
         absent = {f"{name}_idx": F.lit(terms.sizes[name]) for name in order}
         zeros = dict.fromkeys(("constant", "decades", "mean"), F.lit(0.0))
         columns = {**absent, **zeros, "games": F.lit(ridge), column: value}
-        return spark.range(count).withColumns(columns).drop("id")
+        partitions = 1 + count // _PULLS_PER_PARTITION
+        return spark.range(count, numPartitions=partitions).withColumns(columns).drop("id")
 
     examples = inputs.drop("variance").withColumn("constant", F.lit(1.0))
     examples = examples.unionByName(pulls(1, "decades", F.lit(1.0)))

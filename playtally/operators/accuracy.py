@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.missing import is_finite
 from playtally.functions.sales import residual, within_tolerance
+from playtally.functions.times import to_clock_text
 from playtally.operators.cleaning import timed
 from playtally.operators.live import LIVE_ROWS, TIE_BREAK, with_residual
 from playtally.operators.ordering import lower_median, numbered, top_per_group, with_trailing_window
@@ -48,15 +49,16 @@ def segment_accuracy(predictions: DataFrame) -> DataFrame:
 
 def trailing_error(predictions: DataFrame, size: int = LIVE_ROWS) -> DataFrame:
     """For each timed prediction, the error over the live chart that ends with it."""
-    in_order = numbered(
-        timed(compared(predictions)), ["event_time", *TIE_BREAK], keep=["transaction_time", "error"]
-    )
-    figures = {"window_rows": F.count("*"), "mae": F.avg("error"), "misses": count_misses()}
+    rows = timed(compared(predictions))
+    # A valid time can be written out again exactly, so its longer text is not shuffled.
+    in_order = numbered(rows, ["event_time", *TIE_BREAK], keep=["event_time", "error"])
+    figures = {"total_error": F.sum("error"), "misses": count_misses()}
+    window_rows = F.least(F.col("pos") + 1, F.lit(size)).cast("int")
     return with_trailing_window(in_order, size, figures).select(
         "pos",
-        "transaction_time",
-        F.col("window_rows").cast("int"),
-        "mae",
+        to_clock_text(F.col("event_time")).alias("transaction_time"),
+        window_rows.alias("window_rows"),
+        (F.col("total_error") / window_rows).alias("mae"),
         F.col("misses").cast("int"),
     )
 

@@ -67,6 +67,13 @@ PREDICTION = StructType(
     )
 )
 
+# One of the newest predictions, with its position and two figures on the whole table.
+LIVE_VIEW = StructType(
+    _fields(pos=IntegerType())
+    + PREDICTION.fields
+    + _fields(total_rows=LongType(), newest_time=StringType())
+)
+
 # The Parquet tables of a data folder.
 INPUT_TABLES = {
     "game_history": StructType(_listing_fields(StringType())),

@@ -42,11 +42,14 @@ class CatalogTable:
         self._spark = root.spark
         self._generations = CommittedFolder(root)
 
+    def generation(self) -> Location | None:
+        """The folder of the present generation; None until the table has been created."""
+        newest = self._generations.newest()
+        return self.root / newest.name if newest else None
+
     def create_if_absent(self) -> Location:
         """Create the namespace and the table, keeping any rows, and return the generation."""
-        if self._generations.newest() is None:
-            self._start_generation()
-        generation = self.root / self._generations.newest().name
+        generation = self.generation() or self._start_generation()
         self._create_namespace()
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._definition(generation)}")
         if self.is_plain_files:
@@ -76,16 +79,17 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         """The latest committed rows, whoever wrote them; none if the table does not exist."""
-        if self._generations.newest() is not None:
+        if self.generation():
             self.create_if_absent()
         elif not self._spark.catalog.tableExists(self.name):
             return empty_table(self._spark, self.schema)
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
-    def _start_generation(self) -> None:
+    def _start_generation(self) -> Location:
         with self._generations.commit(0, self._generations.next_number()) as folder:
             folder.make_folder()
+        return folder
 
     def _create_namespace(self) -> None:
         namespace = self.name.rpartition(".")[0]

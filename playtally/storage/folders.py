@@ -79,12 +79,14 @@ def shared_folder(spark: SparkSession) -> str:
     a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise StorageError(f"Set {_SHARED_FOLDER_SETTING} to a folder on shared storage.")
         folder = tempfile.mkdtemp(prefix="playtally-")
-    if context.getCheckpointDir() is None:
+    # Spark itself reads the setting only when its context starts.
+    if not f"{in_use}/".startswith(f"{Location(spark, folder).uri.rstrip('/')}/"):
         context.setCheckpointDir(folder)
     return folder
 

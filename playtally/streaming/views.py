@@ -10,7 +10,7 @@ from playtally.functions.missing import with_finite_numbers
 from playtally.operators import live
 from playtally.operators.cleaning import timed
 from playtally.operators.reconcile import latest_per_game
-from playtally.schemas import PREDICTION
+from playtally.schemas import LIVE_VIEW, PREDICTION
 from playtally.sources.tables import file_stream
 from playtally.storage.catalog import CatalogTable
 from playtally.storage.folders import Location
@@ -27,8 +27,7 @@ def maintain_live_view(predictions: DataFrame, folder: Location) -> StreamJob:
     The published view is also the job's whole state. A refresh reads it and the new batch, and so
     takes the same time however many predictions came before.
     """
-    schema = live.live_view(empty_table(folder.spark, PREDICTION)).schema
-    view = SnapshotTable(table_folder(folder), schema)
+    view = SnapshotTable(table_folder(folder), LIVE_VIEW)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         view.replace(live.advance_view(view.read(before=batch_id), batch), batch_id)
@@ -58,16 +57,19 @@ def watch_report(
     """An endless series of live reports on a table that a stream is appending to.
 
     A refresh reads only the commits since the one before, each of them whole, and adds them to a
-    live view below ``folder``. When the table is reset, the view starts afresh too.
+    live view below ``folder``. Reports are empty until the table exists, and when it is reset,
+    the view starts afresh too.
     """
-    followed = None
+    followed, view = None, empty_table(folder.spark, LIVE_VIEW)
     while True:
         next_refresh = time.monotonic() + seconds
-        generation = table.create_if_absent()
-        if generation.name != followed:
+        generation = table.generation()
+        if generation and generation.name != followed:
             followed = generation.name
             job = maintain_live_view(_appended_rows(table, generation), folder / followed)
-        yield live.report_on_view(job.catch_up())
+        if generation:
+            view = job.catch_up()
+        yield live.report_on_view(view)
         time.sleep(max(0.0, next_refresh - time.monotonic()))
 
 

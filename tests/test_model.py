@@ -15,7 +15,6 @@ from playtally.model.leaves import LeafTables
 from playtally.operators.cleaning import complete_listings, scorable
 from playtally.schemas import CATEGORIES
 from playtally.sources.tables import read_table
-from playtally.storage.commits import CommittedFolder
 from tests.support import frame, listing, rows_of
 
 
@@ -80,7 +79,7 @@ def test_the_reloaded_model_predicts_the_same(model, saved_model, training_rows)
 
 
 def test_mllib_can_load_the_saved_forest(model, saved_model):
-    saved = saved_model / CommittedFolder(saved_model).newest().name / "forest"
+    saved = SalesModel.load(saved_model).folder / "forest"
     assert RandomForestRegressionModel.load(saved.uri).totalNumNodes == model.forest.totalNumNodes
 
 

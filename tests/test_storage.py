@@ -30,6 +30,16 @@ def test_scratch_output_goes_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_shared_folder_that_is_named_later_takes_over(spark, tmp_path):
+    usual = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        materialize(numbers(spark, 3))
+    finally:
+        spark.conf.set("spark.checkpoint.dir", usual)
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
