@@ -1,7 +1,6 @@
 """Jobs over the stored predictions: the live report, their accuracy and the table's upkeep."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from playtally.storage.tables import publish
 
 _log = logging.getLogger(__name__)
 
-# About 50 MB of stored predictions.
-_ROWS_PER_FILE = 2_000_000
+# Partitions with fewer rows than this are merged, so that a repaired table has no small files.
+_FEWEST_ROWS_PER_FILE = 500_000
 
 
 def live_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def prediction_table_repair(
 ) -> DataFrame:
     """Write the predictions without repeated rows into few files; return each with its copies."""
     counted = materialize(count_copies(read_table(spark, data_dir, "prediction_log")))
-    files = max(1, math.ceil(counted.count() / _ROWS_PER_FILE))
+    files = max(1, counted.count() // _FEWEST_ROWS_PER_FILE)
     publish(counted.drop("copies").coalesce(files), job_folder(spark, output))
     return counted
 

@@ -20,6 +20,13 @@ _log = logging.getLogger(__name__)
 # By default Spark silently skips a file that is dated a week before the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
+# The tables of raw CSV text, with their keys.
+_RAW_TEXT_KEYS = {"history_csv": "line_no", "feed_files": "file_id"}
+
+# The stored text that is worth a task of its own, and the usual size of a Parquet row group.
+_TASK_BYTES = 256 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False
@@ -28,7 +35,7 @@ def read_table(
     table = Location(spark, f"{data_dir}/{name}.parquet")
     if not is_present(table, f"Table {name}", missing_ok):
         return empty_table(spark, INPUT_TABLES[name])
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table.uri)
+    return _spread(spark.read.schema(INPUT_TABLES[name]).parquet(table.uri), name, table)
 
 
 def stream_table(
@@ -38,7 +45,8 @@ def stream_table(
     table = require(Location(spark, f"{data_dir}/{name}.parquet"), f"Table {name}")
     # Spark streams folders and patterns but not single files, so a file is named by a pattern.
     path = f"{table.uri.removesuffix(table.name)}{{{table.name}}}" if table.is_file() else table.uri
-    return file_stream(spark, INPUT_TABLES[name], files_per_batch).parquet(path)
+    rows = file_stream(spark, INPUT_TABLES[name], files_per_batch).parquet(path)
+    return _spread(rows, name, table)
 
 
 def file_stream(
@@ -63,3 +71,16 @@ def is_present(location: Location, what: str, missing_ok: bool) -> bool:
         return False
     require(location, what)
     return True
+
+
+def _spread(rows: DataFrame, name: str, table: Location) -> DataFrame:
+    """Deal raw text out to the cores if its table may have too few row groups to occupy them.
+
+    Parsing the text costs far more than moving it. A larger table is never shuffled for this.
+    """
+    if name not in _RAW_TEXT_KEYS:
+        return rows
+    cores, size = table.spark.sparkContext.defaultParallelism, table.size()
+    tasks = min(cores, size // _TASK_BYTES)
+    is_worthwhile = tasks > 1 and size < cores * _ROW_GROUP_BYTES
+    return rows.repartition(tasks, _RAW_TEXT_KEYS[name]) if is_worthwhile else rows

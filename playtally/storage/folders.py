@@ -41,6 +41,10 @@ class Location:
         """Whether there is a file here."""
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():

@@ -8,11 +8,12 @@ from playtally.model.forest import SalesModel
 from playtally.model.scoring import score_records
 from playtally.operators.cleaning import complete_listings
 from playtally.operators.reconcile import merge_feed
-from playtally.plans import feed, history, market, predictions
+from playtally.plans import feed, history, market, predictions, streams, streams_sql
 from playtally.schemas import MODEL_INPUTS, PREDICTION, TRAINING_COLUMNS
+from playtally.sources import tables
 from playtally.sources.csv_files import parse_feed_files
 from playtally.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 
 REPORTS = [
     market.sales_by_year,
@@ -72,9 +73,18 @@ def test_a_csv_line_is_split_once_even_under_a_filter(spark, awkward_dir):
     assert plan_of(records.where("release_year > 2000")).count("regexp_extract_all") == 1
 
 
+def test_raw_text_is_spread_only_while_its_table_is_small(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "_TASK_BYTES", 100)
+    assert "hashpartitioning(file_id" in plan_of(read_table(spark, awkward_dir, "feed_files"))
+    records = streams.feed_csv_stream_read(spark, awkward_dir)
+    assert_matches_sql(records, streams_sql.DELIVERED_RECORDS, awkward_dir)
+    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 100)
+    assert "Exchange" not in plan_of(read_table(spark, awkward_dir, "feed_files"))
+
+
 def test_a_hot_game_shrinks_before_the_merge_shuffles_it(spark, awkward_dir):
-    tables = [read_table(spark, awkward_dir, name) for name in ("game_history", "sale_feed")]
-    plan = plan_of(merge_feed(*tables))
+    inputs = [read_table(spark, awkward_dir, name) for name in ("game_history", "sale_feed")]
+    plan = plan_of(merge_feed(*inputs))
     assert "partial_max" in plan and "Window" not in plan
 
 

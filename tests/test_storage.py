@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.errors import InputNotFoundError, StorageError
 from playtally.schemas import PREDICTION
+from playtally.session import start_session
 from playtally.storage import commits, tables
 from playtally.storage.catalog import CatalogTable
 from playtally.storage.commits import CommittedFolder
@@ -32,11 +33,11 @@ def test_scratch_output_goes_to_the_shared_folder(spark):
 
 def test_a_shared_folder_that_is_named_later_takes_over(spark, tmp_path):
     usual = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    start_session({"spark.checkpoint.dir": str(tmp_path)})
     try:
         materialize(numbers(spark, 3))
     finally:
-        spark.conf.set("spark.checkpoint.dir", usual)
+        start_session({"spark.checkpoint.dir": usual})
     assert list(tmp_path.rglob("part-*"))
 
 
