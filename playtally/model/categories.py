@@ -87,24 +87,21 @@ class CategoryIndex:
         unseen = [F.col(f"{name}_idx") == self.sizes[name] for name in categories]
         return reduce(operator.or_, unseen)
 
-    def limited_to(self, limit: int, shared: int, tallies: DataFrame) -> CategoryIndex:
-        """The same labels on at most ``limit`` indexes for each category.
+    def pooled(self, category: str, own: int, shared: int, tallies: DataFrame) -> CategoryIndex:
+        """The same labels, with a category that has more than ``own + shared`` on that many.
 
-        Where there are more labels, the frequent ones keep an index of their own and the rest are
-        dealt into ``shared`` indexes in order of their mean sales. That is the order in which a
-        regression tree would try to split them, so little is lost, and no label becomes unseen.
+        The most frequent labels keep their ``own`` index and the rest are dealt into ``shared``
+        ones in order of their mean sales. That is the order in which a regression tree would try
+        to split them, so little is lost, and no label becomes unseen.
         """
-        own = limit - shared
-        labels, sizes = self.labels, dict(self.sizes)
-        for category in [name for name, size in sizes.items() if size > limit]:
-            is_rare = (F.col("feature") == category) & (F.col("idx") >= own)
-            means = tallies.groupBy(F.col(category).alias("label"))
-            means = means.agg((sales_sum(F.col("sales")) / F.sum("games")).alias("mean"))
-            rare = numbered(labels.where(is_rare).join(means, "label"), ["mean", "label"])
-            idx = F.expr(f"{own} + pos * {shared} div {sizes[category] - own}").cast("int")
-            rare = rare.withColumn("idx", idx).select(labels.columns)
-            labels, sizes[category] = materialize(labels.where(~is_rare).union(rare)), limit
-        return CategoryIndex(labels, sizes, self.table_bytes)
+        is_rare = (F.col("feature") == category) & (F.col("idx") >= own)
+        means = tallies.groupBy(F.col(category).alias("label"))
+        means = means.agg((sales_sum(F.col("sales")) / F.sum("games")).alias("mean"))
+        rare = numbered(self.labels.where(is_rare).join(means, "label"), ["mean", "label"])
+        idx = F.expr(f"{own} + pos * {shared} div {self.sizes[category] - own}").cast("int")
+        rare = rare.withColumn("idx", idx).select(self.labels.columns)
+        labels = materialize(self.labels.where(~is_rare).union(rare))
+        return CategoryIndex(labels, {**self.sizes, category: own + shared}, self.table_bytes)
 
 
 def with_feature_vector(encoded: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ DEPTH = 5
 
 SEED = 42
 
-# A tree node needs memory and time for each index of a category, so their number is bounded.
+# MLlib's time for a split grows with the square of a category's indexes. Up to this many values
+# each have their own; beyond it only the most frequent do, and the others share a few.
 MAX_INDEXES = 4096
+_OWN_INDEXES = 768
 _SHARED_INDEXES = 256
 
 # Rows with equal inputs are passed to the forest as at most this many weighted examples. A single
@@ -83,7 +85,9 @@ class TrainingSet:
         if not n_examples:
             raise NoTrainingRowsError(f"No row has all of {', '.join(TRAINING_COLUMNS)}.")
 
-        index = index.limited_to(MAX_INDEXES, _SHARED_INDEXES, tallies)
+        for category in CATEGORIES:
+            if index.sizes[category] > MAX_INDEXES:
+                index = index.pooled(category, _OWN_INDEXES, _SHARED_INDEXES, tallies)
         partitions = math.ceil(n_examples / _EXAMPLES_PER_PARTITION)
         partitions = min(max(partitions, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
         inputs = materialize(

@@ -8,7 +8,6 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from playtally.errors import ModelNotFoundError, NoTrainingRowsError
-from playtally.model import forest
 from playtally.model.categories import FEATURE_COLUMNS, INDEX_COLUMNS, with_feature_vector
 from playtally.model.forest import SalesModel
 from playtally.model.leaves import LeafTables
@@ -110,11 +109,11 @@ def test_one_row_is_enough(spark):
     assert estimates(fitted, unseen) == [(2, 2.5)]
 
 
-@pytest.mark.parametrize("max_indexes, indexes", [(forest.MAX_INDEXES, 2100), (300, 300)])
-def test_every_one_of_thousands_of_publishers_is_learned(spark, monkeypatch, max_indexes, indexes):
-    monkeypatch.setattr(forest, "MAX_INDEXES", max_indexes)
+@pytest.mark.parametrize("publishers, indexes", [(4096, 4096), (4098, 1024)])
+def test_every_one_of_thousands_of_publishers_is_learned(spark, publishers, indexes):
     listings = [
-        listing(n, publisher=f"Studio {n % 2100}", global_sales=n % 2 * 4.0) for n in range(8400)
+        listing(n, publisher=f"Studio {n % publishers}", global_sales=n % 2 * 4.0)
+        for n in range(4 * publishers)
     ]
     rows = history(spark, listings)
     fitted = SalesModel.fit(rows, depth=2)
