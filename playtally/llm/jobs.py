@@ -1,12 +1,31 @@
 """Ready-made corpus jobs, each a function of a session and a folder of Parquet tables."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import curriculum, line_rules, maxscore, sharding, simhash, site_quality
+from playtally.llm import (
+    curriculum,
+    line_dedup,
+    line_rules,
+    maxscore,
+    pieces,
+    repeated_spans,
+    sharding,
+    simhash,
+    site_quality,
+)
 from playtally.llm.corpus import one_row_per_id, read_corpus_table, text_or_empty
 
 _QUERY_ID_STEP = 100
+_PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def default_piece_model(folder: str | None = None) -> pieces.PieceModel:
+    """The 32,000-piece model in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
+    return pieces.PieceModel.load(Path(folder or os.environ["TOKENIZER_DIR"], _PIECE_MODEL))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +51,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages that an earlier document holds, and account for each document's bytes."""
+    return repeated_spans.remove_repeated_spans(
+        read_corpus_table(spark, data_dir, "documents")
+    ).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten best matches among all vectors for each vector whose id is divisible by 100."""
     vectors = maxscore.quantize(read_corpus_table(spark, data_dir, "embeddings"))
     return maxscore.top_matches(vectors.where(F.col("vec_id") % _QUERY_ID_STEP == 0), vectors)
 
 
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that resemble an earlier line."""
+    cleaned = line_dedup.remove_duplicate_lines(
+        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    )
+    return cleaned.select(
+        "doc_id",
+        F.col("clean_text").alias("text"),
+        F.size("removed_lines").cast("long").alias("n_removed_lines"),
+        "removed_lines",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents of 16 shards of equal row counts that keep equal texts together."""
     docs = one_row_per_id(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -52,6 +98,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.join(shards, "doc_id").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give the digests of its ids and of the decoded text."""
+    model = default_piece_model()
+    return pieces.encode(read_corpus_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(pieces.id_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its text, its source and its language within the source."""
     return site_quality.score_quality(
