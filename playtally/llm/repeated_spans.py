@@ -30,14 +30,13 @@ from playtally.llm.arrays import (
     bounded_slices,
     in_blocks,
     marked_runs,
-    pack,
     ranges,
     rows_of,
     runs,
     starts_of,
-    unpack,
 )
 from playtally.llm.corpus import one_row_per_id, shuffle_partitions, text_or_empty
+from playtally.llm.parcels import PARCELS, ParcelShuffle
 from playtally.llm.scratch import scratch_tables
 from playtally.llm.suffix_array import suffix_arrays
 from playtally.storage.folders import materialize
@@ -73,23 +72,22 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     )
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(shuffle_partitions(docs), total_bytes // _BUCKET_BYTES)
-    layout = {"window": min_bytes, "n_buckets": n_buckets}
-
-    def by_bucket(parcels: DataFrame):
-        return parcels.repartitionById(shuffle_partitions(docs), "bucket").groupBy("bucket")
+    anchor_shuffle = ParcelShuffle(n_buckets, _PLACE)
+    segment_shuffle = ParcelShuffle(n_buckets, _PLACE, _row_bytes(min_bytes))
+    send_anchors = partial(_send_anchors, window=min_bytes, shuffle=anchor_shuffle)
+    send_segments = partial(_send_segments, window=min_bytes, shuffle=segment_shuffle)
 
     with scratch_tables(docs.sparkSession) as stored:
-        anchor_parcels = texts.sortWithinPartitions("doc_id").mapInArrow(
-            partial(_send_anchors, **layout), "bucket int, places binary"
-        )
-        shared = by_bucket(anchor_parcels).applyInArrow(
-            _shared_segments, "doc_id long, start int, windows int, route long"
-        )
-        segment_parcels = texts.join(stored(_by_document(shared)), "doc_id").mapInArrow(
-            partial(_send_segments, **layout), "bucket int, places binary, contents binary"
+        shared = anchor_shuffle.receive(
+            texts.sortWithinPartitions("doc_id").mapInArrow(send_anchors, PARCELS),
+            lambda bucket, places, _: _shared_segments(bucket, places),
+            "doc_id long, start int, windows int, route long",
         )
-        repeats = by_bucket(segment_parcels).applyInArrow(
-            lambda parcels: _find_repeats(parcels, min_bytes), "doc_id long, start long, end long"
+        wanted = texts.join(stored(_by_document(shared)), "doc_id")
+        repeats = segment_shuffle.receive(
+            wanted.mapInArrow(send_segments, PARCELS),
+            lambda _, places, contents: _find_repeats(places, contents, min_bytes),
+            "doc_id long, start long, end long",
         )
         spans = materialize(
             _by_document(repeats).mapInArrow(
@@ -116,7 +114,7 @@ def _by_document(rows: DataFrame) -> DataFrame:
 
 
 def _send_anchors(
-    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, shuffle: ParcelShuffle
 ) -> Iterator[pa.RecordBatch]:
     """Address the place of every segment to the bucket of its key. Documents come in id order."""
     for block in in_blocks(rows_of(batches), lambda row: len(row[1]) + 64, _BLOCK_BYTES):
@@ -134,12 +132,11 @@ def _send_anchors(
         copy_keys = anchors.scramble(found["content"] + first.view(np.uint64))
         keys = np.append(found["anchor"][is_first], copy_keys[has_copies])
         sent = np.append(is_first.nonzero(), has_copies.nonzero())
-        yield _parcels(_routes(keys, n_buckets), places.take(sent))
+        yield _send(shuffle, _routes(keys, shuffle.n_buckets), places.take(sent))
 
 
-def _shared_segments(parcels: pa.Table) -> pa.Table:
+def _shared_segments(bucket: int, places: np.ndarray) -> pa.Table:
     """The places of a bucket whose key occurs in several documents, and where to send them."""
-    places = _unpack_all(parcels["places"], _PLACE)
     first, last = _document_range(places["key"], places["doc_id"])
     places = places.take(np.flatnonzero(first != last))
     keys = places["key"].astype(np.int64)
@@ -152,16 +149,16 @@ def _shared_segments(parcels: pa.Table) -> pa.Table:
             "doc_id": places["doc_id"].copy(),
             "start": places["start"].copy(),
             "windows": places["windows"].astype(np.int32),
-            "route": np.where(is_crowded, _CROWDED, parcels["bucket"][0].as_py() << 32 | keys),
+            "route": np.where(is_crowded, _CROWDED, bucket << 32 | keys),
         }
     )
 
 
 def _send_segments(
-    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, shuffle: ParcelShuffle
 ) -> Iterator[pa.RecordBatch]:
     """Cut the wanted segments out of their texts, as rows of bytes that are padded with zeros."""
-    width = _row_bytes(window)
+    width = shuffle.width
     for batch in batches:
         wanted = batch["items"].flatten()
         starts, windows, routes = (field.to_numpy() for field in wanted.flatten())
@@ -180,14 +177,12 @@ def _send_segments(
             places["windows"] = np.where(is_single, 1, windows[origin])
             contents = sliding_window_view(padded, width)[offsets[text_no] + places["start"]]
             contents *= _leading(places["windows"].astype(int) + window - 1, width)
-            route[is_single] = _routes(_row_hashes(contents[is_single]), n_buckets)
-            yield _parcels(route, places, contents)
+            route[is_single] = _routes(_row_hashes(contents[is_single]), shuffle.n_buckets)
+            yield _send(shuffle, route, places, contents)
 
 
-def _find_repeats(parcels: pa.Table, window: int) -> pa.Table:
+def _find_repeats(places: np.ndarray, contents: np.ndarray, window: int) -> pa.Table:
     """The spans of a bucket's windows that also occur in a document with a smaller id."""
-    places = _unpack_all(parcels["places"], _PLACE)
-    contents = _unpack_all(parcels["contents"], np.uint8).reshape(len(places), -1)
     first, last = _document_range(places["key"], places["doc_id"])
     shared = np.flatnonzero(first != last)
     places, contents = places.take(shared), contents[shared]
@@ -244,8 +239,8 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = (field.to_numpy() for field in batch["items"].flatten().flatten())
         rows, *bounds = _merged(batch["items"].value_parent_indices().to_numpy(), starts, ends)
         offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-        spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
+        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        yield batch.set_column(1, "spans", pa.ListArray.from_arrays(offsets, spans))
 
 
 def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -265,23 +260,11 @@ def _routes(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (((hashes >> 32) % n_buckets) << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
-def _parcels(
-    routes: np.ndarray, places: np.ndarray, contents: np.ndarray | None = None
+def _send(
+    shuffle: ParcelShuffle, routes: np.ndarray, places: np.ndarray, *contents: np.ndarray
 ) -> pa.RecordBatch:
-    """One row for each bucket, with its places and contents compressed."""
     places["key"] = routes
-    order = np.sort(routes >> 32 << 32 | np.arange(len(routes))) & 0xFFFFFFFF
-    firsts, sizes = runs(routes[order] >> 32)
-    members = [order[first : first + size] for first, size in zip(firsts, sizes)]
-    columns = {"bucket": (routes[order[firsts]] >> 32).astype(np.int32)}
-    for name, values in {"places": places, "contents": contents}.items():
-        if values is not None:
-            columns[name] = pa.array([pack(values.take(m, axis=0)) for m in members], pa.binary())
-    return pa.record_batch(columns)
-
-
-def _unpack_all(parcels: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
-    return np.concatenate([unpack(parcel.as_py(), dtype) for parcel in parcels])
+    return shuffle.send(routes >> 32, places, *contents)
 
 
 def _document_range(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playtally.llm import jobs, repeated_spans
+from playtally.llm.parcels import ParcelShuffle
 from playtally.llm.suffix_array import suffix_arrays
 from tests.llm.corpora import by_id, documents, mixed_texts, prose
 
@@ -41,8 +43,10 @@ def test_suffix_arrays_equal_sorting(texts):
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), lengths).tolist() == expected
 
 
-@pytest.mark.parametrize("window", [17, 50])
-def test_spans_equal_a_set_of_all_windows(spark, window):
+@pytest.mark.parametrize("window, fan_out", [(17, 1024), (50, 1024), (50, 4)])
+def test_spans_equal_a_set_of_all_windows(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(repeated_spans, "_BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(repeated_spans, "ParcelShuffle", partial(ParcelShuffle, fan_out=fan_out))
     draw, texts = random.Random(5), mixed_texts()
     for length in (window - 1, window, window + 1, 3 * window):
         passage = prose(draw, 200)[:length]
