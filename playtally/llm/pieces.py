@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -84,8 +84,7 @@ def encode(docs: DataFrame, model: PieceModel, block_words: int = 2_000_000) ->
     answers = (
         from_each_block(_requests, "block string, bucket int, chunks binary")
         .repartitionById(n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(
+        .mapInArrow(
             lambda requests: _answer(requests, model),
             "asker string, bucket int, lengths binary, ids binary",
         )
@@ -189,35 +188,35 @@ def _layout(block: _Block) -> pa.RecordBatch:
     )
 
 
-def _answer(requests: pa.Table, model: PieceModel) -> pa.Table:
-    """Segment each distinct chunk of a bucket once, and give every request its chunks' ids."""
+def _answer(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    """Give every request its chunks' ids. A chunk is segmented when it is first asked for."""
     number_of = defaultdict(count().__next__)
-    asked = [
-        np.fromiter(map(number_of.__getitem__, zstandard.decompress(text).split(_SEPARATOR)), "i4")
-        for text in requests["chunks"].to_pylist()
-    ]
-    lengths, ids = _segment(list(number_of), model.processor)
-    starts = starts_of(lengths)
-    return pa.table(
-        {
-            "asker": requests["block"],
-            "bucket": requests["bucket"],
-            "lengths": [pack(lengths[chunks]) for chunks in asked],
-            "ids": [pack(ids[ranges(starts[chunks], lengths[chunks])]) for chunks in asked],
-        }
-    )
+    lengths = ids = np.empty(0, np.int32)
+    for batch in requests:
+        texts = (zstandard.decompress(packed.as_py()) for packed in batch["chunks"])
+        asked = [np.fromiter(map(number_of.__getitem__, t.split(_SEPARATOR)), "i4") for t in texts]
+        new = _segment(list(islice(number_of, len(lengths), None)), model.processor)
+        lengths, ids = (np.concatenate(parts) for parts in zip((lengths, ids), *new))
+        starts = starts_of(lengths)
+        yield pa.record_batch(
+            {
+                "asker": batch["block"],
+                "bucket": batch["bucket"],
+                "lengths": [pack(lengths[chunks]) for chunks in asked],
+                "ids": [pack(ids[ranges(starts[chunks], lengths[chunks])]) for chunks in asked],
+            }
+        )
 
 
-def _segment(chunks: list[bytes], processor: SentencePieceProcessor) -> tuple[np.ndarray, ...]:
-    """The number of ids of each chunk, and all their ids in a row."""
+def _segment(
+    chunks: list[bytes], processor: SentencePieceProcessor
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some chunks at a time, the number of ids of each and all their ids in a row."""
     lone_space = [processor.piece_to_id(_MARKER)]
-    lengths, ids = [], []
     for at in range(0, len(chunks), _CHUNKS_AT_ONCE):
         encoded = processor.encode(chunks[at : at + _CHUNKS_AT_ONCE], num_threads=1)
         encoded = [pieces or lone_space for pieces in encoded]
-        lengths.append(np.fromiter(map(len, encoded), np.int32))
-        ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-    return np.concatenate(lengths), np.concatenate(ids)
+        yield np.fromiter(map(len, encoded), "i4"), np.fromiter(chain.from_iterable(encoded), "i4")
 
 
 def _assemble(layouts: pa.Table, answers: pa.Table, model: PieceModel) -> pa.Table:
