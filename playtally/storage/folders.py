@@ -71,10 +71,10 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, name: str) -> None:
-        """Give this file or folder another name in the same folder."""
-        if not self._file_system.rename(self._path, self._path.getParent().suffix(f"/{name}")):
-            raise StorageError(f"{self.uri} could not be renamed to {name}.")
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a new path in an existing folder of its file system."""
+        if not self._file_system.rename(self._path, target._path):
+            raise StorageError(f"{self.uri} could not be moved to {target.uri}.")
 
     def remove(self) -> None:
         """Delete this path. Only for paths that the caller itself named and wrote in this run."""
