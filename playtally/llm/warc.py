@@ -70,7 +70,7 @@ def write_archive(
     )
     for name in folder.names():
         if part := re.fullmatch(r"(part-\d+)-.*(-c\d+)\.txt", name):
-            (folder / name).rename(f"{part[1]}{part[2]}.warc.gz")
+            (folder / name).move_to(folder / f"{part[1]}{part[2]}.warc.gz")
 
 
 def read_archive(folder: Location) -> DataFrame:
