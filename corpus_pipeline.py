@@ -31,7 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return (
         line_dedup.remove_duplicate_lines(docs)
         .where((F.size("removed_lines") == 0) | has_word(clean_text))
-        .select(F.inline(F.array(document)))
+        .select(document.alias("document"))
+        .select("document.*")
     )
 
 
