@@ -127,7 +127,7 @@ def _prior_strength(groups: DataFrame) -> float:
     This is the method of moments: the spread that chance alone would cause is subtracted, and the
     rest gives the correlation between two documents of one group.
     """
-    n, rate = F.col("n"), F.col("parent_good") / F.col("parent_n")
+    n, rate = F.col("n"), F.try_divide("parent_good", "parent_n")
     by_chance = rate * (1 - rate) * (1 - n / F.col("parent_n"))
     observed = n * (F.col("good").cast("double") / n - rate) ** 2
     correlation = F.try_divide(F.sum(observed - by_chance), F.sum((n - 1) * by_chance))
