@@ -46,7 +46,7 @@ def segments(texts: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
 
 def _segments_of_part(part: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
     most = max_windows(window)
-    hashes = _substring_hashes(part, window - most + 1)
+    hashes = substring_hashes(part, window - most + 1)
     anchors = _widen(hashes, 1, most, np.minimum)
     firsts, sizes = runs(anchors, is_window[: len(anchors)])
     cuts = -(-sizes // most) * is_window[firsts]
@@ -62,7 +62,8 @@ def _segments_of_part(part: np.ndarray, is_window: np.ndarray, window: int) -> n
     return found
 
 
-def _substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
+def substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every substring of a length of eight bytes or more."""
     eight_bytes = np.ndarray(len(text) - 7, "<u8", text, strides=1).copy()
     hashes = _widen(eight_bytes, 8, length, lambda left, right: scramble(left) + right)
     return hashes * _ODD_MULTIPLIER

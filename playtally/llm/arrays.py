@@ -38,6 +38,35 @@ def marked_runs(is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.concatenate((starts[1:], [len(is_start)]))[: len(starts)] - starts
 
 
+class EqualKeys:
+    """Items grouped by a key. Each method gives every item a figure on its whole group."""
+
+    def __init__(self, keys: np.ndarray):
+        self._order = np.argsort(keys)
+        self._firsts, self._sizes = runs(keys[self._order])
+        self._group = np.empty(len(keys), int)
+        self._group[self._order] = np.arange(len(self._sizes)).repeat(self._sizes)
+
+    def sizes(self) -> np.ndarray:
+        """The number of items."""
+        return self._sizes[self._group]
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the items' values."""
+        return self._reduced(np.add, values)
+
+    def smallest(self, values: np.ndarray) -> np.ndarray:
+        """The least of the items' values."""
+        return self._reduced(np.minimum, values)
+
+    def differ(self, values: np.ndarray) -> np.ndarray:
+        """Whether the items have more than one value."""
+        return self.smallest(values) != self._reduced(np.maximum, values)
+
+    def _reduced(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return operation.reduceat(values[self._order], self._firsts)[self._group]
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers or records for a shuffle, with the bytes of equal significance together."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
@@ -50,6 +79,21 @@ def unpack(packed: bytes, dtype: np.dtype | type) -> np.ndarray:
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
 
 
+def as_strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Bytes that lie end to end as an Arrow array of byte strings, without copying them."""
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def end_to_end(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the lengths of an Arrow array of byte strings."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a few at a time."""
     for batch in batches:

@@ -9,11 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from playtally.llm.arrays import pack, runs, unpack
+from playtally.llm.arrays import as_strings, end_to_end, pack, runs, unpack
 from playtally.llm.corpus import shuffle_partitions
 
-PARCELS = "address int, buckets binary, records binary, contents binary"
+_PACKED = ("buckets", "records", "lengths", "contents")
+_PARCEL = pa.schema({"address": pa.int32(), **dict.fromkeys(_PACKED, pa.binary())})
+PARCELS = from_arrow_schema(_PARCEL)
 
 # A sender makes at most this many parcels of its records, so that parcels stay large.
 _FAN_OUT = 1024
@@ -21,7 +24,7 @@ _FAN_OUT = 1024
 
 @dataclass(frozen=True)
 class ParcelShuffle:
-    """Brings the ``records`` of each bucket together, each with ``width`` bytes of content.
+    """Brings the ``records`` of each bucket together, with or without a byte string each.
 
     With more buckets than ``fan_out``, a parcel first goes to some address in its buckets' range,
     where parcels are opened and sent on to narrower ranges. Every group stays bucket-sized.
@@ -29,20 +32,18 @@ class ParcelShuffle:
 
     n_buckets: int
     records: np.dtype
-    width: int = 0
     fan_out: int = _FAN_OUT
 
     def send(
-        self, buckets: np.ndarray, records: np.ndarray, contents: np.ndarray | None = None
+        self, buckets: np.ndarray, records: np.ndarray, contents: pa.Array | None = None
     ) -> pa.RecordBatch:
         """Rows of ``PARCELS`` for records that go to these buckets."""
-        contents = np.empty((len(records), 0), np.uint8) if contents is None else contents
         return _wrap(buckets.astype(np.int32), records, contents, self._range_sizes()[0])
 
     def receive(
         self,
         parcels: DataFrame,
-        handle: Callable[[int, np.ndarray, np.ndarray], pa.Table],
+        handle: Callable[[int, np.ndarray, pa.Array | None], pa.Table],
         schema: str,
     ) -> DataFrame:
         """The rows that ``handle(bucket, records, contents)`` gives for each bucket with any."""
@@ -64,27 +65,27 @@ class ParcelShuffle:
             sizes.insert(0, sizes[0] * self.fan_out)
         return sizes
 
-    def _open(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        types = {"buckets": np.int32, "records": self.records, "contents": np.uint8}
-        buckets, records, contents = (
-            np.concatenate([unpack(parcel.as_py(), dtype) for parcel in parcels[name]])
-            for name, dtype in types.items()
-        )
-        return buckets, records, contents.reshape(len(records), self.width)
+    def _open(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array | None]:
+        def unpacked(name: str, dtype: np.dtype | type) -> np.ndarray:
+            return np.concatenate([unpack(parcel.as_py(), dtype) for parcel in parcels[name]])
+
+        contents = None
+        if not parcels["contents"].null_count:
+            contents = as_strings(unpacked("contents", np.uint8), unpacked("lengths", np.int64))
+        return unpacked("buckets", np.int32), unpacked("records", self.records), contents
 
 
 def _wrap(
-    buckets: np.ndarray, records: np.ndarray, contents: np.ndarray, range_size: int
+    buckets: np.ndarray, records: np.ndarray, contents: pa.Array | None, range_size: int
 ) -> pa.RecordBatch:
     range_starts = (buckets - buckets % range_size).astype(np.int64)
     order = np.sort(range_starts << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
-    firsts, sizes = runs(range_starts[order])
-    members = [order[first : first + size] for first, size in zip(firsts, sizes)]
-    packed = {
-        name: [pack(values.take(chosen, axis=0)) for chosen in members]
-        for name, values in {"buckets": buckets, "records": records, "contents": contents}.items()
-    }
-    scatter = np.array([zlib.crc32(parcel) % range_size for parcel in packed["records"]], int)
-    addresses = (range_starts[order[firsts]] + scatter).astype(np.int32)
-    columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
-    return pa.record_batch({"address": addresses, **columns})
+    parcels = []
+    for first, size in zip(*runs(range_starts[order])):
+        chosen = order[first : first + size]
+        parcel = {"buckets": pack(buckets[chosen]), "records": pack(records.take(chosen))}
+        if contents is not None:
+            parcel["contents"], parcel["lengths"] = map(pack, end_to_end(contents.take(chosen)))
+        parcel["address"] = range_starts[chosen[0]] + zlib.crc32(parcel["records"]) % range_size
+        parcels.append(parcel)
+    return pa.RecordBatch.from_pylist(parcels, _PARCEL)

@@ -3,14 +3,16 @@
 One suffix array over a corpus fits on no machine, and only suffixes that start with the same
 window need to be compared. So the texts are cut into segments (see ``anchors``):
 
-1. The anchors alone are shuffled, to learn which of them occur in more than one document.
-2. Only those anchors' segments are shuffled. Each anchor's segments form a short text, and in its
-   suffix array equal windows are neighbours.
+1. The anchors alone are shuffled, to learn which of them occur in more than one document. Each
+   such anchor gets a *key*. Rare anchors that first occur side by side share theirs, so that a
+   copied passage travels in long *excerpts* rather than in overlapping segments.
+2. The excerpts are shuffled. Those of one key form a short text, and in its suffix array equal
+   windows are neighbours.
 3. The windows that an earlier document holds go back to their documents as spans.
 
-No task gets an unbounded group. Copies of a segment within a block of input meet under a key of
-their own, and only the first travels under the anchor. An anchor with many different segments is
-*crowded*: its segments are cut into single windows, each keyed by all its bytes. Hashes only
+No task gets an unbounded group. Many copies of a segment within a block of input meet under a key
+of their own, and only the first travels under the anchor. An anchor with very many different
+segments is *crowded*: they are cut into single windows, each keyed by all its bytes. Hashes only
 route; matches are decided on the bytes.
 """
 
@@ -27,7 +29,10 @@ from pyspark.sql import functions as F
 
 from playtally.llm import anchors
 from playtally.llm.arrays import (
+    EqualKeys,
+    as_strings,
     bounded_slices,
+    end_to_end,
     in_blocks,
     marked_runs,
     ranges,
@@ -44,16 +49,23 @@ from playtally.storage.folders import materialize
 # The input that one block and one bucket stand for, and the work that a task holds at a time.
 _BLOCK_BYTES = 8 * 2**20
 _BUCKET_BYTES = 8 * 2**20
-_SEGMENTS_AT_ONCE = 200_000
-_SORTED_BYTES_AT_ONCE = 2**20
+_BYTES_SENT_AT_ONCE = 8 * 2**20
+_WINDOWS_AT_ONCE = 2**18
+
+# An anchor is rare up to this many places; rare ones share a key in stretches of this many bytes.
+_FEW_PLACES = 8
+_STRETCH_BYTES = 160
+
+# Beyond these sizes a key is cut into single windows: before the shuffle, or before sorting.
+_MAX_VARIANTS = 160
+_MAX_TEXT_BYTES = 1500
 
-_MAX_VARIANTS = 12
 _CROWDED = -1
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
-# Where a segment lies. ``variant`` is one byte of its hash, enough to tell crowded keys.
+# Where a segment or excerpt lies. ``variant``, one byte of a segment's hash, tells crowded keys.
 _PLACE = np.dtype(
-    [("key", "u4"), ("variant", "u1"), ("doc_id", "i8"), ("start", "i4"), ("windows", "u1")]
+    [("key", "u4"), ("variant", "u1"), ("doc_id", "i8"), ("start", "i4"), ("windows", "i4")]
 )
 
 
@@ -72,20 +84,19 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     )
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(shuffle_partitions(docs), total_bytes // _BUCKET_BYTES)
-    anchor_shuffle = ParcelShuffle(n_buckets, _PLACE)
-    segment_shuffle = ParcelShuffle(n_buckets, _PLACE, _row_bytes(min_bytes))
-    send_anchors = partial(_send_anchors, window=min_bytes, shuffle=anchor_shuffle)
-    send_segments = partial(_send_segments, window=min_bytes, shuffle=segment_shuffle)
+    shuffle = ParcelShuffle(n_buckets, _PLACE)
+    send_anchors = partial(_send_anchors, window=min_bytes, shuffle=shuffle)
+    send_excerpts = partial(_send_excerpts, window=min_bytes, shuffle=shuffle)
 
     with scratch_tables(docs.sparkSession) as stored:
-        shared = anchor_shuffle.receive(
+        shared = shuffle.receive(
             texts.sortWithinPartitions("doc_id").mapInArrow(send_anchors, PARCELS),
-            lambda bucket, places, _: _shared_segments(bucket, places),
+            lambda bucket, places, _: _shared_segments(bucket, places, n_buckets),
             "doc_id long, start int, windows int, route long",
         )
         wanted = texts.join(stored(_by_document(shared)), "doc_id")
-        repeats = segment_shuffle.receive(
-            wanted.mapInArrow(send_segments, PARCELS),
+        repeats = shuffle.receive(
+            wanted.mapInArrow(send_excerpts, PARCELS),
             lambda _, places, contents: _find_repeats(places, contents, min_bytes),
             "doc_id long, start long, end long",
         )
@@ -127,110 +138,134 @@ def _send_anchors(
         places["start"] = found["start"] - starts_of(lengths)[text_no]
         places["windows"] = found["windows"]
 
-        first, last = _document_range(found["content"], places["doc_id"])
-        is_first, has_copies = places["doc_id"] == first, first != last
-        copy_keys = anchors.scramble(found["content"] + first.view(np.uint64))
-        keys = np.append(found["anchor"][is_first], copy_keys[has_copies])
-        sent = np.append(is_first.nonzero(), has_copies.nonzero())
+        copies = EqualKeys(found["content"])
+        first_doc = copies.smallest(places["doc_id"])
+        is_common = (copies.sizes() > _FEW_PLACES) & copies.differ(places["doc_id"])
+        travels = ~is_common | (places["doc_id"] == first_doc)
+        own_keys = anchors.scramble(found["content"] + first_doc.view(np.uint64))
+        keys = np.append(found["anchor"][travels], own_keys[is_common])
+        sent = np.append(travels.nonzero(), is_common.nonzero())
         yield _send(shuffle, _routes(keys, shuffle.n_buckets), places.take(sent))
 
 
-def _shared_segments(bucket: int, places: np.ndarray) -> pa.Table:
-    """The places of a bucket whose key occurs in several documents, and where to send them."""
-    first, last = _document_range(places["key"], places["doc_id"])
-    places = places.take(np.flatnonzero(first != last))
-    keys = places["key"].astype(np.int64)
-    distinct_keys, variants = np.unique(
-        np.unique(keys << 8 | places["variant"]) >> 8, return_counts=True
-    )
-    is_crowded = np.isin(keys, distinct_keys[variants > _MAX_VARIANTS])
-    return pa.table(
-        {
-            "doc_id": places["doc_id"].copy(),
-            "start": places["start"].copy(),
-            "windows": places["windows"].astype(np.int32),
-            "route": np.where(is_crowded, _CROWDED, bucket << 32 | keys),
-        }
+def _shared_segments(bucket: int, places: np.ndarray, n_buckets: int) -> pa.Table:
+    """The places of a bucket whose anchor occurs in several documents, and where to send them."""
+    places = places.compress(EqualKeys(places["key"]).differ(places["doc_id"]))
+    doc_ids, starts, keys = places["doc_id"].copy(), places["start"].copy(), places["key"].astype(int)
+    same_anchor = EqualKeys(keys)
+    first_doc = same_anchor.smallest(doc_ids)
+    first_start = same_anchor.smallest(np.where(doc_ids == first_doc, starts, starts.max(initial=0)))
+    stretch = anchors.scramble(first_doc.view("u8")) + (first_start // _STRETCH_BYTES).astype("u8")
+
+    distinct_keys, variants = np.unique_counts(np.unique(keys << 8 | places["variant"]) >> 8)
+    routes = np.select(
+        [same_anchor.sizes() <= _FEW_PLACES, np.isin(keys, distinct_keys[variants > _MAX_VARIANTS])],
+        [_routes(anchors.scramble(stretch), n_buckets), _CROWDED],
+        bucket << 32 | keys,
     )
+    windows = places["windows"].copy()
+    return pa.table({"doc_id": doc_ids, "start": starts, "windows": windows, "route": routes})
 
 
-def _send_segments(
+def _send_excerpts(
     batches: Iterator[pa.RecordBatch], window: int, shuffle: ParcelShuffle
 ) -> Iterator[pa.RecordBatch]:
-    """Cut the wanted segments out of their texts, as rows of bytes that are padded with zeros."""
-    width = shuffle.width
+    """Cut the wanted excerpts out of their texts and address them."""
     for batch in batches:
-        wanted = batch["items"].flatten()
-        starts, windows, routes = (field.to_numpy() for field in wanted.flatten())
-        text_nos = batch["items"].value_parent_indices().to_numpy()
-        texts = batch["text"].cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :]
-        padded = np.pad(np.frombuffer(texts.buffers()[2], np.uint8), (0, width))
-        pieces = np.where(routes == _CROWDED, windows, 1)
-        for part in bounded_slices(pieces, _SEGMENTS_AT_ONCE):
-            origin = np.arange(part.start, part.stop).repeat(pieces[part])
-            route, text_no = routes[origin], text_nos[origin]
-            is_single = route == _CROWDED
-            places = np.zeros(len(origin), _PLACE)
-            places["doc_id"] = batch["doc_id"].to_numpy()[text_no]
-            places["start"] = ranges(starts[part], pieces[part])
-            places["windows"] = np.where(is_single, 1, windows[origin])
-            contents = sliding_window_view(padded, width)[offsets[text_no] + places["start"]]
-            contents *= _leading(places["windows"].astype(int) + window - 1, width)
-            route[is_single] = _routes(_row_hashes(contents[is_single]), shuffle.n_buckets)
-            yield _send(shuffle, route, places, contents)
-
-
-def _find_repeats(places: np.ndarray, contents: np.ndarray, window: int) -> pa.Table:
-    """The spans of a bucket's windows that also occur in a document with a smaller id."""
-    first, last = _document_range(places["key"], places["doc_id"])
-    shared = np.flatnonzero(first != last)
-    places, contents = places.take(shared), contents[shared]
+        texts, text_lengths = end_to_end(batch["text"])
+        text_nos, all_routes, all_places = _excerpts(batch)
+        positions = starts_of(text_lengths)[text_nos] + all_places["start"]
+        lengths = all_places["windows"] + window - 1
+        sent_bytes = np.where(all_routes == _CROWDED, all_places["windows"] * window, lengths)
+        for part in bounded_slices(sent_bytes, _BYTES_SENT_AT_ONCE):
+            routes, is_crowded = all_routes[part], all_routes[part] == _CROWDED
+            contents = _substrings(texts, positions[part], lengths[part])
+            hashes, *sent = _cut_into_windows(all_places[part], contents, is_crowded, window)
+            routes = np.append(routes[~is_crowded], _routes(hashes, shuffle.n_buckets))
+            yield _send(shuffle, routes, *sent)
+
+
+def _excerpts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, route and place of each run of a text's adjacent segments with one route."""
+    rows = batch["items"].value_parent_indices().to_numpy().astype(int)
+    fields = [field.to_numpy() for field in batch["items"].flatten().flatten()]
+    order = np.argsort(rows << 32 | fields[0])
+    starts, windows, routes = (field[order] for field in fields)
+    firsts, _ = runs(rows, routes, starts - starts_of(windows))
+    places = np.zeros(len(firsts), _PLACE)
+    places["doc_id"], places["start"] = batch["doc_id"].to_numpy()[rows[firsts]], starts[firsts]
+    places["windows"] = np.add.reduceat(windows, firsts)
+    return rows[firsts], routes[firsts], places
+
+
+def _cut_into_windows(
+    places: np.ndarray, contents: pa.Array, is_cut: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Replace some excerpts by their single windows, at the end; also give those windows' hashes."""
+    if not is_cut.any():
+        return np.empty(0, np.uint64), places, contents
+    data, lengths = end_to_end(contents.filter(is_cut))
+    cut = places.compress(is_cut)
+    singles = cut.repeat(cut["windows"])
+    singles["start"], singles["windows"] = ranges(cut["start"], cut["windows"]), 1
+    positions = ranges(starts_of(lengths), cut["windows"])
+    strings = _substrings(data, positions, np.full(len(positions), window))
+    return (
+        anchors.scramble(anchors.substring_hashes(data, window)[positions]),
+        np.append(places.compress(~is_cut), singles),
+        pa.concat_arrays([contents.filter(~is_cut), strings]),
+    )
+
 
-    segment_no = _number_distinct(places["key"], places["windows"], contents)
-    example = np.zeros(segment_no.max(initial=-1) + 1, int)
-    example[segment_no] = np.arange(len(places))
-    first_docs = np.full(len(example), _NO_DOCUMENT)
-    np.minimum.at(first_docs, segment_no, places["doc_id"].copy())
-    earliest = _earliest_documents(places.take(example), contents[example], first_docs, window)
+def _find_repeats(places: np.ndarray, contents: pa.Array, window: int) -> pa.Table:
+    """The spans of a bucket's windows that also occur in a document with a smaller id."""
+    examples, numbers = _distinct(places, contents)
+    distinct = places.take(examples)
+    is_long = EqualKeys(distinct["key"]).total(distinct["windows"] + window - 1) > _MAX_TEXT_BYTES
+    hashes, places, contents = _cut_into_windows(places, contents, is_long[numbers], window)
+    places["key"][len(places) - len(hashes) :] = hashes
+    is_shared = EqualKeys(places["key"]).differ(places["doc_id"])
+    places, contents = places.compress(is_shared), contents.filter(is_shared)
+
+    examples, numbers = _distinct(places, contents)
+    distinct = places.take(examples)
+    distinct["doc_id"] = EqualKeys(numbers).smallest(places["doc_id"])[examples]
+    earliest = _earliest_documents(distinct, contents.take(examples), window)
+    first_cells = starts_of(distinct["windows"])[numbers]
 
     spans = [np.empty((3, 0), int)]
-    for at in range(0, len(places), _SEGMENTS_AT_ONCE):
-        part = places[at : at + _SEGMENTS_AT_ONCE]
-        is_repeat = earliest[segment_no[at : at + len(part)]] < part["doc_id"][:, None]
-        # A segment's windows all overlap, so its repeats make one span.
-        start = part["start"] + is_repeat.argmax(axis=1)
-        end = part["start"] + is_repeat.shape[1] - 1 - is_repeat[:, ::-1].argmax(axis=1) + window
-        spans.append(np.stack((part["doc_id"], start, end))[:, is_repeat.any(axis=1)])
+    for part in bounded_slices(places["windows"], _WINDOWS_AT_ONCE):
+        doc_ids, windows = places["doc_id"][part], places["windows"][part]
+        doc_ids, starts = doc_ids.repeat(windows), ranges(places["start"][part], windows)
+        is_repeat = earliest[ranges(first_cells[part], windows)] < doc_ids
+        doc_ids, starts = doc_ids[is_repeat], starts[is_repeat]
+        firsts, sizes = runs(doc_ids, starts - np.arange(len(starts)))
+        spans.append([doc_ids[firsts], starts[firsts], starts[firsts] + sizes + window - 1])
     return pa.table(list(_merged(*np.hstack(spans))), ["doc_id", "start", "end"])
 
 
-def _earliest_documents(
-    places: np.ndarray, contents: np.ndarray, first_docs: np.ndarray, window: int
-) -> np.ndarray:
-    """For each window of each distinct segment, the first document that holds the same bytes."""
-    earliest = np.full((len(places), anchors.max_windows(window)), _NO_DOCUMENT)
-    windows = places["windows"].astype(int)
-    lengths = windows + window - 1
-    _, key_no = np.unique(places["key"], return_inverse=True)
+def _earliest_documents(places: np.ndarray, contents: pa.Array, window: int) -> np.ndarray:
+    """For each window of each distinct excerpt, the first document that holds the same bytes."""
+    windows = places["windows"]
+    holders, first_cells = places["doc_id"].repeat(windows), starts_of(windows)
+    earliest = np.full(len(holders), _NO_DOCUMENT)
+    text_bytes = EqualKeys(places["key"]).total(windows + window - 1)
     # Texts advance in step, so those of similar length are sorted together.
-    by_text = np.lexsort((key_no, np.bincount(key_no, lengths)[key_no]))
-    text_firsts, text_segments = runs(key_no[by_text])
-    text_lengths = np.add.reduceat(lengths[by_text], text_firsts)
-    for part in bounded_slices(text_lengths, _SORTED_BYTES_AT_ONCE):
-        chosen = by_text[ranges(text_firsts[part], text_segments[part])]
-        texts = contents[chosen][_leading(lengths[chosen], contents.shape[1])]
+    by_text = np.lexsort((places["key"], text_bytes))
+    text_firsts, n_excerpts = runs(places["key"][by_text])
+    text_lengths = text_bytes[by_text[text_firsts]]
+    for part in bounded_slices(text_lengths, _WINDOWS_AT_ONCE):
+        chosen = by_text[ranges(text_firsts[part], n_excerpts[part])]
+        texts, lengths = end_to_end(contents.take(chosen))
         cell_at = np.full(len(texts), -1)
-        cells = ranges(chosen * earliest.shape[1], windows[chosen])
-        cell_at[ranges(starts_of(lengths[chosen]), windows[chosen])] = cells
+        cells = ranges(first_cells[chosen], windows[chosen])
+        cell_at[ranges(starts_of(lengths), windows[chosen])] = cells
 
         suffixes = suffix_arrays(texts, text_lengths[part])
         suffixes = suffixes[cell_at[suffixes] >= 0]
-        heads = sliding_window_view(texts, window)[suffixes].view(f"S{window}").ravel()
-        firsts, sizes = runs(heads)
+        firsts, sizes = runs(sliding_window_view(texts, window)[suffixes].view(f"S{window}").ravel())
         cells = cell_at[suffixes]
-        holders = first_docs[cells // earliest.shape[1]]
-        earliest.ravel()[cells] = np.minimum.reduceat(holders, firsts).repeat(sizes)
+        earliest[cells] = np.minimum.reduceat(holders[cells], firsts).repeat(sizes)
     return earliest
 
 
@@ -261,41 +296,18 @@ def _routes(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _send(
-    shuffle: ParcelShuffle, routes: np.ndarray, places: np.ndarray, *contents: np.ndarray
+    shuffle: ParcelShuffle, routes: np.ndarray, places: np.ndarray, *contents: pa.Array
 ) -> pa.RecordBatch:
     places["key"] = routes
     return shuffle.send(routes >> 32, places, *contents)
 
 
-def _document_range(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each item, the smallest and the largest document id among the items with its key."""
-    order = np.argsort(keys)
-    firsts, sizes = runs(keys[order])
-    smallest, largest = np.empty((2, len(keys)), np.int64)
-    smallest[order] = np.minimum.reduceat(doc_ids[order], firsts).repeat(sizes)
-    largest[order] = np.maximum.reduceat(doc_ids[order], firsts).repeat(sizes)
-    return smallest, largest
-
-
-def _number_distinct(keys: np.ndarray, windows: np.ndarray, contents: np.ndarray) -> np.ndarray:
-    """Equal numbers, from 0, for the segments that have equal keys and bytes."""
-    rows = np.column_stack((keys.copy().view(np.uint8).reshape(-1, 4), windows, contents))
-    values = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows)])
-    return values.dictionary_encode().indices.to_numpy()
-
-
-def _row_bytes(window: int) -> int:
-    """The bytes of the longest segment, rounded up to whole 64-bit words."""
-    return (anchors.max_windows(window) + window + 6) // 8 * 8
-
-
-def _leading(lengths: np.ndarray, width: int) -> np.ndarray:
-    """For each length, a row of ``width`` flags of which that many leading ones are set."""
-    return np.tri(width + 1, width, -1, dtype=bool)[lengths]
+def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    parts = bounded_slices(lengths, _WINDOWS_AT_ONCE)
+    return as_strings(np.concatenate([data[ranges(starts[p], lengths[p])] for p in parts]), lengths)
 
 
-def _row_hashes(rows: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(rows), np.uint64)
-    for column in rows.view(np.uint64).T:
-        hashes = anchors.scramble(hashes + column)
-    return hashes
+def _distinct(places: np.ndarray, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One example of each combination of key and bytes, and each excerpt's example's number."""
+    content_no = contents.dictionary_encode().indices.to_numpy().astype(int)
+    return np.unique(content_no << 32 | places["key"], return_index=True, return_inverse=True)[1:]

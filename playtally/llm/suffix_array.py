@@ -11,30 +11,29 @@ import numpy as np
 
 from playtally.llm.arrays import marked_runs, ranges, runs, starts_of
 
-_SYMBOLS = 257
-
 
 def suffix_arrays(texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The suffix arrays of byte texts that lie end to end, as positions in ``texts``."""
     closed = np.insert(texts.astype(np.int16) + 1, np.cumsum(lengths), 0)
     first_slots = starts_of(lengths + 1)
     text_no = np.repeat(np.arange(len(lengths)), lengths + 1)
-    groups = _Groups(text_no * _SYMBOLS + closed)
-    previous_smaller, prefix_end = _group_by_lyndon_prefix(groups, first_slots, lengths)
-    order = _order_groups(groups.of, previous_smaller, prefix_end, first_slots, lengths)
+    groups = _Groups(closed, text_no.astype(np.min_scalar_type(len(lengths))))
+    prefix_end = _group_by_lyndon_prefix(groups, first_slots, lengths)
+    order = _order_groups(groups.of, prefix_end, first_slots, lengths)
     return np.delete(order - text_no, first_slots)
 
 
 class _Groups:
     """An ordered partition of the suffixes. A group is named by its first suffix array slot."""
 
-    def __init__(self, keys: np.ndarray):
-        n = len(keys)
-        order = np.sort(keys * n + np.arange(n)) % max(n, 1)
-        self.of, self.size, self.ending_at, self._list_start, self._list_size = np.zeros((5, n), int)
+    def __init__(self, symbols: np.ndarray, text_no: np.ndarray):
+        """Start with one group for each first symbol of each text."""
+        n, order = len(symbols), np.lexsort((symbols, text_no))
+        self.of, self.size, self.ending_at = np.empty((3, n), int)
+        self._list_start, self._list_size = np.empty((2, n), int)
         # Member lists are only ever appended; a suffix that has moved on is skipped when read.
         self._lists, self._used = np.empty(2 * n, int), 0
-        firsts, sizes = runs(keys[order])
+        firsts, sizes = runs(symbols[order], text_no)
         self._create(order, firsts, firsts, sizes)
 
     def members(self, groups: np.ndarray) -> np.ndarray:
@@ -67,28 +66,27 @@ class _Groups:
 
 def _group_by_lyndon_prefix(
     groups: _Groups, first_slots: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Refine the groups from the greatest down; give each suffix's previous and next smaller one.
+) -> np.ndarray:
+    """Refine the groups from the greatest down, and give the end of each Lyndon prefix.
 
     The prefixes of the greatest unprocessed group are complete. Each run of adjacent members is
     appended to the prefix of its previous smaller suffix, which thereby rises within its group.
-    Until a suffix is processed, its pointer leads to the nearest unprocessed one on its left.
+    Pointers jump over processed suffixes, so that of a run's first member leads straight there.
     """
     positions = np.arange(len(groups.of))
-    previous, prefix_end = positions - 1, positions + 1
+    previous_smaller, prefix_end = positions - 1, positions + 1
     sentinels = first_slots + lengths
     prefix_end[sentinels] = -1
     tops, floors = sentinels[lengths > 0], first_slots[lengths > 0]
     while len(tops):
         greatest = groups.ending_at[tops]
         suffixes = groups.members(greatest)
-        on_the_left = previous[suffixes]
+        on_the_left = previous_smaller[suffixes]
         starts_run = np.ones(len(suffixes), bool)
         starts_run[1:] = on_the_left[1:] != suffixes[:-1]
         heads, repeats = marked_runs(starts_run)
         parents, run_ends = on_the_left[heads], prefix_end[suffixes[heads + repeats - 1]]
-        previous[suffixes] = parents.repeat(repeats)
-        previous[run_ends] = parents
+        previous_smaller[run_ends] = parents
 
         in_text = (prefix_end[parents] >= 0).nonzero()[0]
         parents = parents[in_text]
@@ -96,35 +94,27 @@ def _group_by_lyndon_prefix(
         groups.promote(parents, repeats[in_text])
         goes_on = greatest - 1 > floors
         tops, floors = greatest[goes_on] - 1, floors[goes_on]
-    return previous, prefix_end
+    return prefix_end
 
 
 def _order_groups(
-    group_of: np.ndarray,
-    previous_smaller: np.ndarray,
-    prefix_end: np.ndarray,
-    first_slots: np.ndarray,
-    lengths: np.ndarray,
+    group_of: np.ndarray, prefix_end: np.ndarray, first_slots: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """Fill the slots from the smallest up.
 
     Suffixes with one Lyndon prefix are ordered as the suffixes that follow it. So each suffix in
     its turn puts those whose prefix ends at it into the next free slots of their groups.
     """
-    order, next_free = np.empty(len(group_of), int), np.arange(len(group_of))
-    slots, last_slots = first_slots, first_slots + lengths
-    order[slots] = current = last_slots
-    candidates = current - 1
-    while len(slots):
-        ends_here = prefix_end[candidates] == current
-        placed = candidates[ends_here]
-        homes = group_of[placed]
+    n = len(group_of)
+    by_end = np.argsort(prefix_end, kind="stable")[len(lengths) :]
+    n_ending = np.bincount(prefix_end[by_end], minlength=n)
+    first_ending, groups_by_end = starts_of(n_ending), group_of[by_end]
+    order, next_free = np.empty(n, int), np.arange(n)
+    order[first_slots] = first_slots + lengths
+    for rank in range(lengths.max(initial=0)):
+        current = order[first_slots[lengths > rank] + rank]
+        placed = ranges(first_ending[current], n_ending[current])
+        homes = groups_by_end[placed]
         free = next_free[homes]
-        order[free], next_free[homes] = placed, free + 1
-        slots = slots + ~ends_here
-        if not (goes_on := slots <= last_slots).all():
-            slots, last_slots = slots[goes_on], last_slots[goes_on]
-            candidates, ends_here = candidates[goes_on], ends_here[goes_on]
-        current = order[slots]
-        candidates = np.where(ends_here, previous_smaller[candidates], current - 1)
+        order[free], next_free[homes] = by_end[placed], free + 1
     return order

@@ -46,6 +46,7 @@ def test_suffix_arrays_equal_sorting(texts):
 @pytest.mark.parametrize("window, fan_out", [(17, 1024), (50, 1024), (50, 4)])
 def test_spans_equal_a_set_of_all_windows(spark, monkeypatch, window, fan_out):
     monkeypatch.setattr(repeated_spans, "_BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(repeated_spans, "_MAX_VARIANTS", 40)
     monkeypatch.setattr(repeated_spans, "ParcelShuffle", partial(ParcelShuffle, fan_out=fan_out))
     draw, texts = random.Random(5), mixed_texts()
     for length in (window - 1, window, window + 1, 3 * window):
