@@ -41,10 +41,10 @@ def test_measures_equal_plain_python(spark, tmp_path):
 
 def test_each_rule_removes_its_lines_and_heavy_losses_reject(spark):
     chrome = "Home | News | Shop\nRead more »\nWe use cookies.\nBUY!! NOW!! $$$ WIN.\nno full stop"
-    texts = {1: STORY, 2: f"{STORY}\n\nSign in\n{STORY[::-1]}.", 3: f"{chrome}\n{chrome}!\n{STORY}"}
+    texts = {1: STORY, 2: f"{STORY}\n\nSign in\nIt rained.", 3: f"{chrome}\n{chrome}!\n{STORY}"}
     found = by_id(clean_lines(documents(spark, texts), LineRules(max_repeat_percent=100)))
     assert (found[1].clean_text, found[1].lost_share, found[1].kept) == (STORY, 0, True)
-    assert (found[2].clean_text, found[2].kept) == (f"{STORY}\n\n{STORY[::-1]}.", True)
+    assert (found[2].clean_text, found[2].kept) == (f"{STORY}\n\nIt rained.", True)
     page = found[3]
     assert (page.n_navigation_lines, page.n_boilerplate_lines, page.n_punctuation_lines) == (4, 2, 3)
     assert (page.clean_text, page.base_failed, page.kept) == (f"no full stop!\n{STORY}", False, False)
