@@ -21,7 +21,7 @@ from playtally.storage.folders import Location, job_folder, materialize
 from playtally.storage.tables import publish
 from playtally.streaming.job import StreamJob
 from playtally.streaming.scoring import score_to_console
-from playtally.streaming.views import watch_report
+from playtally.streaming.views import ReportWatcher
 
 _SHOWN_ROWS = 100
 _SHOWN_WIDTH = 40
@@ -87,8 +87,9 @@ def _live_report(spark: SparkSession, args: Namespace) -> None:
     """Show the newest predictions."""
     table = _deployment(spark, args).table
     if args.watch:
-        for report in watch_report(table, job_folder(spark, args.view)):
-            _show(report)
+        with ReportWatcher(table, job_folder(spark, args.view)) as reports:
+            for report in reports:
+                _show(report)
     else:
         predictions = table.read()
         _show(live.latest_card(predictions))
@@ -137,7 +138,8 @@ def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     inbox = _location(spark, args, "inbox")
     inbox.make_folder()
-    return watch_feed(spark, inbox.uri, getattr(args, "files_per_batch", None))
+    options = {name: getattr(args, name, None) for name in ("files_per_batch", "archive")}
+    return watch_feed(spark, inbox.uri, **options)
 
 
 def _run_stream(job: StreamJob, args: Namespace) -> None:
@@ -170,6 +172,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop after the present backlog")
     stream.add_argument("--interval", help="time between batches, such as '30 seconds'")
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    stream.add_argument("--archive", help="folder to which finished files are moved")
 
     parser = ArgumentParser("playtally", description="Analytics for video-game sales on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

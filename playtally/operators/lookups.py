@@ -3,13 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.storage.folders import materialize
+from playtally.storage.folders import Location, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
 
 _SALTS = 32
 
+_ROWS_PER_BUCKET = 50_000
+_MOST_BUCKETS = 16_384
+
+
+class BucketedTable:
+    """A copy of a table in a new folder, partitioned by a hash of its key, for many small reads."""
+
+    def __init__(self, rows: DataFrame, key: str, folder: Location):
+        n_buckets = min(1 + rows.count() // _ROWS_PER_BUCKET, _MOST_BUCKETS)
+        key_hash = F.hash(F.col(key).cast(rows.schema[key].dataType))
+        self._bucket = F.pmod(key_hash, F.lit(n_buckets))
+        bucketed = rows.withColumn("bucket", self._bucket)
+        bucketed.repartition("bucket").write.partitionBy("bucket").parquet(folder.uri)
+        self._stored = folder.spark.read.schema(bucketed.schema).parquet(folder.uri)
+
+    def buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that can hold the keys of ``rows``; no other file is opened."""
+        wanted = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        return self._stored.where(F.col("bucket").isin(wanted)).drop("bucket")
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
     """Add the columns of a table of known size to a batch or a stream.

@@ -44,7 +44,7 @@ def stream_score_to_console(
     folder = job_folder(spark, output)
     feed = stream_table(spark, data_dir, "sale_feed")
     saved = model_location(data_dir, folder, model)
-    return scoring.score_to_console(feed, saved, folder).catch_up()
+    return scoring.score_to_console(feed, saved, folder, keep_rows=True).catch_up()
 
 
 def feed_csv_stream_read(

@@ -1,7 +1,5 @@
 """An append-only table that other tools find by its name in Spark's catalog."""
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -9,7 +7,7 @@ from playtally.errors import StorageError
 from playtally.schemas import PREDICTION
 from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location
-from playtally.storage.tables import empty_table
+from playtally.storage.tables import empty_table, location_clause, namespace_of
 
 # Formats that are plain files. Any other, such as Iceberg, places and commits its own files.
 _FILE_FORMATS = ("parquet", "orc", "json")
@@ -35,7 +33,7 @@ class CatalogTable:
     ):
         """``name`` is ``[catalog.]namespace.table``; by default it is derived from ``root``."""
         self.root = root
-        self.name = name or f"playtally_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}.live"
+        self.name = name or f"{namespace_of(root)}.live"
         self.schema = schema
         self.format = table_format.lower()
         self.is_plain_files = self.format in _FILE_FORMATS
@@ -65,7 +63,11 @@ class CatalogTable:
         self.create_if_absent()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in one commit."""
+        """Add rows in one write.
+
+        With a format such as Iceberg that is one atomic commit. Plain files appear one by one as
+        the write finishes, so a reader at that moment can see a part of them.
+        """
         if (self.create_if_absent() / SINK_LOG).exists():
             raise self._mixed_writers_error()
         rows.select(self.schema.names).write.insertInto(self.name)
@@ -87,7 +89,7 @@ class CatalogTable:
         return self._spark.table(self.name)
 
     def _start_generation(self) -> Location:
-        with self._generations.commit(0, self._generations.next_number()) as folder:
+        with self._generations.commit() as folder:
             folder.make_folder()
         return folder
 
@@ -100,10 +102,7 @@ class CatalogTable:
         return f"{self.name} ({self.schema.toDDL()}) USING {self.format} {self._placed(generation)}"
 
     def _placed(self, folder: Location) -> str:
-        if not self.is_plain_files:
-            return ""
-        escaped = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
-        return f"LOCATION '{escaped}'"
+        return location_clause(folder) if self.is_plain_files else ""
 
     def _point_at(self, generation: Location) -> None:
         details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()

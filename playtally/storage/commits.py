@@ -1,15 +1,14 @@
 """All-or-nothing writes to a plain folder.
 
 Each write goes to a subfolder with a new name and counts only once an empty marker of that name
-exists. Nothing is renamed or overwritten, so this also holds on object stores, and a write that
-crashes leaves the last good state in place::
+exists. Nothing is renamed, overwritten or removed, so this also holds on object stores, readers of
+an older version are never disturbed, and a write that crashes leaves the last good one in place::
 
-    root/_commits/000000000000-000000000007-3f9a1c2e
-    root/000000000000-000000000007-3f9a1c2e/part-....parquet
+    root/_commits/000000000007-3f9a1c2e
+    root/000000000007-3f9a1c2e/part-....parquet
 """
 
 import re
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,75 +16,32 @@ from typing import NamedTuple
 
 from playtally.storage.folders import Location
 
-# How long a superseded commit stays on disk for readers that are still using it.
-READER_GRACE_SECONDS = 600.0
-
-_COMMIT_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_COMMIT_NAME = re.compile(r"(\d+)-[0-9a-f]+$")
 
 
 class Commit(NamedTuple):
-    """A finished write. It stands for the numbers ``first`` to ``last``, both included."""
+    """A finished write, numbered from 1, and the name of its subfolder."""
 
-    first: int
-    last: int
+    number: int
     name: str
 
 
 class CommittedFolder:
-    """A folder of numbered commits, where a commit supersedes those inside its range.
-
-    Writing the same range twice, as a stream does when it repeats a batch after a crash, leaves
-    one of the two current.
-    """
+    """A folder of numbered versions, of which the newest is the current one."""
 
     def __init__(self, root: Location):
         self.root = root
         self._markers = root / "_commits"
-        self._superseded_since: dict[str, float | None] = {}
 
     @contextmanager
-    def commit(self, first: int, last: int) -> Iterator[Location]:
-        """Give a new folder to write into, and commit it if the block succeeds."""
-        name = f"{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}"
+    def commit(self) -> Iterator[Location]:
+        """Give a new folder to write into, and make it the next version if the block succeeds."""
+        newest = self.newest()
+        name = f"{newest.number + 1 if newest else 1:012d}-{uuid.uuid4().hex[:8]}"
         yield self.root / name
         (self._markers / name).write_bytes(b"")
-        self._superseded_since[name] = None
-
-    def current(self, before: int | None = None) -> list[Commit]:
-        """The commits of the present state, or of the state before a number, newest first."""
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._markers.names()))
-        commits = [Commit(int(match[1]), int(match[2]), match[0]) for match in matches]
-        chosen = []
-        for commit in sorted(commits, key=lambda c: (-c.last, c.first, c.name)):
-            if before is None or commit.last < before:
-                chosen.append(commit)
-                before = commit.first
-        return chosen
 
     def newest(self) -> Commit | None:
         """The commit with the highest number, if there is any."""
-        return next(iter(self.current()), None)
-
-    def next_number(self) -> int:
-        """The number after the newest commit's; 1 in a new folder."""
-        newest = self.newest()
-        return newest.last + 1 if newest else 1
-
-    def remove_own_superseded(self) -> None:
-        """Remove commits that this very object wrote and that no reader should need any more.
-
-        A marker goes at once, which keeps listings short, and its files after a grace period.
-        Commits of earlier runs and of other writers are never removed.
-        """
-        commits = self.current()
-        # A batch that is repeated after a crash builds on the state before it.
-        needed = {commit.name for commit in commits + self.current(before=commits[0].last)}
-        now = time.monotonic()
-        for name in self._superseded_since.keys() - needed:
-            since = self._superseded_since[name]
-            if since is None:
-                (self._markers / name).remove()
-                self._superseded_since[name] = now
-            elif now - since >= READER_GRACE_SECONDS:
-                (self.root / name).remove()
-                del self._superseded_since[name]
+        matches = filter(None, map(_COMMIT_NAME.search, self._markers.names()))
+        return max((Commit(int(match[1]), match.string) for match in matches), default=None)

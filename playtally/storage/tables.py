@@ -1,6 +1,7 @@
 """Parquet output tables whose readers only ever see whole writes."""
 
-from collections.abc import Callable, Mapping, Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.errors import InputNotFoundError
-from playtally.storage.commits import Commit, CommittedFolder
+from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location
 
-# Runs of this many batches are merged into one commit, which keeps readers' listings short.
-_MERGED_BATCHES = (4096, 256, 16)
-
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns."""
@@ -28,77 +26,35 @@ def small_table(spark: SparkSession, columns: str, rows: Sequence[Mapping]) -> D
     return spark.createDataFrame(pa.table(values), schema) if rows else empty_table(spark, schema)
 
 
-class _CommittedTable:
-    def __init__(self, root: Location, schema: StructType):
-        self.root = root
-        self.schema = schema
-        self._folder = CommittedFolder(root)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch; empty if nothing was written."""
-        return self._read(self._folder.current(before))
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan([f"{self.root.uri}/{commit.name}" for commit in commits])
+def namespace_of(root: Location) -> str:
+    """The catalog namespace that belongs to an output folder."""
+    return f"playtally_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}"
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.root.spark, self.schema)
-        return self.root.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
-        with self._folder.commit(first, last) as folder:
-            rows.select(self.schema.names).write.parquet(folder.uri)
-        return self._scan([folder.uri])
+def location_clause(folder: Location) -> str:
+    """The part of a ``CREATE`` statement that places a table or namespace in a folder."""
+    escaped = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
-class SnapshotTable(_CommittedTable):
-    """A table that is replaced as a whole. Readers see the old content or the new, never a mix."""
+def published_name(root: Location) -> str:
+    """The name under which every user of the catalog finds the table published at ``root``."""
+    return f"{namespace_of(root)}.published"
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's content and return them as stored."""
-        number = self._folder.next_number() if batch_id is None else batch_id
-        stored = self._write(rows, 0, number)
-        self._folder.remove_own_superseded()
-        return stored
 
+def publish(rows: DataFrame, root: Location) -> DataFrame:
+    """Write rows as the next version of the table at ``root``, and return them as stored.
 
-class BatchTable(_CommittedTable):
-    """A table that a stream extends batch by batch; a repeated batch counts once.
-
-    Without ``combine`` the batches are appended. With it they are upserted: it reduces the rows
-    of several batches to one per key, when the table is read and when batches are merged. Writing
-    a batch therefore costs as much as the batch, however large the table has become.
+    A version is an ordinary Parquet folder, and ``published_name`` is pointed at it once it is
+    whole. Readers see the old content or the new, never a mix.
     """
-
-    def __init__(
-        self,
-        root: Location,
-        schema: StructType,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        super().__init__(root, schema)
-        self._combine = combine
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, which has one row per key if the table has keys, and return it."""
-        stored = self._write(rows, batch_id, batch_id)
-        run_length = next((n for n in _MERGED_BATCHES if (batch_id + 1) % n == 0), None)
-        if run_length:
-            first = batch_id + 1 - run_length
-            run = [commit for commit in self._folder.current() if commit.first >= first]
-            self._write(self._read(run), first, batch_id)
-            self._folder.remove_own_superseded()
-        return stored
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = super()._read(commits)
-        return self._combine(rows) if self._combine and len(commits) > 1 else rows
-
-
-def publish(rows: DataFrame, root: Location) -> DataFrame:
-    """Write rows as the table at ``root``, replacing an older one, and return them as stored."""
-    return SnapshotTable(root, rows.schema).replace(rows)
+    spark = root.spark
+    with CommittedFolder(root).commit() as folder:
+        rows.write.parquet(folder.uri)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace_of(root)} {location_clause(root)}")
+    files = f"parquet.`{folder.uri.replace('`', '``')}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {published_name(root)} AS SELECT * FROM {files}")
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 def read_published(root: Location) -> DataFrame:

@@ -96,7 +96,15 @@ def table_folder(folder: Location) -> Location:
     return folder / "table"
 
 
-def append_to_folder(rows: DataFrame, folder: Location) -> StreamJob:
+def last_batch(folder: Location) -> int:
+    """The last batch that the job which owns ``folder`` has finished; -1 before the first."""
+    names = (folder / "progress/commits").names()
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def append_to_folder(
+    rows: DataFrame, folder: Location, settings: Mapping[str, str] | None = None
+) -> StreamJob:
     """Append a stream to Parquet files, exactly once."""
     output = table_folder(folder)
     return StreamJob(
@@ -104,6 +112,7 @@ def append_to_folder(rows: DataFrame, folder: Location) -> StreamJob:
         progress=folder / "progress",
         written=output,
         read=lambda: folder.spark.read.schema(rows.schema).parquet(output.uri),
+        settings=settings,
     )
 
 

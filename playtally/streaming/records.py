@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 from playtally.functions.missing import with_finite_numbers
 from playtally.model.categories import FEATURE_COLUMNS, CategoryIndex
 from playtally.operators.cleaning import scorable
+from playtally.operators.lookups import BucketedTable
 from playtally.operators.reconcile import COMPARISON, compare_with_listings
-from playtally.schemas import SALE_RECORD
+from playtally.schemas import SALE_RECORD, SALES_COLUMNS
 from playtally.storage.catalog import CatalogTable
-from playtally.storage.folders import Location
-from playtally.storage.tables import BatchTable
+from playtally.storage.folders import Location, job_folder
+from playtally.storage.partitions import BatchPartitions
 from playtally.streaming.job import (
     LARGE_STATE,
     StreamJob,
@@ -21,6 +22,9 @@ from playtally.streaming.job import (
     table_folder,
 )
 
+# The copies of one record first meet in this many places.
+_COPY_SALTS = 64
+
 
 def clean_records(feed: DataFrame, folder: Location) -> StreamJob:
     """Append the scorable records, with null for non-finite numbers."""
@@ -50,32 +54,37 @@ def encode_records(feed: DataFrame, index: CategoryIndex, folder: Location) -> S
 def first_sightings(feed: DataFrame, folder: Location) -> StreamJob:
     """Append each distinct record in the batch that first brings it, however late its copies are.
 
-    ``dropDuplicates`` would shuffle every copy of a record to the same task. An aggregation merges
-    the copies before the shuffle, and a record is new while it has been seen in one batch only.
+    The state holds a SHA-256 digest of each record. Copies are first dropped under several salts,
+    so that those of a very frequent record do not all go to one task.
     """
-    # In a stream this is the batch's start, which is saved and stays the same if it is repeated.
-    batch_time = F.col("batch_time")
-    sightings = (
-        with_finite_numbers(feed.select(SALE_RECORD.names))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(SALE_RECORD.names)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+    # Adding zero turns -0.0 into 0.0, which JSON would tell apart.
+    values = [
+        (F.col(name) + 0.0).alias(name) if name in SALES_COLUMNS else name
+        for name in SALE_RECORD.names
+    ]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    salt = F.pmod(F.hash("file_id", "line_no"), F.lit(_COPY_SALTS))
+    new = (
+        with_finite_numbers(feed)
+        .select(*SALE_RECORD.names, digest.alias("digest"), salt.alias("salt"))
+        .dropDuplicates(["digest", "salt"])
+        .dropDuplicates(["digest"])
     )
-    table = BatchTable(table_folder(folder), SALE_RECORD)
-    new = sightings.where("is_new")
-    return for_each_batch(new, "update", table.add, folder, table.read, settings=LARGE_STATE)
+    return append_to_folder(new.select(SALE_RECORD.names), folder, LARGE_STATE)
 
 
 def listing_changes(feed: DataFrame, listings: DataFrame, folder: Location) -> StreamJob:
     """Append each scorable record's comparison with its game's historical listing.
 
-    A stream-static join would shuffle the whole history for every batch. Joining batch by batch
-    allows fetching just the listings that the batch asks for.
+    A stream-static join would shuffle the whole history for every batch. Instead the history is
+    bucketed by rank once for each run, and a batch reads only the buckets of its games.
     """
-    table = BatchTable(table_folder(folder), StructType.fromDDL(COMPARISON))
+    table = BatchPartitions(table_folder(folder), StructType.fromDDL(COMPARISON))
+    figures = listings.select("game_rank", "global_sales")
+    history = BucketedTable(figures, "game_rank", job_folder(folder.spark))
 
     def compare(batch: DataFrame, batch_id: int) -> None:
-        table.add(compare_with_listings(batch, listings), batch_id)
+        table.write(compare_with_listings(batch, history.buckets_of(batch)), batch_id)
 
     records = scorable(feed).select("file_id", "line_no", "game_rank", "global_sales")
     return for_each_batch(records, "append", compare, folder, table.read)

@@ -1,5 +1,7 @@
 """Scoring live records with the saved model. The model is loaded anew at each start."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from playtally.model.scoring import score_records
 from playtally.storage.catalog import CatalogTable
 from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location
-from playtally.storage.tables import BatchTable
+from playtally.storage.partitions import BatchPartitions
 from playtally.streaming.job import (
     StreamJob,
     append_to_table,
@@ -44,11 +46,13 @@ def score_to_table(
     return append_to_table(scored, table, progress_root)
 
 
-def score_to_console(records: DataFrame, model: Location, folder: Location) -> StreamJob:
+def score_to_console(
+    records: DataFrame, model: Location, folder: Location, *, keep_rows: bool = False
+) -> StreamJob:
     """Print actual against predicted sales, with no pause between batches.
 
     Spark's console sink gathers a whole batch in one process to print its first rows. This job
-    stores the batch in ``folder`` instead, and fetches only the rows that it prints.
+    fetches only the rows that it prints. With ``keep_rows`` it also stores all of them, once.
     """
     lines = score_records(records, SalesModel.load(model)).select(
         "game_name",
@@ -56,20 +60,21 @@ def score_to_console(records: DataFrame, model: Location, folder: Location) -> S
         F.col("ai_prediction").alias("ai_tahmin"),
         "transaction_time",
     )
-    emitted = BatchTable(table_folder(folder), lines.schema)
+    kept = BatchPartitions(table_folder(folder), lines.schema)
 
-    def store_and_print(batch: DataFrame, batch_id: int) -> None:
-        stored = emitted.add(batch, batch_id)
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        if keep_rows:
+            kept.write(batch, batch_id)
+            batch = kept.read(batch_id)
         print(f"Batch {batch_id}")
-        stored.show(CONSOLE_ROWS, truncate=False)
+        batch.show(CONSOLE_ROWS, truncate=False)
 
-    return for_each_batch(
-        lines, "append", store_and_print, folder, emitted.read, interval="0 seconds"
-    )
+    job = for_each_batch(lines, "append", print_batch, folder, kept.read, interval="0 seconds")
+    return job if keep_rows else replace(job, written=None)
 
 
 def _register_run(root: Location) -> int:
     runs = CommittedFolder(root)
-    run_no = runs.next_number()
-    with runs.commit(run_no, run_no):
-        return run_no
+    with runs.commit():
+        pass
+    return runs.newest().number

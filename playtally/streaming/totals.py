@@ -1,9 +1,11 @@
 """Running totals over the live feed and the stream of predictions.
 
-Spark's state store holds the totals. After each batch, those that changed are published.
+Spark's state store holds the totals. After each batch, those that changed are merged into a Parquet
+table that is partitioned by day, and only their days are written again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +20,14 @@ from playtally.operators.feed import activity_periods, activity_slots
 from playtally.operators.market import TOP_LIST_ROWS, by_sales, headline_figures, tally
 from playtally.operators.ordering import greatest_per_key, top_per_group
 from playtally.storage.folders import Location
-from playtally.storage.tables import BatchTable, SnapshotTable, empty_table
+from playtally.storage.partitions import BatchPartitions, PartitionedTable
+from playtally.storage.tables import empty_table
 from playtally.streaming.job import (
     LARGE_STATE,
     SMALL_STATE,
     StreamJob,
     for_each_batch,
+    last_batch,
     table_folder,
 )
 
@@ -43,8 +47,7 @@ def hourly_sales(feed: DataFrame, folder: Location) -> StreamJob:
             sales_sum(F.col("global_sales")).alias("total_sales"),
         )
     )
-    table = _upserted(table_folder(folder), totals.schema, ["hour_start", "genre"])
-    return for_each_batch(totals, "update", table.add, folder, table.read, settings=SMALL_STATE)
+    return _publish_by_day(totals, folder, "hour_start", "genre")
 
 
 def accuracy_alerts(
@@ -63,8 +66,7 @@ def accuracy_alerts(
         )
         .withColumn("alert", alert)
     )
-    table = _upserted(table_folder(folder), windows.schema, ["window_start"])
-    return for_each_batch(windows, "update", table.add, folder, table.read, settings=SMALL_STATE)
+    return _publish_by_day(windows, folder, "window_start")
 
 
 def sending_periods(feed: DataFrame, folder: Location) -> StreamJob:
@@ -73,28 +75,26 @@ def sending_periods(feed: DataFrame, folder: Location) -> StreamJob:
     The state has one row for each minute, whatever the feed's volume. Periods are put together
     when they are read, so a late record can still join two of them.
     """
-    slots = activity_slots(feed)
-    table = _upserted(table_folder(folder), slots.schema, ["slot_start"])
-
-    def read() -> DataFrame:
-        return activity_periods(table.read())
-
-    return for_each_batch(slots, "update", table.add, folder, read, settings=SMALL_STATE)
+    slots = _publish_by_day(activity_slots(feed), folder, "slot_start")
+    return replace(slots, read=lambda: activity_periods(slots.read()))
 
 
 def genre_cards(feed: DataFrame, folder: Location) -> StreamJob:
-    """The market report's four headline figures for each genre of the feed."""
+    """The market report's four headline figures for each genre; every batch adds a new set."""
     tallies = tally(_sales_records(feed), "genre", "release_year", "platform")
 
     def cards(state: DataFrame) -> DataFrame:
         return headline_figures(state, ["genre"]).withColumnRenamed("total_games", "records")
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        table.replace(cards(state), batch_id)
+        table.write(cards(state), batch_id)
+
+    def read() -> DataFrame:
+        return table.read(last_batch(folder))
 
     schema = cards(empty_table(folder.spark, tallies.schema)).schema
-    table = SnapshotTable(table_folder(folder), schema)
-    return for_each_batch(tallies, "complete", publish, folder, table.read, settings=SMALL_STATE)
+    table = BatchPartitions(table_folder(folder), schema)
+    return for_each_batch(tallies, "complete", publish, folder, read, settings=SMALL_STATE)
 
 
 def daily_top_publishers(
@@ -103,23 +103,21 @@ def daily_top_publishers(
     """Each day's publishers with the most reported sales.
 
     All publishers' totals are kept, so one that drops out of a list can return with its full
-    total. Only the span of days that a batch touches is ranked again.
+    total. Only the days that a batch touches are ranked again.
     """
-    sale_day = F.col("sale_day")
     running = (
         timed(_sales_records(feed))
         .groupBy(F.col("event_time").cast("date").alias("sale_day"), "publisher")
         .agg(F.count("*").alias("records"), sales_sum(F.col("global_sales")).alias("total_sales"))
     )
-    totals = _upserted(table_folder(folder) / "totals", running.schema, ["sale_day", "publisher"])
-    ranked = StructType(list(running.schema)).add("pos", "integer").add("batch_id", "long")
-    ranking = _upserted(table_folder(folder) / "ranking", ranked, ["sale_day", "pos"], "batch_id")
+    totals = PartitionedTable(folder / "totals", running.schema, "sale_day")
+    ranked = StructType(list(running.schema)).add("pos", "integer")
+    ranking = PartitionedTable(table_folder(folder), ranked, "sale_day")
 
     def publish(changes: DataFrame, batch_id: int) -> None:
-        first, last = totals.add(changes, batch_id).agg(F.min(sale_day), F.max(sale_day)).first()
-        touched = totals.read().where(sale_day.between(first, last))
-        best = top_per_group(touched, ["sale_day"], by_sales("publisher"), limit)
-        ranking.add(best.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        days = totals.upsert(changes, batch_id, _newest_totals("sale_day", "publisher"))
+        best = top_per_group(totals.read(days), ["sale_day"], by_sales("publisher"), limit)
+        ranking.write(best, days, batch_id)
 
     def read() -> DataFrame:
         return ranking.read().select("sale_day", "pos", "publisher", "records", "total_sales")
@@ -135,8 +133,15 @@ def _window_start(length: str, step: str | None = None) -> Column:
     return F.window("event_time", length, step)["start"]
 
 
-def _upserted(
-    root: Location, schema: StructType, keys: Sequence[str], rising: str = "records"
-) -> BatchTable:
-    """A table whose current row for a key is the one with the greatest ``rising`` value."""
-    return BatchTable(root, schema, partial(greatest_per_key, keys=keys, order=[rising]))
+def _newest_totals(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Of several states of a total, the newest has counted most records."""
+    return partial(greatest_per_key, keys=keys, order=["records"])
+
+
+def _publish_by_day(totals: DataFrame, folder: Location, time: str, *keys: str) -> StreamJob:
+    dated = totals.withColumn("day", F.col(time).cast("date"))
+    table = PartitionedTable(table_folder(folder), dated.schema, "day")
+    upsert = partial(table.upsert, combine=_newest_totals(time, *keys))
+    return for_each_batch(
+        dated, "update", upsert, folder, lambda: table.read().drop("day"), settings=SMALL_STATE
+    )

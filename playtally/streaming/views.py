@@ -1,10 +1,14 @@
 """Views of the predictions that stay current while new ones arrive."""
 
+from __future__ import annotations
+
 import time
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.missing import with_finite_numbers
 from playtally.operators import live
@@ -14,8 +18,9 @@ from playtally.schemas import LIVE_VIEW, PREDICTION
 from playtally.sources.tables import file_stream
 from playtally.storage.catalog import CatalogTable
 from playtally.storage.folders import Location
-from playtally.storage.tables import BatchTable, SnapshotTable, empty_table
-from playtally.streaming.job import StreamJob, for_each_batch, table_folder
+from playtally.storage.partitions import BatchPartitions, PartitionedTable
+from playtally.storage.tables import empty_table
+from playtally.streaming.job import StreamJob, for_each_batch, last_batch, table_folder
 
 # How often the live report is refreshed.
 REFRESH_SECONDS = 2
@@ -24,57 +29,88 @@ REFRESH_SECONDS = 2
 def maintain_live_view(predictions: DataFrame, folder: Location) -> StreamJob:
     """Publish the newest rows, the row count and the newest time together after each batch.
 
-    The published view is also the job's whole state. A refresh reads it and the new batch, and so
-    takes the same time however many predictions came before.
+    Each batch's view is a partition of its own and is also the job's whole state. A refresh reads
+    the last view and the new batch, and so takes the same time however many rows came before.
     """
-    view = SnapshotTable(table_folder(folder), LIVE_VIEW)
+    views = BatchPartitions(table_folder(folder), LIVE_VIEW)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        view.replace(live.advance_view(view.read(before=batch_id), batch), batch_id)
+        views.write(live.advance_view(views.read(batch_id - 1), batch), batch_id)
+
+    def read() -> DataFrame:
+        return views.read(last_batch(folder))
 
-    return for_each_batch(
-        predictions, "append", refresh, folder, view.read, interval=f"{REFRESH_SECONDS} seconds"
-    )
+    interval = f"{REFRESH_SECONDS} seconds"
+    return for_each_batch(predictions, "append", refresh, folder, read, interval=interval)
 
 
-def maintain_latest_per_game(predictions: DataFrame, folder: Location) -> StreamJob:
+def maintain_latest_per_game(
+    predictions: DataFrame, folder: Location, buckets: int = 32
+) -> StreamJob:
     """Upsert the newest validly timed prediction of each title and platform.
 
-    Rows are compared by their own time, so neither late rows nor repeated batches do harm.
+    The table has one row for each key and is partitioned by a hash of the key; keep ``buckets`` the
+    same for its whole life. A batch rewrites only the buckets of its keys. Rows are compared by
+    their own time, so neither late rows nor repeated batches do harm.
     """
-    table = BatchTable(table_folder(folder), PREDICTION, combine=latest_per_game)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.add(latest_per_game(batch), batch_id)
-
     named = timed(predictions.where(F.col("game_name").isNotNull())).select(PREDICTION.names)
-    return for_each_batch(with_finite_numbers(named), "append", upsert, folder, table.read)
+    bucket = F.pmod(F.hash("game_name", "platform"), F.lit(buckets))
+    rows = with_finite_numbers(named).withColumn("bucket", bucket)
+    table = PartitionedTable(table_folder(folder), rows.schema, "bucket")
+    upsert = partial(table.upsert, combine=latest_per_game)
+    return for_each_batch(rows, "append", upsert, folder, lambda: table.read().drop("bucket"))
 
 
-def watch_report(
-    table: CatalogTable, folder: Location, seconds: float = REFRESH_SECONDS
-) -> Iterator[DataFrame]:
-    """An endless series of live reports on a table that a stream is appending to.
+class ReportWatcher:
+    """The live report on a table that a stream is appending to; use it in a ``with`` block.
 
-    A refresh reads only the commits since the one before, each of them whole, and adds them to a
-    live view below ``folder``. Reports are empty until the table exists, and when it is reset,
-    the view starts afresh too.
+    One running query adds each new commit, whole, to a live view below ``folder``. Reports are
+    empty until the table exists, and when it is reset, the view starts afresh too.
     """
-    followed, view = None, empty_table(folder.spark, LIVE_VIEW)
-    while True:
-        next_refresh = time.monotonic() + seconds
-        generation = table.generation()
-        if generation and generation.name != followed:
-            followed = generation.name
-            job = maintain_live_view(_appended_rows(table, generation), folder / followed)
-        if generation:
-            view = job.catch_up()
-        yield live.report_on_view(view)
-        time.sleep(max(0.0, next_refresh - time.monotonic()))
-
-
-def _appended_rows(table: CatalogTable, generation: Location) -> DataFrame:
-    spark = generation.spark
-    if table.is_plain_files:
-        return file_stream(spark, table.schema).format(table.format).load(generation.uri)
-    return spark.readStream.table(table.name)
+
+    def __init__(self, table: CatalogTable, folder: Location, seconds: float = REFRESH_SECONDS):
+        self._table, self._folder, self._seconds = table, folder, seconds
+        self._followed: str | None = None
+        self._job: StreamJob | None = None
+        self._query: StreamingQuery | None = None
+
+    def __enter__(self) -> ReportWatcher:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._stop()
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """An endless series of reports, one for each refresh."""
+        while True:
+            next_refresh = time.monotonic() + self._seconds
+            yield self.report()
+            time.sleep(max(0.0, next_refresh - time.monotonic()))
+
+    def report(self, *, catch_up: bool = False) -> DataFrame:
+        """The report as of the last refresh, or with ``catch_up`` as of every commit so far."""
+        generation = self._table.generation()
+        if generation is None:
+            return live.report_on_view(empty_table(self._folder.spark, LIVE_VIEW))
+        if generation.name != self._followed:
+            self._follow(generation)
+        if catch_up:
+            self._query.processAllAvailable()
+        if failure := self._query.exception():
+            raise failure
+        return live.report_on_view(self._job.read())
+
+    def _follow(self, generation: Location) -> None:
+        self._stop()
+        spark, table = generation.spark, self._table
+        if table.is_plain_files:
+            rows = file_stream(spark, table.schema).format(table.format).load(generation.uri)
+        else:
+            rows = spark.readStream.table(table.name)
+        self._job = maintain_live_view(rows, self._folder / generation.name)
+        self._query = self._job.start(f"{self._seconds} seconds")
+        self._followed = generation.name
+
+    def _stop(self) -> None:
+        if self._query is not None:
+            self._query.stop()

@@ -6,7 +6,8 @@ import pytest
 
 from playtally.operators import lookups
 from playtally.plans import streams, streams_sql
-from tests.support import assert_matches_sql, frame, plan_of, rows_of
+from playtally.streaming import records
+from tests.support import assert_matches_sql, frame, listing, plan_of, record, rows_of, write_tables
 
 KEYS = [7] * 100 + [None] * 50 + list(range(150))
 TABLE = {key: key * 10 for key in range(1, 120, 2)}
@@ -42,3 +43,22 @@ def test_a_stream_is_encoded_with_labels_too_large_to_broadcast(spark, awkward_d
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     features = streams.stream_features(spark, awkward_dir)
     assert_matches_sql(features, streams_sql.RECORD_FEATURES, awkward_dir)
+
+
+def test_a_ten_row_batch_skips_most_of_the_history(spark, tmp_path, monkeypatch):
+    def compare_and_record(batch, listings):
+        consulted.append((listings.count(), plan_of(listings)))
+        return usual_compare(batch, listings)
+
+    consulted, usual_compare = [], records.compare_with_listings
+    monkeypatch.setattr(records, "compare_with_listings", compare_and_record)
+    monkeypatch.setattr(lookups, "_ROWS_PER_BUCKET", 100)
+    data_dir = write_tables(
+        tmp_path,
+        game_history=[listing(rank, global_sales=float(rank)) for rank in range(6000)],
+        sale_feed=[record(n, game_rank=700 * n + 1) for n in range(10)],
+    )
+    changes = streams.stream_history_changes(spark, data_dir)
+    assert_matches_sql(changes, streams_sql.LISTING_CHANGES, data_dir)
+    [(n_listings, plan)] = consulted
+    assert n_listings < 1500 and "PartitionFilters: [bucket" in plan

@@ -11,13 +11,17 @@ from playtally.model.forest import SalesModel
 from playtally.model.scoring import score_records
 from playtally.operators import live
 from playtally.operators.cleaning import complete_listings
+from playtally.operators.feed import segment_totals
 from playtally.plans import replay, replay_sql, streams, streams_sql
 from playtally.plans.shared_sql import HAS_MODEL_INPUTS
-from playtally.schemas import PREDICTION
+from playtally.schemas import INPUT_TABLES, PREDICTION
 from playtally.sources.csv_files import parse_feed_files
 from playtally.sources.tables import read_table, stream_table
+from playtally.storage.catalog import CatalogTable
 from playtally.streaming.job import progress_of
-from playtally.streaming.views import watch_report
+from playtally.streaming.records import clean_records_to_table
+from playtally.streaming.scoring import score_to_console
+from playtally.streaming.views import ReportWatcher
 from tests.support import (
     assert_matches_sql,
     forget_last_commit,
@@ -73,15 +77,31 @@ def test_a_stream_does_not_start_without_its_model(spark, learnable_dir, folder,
 
 
 def test_the_console_prints_a_hundred_whole_rows_and_emits_all(
-    spark, tmp_path, saved_model, capsys
+    spark, tmp_path, saved_model, folder, capsys
 ):
     title = "A long title " * 30
     records = [record(n, game_name=title, global_sales=None) for n in range(130)]
     data_dir = write_tables(tmp_path, sale_feed=[*records, record(130, genre=None)])
-    emitted = streams.stream_score_to_console(spark, data_dir, model=saved_model.uri)
+    emitted = streams.stream_score_to_console(spark, data_dir, folder.uri, saved_model.uri)
     assert capsys.readouterr().out.count(title) == 100
     assert emitted.columns == ["game_name", "real", "ai_tahmin", "transaction_time"]
     assert emitted.where("real IS NULL AND ai_tahmin IS NOT NULL").count() == emitted.count() == 130
+    assert spark.read.parquet((folder / "table").uri).count() == 130
+
+
+def test_the_console_stores_no_rows_unless_asked(feed, saved_model, folder, capsys):
+    for file_id in (1, 2):
+        score_to_console(feed.deliver(file_id), saved_model, folder).catch_up()
+        assert capsys.readouterr().out.count("Paper Regatta") == 10
+    assert folder.names() == ["progress"]
+
+
+def test_a_table_of_clean_records_is_rebuilt_with_each_record_once(feed, folder):
+    table = CatalogTable(folder / "records", schema=INPUT_TABLES["sale_feed"])
+    clean_records_to_table(feed.deliver(1), table, folder / "progress").catch_up()
+    rebuild = clean_records_to_table(feed.deliver(2), table, folder / "progress", reset=True)
+    totals = segment_totals(rebuild.catch_up())
+    assert rows_of(totals) == [("Tactics", "Orb", 20, 2, 0, 20.0, "2025-03-24 10:00:00")]
 
 
 def test_restarts_neither_lose_nor_double_nor_rescore_records(spark, folder, feed, model):
@@ -106,26 +126,32 @@ def test_a_reset_rebuilds_the_table_from_the_whole_feed(folder, feed, saved_mode
 
 
 def test_reports_during_writes_see_whole_commits_only(spark, system, feed, folder):
-    reports = watch_report(system.table, folder / "view", seconds=0)
-    assert next(reports).isEmpty()
-    query = system.score(feed.deliver(1)).start("0 seconds")
-    try:
-        query.processAllAvailable()
-        uncommitted = frame(spark, PREDICTION, [prediction()])
-        uncommitted.write.mode("append").parquet(system.table.create_if_absent().uri)
-        assert next(reports).first().total_rows == system.report().first().total_rows == 10
-        feed.deliver(2)
-        query.processAllAvailable()
-        assert rows_of(next(reports), "pos", "total_rows") == [(pos, 20) for pos in range(20)]
-    finally:
-        query.stop()
-
-
-def test_watched_reports_equal_those_computed_from_the_whole_table(system, feed, folder):
-    reports = watch_report(system.table, folder / "view", seconds=0)
-    for file_id in (1, 2, 3):
-        system.score(feed.deliver(file_id), reset=file_id == 3).catch_up()
-        assert rows_of(next(reports)) == rows_of(system.report())
+    with ReportWatcher(system.table, folder / "view", seconds=0) as watcher:
+        assert next(iter(watcher)).isEmpty()
+        query = system.score(feed.deliver(1)).start("0 seconds")
+        try:
+            query.processAllAvailable()
+            uncommitted = frame(spark, PREDICTION, [prediction()])
+            uncommitted.write.mode("append").parquet(system.table.create_if_absent().uri)
+            report = watcher.report(catch_up=True)
+            assert report.first().total_rows == system.report().first().total_rows == 10
+            feed.deliver(2)
+            query.processAllAvailable()
+            report = watcher.report(catch_up=True)
+            assert rows_of(report, "pos", "total_rows") == [(pos, 20) for pos in range(20)]
+        finally:
+            query.stop()
+
+
+def test_one_query_gives_the_reports_of_the_whole_table_until_a_reset(spark, system, feed, folder):
+    runs = []
+    with ReportWatcher(system.table, folder / "view", seconds=0) as watcher:
+        for file_id in (1, 2, 3):
+            system.score(feed.deliver(file_id), reset=file_id == 3).catch_up()
+            assert rows_of(watcher.report(catch_up=True)) == rows_of(system.report())
+            runs += [query.runId for query in spark.streams.active]
+    assert len(runs) == 3 and runs[0] == runs[1] != runs[2]
+    assert not spark.streams.active
 
 
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, system, feed):

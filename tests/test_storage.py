@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from playtally.errors import InputNotFoundError, StorageError
 from playtally.schemas import PREDICTION
 from playtally.session import start_session
-from playtally.storage import commits, tables
 from playtally.storage.catalog import CatalogTable
-from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import job_folder, materialize, shared_folder
-from playtally.storage.tables import BatchTable, SnapshotTable, publish, read_published
+from playtally.storage.partitions import BatchPartitions, PartitionedTable
+from playtally.storage.tables import publish, published_name, read_published
 from tests.support import frame, prediction, rows_of
 
 
@@ -53,6 +52,7 @@ def test_publishing_replaces_the_table_but_not_under_a_reader(spark, folder):
     earlier_reader = publish(numbers(spark, 3), folder)
     publish(numbers(spark, 10, 12), folder)
     assert rows_of(read_published(folder)) == [(10,), (11,)]
+    assert rows_of(spark.table(published_name(folder))) == [(10,), (11,)]
     assert earlier_reader.count() == 3
 
 
@@ -64,27 +64,29 @@ def test_a_failed_write_leaves_the_old_table(spark, folder):
     assert read_published(folder).count() == 3
 
 
-def test_repeated_and_merged_batches_count_once(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "_MERGED_BATCHES", (4, 2))
-    table = BatchTable(folder, numbers(spark, 1).schema)
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        table.add(numbers(spark, batch_id, batch_id + 1), batch_id)
-        assert rows_of(table.read()) == [(n,) for n in range(batch_id + 1)]
-    assert [commit[:2] for commit in CommittedFolder(folder).current()] == [(4, 4), (0, 3)]
-
-
-def test_a_run_removes_only_its_own_superseded_commits(spark, folder, monkeypatch):
-    monkeypatch.setattr(commits, "READER_GRACE_SECONDS", 0)
-    rows = numbers(spark, 1)
-    publish(rows, folder)
-    (folder / "notes.txt").write_bytes(b"not ours")
-    from_before = set(folder.names())
-    table = SnapshotTable(folder, rows.schema)
-    for _ in range(6):
-        table.replace(rows)
-    assert from_before <= set(folder.names())
-    assert len(set(folder.names()) - from_before) == 3
-    assert table.read().count() == 1
+def test_a_repeated_batch_counts_once(spark, folder):
+    for batch_id in (0, 1, 1, 2):
+        table = BatchPartitions(folder, numbers(spark, 1).schema)
+        table.write(numbers(spark, batch_id, batch_id + 1), batch_id)
+        expected = [(n,) for n in range(batch_id + 1)]
+        assert rows_of(table.read()) == rows_of(spark.read.parquet(folder.uri), "id") == expected
+
+
+def test_an_upsert_survives_a_crash_and_removes_no_file_of_an_earlier_run(spark, folder, tmp_path):
+    def upsert(batch_id, *bounds, combine=lambda rows: rows.distinct()):
+        changes = numbers(spark, *bounds).withColumn("part", F.col("id") % 3)
+        PartitionedTable(folder, changes.schema, "part").upsert(changes, batch_id, combine)
+
+    def stored_files():
+        return {path.name for path in tmp_path.rglob("*.parquet")}
+
+    upsert(0, 6)
+    from_before = stored_files()
+    with pytest.raises(Exception, match="made-up failure"):
+        upsert(1, 5, 7, combine=lambda rows: rows.where(F.raise_error("made-up failure").isNull()))
+    upsert(1, 5, 7)
+    assert rows_of(spark.read.parquet(folder.uri), "id") == [(n,) for n in range(7)]
+    assert from_before < stored_files()
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])

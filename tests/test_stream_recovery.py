@@ -19,6 +19,13 @@ from tests.support import (
 from tests.test_jobs_match_sql import SQL_OF_JOB
 
 STREAM_JOBS = [job for job in SQL_OF_JOB if job.__module__ == streams.__name__]
+
+# These jobs' tables hold just their result, beside at most one column that they are partitioned by.
+PLAIN_OUTPUTS = set(STREAM_JOBS) - {
+    streams.live_view_stream,
+    streams.stream_genre_cards,
+    streams.stream_activity_periods,
+}
 ARRIVING = ("sale_feed", "feed_files", "prediction_log")
 
 
@@ -33,7 +40,11 @@ def test_a_crash_and_a_restart_change_nothing(spark, tmp_path, folder, job):
     job(spark, data_dir, folder.uri)
     forget_last_commit((folder / "progress").uri)
     write_tables(data_dir, **{name: tables[name][2::3] for name in ARRIVING})
-    assert_matches_sql(job(spark, data_dir, folder.uri), SQL_OF_JOB[job], data_dir)
+    result = job(spark, data_dir, folder.uri)
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+    stored = spark.read.parquet((folder / "table").uri)
+    if job in PLAIN_OUTPUTS:
+        assert rows_of(stored, *result.columns) == rows_of(result)
 
 
 @pytest.mark.parametrize("files_per_batch, batches", [(None, 1), (1, 3)])
@@ -84,6 +95,28 @@ def test_a_publisher_returns_to_the_top_ten_with_its_full_total(spark, tmp_path,
     assert leader_after(record(13, transaction_time=None)) == [("Studio 1", 11.5)]
 
 
+def test_a_late_record_ranks_only_its_own_day_again(spark, tmp_path, folder):
+    def files_after(*days):
+        arrivals = [record(day, transaction_time=f"2025-03-{day} 10:00:00") for day in days]
+        data_dir = write_tables(tmp_path / "data", sale_feed=arrivals)
+        return set(streams.stream_daily_top_publishers(spark, data_dir, folder.uri).inputFiles())
+
+    before = files_after(20, 21, 22, 23, 24)
+    rewritten = {path.split("/")[-2] for path in files_after(20, 24) - before}
+    assert rewritten == {"sale_day=2025-03-20", "sale_day=2025-03-24"}
+
+
+def test_records_that_differ_only_in_where_a_value_stands_are_all_new(spark, tmp_path):
+    records = [
+        record(1, genre=None, publisher="x"),
+        record(2, genre="x", publisher=None),
+        record(3, genre="", publisher="x"),
+        record(4, global_sales=0.0),
+        record(5, global_sales=-0.0),
+    ]
+    assert streams.stream_drop_resent(spark, write_tables(tmp_path, sale_feed=records)).count() == 4
+
+
 def test_an_alert_needs_enough_rows_and_more_than_a_tenth_of_misses(spark, tmp_path):
     def hour(number, hits, misses):
         time = f"2025-03-03 {number:02d}:00:00"
