@@ -13,6 +13,10 @@ class NoTrainingRowsError(PlaytallyError):
     """No row has all the values that the model needs."""
 
 
+class UnsolvedModelError(PlaytallyError):
+    """A model's equations have no accurate solution with this penalty and these labels."""
+
+
 class ModelNotFoundError(PlaytallyError):
     """Nothing has been saved at the model's location yet."""
 

@@ -16,11 +16,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.sales import sales_sum
 from playtally.operators.lookups import look_up
 from playtally.operators.ordering import numbered
 from playtally.schemas import CATEGORIES
-from playtally.storage.folders import materialize
 
 INDEX_COLUMNS = tuple(f"{category}_idx" for category in CATEGORIES)
 
@@ -87,22 +85,6 @@ class CategoryIndex:
         unseen = [F.col(f"{name}_idx") == self.sizes[name] for name in categories]
         return reduce(operator.or_, unseen)
 
-    def pooled(self, category: str, own: int, shared: int, tallies: DataFrame) -> CategoryIndex:
-        """The same labels, with a category that has more than ``own + shared`` on that many.
-
-        The most frequent labels keep their ``own`` index and the rest are dealt into ``shared``
-        ones in order of their mean sales. That is the order in which a regression tree would try
-        to split them, so little is lost, and no label becomes unseen.
-        """
-        is_rare = (F.col("feature") == category) & (F.col("idx") >= own)
-        means = tallies.groupBy(F.col(category).alias("label"))
-        means = means.agg((sales_sum(F.col("sales")) / F.sum("games")).alias("mean"))
-        rare = numbered(self.labels.where(is_rare).join(means, "label"), ["mean", "label"])
-        idx = F.expr(f"{own} + pos * {shared} div {self.sizes[category] - own}").cast("int")
-        rare = rare.withColumn("idx", idx).select(self.labels.columns)
-        labels = materialize(self.labels.where(~is_rare).union(rare))
-        return CategoryIndex(labels, {**self.sizes, category: own + shared}, self.table_bytes)
-
 
 def with_feature_vector(encoded: DataFrame) -> DataFrame:
     """Add ``features``, the vector that the model reads. A null year is an error."""

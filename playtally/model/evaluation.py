@@ -10,13 +10,12 @@ from functools import partial
 from itertools import chain
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.errors import NoTrainingRowsError
 from playtally.functions.sales import within_tolerance
 from playtally.model.forest import SalesModel, TrainingSet
-from playtally.model.tallies import tallied_rmse, tally_inputs
 from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
 from playtally.session import run_concurrently
 from playtally.storage.folders import materialize
@@ -70,17 +69,15 @@ def cross_validate_depths(
 ) -> DataFrame:
     """Each depth's error on each fold; ``is_best`` marks the depth with the lowest mean error."""
     spark = rows.sparkSession
-    tallies = tally_inputs(rows, F.pmod("game_rank", F.lit(folds)).alias("fold"))
-    sizes = dict(tallies.groupBy("fold").agg(F.sum("games")).dropna().collect())
+    rows = materialize(rows.select(*TRAINING_COLUMNS, F.pmod("game_rank", folds).alias("fold")))
+    sizes = dict(rows.groupBy("fold").count().dropna().collect())
 
     def test_fold(fold: int) -> list[dict]:
-        training = TrainingSet.of(tallies.where(F.col("fold") != fold))
-        held_out = tallies.where(F.col("fold") == fold)
-        split = {"fold": fold, "fit_rows": training.sales.rows, "test_rows": sizes[fold]}
-        return [
-            {"max_depth": depth, **split, **_squared_errors(training.fit(depth), held_out).asDict()}
-            for depth in depths
-        ]
+        training = TrainingSet.of(rows.where(F.col("fold") != fold))
+        held_out = rows.where(F.col("fold") == fold)
+        split = {"fold": fold, "fit_rows": training.sales.rows}
+        errors = {depth: score_model(training.fit(depth), held_out).first() for depth in depths}
+        return [{"max_depth": depth, **split, **row.asDict()} for depth, row in errors.items()]
 
     testable = sorted(sizes) if len(sizes) > 1 else []
     scores = list(chain(*run_concurrently(spark, *[partial(test_fold, n) for n in testable])))
@@ -95,15 +92,14 @@ def cross_validate_depths(
 def backtest_years(rows: DataFrame, years: int = 3) -> DataFrame:
     """For each of the latest years, the errors of a model fitted on all years before it."""
     spark, year = rows.sparkSession, F.col("release_year")
-    tallies = tally_inputs(rows)
+    rows = materialize(rows.select(*TRAINING_COLUMNS))
     # The last year fetched only proves that the one after it has rows to fit on.
-    latest = tallies.select(year).distinct().orderBy(year.desc()).take(years + 1)
+    latest = rows.select(year).distinct().orderBy(year.desc()).take(years + 1)
     testable = [row.release_year for row in latest[:-1]]
-    held_out = materialize(rows.where(year.isin(testable)).select(*TRAINING_COLUMNS))
 
     def test_year(tested: int) -> dict:
-        model = TrainingSet.of(tallies.where(year < tested)).fit()
-        errors = score_model(model, held_out.where(year == tested)).first()
+        model = SalesModel.fit(rows.where(year < tested))
+        errors = score_model(model, rows.where(year == tested)).first()
         return {"test_year": tested, "fit_rows": model.sales.rows, **errors.asDict()}
 
     scores = run_concurrently(spark, *[partial(test_year, tested) for tested in testable])
@@ -112,10 +108,9 @@ def backtest_years(rows: DataFrame, years: int = 3) -> DataFrame:
 
 def feature_importance(rows: DataFrame) -> DataFrame:
     """Each input's share of the error that the forest's splits remove, and its number of values."""
-    tallies = tally_inputs(rows)
-    distinct_values = tallies.agg(*[F.count_distinct(name) for name in MODEL_INPUTS]).first()
+    distinct_values = rows.agg(*[F.count_distinct(name) for name in MODEL_INPUTS]).first()
     try:
-        shares = TrainingSet.of(tallies).fit().forest.featureImportances.toArray().tolist()
+        shares = SalesModel.fit(rows).forest.featureImportances.toArray().tolist()
     except NoTrainingRowsError:
         shares = [0.0] * len(MODEL_INPUTS)
     ranking = sorted(zip(shares, MODEL_INPUTS, distinct_values), key=lambda r: (-r[0], r[1]))
@@ -124,11 +119,3 @@ def feature_importance(rows: DataFrame) -> DataFrame:
         for pos, (share, name, values) in enumerate(ranking, start=1)
     ]
     return small_table(rows.sparkSession, _IMPORTANCES, features)
-
-
-def _squared_errors(model: SalesModel, tallies: DataFrame) -> Row:
-    errors = model.transform(tallies).agg(
-        tallied_rmse(F.lit(model.sales.mean)).alias("baseline_rmse"),
-        tallied_rmse(F.col("prediction")).alias("rmse"),
-    )
-    return errors.first()

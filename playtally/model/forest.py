@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import json
-import math
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +19,7 @@ from playtally.model.categories import (
     CategoryIndex,
     with_feature_vector,
 )
-from playtally.model.leaves import LeafTables
-from playtally.model.tallies import mean_sales, tally_inputs
-from playtally.schemas import CATEGORIES, TRAINING_COLUMNS
+from playtally.schemas import TRAINING_COLUMNS
 from playtally.session import run_concurrently
 from playtally.storage.commits import CommittedFolder
 from playtally.storage.folders import Location, materialize
@@ -34,21 +30,8 @@ DEPTH = 5
 
 SEED = 42
 
-# MLlib's time for a split grows with the square of a category's indexes. Up to this many values
-# each have their own; beyond it only the most frequent do, and the others share a few.
-MAX_INDEXES = 4096
-_OWN_INDEXES = 768
-_SHARED_INDEXES = 256
-
-# Rows with equal inputs are passed to the forest as at most this many weighted examples. A single
-# one would be left out of a third of the bootstrap samples, however many rows it stands for.
-_EXAMPLES_PER_INPUT = 16
-
-# Bootstrap samples are drawn by partition, so the layout follows the data and not the cluster.
-# Every partition sends statistics on all open nodes, so more partitions are not always better.
-_EXAMPLES_PER_PARTITION = 100_000
-_FEWEST_PARTITIONS = 8
-_MOST_PARTITIONS = 4096
+# The bins for a feature's split points, unless a category has more values than this.
+BINS = 2000
 
 
 class SalesSummary(NamedTuple):
@@ -62,98 +45,73 @@ class SalesSummary(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete listings, reduced to ``games`` and ``sales`` for each distinct encoded input."""
+    """The categories of some complete listings, and one encoded example for each listing."""
 
     index: CategoryIndex
-    inputs: DataFrame
+    examples: DataFrame
     sales: SalesSummary
 
     @classmethod
-    def of(cls, tallies: DataFrame) -> TrainingSet:
-        """Learn the categories of ``tally_inputs``; raises ``NoTrainingRowsError`` without any."""
-        games, sales = F.col("games"), F.col("sales")
-        totals = tallies.agg(
-            F.sum(F.least(games, F.lit(_EXAMPLES_PER_INPUT))),
-            F.sum(games),
-            sales_sum(sales) / F.sum(games),
-            F.min("lowest"),
-            F.max("highest"),
-        )
-        (n_examples, *summary), index = run_concurrently(
-            tallies.sparkSession, totals.first, lambda: CategoryIndex.fit(tallies, weight="games")
+    def of(cls, rows: DataFrame) -> TrainingSet:
+        """Read the listings once; raises ``NoTrainingRowsError`` if there are none."""
+        sales, copies = F.col("global_sales"), F.col("copies")
+        counted = materialize(rows.groupBy(*TRAINING_COLUMNS).agg(F.count("*").alias("copies")))
+        mean = sales_sum(sales * copies) / F.sum(copies)
+        totals = counted.agg(F.sum(copies), mean, F.min(sales), F.max(sales))
+        summary, index = run_concurrently(
+            rows.sparkSession, totals.first, lambda: CategoryIndex.fit(counted, weight="copies")
         )
-        if not n_examples:
+        if not summary[0]:
             raise NoTrainingRowsError(f"No row has all of {', '.join(TRAINING_COLUMNS)}.")
+        return cls(index, _examples(index.encode(counted)), SalesSummary(*summary))
 
-        for category in CATEGORIES:
-            if index.sizes[category] > MAX_INDEXES:
-                index = index.pooled(category, _OWN_INDEXES, _SHARED_INDEXES, tallies)
-        partitions = math.ceil(n_examples / _EXAMPLES_PER_PARTITION)
-        partitions = min(max(partitions, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
-        inputs = materialize(
-            index.encode(tallies)
-            .repartition(partitions, *FEATURE_COLUMNS)
-            .groupBy(*FEATURE_COLUMNS)
-            .agg(F.sum(games).alias("games"), sales_sum(sales).alias("sales"))
-            .sortWithinPartitions(*FEATURE_COLUMNS)
-        )
-        return cls(index, inputs, SalesSummary(*summary))
-
-    def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> FittedModel:
-        """Grow a forest.
-
-        A split's gain depends only on the counts and sums on either side, so weighted means lead
-        to the same splits as the rows that they stand for.
-        """
-        games = F.col("games")
-        copies = F.least(games, F.lit(_EXAMPLES_PER_INPUT)).cast("int")
-        if self.sales.rows <= max(self.index.sizes.values()):
-            # MLlib wants at least one example for each index, including that of unseen values.
-            copies = copies * 2
-        examples = with_feature_vector(self.inputs).select(
-            "features",
-            mean_sales().alias("label"),
-            F.explode(F.array_repeat(games / copies, copies)).alias("weight"),
-        )
-        forest = RandomForestRegressor(
+    def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> SalesModel:
+        """Grow a forest in which every value of a category has an index of its own."""
+        regressor = RandomForestRegressor(
             numTrees=trees,
             maxDepth=depth,
-            maxBins=MAX_INDEXES + 1,
+            maxBins=max(BINS, max(self.index.sizes.values()) + 1),
             weightCol="weight",
             cacheNodeIds=True,
             seed=seed,
         )
-        return FittedModel(self.index, self.sales, forest=forest.fit(examples))
+        forest = regressor.fit(self.examples)
+        if self._has_empty_tree(forest):
+            forest = regressor.setBootstrap(False).fit(self.examples)
+        return SalesModel(self.index, forest, self.sales)
+
+    def _has_empty_tree(self, forest: RandomForestRegressionModel) -> bool:
+        """On a handful of rows a tree can draw none. It then predicts 0, whatever the labels."""
+        anything = Vectors.zeros(len(FEATURE_COLUMNS))
+        return not self.sales.lowest <= 0 <= self.sales.highest and any(
+            tree.numNodes == 1 and tree.predict(anything) == 0 for tree in forest.trees
+        )
 
 
 @dataclass(frozen=True)
-class SalesModel(ABC):
+class SalesModel:
     """Category indexes and forest as one model, which takes rows with the four plain inputs.
 
     ``version`` counts the models saved at one location from 1; it is None before saving.
     """
 
     index: CategoryIndex
+    forest: RandomForestRegressionModel
     sales: SalesSummary
     version: int | None = None
 
-    @property
-    @abstractmethod
-    def leaves(self) -> LeafTables:
-        """The forest in the form that scores rows."""
-
     @staticmethod
-    def fit(rows: DataFrame, depth: int = DEPTH) -> FittedModel:
+    def fit(rows: DataFrame, depth: int = DEPTH) -> SalesModel:
         """Fit on complete listings; raises ``NoTrainingRowsError`` if there are none."""
-        return TrainingSet.of(tally_inputs(rows)).fit(depth)
+        return TrainingSet.of(rows).fit(depth)
 
     @staticmethod
     def is_saved(root: Location) -> bool:
         """Whether ``load`` would find a model at this location."""
         return CommittedFolder(root).newest() is not None
 
-    @staticmethod
-    def load(root: Location) -> SavedModel:
+    @classmethod
+    def load(cls, root: Location) -> SalesModel:
         """The newest model saved at a location; raises ``ModelNotFoundError`` without one."""
         saved = CommittedFolder(root).newest()
         if saved is None:
@@ -162,53 +120,53 @@ class SalesModel(ABC):
         facts = json.loads((folder / "model.json").read_bytes())
         labels = root.spark.read.schema(LABELS_SCHEMA).parquet((folder / "labels").uri)
         index = CategoryIndex(labels, facts["sizes"], facts["table_bytes"])
-        return SavedModel(index, SalesSummary(**facts["sales"]), saved.last, folder=folder)
-
-    def transform(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        """Add the feature columns and the estimate to scorable rows of a batch or a stream."""
-        estimate = self.leaves.estimate(*FEATURE_COLUMNS)
-        # On very few rows a tree can draw an empty sample, and it then predicts 0.
-        bounded = F.least(F.greatest(estimate, F.lit(self.sales.lowest)), F.lit(self.sales.highest))
-        return self.index.encode(rows).withColumn(column, bounded)
-
-
-@dataclass(frozen=True, kw_only=True)
-class FittedModel(SalesModel):
-    """A model fresh from training, with the ``forest`` as MLlib grew it."""
-
-    forest: RandomForestRegressionModel
-
-    @cached_property
-    def leaves(self) -> LeafTables:
-        return LeafTables.of(self.forest, [self.index.sizes[name] + 1 for name in CATEGORIES])
+        reader = RandomForestRegressionModel.read().session(root.spark)
+        forest = reader.load((folder / "forest").uri)
+        return cls(index, forest, SalesSummary(**facts["sales"]), saved.number)
 
     def save(self, root: Location) -> None:
-        """Make this the next version at a location; the older one serves until it is complete.
-
-        Beside what ``load`` reads, the forest is kept in MLlib's format for other Spark programs.
-        """
+        """Make this the next version at a location; the older one serves until it is complete."""
         facts = {
             "sizes": self.index.sizes,
             "table_bytes": self.index.table_bytes,
             "sales": self.sales._asdict(),
         }
-        versions = CommittedFolder(root)
-        with versions.commit(0, versions.next_number()) as folder:
+        with CommittedFolder(root).commit() as folder:
             (folder / "model.json").write_bytes(json.dumps(facts).encode())
             run_concurrently(
                 root.spark,
                 lambda: self.forest.write().session(root.spark).save((folder / "forest").uri),
                 lambda: self.index.labels.write.parquet((folder / "labels").uri),
-                lambda: (folder / "leaves.npz").write_bytes(self.leaves.to_bytes()),
             )
 
+    def transform(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        """Add the feature columns and the estimate to scorable rows of a batch or a stream."""
+        vectors = with_feature_vector(self.index.encode(rows))
+        estimated = self.forest.transform(vectors).drop("features")
+        return estimated.withColumnRenamed(self.forest.getPredictionCol(), column)
 
-@dataclass(frozen=True, kw_only=True)
-class SavedModel(SalesModel):
-    """One version of the model, as it was saved in ``folder``."""
 
-    folder: Location
+def _examples(counted: DataFrame) -> DataFrame:
+    """Every counted row as often as it occurs, in a layout that depends only on the rows and cores.
 
-    @cached_property
-    def leaves(self) -> LeafTables:
-        return LeafTables.from_bytes((self.folder / "leaves.npz").read_bytes())
+    MLlib draws its samples by partition and position. Copies travel as counts, and those of a
+    frequent row are dealt out in parts.
+    """
+    spark, copies = counted.sparkSession, F.col("copies")
+    n_parts = F.floor(F.sqrt(copies))
+    place = [*FEATURE_COLUMNS, "global_sales", "part"]
+    parts = (
+        counted.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .select(*place, F.floor((copies + F.col("part")) / n_parts).cast("int").alias("copies"))
+        .repartition(spark.sparkContext.defaultParallelism, *place)
+        .sortWithinPartitions(*place)
+    )
+    examples = with_feature_vector(parts).select(
+        "features",
+        F.col("global_sales").alias("label"),
+        F.explode(F.array_repeat(F.lit(1.0), copies)).alias("weight"),
+    )
+    # MLlib wants an example for each index, that of unseen values too. This one weighs nothing.
+    zeros = dict.fromkeys([*FEATURE_COLUMNS, "label", "weight"], F.lit(0.0))
+    spare = with_feature_vector(spark.range(1, numPartitions=1).withColumns(zeros))
+    return examples.union(spare.select(examples.columns))

@@ -7,19 +7,16 @@ of equations, whose sums Spark gathers in one pass. The result is exact, and the
 the most labels is never anything but a table.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.errors import UnsolvedModelError
+from playtally.functions.sales import sales_sum
 from playtally.model.categories import INDEX_COLUMNS, CategoryIndex
-from playtally.model.tallies import mean_sales, tally_inputs
-from playtally.schemas import CATEGORIES
+from playtally.schemas import CATEGORIES, MODEL_INPUTS
 from playtally.storage.folders import materialize
 from playtally.storage.tables import empty_table
 
@@ -28,10 +25,8 @@ PENALTY = 0.001
 # The trend is per decade and zero in this year.
 BASE_YEAR = 2000
 
-# The largest system that is solved directly; its matrix takes 8 MB.
-MAX_DIRECT_TERMS = 1024
-
-_PULLS_PER_PARTITION = 1_000_000
+# The most by which a coefficient may be off, judging by what the equations leave over.
+_MAX_ERROR = 1e-6
 
 _EFFECTS = "term string, label string, coefficient double, n_rows bigint, rmse double"
 
@@ -39,10 +34,19 @@ _EFFECTS = "term string, label string, coefficient double, n_rows bigint, rmse d
 def linear_effects(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The coefficients that minimise mean squared error plus ``penalty`` times their squares.
 
-    The intercept is not penalised. Every row also carries the fit's ``rmse``.
+    The intercept is not penalised. Every row also carries the fit's ``rmse``. Raises
+    ``UnsolvedModelError`` if the solution does not satisfy its equations.
     """
     spark = rows.sparkSession
-    tallies = tally_inputs(rows)
+    sales = F.col("global_sales")
+    # Squared error depends on rows with equal inputs only through their count, mean and variance.
+    tallies = materialize(
+        rows.groupBy(*MODEL_INPUTS).agg(
+            F.count("*").alias("games"),
+            (sales_sum(sales) / F.count("*")).alias("mean"),
+            F.var_pop(sales).alias("variance"),
+        )
+    )
     (n_rows,) = tallies.agg(F.sum("games")).first()
     if not n_rows:
         return empty_table(spark, StructType.fromDDL(_EFFECTS))
@@ -55,12 +59,11 @@ def linear_effects(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
             *[F.col(name).cast("int") for name in INDEX_COLUMNS],
             ((F.col("year_value") - BASE_YEAR) / 10).alias("decades"),
             "games",
-            mean_sales().alias("mean"),
+            "mean",
             "variance",
         )
     )
-    solve = _solve_directly if terms.count <= MAX_DIRECT_TERMS else _solve_iteratively
-    solution = solve(inputs, terms, ridge)
+    solution = _solve(inputs, terms, ridge)
     intercept, slope = solution[:2].tolist()
 
     effects = {}
@@ -90,7 +93,6 @@ class _Terms:
 
     def __init__(self, index: CategoryIndex):
         first, second, self.widest = sorted(CATEGORIES, key=index.sizes.get)
-        self.sizes = index.sizes
         self.starts = {first: 2, second: 2 + index.sizes[first]}
         self.count = self.starts[second] + index.sizes[second]
 
@@ -109,7 +111,7 @@ def _widest_effects(residuals: DataFrame, key: str, ridge: float) -> DataFrame:
     )
 
 
-def _solve_directly(inputs: DataFrame, terms: _Terms, ridge: float) -> np.ndarray:
+def _solve(inputs: DataFrame, terms: _Terms, ridge: float) -> np.ndarray:
     """Solve the normal equations after eliminating the widest category (a Schur complement).
 
     Sales take the position after the last term, so one matrix holds both sides of the equations.
@@ -134,62 +136,27 @@ def _solve_directly(inputs: DataFrame, terms: _Terms, ridge: float) -> np.ndarra
         .select("weight", "entries.position", "entries.value")
     )
     moments = _sum_outer_products(vectors.drop("group").union(group_sums), terms.count + 1)
-    penalties = np.diag([0.0] + [ridge] * (terms.count - 1))
-    return np.linalg.solve(moments[:-1, :-1] + penalties, moments[:-1, -1])
+    matrix = moments[:-1, :-1] + np.diag([0.0] + [ridge] * (terms.count - 1))
+    try:
+        solution = np.linalg.solve(matrix, moments[:-1, -1])
+        error = np.linalg.solve(matrix, matrix @ solution - moments[:-1, -1])
+    except np.linalg.LinAlgError as failure:
+        raise UnsolvedModelError("The linear model has no single best fit.") from failure
+    if not np.abs(error).max() <= _MAX_ERROR * max(1.0, np.abs(solution).max()):
+        raise UnsolvedModelError("The linear model cannot be solved accurately on these sales.")
+    return solution
 
 
 def _sum_outer_products(vectors: DataFrame, width: int) -> np.ndarray:
-    """The sum of ``weight * v * v.T`` over sparse vectors; each task sends on one matrix."""
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            positions, values = batch["position"], batch["value"]
-            row = np.repeat(np.arange(len(batch)), positions.value_lengths())
-            dense = np.zeros((len(batch), width))
-            dense[row, positions.flatten().to_numpy()] = values.flatten().to_numpy()
-            total += (dense.T * batch["weight"].to_numpy()) @ dense
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
-
-    partial = vectors.mapInArrow(partial_sum, "cell bigint, value double")
-    sums = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    matrix = np.zeros(width * width)
-    matrix[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return matrix.reshape(width, width)
-
-
-def _solve_iteratively(inputs: DataFrame, terms: _Terms, ridge: float) -> np.ndarray:
-    """L-BFGS on sparse one-hot vectors, for when two categories have thousands of labels.
-
-    The penalty enters as one extra example for each coefficient, which pulls it towards zero.
-    Unlike MLlib's own penalty, that keeps the problem well conditioned when labels are rare.
-    """
-    spark = inputs.sparkSession
-    order: Sequence[str] = [*terms.starts, terms.widest]
-
-    def pulls(count: int, column: str, value: Column) -> DataFrame:
-        absent = {f"{name}_idx": F.lit(terms.sizes[name]) for name in order}
-        zeros = dict.fromkeys(("constant", "decades", "mean"), F.lit(0.0))
-        columns = {**absent, **zeros, "games": F.lit(ridge), column: value}
-        partitions = 1 + count // _PULLS_PER_PARTITION
-        return spark.range(count, numPartitions=partitions).withColumns(columns).drop("id")
-
-    examples = inputs.drop("variance").withColumn("constant", F.lit(1.0))
-    examples = examples.unionByName(pulls(1, "decades", F.lit(1.0)))
-    for name in order:
-        examples = examples.unionByName(pulls(terms.sizes[name], f"{name}_idx", F.col("id")))
-
-    # The encoder drops the last index, which here stands for "no label".
-    encoder = OneHotEncoder(inputCols=[f"{name}_idx" for name in order], outputCols=order)
-    assembler = VectorAssembler(inputCols=["constant", "decades", *order], outputCol="features")
-    regression = LinearRegression(
-        labelCol="mean",
-        weightCol="games",
-        fitIntercept=False,
-        solver="l-bfgs",
-        maxIter=1000,
-        tol=1e-12,
+    """The sum of ``weight * v * v.T`` over sparse vectors."""
+    entries = F.explode(F.arrays_zip("position", "value"))
+    cells = (
+        vectors.withColumn("row", entries)
+        .withColumn("column", entries)
+        .groupBy(F.col("row.position").alias("i"), F.col("column.position").alias("j"))
+        .agg(F.sum(F.col("weight") * F.col("row.value") * F.col("column.value")).alias("sum"))
+        .toArrow()
     )
-    fitted = regression.fit(assembler.transform(encoder.fit(examples).transform(examples)))
-    return fitted.coefficients.toArray()[: terms.count]
+    matrix = np.zeros((width, width))
+    matrix[cells["i"].to_numpy(), cells["j"].to_numpy()] = cells["sum"].to_numpy()
+    return matrix

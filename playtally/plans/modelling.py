@@ -1,15 +1,22 @@
 """Jobs that train, apply, measure and monitor the sales model."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.model import drift, evaluation
-from playtally.model.categories import FEATURE_COLUMNS, CategoryIndex, with_feature_vector
+from playtally.model.categories import (
+    FEATURE_COLUMNS,
+    INDEX_COLUMNS,
+    CategoryIndex,
+    with_feature_vector,
+)
+from playtally.model.export import export_model
 from playtally.model.forest import SalesModel
 from playtally.model.linear import linear_effects
 from playtally.model.scoring import estimate_gaps, score_records
-from playtally.operators.cleaning import complete_listings
+from playtally.operators.cleaning import complete_listings, scorable
 from playtally.operators.live import with_residual
 from playtally.operators.reconcile import refreshed_training_rows
 from playtally.schemas import MODEL_INPUTS, TRAINING_COLUMNS
@@ -37,6 +44,24 @@ def model_retrain_with_feed(
     return model.transform(rows).select("game_rank", "origin", *TRAINING_COLUMNS, "prediction")
 
 
+def model_export_standalone(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train the model and export it as an MLlib pipeline that needs nothing but Spark.
+
+    Returns each distinct input of the feed with the indexes and the estimate that the reloaded
+    export gives it, beside the model's own estimate.
+    """
+    model = SalesModel.fit(_training_rows(spark, data_dir))
+    exported = PipelineModel.load(export_model(model, job_folder(spark, output)))
+    feed = scorable(read_table(spark, data_dir, "sale_feed"))
+    inputs = feed.groupBy(*MODEL_INPUTS).agg(F.count("*").alias("records"))
+    fitted = model.transform(inputs, "fitted_prediction").drop(*FEATURE_COLUMNS)
+    return exported.transform(fitted).select(
+        *inputs.columns, *INDEX_COLUMNS, "prediction", "fitted_prediction"
+    )
+
+
 def batch_score_backlog(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:

@@ -58,3 +58,10 @@ SELECT arrival_day, feature, sum(n)::BIGINT AS records,
 FROM live FULL JOIN expected USING (arrival_day, feature, label)
 GROUP BY ALL
 """
+
+ENCODED_FEED_INPUTS = f"""
+WITH {LABELS}, {FEED}, inputs AS (
+    SELECT {", ".join(MODEL_INPUTS)}, count(*) AS records FROM scorable GROUP BY ALL
+)
+SELECT * EXCLUDE (year_value) FROM (SELECT *, {FEATURES} FROM inputs)
+"""

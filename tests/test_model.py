@@ -1,20 +1,21 @@
 """Fitting, saving and loading the sales model, checked against MLlib's own stages."""
 
-import itertools
-
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from playtally.errors import ModelNotFoundError, NoTrainingRowsError
-from playtally.model.categories import FEATURE_COLUMNS, INDEX_COLUMNS, with_feature_vector
-from playtally.model.forest import SalesModel
-from playtally.model.leaves import LeafTables
+from playtally.model.categories import INDEX_COLUMNS
+from playtally.model.export import export_model, newest_export
+from playtally.model.forest import SalesModel, TrainingSet
 from playtally.operators.cleaning import complete_listings, scorable
-from playtally.schemas import CATEGORIES
-from playtally.sources.tables import read_table
-from tests.support import frame, listing, rows_of
+from playtally.plans import modelling
+from playtally.schemas import CATEGORIES, MODEL_INPUTS
+from playtally.sources.tables import read_table, stream_table
+from playtally.streaming.job import append_to_folder
+from tests.support import frame, listing, rows_of, write_tables
 
 
 def history(spark, listings):
@@ -30,16 +31,6 @@ def mean_squared_error(model, rows):
     return model.transform(rows).agg(F.avg(error**2)).first()[0]
 
 
-def assert_scores_like_mllib(spark, fitted):
-    indexes = [range(fitted.index.sizes[name] + 1) for name in CATEGORIES]
-    years = [1900, 2006, 2006.5, 2007, 2008, 2100]
-    every_input = [tuple(map(float, values)) for values in itertools.product(*indexes, years)]
-    inputs = frame(spark, ", ".join(f"{name} double" for name in FEATURE_COLUMNS), every_input)
-    both = fitted.forest.transform(with_feature_vector(inputs.repartition(4)))
-    pairs = both.select("prediction", fitted.leaves.estimate(*FEATURE_COLUMNS)).collect()
-    assert [mllib for mllib, _ in pairs] == [ours for _, ours in pairs]
-
-
 def test_the_forest_has_fifty_trees_and_splits_categories_as_sets(model):
     assert model.forest.getNumTrees == 50
     assert max(tree.depth for tree in model.forest.trees) == 5
@@ -47,16 +38,6 @@ def test_the_forest_has_fifty_trees_and_splits_categories_as_sets(model):
     assert all(f"feature {n} in {{" in text and f"feature {n} <=" not in text for n in range(3))
 
 
-def test_leaf_tables_give_the_estimates_of_mllib_to_the_last_bit(spark, model):
-    assert_scores_like_mllib(spark, model)
-
-
-def test_leaf_tables_hold_trees_with_more_leaves_than_a_mask_has_bits(spark, training_rows):
-    deep = SalesModel.fit(training_rows, depth=8)
-    assert len(deep.leaves.estimates) > deep.leaves.trees
-    assert_scores_like_mllib(spark, deep)
-
-
 def test_indexes_are_those_of_a_string_indexer(spark, model, training_rows, learnable_dir):
     theirs = [f"mllib_{name}" for name in CATEGORIES]
     indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=theirs, handleInvalid="keep")
@@ -77,9 +58,22 @@ def test_the_reloaded_model_predicts_the_same(model, saved_model, training_rows)
     assert estimates(SalesModel.load(saved_model), training_rows) == estimates(model, training_rows)
 
 
-def test_mllib_can_load_the_saved_forest(model, saved_model):
-    saved = SalesModel.load(saved_model).folder / "forest"
-    assert RandomForestRegressionModel.load(saved.uri).totalNumNodes == model.forest.totalNumNodes
+def test_the_export_scores_raw_columns_with_spark_alone(spark, model, learnable_dir, folder):
+    with pytest.raises(ModelNotFoundError):
+        newest_export(folder / "export")
+    paths = [export_model(model, folder / "export") for _ in range(2)]
+    assert newest_export(folder / "export") == paths[1] != paths[0]
+    exported = PipelineModel.load(paths[1])
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in exported.stages)
+
+    columns = [*MODEL_INPUTS, *INDEX_COLUMNS, "prediction"]
+    batch, stream = (
+        scorable(read(spark, learnable_dir, "sale_feed")).select(*MODEL_INPUTS)
+        for read in (read_table, stream_table)
+    )
+    streamed = append_to_folder(exported.transform(stream).select(columns), folder).catch_up()
+    expected = rows_of(model.transform(batch), *columns)
+    assert rows_of(exported.transform(batch), *columns) == rows_of(streamed) == expected
 
 
 def test_only_a_finished_save_replaces_the_model(model, folder, monkeypatch):
@@ -92,7 +86,7 @@ def test_only_a_finished_save_replaces_the_model(model, folder, monkeypatch):
     def fail(_):
         raise OSError("made-up failure")
 
-    monkeypatch.setattr(LeafTables, "to_bytes", fail)
+    monkeypatch.setattr(RandomForestRegressionModel, "write", fail)
     with pytest.raises(OSError):
         model.save(folder)
     assert SalesModel.load(folder).version == 2
@@ -109,15 +103,30 @@ def test_one_row_is_enough(spark):
     assert estimates(fitted, unseen) == [(2, 2.5)]
 
 
-@pytest.mark.parametrize("publishers, indexes", [(4096, 4096), (4098, 1024)])
-def test_every_one_of_thousands_of_publishers_is_learned(spark, publishers, indexes):
+def test_each_of_thousands_of_publishers_has_the_index_that_is_reported(spark, tmp_path):
+    publishers = 4200
     listings = [
         listing(n, publisher=f"Studio {n % publishers}", global_sales=n % 2 * 4.0)
         for n in range(4 * publishers)
     ]
     rows = history(spark, listings)
     fitted = SalesModel.fit(rows, depth=2)
-    assert fitted.index.sizes["publisher"] == indexes
-    assert fitted.transform(rows).where(fitted.index.is_unseen("publisher")).isEmpty()
+    reported = modelling.category_index(spark, write_tables(tmp_path, game_history=listings))
+    used = rows_of(fitted.transform(rows).select("publisher", "publisher_idx").distinct())
+    assert used == rows_of(reported.where("feature = 'publisher'"), "label", "idx")
+    assert len({index for _, index in used}) == publishers == fitted.forest.getMaxBins() - 1
     label_variance = 4
     assert mean_squared_error(fitted, rows) < label_variance / 2
+
+
+def test_every_row_of_a_frequent_input_reaches_mllib(spark, monkeypatch):
+    def fit_and_record(regressor, examples):
+        received.extend(rows_of(examples.where("weight > 0"), "label", "weight"))
+        return usual_fit(regressor, examples)
+
+    received, usual_fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_record)
+    labels = [1.5] * 1003 + [n / 4 for n in range(200)]
+    listings = [listing(n, global_sales=label) for n, label in enumerate(labels)]
+    TrainingSet.of(history(spark, listings)).fit(trees=2)
+    assert received == [(label, 1.0) for label in sorted(labels)]

@@ -4,11 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from playtally.errors import InputNotFoundError, ModelNotFoundError, NoTrainingRowsError
+from playtally.errors import (
+    InputNotFoundError,
+    ModelNotFoundError,
+    NoTrainingRowsError,
+    UnsolvedModelError,
+)
 from playtally.model import evaluation, linear
 from playtally.model.forest import SalesModel
 from playtally.operators.cleaning import complete_listings
-from playtally.plans import history_sql, modelling, streams_sql
+from playtally.plans import history_sql, modelling, modelling_sql, streams_sql
 from playtally.plans.shared_sql import HAS_MODEL_INPUTS, LISTING_TEXTS_AND_SALES, LISTINGS
 from playtally.schemas import CATEGORIES, MODEL_INPUTS, TRAINING_COLUMNS
 from playtally.storage.tables import read_published
@@ -151,7 +156,9 @@ def test_depth_tuning_marks_and_saves_the_best_depth(spark, learnable_dir, train
         assert 0.3 < score.rmse < score.baseline_rmse
         assert score.mean_rmse == pytest.approx(mean_rmse[score.max_depth])
         assert score.is_best == (score.max_depth == mean_rmse.idxmin())
-    assert SalesModel.load(folder).sales.rows == len(training)
+    saved = SalesModel.load(folder)
+    assert saved.sales.rows == len(training)
+    assert max(tree.depth for tree in saved.forest.trees) == mean_rmse.idxmin() != 5
 
 
 def test_the_backtest_fits_on_earlier_years_only(spark, learnable_dir, training):
@@ -188,11 +195,8 @@ def test_without_rows_nothing_is_important_and_nothing_has_an_effect(spark, empt
     assert modelling.linear_sales_model(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("direct_terms, tolerance", [(linear.MAX_DIRECT_TERMS, 1e-9), (0, 1e-3)])
-def test_linear_effects_solve_the_dense_ridge_problem(
-    spark, learnable_dir, training, monkeypatch, direct_terms, tolerance
-):
-    monkeypatch.setattr(linear, "MAX_DIRECT_TERMS", direct_terms)
+def test_linear_effects_solve_the_dense_ridge_problem(spark, learnable_dir, training):
+    tolerance = 1e-9
     rows = training[list(TRAINING_COLUMNS)]
     design = pd.concat({name: pd.get_dummies(rows[name]) * 1.0 for name in CATEGORIES}, axis=1)
     label_rows = design.sum()
@@ -208,3 +212,18 @@ def test_linear_effects_solve_the_dense_ridge_problem(
     for row in effects:
         assert row.n_rows == label_rows.get((row.term, row.label), len(rows))
         assert row.rmse == pytest.approx(rmse(design @ exact - rows.global_sales), abs=tolerance)
+
+
+@pytest.mark.parametrize("sales, penalty", [(1.0, 0.0), (1e308, 0.001)])
+def test_a_linear_model_without_an_accurate_solution_is_an_error(spark, sales, penalty):
+    listings = frame(spark, "game_history", [listing(n, global_sales=sales) for n in range(4)])
+    with pytest.raises(UnsolvedModelError):
+        linear.linear_effects(complete_listings(listings), penalty)
+
+
+def test_the_export_job_shows_each_feed_input_with_equal_estimates(spark, learnable_dir, training):
+    result = modelling.model_export_standalone(spark, learnable_dir)
+    encoded = result.drop("prediction", "fitted_prediction")
+    assert_matches_sql(encoded, modelling_sql.ENCODED_FEED_INPUTS, learnable_dir)
+    assert result.where("NOT prediction <=> fitted_prediction").isEmpty()
+    assert_sound_estimates(rows_of(result, *MODEL_INPUTS, "prediction"), training.global_sales)
