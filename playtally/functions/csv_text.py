@@ -7,16 +7,15 @@ ordinary character and no cell spans lines.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The same dialect for Spark's CSV reader and writer.
+# The same dialect for Spark's CSV writer.
 CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # The reader fails on a wider line. A feed file that lost its line breaks exceeds the default.
-    "maxColumns": "131072",
 }
 
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_SOUND_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^,"]++'
 
 
@@ -45,6 +44,11 @@ def has_open_quote(line: Column) -> Column:
     return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
+def is_soundly_quoted(line: Column) -> Column:
+    """True if each quote of the line encloses a whole cell or is doubled inside such a cell."""
+    return ~line.contains('"') | line.rlike(rf"\A{_SOUND_CELL}(?:,{_SOUND_CELL})*+\z")
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)

@@ -38,11 +38,16 @@ class MarketReport(NamedTuple):
 
 def market_report(listings: DataFrame) -> MarketReport:
     """Headline cards, yearly trend, top publishers and detail rows, for every choice."""
-    tallies = materialize(_yearly_tallies(listings))
+    yearly, by_publisher = ["genre", "release_year", "platform"], ["genre", "publisher"]
+    tallies = materialize(
+        typed_listings(listings)
+        .groupingSets([yearly, by_publisher], *yearly, "publisher")
+        .agg(*_games_and_sales(), (F.grouping("publisher") == 1).alias("is_yearly"))
+    )
     return MarketReport(
-        _cards(tallies, None),
+        _cards(tallies.where("is_yearly").drop("is_yearly"), None),
         _sales_by(tallies, "release_year"),
-        best_selling_publishers(listings),
+        _best_publishers(tallies, TOP_LIST_ROWS),
         first_rows(listings),
     )
 
@@ -106,9 +111,7 @@ def headline_figures(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def tally(rows: DataFrame, *by: str) -> DataFrame:
     """The number of rows (``games``) and their ``sales``, for a batch or a stream."""
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("games"), sales_sum(F.col("global_sales")).alias("sales")
-    )
+    return rows.groupBy(*by).agg(*_games_and_sales())
 
 
 def headline_cards(listings: DataFrame, genres: Sequence[str | None] | None = None) -> DataFrame:
@@ -138,9 +141,7 @@ def yearly_sales(listings: DataFrame) -> DataFrame:
 
 def best_selling_publishers(listings: DataFrame, limit: int = TOP_LIST_ROWS) -> DataFrame:
     """Each choice's publishers with the most sales, by name on ties."""
-    totals = _sales_by(tally(typed_listings(listings), "genre", "publisher"), "publisher")
-    best = top_per_group(totals, CHOICE, by_sales("publisher"), limit)
-    return best.select(*CHOICE, "pos", "publisher", "total_sales")
+    return _best_publishers(tally(typed_listings(listings), "genre", "publisher"), limit)
 
 
 def best_selling_titles(listings: DataFrame, limit: int = TOP_LIST_ROWS) -> DataFrame:
@@ -237,11 +238,28 @@ def summary_cube(listings: DataFrame) -> DataFrame:
     )
 
 
+def with_model_errors(cards: DataFrame, estimated: DataFrame) -> DataFrame:
+    """Add each choice's number of ``training_rows`` and the ``rmse`` of their ``prediction``."""
+    squared_error = (F.col("prediction") - F.col("global_sales")) ** 2
+    errors = _by_choice(estimated).groupBy(*CHOICE)
+    errors = errors.agg(F.count("*").alias("training_rows"), F.sqrt(F.avg(squared_error)).alias("rmse"))
+    return cards.join(errors, list(CHOICE), "left").fillna({"training_rows": 0})
+
+
 def by_sales(tie_break: str) -> list[Column]:
     """The order of a best-seller list: most ``total_sales`` first."""
     return [comparable(F.col("total_sales")).desc(), F.col(tie_break).asc()]
 
 
+def _games_and_sales() -> list[Column]:
+    return [F.count("*").alias("games"), sales_sum(F.col("global_sales")).alias("sales")]
+
+
+def _best_publishers(tallies: DataFrame, limit: int) -> DataFrame:
+    best = top_per_group(_sales_by(tallies, "publisher"), CHOICE, by_sales("publisher"), limit)
+    return best.select(*CHOICE, "pos", "publisher", "total_sales")
+
+
 def _export_order() -> list[Column]:
     """By rank. In a raw export a rank may be unreadable or repeated, so the rest breaks ties."""
     return [F.col(name).asc_nulls_last() for name in LISTING.names]

@@ -1,16 +1,24 @@
 """Jobs behind the historical market report. An absent history reads as an empty one."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.errors import NoTrainingRowsError
+from playtally.model.forest import SalesModel
 from playtally.operators import market
+from playtally.operators.cleaning import complete_listings
 from playtally.session import run_concurrently
-from playtally.sources.tables import read_table
-from playtally.storage.folders import Location, job_folder
+from playtally.sources.csv_files import read_export
+from playtally.sources.tables import read_table, require
+from playtally.storage.folders import Location, job_folder, materialize
 from playtally.storage.tables import publish
 
+_log = logging.getLogger(__name__)
+
 
 def history_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole market report for every genre choice and return its headline cards.
@@ -74,6 +82,25 @@ def history_summary_table(
     return publish(market.summary_cube(_history(spark, data_dir)), job_folder(spark, output))
 
 
+def train_and_report(export: Location, folder: Location) -> DataFrame:
+    """Parse an export's CSV files once, and write ``report`` and ``model`` below ``folder``.
+
+    Returns the headline cards with the saved model's error on each choice. An absent export gives
+    an empty report and then raises ``InputNotFoundError``. If no listing is complete, the errors
+    are null and an older model stays in service.
+    """
+    listings = materialize(read_export(export.spark, export.uri, missing_ok=True))
+    cards = publish_report(listings, folder / "report").cards
+    require(export, "The CSV export")
+    rows = complete_listings(listings)
+    try:
+        SalesModel.fit(rows).save(folder / "model")
+    except NoTrainingRowsError as error:
+        _log.warning("No model was saved. %s", error)
+        return market.with_model_errors(cards, rows.withColumn("prediction", F.lit(None)))
+    return market.with_model_errors(cards, SalesModel.load(folder / "model").transform(rows))
+
+
 def publish_report(listings: DataFrame, folder: Location) -> market.MarketReport:
     """Write each part of the market report as a table below ``folder``; return them as stored."""
     parts = market.market_report(listings)._asdict()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.deployment import Deployment
 from playtally.operators import replay
 from playtally.operators.cleaning import complete_listings
+from playtally.schemas import SALE_RECORD
 from playtally.sources.csv_files import watch_feed, write_feed_files
 from playtally.sources.tables import read_table
 from playtally.storage.folders import job_folder
@@ -57,7 +58,7 @@ def replay_publish_csv(
     inbox = (folder / "inbox").uri
     pool = complete_listings(read_table(spark, data_dir, "game_history"))
     write_feed_files(replay.stamp(pool, time), inbox)
-    return append_to_folder(watch_feed(spark, inbox), folder).catch_up()
+    return append_to_folder(watch_feed(spark, inbox).select(SALE_RECORD.names), folder).catch_up()
 
 
 def replay_backfill_predictions(

@@ -1,7 +1,8 @@
 """The two CSV inputs: the historical export and the files of the live feed.
 
-Each comes as real files or as text in a table. Cells are always read as text first and typed one
-by one, so a bad cell neither fails a job nor takes its neighbours with it.
+Each comes as real files or as text in a table, and both go through the same parser. Cells are read
+as text first and typed one by one, so neither a bad cell nor a line of any width fails a job or
+takes its neighbours with it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from playtally.functions.csv_text import CSV_OPTIONS, split_cells, split_lines
+from playtally.functions.csv_text import CSV_OPTIONS, is_soundly_quoted, split_cells, split_lines
 from playtally.functions.missing import text_or_null, with_finite_numbers
 from playtally.functions.numbers import to_decimal, to_integer, to_year
 from playtally.functions.once import computed_once
@@ -19,41 +20,53 @@ from playtally.sources.tables import file_stream, is_present, require
 from playtally.storage.folders import Location
 from playtally.storage.tables import empty_table
 
+# A feed file is read whole by one task, so published files are kept to a few megabytes.
+_RECORDS_PER_FILE = 50_000
+
+_TEXT = StructType([StructField("value", StringType())])
+
 
 def read_export(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFrame:
-    """Typed listings from an export file or a folder of them, incomplete ones included."""
+    """Typed listings from an export file or a folder of them, incomplete ones included.
+
+    Lines with broken quoting are skipped, since their cells cannot be told apart.
+    """
     export = Location(spark, path)
     if not is_present(export, "The CSV export", missing_ok):
         return empty_table(spark, LISTING)
-    reader = spark.read.schema(_as_text(LISTING.names)).options(**CSV_OPTIONS)
-    cells = reader.csv(export.uri)
-    # Concatenated exports repeat their header, so it is recognised by content, not by position.
-    is_header = F.col("game_rank").eqNullSafe(CSV_HEADER[0])
-    return with_finite_numbers(cells.where(~is_header).select(_listing_columns()))
+    line = F.col("value")
+    line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = spark.read.text(export.uri, lineSep="\n").select(line_text.alias("line_text"))
+    return parse_export_lines(lines.where(is_soundly_quoted(F.col("line_text"))))
 
 
 def export_record_lines(lines: DataFrame) -> DataFrame:
-    """The export's lines (``line_no``, ``line_text``) that are neither empty nor a header."""
+    """The export's lines, in ``line_text``, that are neither empty nor a header."""
     line = F.col("line_text")
     return lines.where((line != "") & ~line.startswith(f"{CSV_HEADER[0]},"))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Typed listings, each with its ``line_no``, from the export's lines."""
-    cells = cells_of_lines(export_record_lines(lines), LISTING.names, keep=["line_no"])
-    return with_finite_numbers(cells.select("line_no", *_listing_columns()))
+    """Typed listings from the export's lines, after any other column such as ``line_no``."""
+    keep = lines.drop("line_text").columns
+    cells = cells_of_lines(export_record_lines(lines), LISTING.names, keep)
+    return with_finite_numbers(cells.select(*keep, *_listing_columns()))
 
 
-def watch_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the sale records in the CSV files that arrive in a folder.
+def watch_feed(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, archive: str | None = None
+) -> DataFrame:
+    """``parse_feed_files`` for the files that arrive in a folder; ``file_id`` is a file's path.
 
-    A file's first line that is not empty is taken for its header. Cells bind by position, and
-    Spark logs a warning for a file with an unexpected header.
+    With ``archive``, a folder elsewhere on the same file system, Spark moves each finished file
+    there, which keeps the listing of a long-watched folder short.
     """
     inbox = require(Location(spark, path), "The watched folder")
-    reader = file_stream(spark, _as_text(CSV_HEADER), files_per_batch)
-    cells = reader.options(**CSV_OPTIONS).csv(inbox.uri, header=True).toDF(*SALE_RECORD.names)
-    return with_finite_numbers(cells.select(_record_columns()))
+    reader = file_stream(spark, _TEXT, files_per_batch)
+    if archive is not None:
+        reader.options(cleanSource="archive", sourceArchiveDir=Location(spark, archive).uri)
+    files = reader.text(inbox.uri, wholetext=True).select("_metadata.file_path", "value")
+    return parse_feed_files(files.toDF("file_id", "file_text"))
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
@@ -82,7 +95,7 @@ def write_feed_files(records: DataFrame, path: str) -> None:
         for field in SALE_RECORD
     ]
     writer = records.select(columns).toDF(*CSV_HEADER).write.mode("append")
-    writer.options(**CSV_OPTIONS).csv(str(path), header=True)
+    writer.options(**CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(str(path), header=True)
 
 
 def cells_of_lines(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -91,10 +104,6 @@ def cells_of_lines(lines: DataFrame, names: Sequence[str], keep: Sequence[str] =
     return split.select(*keep, *[F.get("cells", i).alias(name) for i, name in enumerate(names)])
 
 
-def _as_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def _typed_cell(field: StructField) -> Column:
     cell = F.col(field.name)
     if field.dataType == StringType():

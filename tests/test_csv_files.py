@@ -5,14 +5,18 @@ from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.errors import InputNotFoundError
+from playtally.model.forest import SalesModel
 from playtally.operators import replay
 from playtally.operators.cleaning import complete_listings, scorable
+from playtally.plans.market import train_and_report
 from playtally.plans.replay import replay_publish_csv
-from playtally.schemas import CSV_HEADER, LISTING, SALE_RECORD
+from playtally.schemas import CSV_HEADER, LISTING
 from playtally.sources import csv_files
 from playtally.sources.tables import read_table
+from playtally.storage.tables import read_published
 from playtally.streaming.job import append_to_folder
 from tests.support import frame, listing, rows_of, sql_rows, write_tables
 
@@ -28,7 +32,8 @@ def inbox(tmp_path):
 
 
 def read_inbox(inbox, folder):
-    return append_to_folder(csv_files.watch_feed(folder.spark, str(inbox)), folder).catch_up()
+    records = append_to_folder(csv_files.watch_feed(folder.spark, str(inbox)), folder).catch_up()
+    return records.withColumn("file_id", F.regexp_extract("file_id", r"(\w+)\.csv$", 1))
 
 
 def test_a_bad_cell_of_the_export_leaves_its_neighbours_intact(spark, tmp_path):
@@ -60,18 +65,77 @@ def test_an_export_file_reads_like_its_lines_in_a_table(spark, awkward_dir, tmp_
     assert rows_of(complete_listings(from_file)) == expected
 
 
-def test_feed_files_read_like_their_text_in_a_table(spark, awkward_dir, inbox, folder):
-    with_header = read_table(spark, awkward_dir, "feed_files").where("file_text ILIKE 'rank,%'")
-    for file_id, text in rows_of(with_header, "file_id", "file_text"):
+def test_only_an_exports_lines_with_broken_quoting_are_skipped(spark, tmp_path):
+    sound = ['1,"a ""b"", c",""', "2,lone\rreturn", "3" + ',""' * 140_000, '4,"windows"\r']
+    broken = ['5,"open', '6,in"side', '7,"closed"early', '8, "padded"']
+    (tmp_path / "export.csv").write_bytes("\n".join(sound + broken).encode())
+    assert rows_of(csv_files.read_export(spark, str(tmp_path)), "game_rank", "game_name") == [
+        (1, 'a "b", c'),
+        (2, "lone\rreturn"),
+        (3, None),
+        (4, "windows"),
+    ]
+
+
+def test_one_read_of_the_export_gives_the_report_and_the_model(folder):
+    export = folder / "export.csv"
+    with pytest.raises(InputNotFoundError):
+        train_and_report(export, folder)
+    assert rows_of(read_published(folder / "report/cards"), "total_games") == [(0,)]
+
+    lines = [f"{n},Game,Orb,{2000 + n % 2},Kart,Fern Works,,,,,{n % 2 * 4}" for n in range(60)]
+    export.write_bytes("\n".join([HEADER, *lines, "60,Undated,Orb,N/A,Opera"]).encode())
+    cards = {card.choice: card for card in train_and_report(export, folder).collect()}
+    assert (cards["Tümü"].total_games, cards["Tümü"].training_rows) == (61, 60)
+    assert (cards["Opera"].training_rows, cards["Opera"].rmse) == (0, None)
+    assert cards["Kart"].rmse < 2 and SalesModel.load(folder / "model").sales.rows == 60
+
+
+def test_an_export_without_a_complete_listing_gives_a_report_but_no_model(folder):
+    (folder / "export.csv").write_bytes(b"1,Undated,Orb")
+    cards = train_and_report(folder / "export.csv", folder)
+    assert rows_of(cards, "total_games", "training_rows", "rmse") == [(1, 0, None)]
+    assert not SalesModel.is_saved(folder / "model")
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_feed_files_read_like_their_text_in_a_table(spark, request, tables, inbox, folder):
+    files = read_table(spark, request.getfixturevalue(tables), "feed_files")
+    for file_id, text in rows_of(files, "file_id", "file_text"):
         (inbox / f"{file_id}.csv").write_bytes(text.encode())
-    expected = rows_of(scorable(csv_files.parse_feed_files(with_header)), *SALE_RECORD.names)
-    assert rows_of(scorable(read_inbox(inbox, folder))) == expected
+    records = read_inbox(inbox, folder).withColumn("file_id", F.col("file_id").cast("long"))
+    assert rows_of(records) == rows_of(csv_files.parse_feed_files(files))
+
+
+def test_records_of_odd_files_keep_their_file_and_line(inbox, folder):
+    texts = {
+        "empty_first_line": f"\n{LINE}\n{LINE}\n",
+        "lone_return": f"{HEADER}\n{LINE.replace(' ', chr(13), 1)}\n",
+        "no_header": f"{LINE}\n{LINE}",
+        "very_wide": f"{HEADER}\n{',' * 140_000}\n{LINE}\n",
+    }
+    for name, text in texts.items():
+        (inbox / f"{name}.csv").write_bytes(text.encode())
+    assert rows_of(scorable(read_inbox(inbox, folder)), "file_id", "line_no") == [
+        ("empty_first_line", 2),
+        ("empty_first_line", 3),
+        ("lone_return", 2),
+        ("no_header", 2),
+        ("very_wide", 3),
+    ]
 
 
-def test_the_first_line_with_text_is_the_header(inbox, folder):
-    (inbox / "late_header.csv").write_text(f"\n{HEADER}\n{LINE}\n")
-    (inbox / "no_header.csv").write_text(f"2{LINE}\n3{LINE}\n")
-    assert rows_of(read_inbox(inbox, folder), "game_rank") == [(1,), (31,)]
+def test_finished_files_can_be_archived(spark, inbox, folder, tmp_path):
+    records = csv_files.watch_feed(spark, str(inbox), archive=str(tmp_path / "archive"))
+    spark.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
+    try:
+        for name in ("first.csv", "second.csv"):
+            (inbox / name).write_text(f"{HEADER}\n{LINE}\n")
+            stored = append_to_folder(records, folder).catch_up()
+    finally:
+        spark.conf.unset("spark.sql.streaming.fileSource.cleaner.numThreads")
+    assert stored.count() == 2
+    assert list(tmp_path.glob("archive/**/first.csv")) and not (inbox / "first.csv").exists()
 
 
 def test_damaged_files_do_not_stop_the_stream(inbox, folder):

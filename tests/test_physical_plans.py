@@ -3,17 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.model.forest import SalesModel
 from playtally.model.scoring import score_records
 from playtally.operators.cleaning import complete_listings
 from playtally.operators.reconcile import merge_feed
-from playtally.plans import feed, history, market, predictions, streams, streams_sql
+from playtally.plans import feed, history, market, predictions
 from playtally.schemas import MODEL_INPUTS, PREDICTION, TRAINING_COLUMNS
 from playtally.sources import tables
 from playtally.sources.csv_files import parse_feed_files
-from playtally.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of
+from playtally.sources.tables import read_table, stream_table
+from playtally.streaming.job import append_to_folder
+from tests.support import plan_of, write_tables
 
 REPORTS = [
     market.sales_by_year,
@@ -59,12 +61,12 @@ def test_the_live_report_skips_old_files_and_sorts_no_table(spark, awkward_dir):
     assert "rangepartitioning" not in plan_of(report)
 
 
-def test_scoring_shuffles_nothing_and_crosses_to_python_once(spark, learnable_dir, saved_model):
+def test_scoring_shuffles_nothing_and_runs_no_python(spark, learnable_dir, saved_model):
     records = read_table(spark, learnable_dir, "sale_feed")
     scored = score_records(records, SalesModel.load(saved_model)).select(PREDICTION.names)
     operators = re.findall(r"^\(\d+\) (\w+)", plan_of(scored), re.MULTILINE)
     assert "Exchange" not in operators
-    assert [name for name in operators if "Python" in name] == ["ArrowEvalPython"]
+    assert not re.search("Python|Arrow|Pandas", " ".join(operators))
     assert all(f"IsNotNull({name})" in pushed_filters(scored) for name in MODEL_INPUTS)
 
 
@@ -76,12 +78,22 @@ def test_a_csv_line_is_split_once_even_under_a_filter(spark, awkward_dir):
 def test_raw_text_is_spread_only_while_its_table_is_small(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(tables, "_TASK_BYTES", 100)
     assert "hashpartitioning(file_id" in plan_of(read_table(spark, awkward_dir, "feed_files"))
-    records = streams.feed_csv_stream_read(spark, awkward_dir)
-    assert_matches_sql(records, streams_sql.DELIVERED_RECORDS, awkward_dir)
     monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 100)
     assert "Exchange" not in plan_of(read_table(spark, awkward_dir, "feed_files"))
 
 
+def test_a_stream_that_starts_small_spreads_a_backlog_over_all_cores(spark, tmp_path, folder):
+    cores = spark.sparkContext.defaultParallelism
+    files = [{"file_id": n, "file_text": "header\n1,Game"} for n in range(4 * cores + 1)]
+    data_dir = write_tables(tmp_path / "data", feed_files=files[:1])
+    records = parse_feed_files(stream_table(spark, data_dir, "feed_files"))
+    assert "Repartition" not in records._jdf.queryExecution().analyzed().toString()
+    job = append_to_folder(records.select(F.spark_partition_id().alias("task")), folder)
+    job.catch_up()
+    write_tables(data_dir, files=4 * cores, feed_files=files[1:])
+    assert job.catch_up().distinct().count() >= cores
+
+
 def test_a_hot_game_shrinks_before_the_merge_shuffles_it(spark, awkward_dir):
     inputs = [read_table(spark, awkward_dir, name) for name in ("game_history", "sale_feed")]
     plan = plan_of(merge_feed(*inputs))
