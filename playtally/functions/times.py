@@ -23,3 +23,9 @@ def to_clock_text(time: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from one zoneless time to another, with their fraction."""
     return (end - start).cast("decimal(18,6)").cast("double")
+
+
+def start_of(time: Column, seconds: int) -> Column:
+    """A zoneless time rounded down to a multiple of ``seconds``, which must divide an hour."""
+    in_hour = F.minute(time) * 60 + F.extract(F.lit("SECOND"), time)
+    return time - F.make_dt_interval(secs=in_hour % seconds)

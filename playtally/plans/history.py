@@ -7,7 +7,7 @@ from playtally.operators.csv_quality import column_profile
 from playtally.operators.reconcile import merge_feed, repeated_listings
 from playtally.sources.csv_files import parse_export_lines
 from playtally.sources.tables import read_table
-from playtally.storage.folders import job_folder, materialize
+from playtally.storage.folders import job_folder
 from playtally.storage.tables import publish
 
 
@@ -45,6 +45,6 @@ def history_merge_feed(spark: SparkSession, data_dir: str, output: str | None =
     The table holds just the listings, so merging the same feed again leaves it as it is.
     """
     listings = read_table(spark, data_dir, "game_history")
-    merged = materialize(merge_feed(listings, read_table(spark, data_dir, "sale_feed")))
+    merged = merge_feed(listings, read_table(spark, data_dir, "sale_feed"))
     publish(merged.drop("action"), job_folder(spark, output))
     return merged

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.missing import with_finite_numbers
-from playtally.operators import accuracy, live
+from playtally.model.forest import SalesModel
+from playtally.operators import accuracy, delivery, live
 from playtally.operators.cleaning import complete_listings, with_event_time
 from playtally.operators.reconcile import count_copies
+from playtally.plans.modelling import model_location
 from playtally.sources.tables import read_table
 from playtally.storage.catalog import CatalogTable
-from playtally.storage.folders import job_folder, materialize
+from playtally.storage.folders import job_folder
 from playtally.storage.tables import publish
 
 _log = logging.getLogger(__name__)
 
-# Partitions with fewer rows than this are merged, so that a repaired table has no small files.
-_FEWEST_ROWS_PER_FILE = 500_000
+# A repaired table gets one file for this many stored rows, so that it has no small files.
+_ROWS_PER_FILE = 500_000
 
 
 def live_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +99,40 @@ def prediction_table_repair(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the predictions without repeated rows into few files; return each with its copies."""
-    counted = materialize(count_copies(read_table(spark, data_dir, "prediction_log")))
-    files = max(1, counted.count() // _FEWEST_ROWS_PER_FILE)
+    stored = read_table(spark, data_dir, "prediction_log")
+    counted, files = count_copies(stored), max(1, stored.count() // _ROWS_PER_FILE)
     publish(counted.drop("copies").coalesce(files), job_folder(spark, output))
     return counted
 
 
+def prediction_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each day the feed records that the predictions table lost or doubled."""
+    return delivery.daily_losses(*_feed_and_predictions(spark, data_dir))
+
+
+def prediction_table_reconcile(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Write one prediction for each scorable record: drop doubles and score what was lost.
+
+    The mended table goes to ``output/table``, and stored rows that belong to no scorable record to
+    ``output/quarantine``.
+    """
+    folder, (feed, stored) = job_folder(spark, output), _feed_and_predictions(spark, data_dir)
+    saved = SalesModel.load(model_location(data_dir, folder, model))
+    publish(delivery.stray_predictions(feed, stored), folder / "quarantine")
+    return publish(delivery.mended_predictions(feed, stored, saved.transform), folder / "table")
+
+
+def scoring_backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each hour how long records waited for a prediction, and how many at once."""
+    return delivery.hourly_backlog(*_feed_and_predictions(spark, data_dir))
+
+
+def _feed_and_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "sale_feed"), read_table(spark, data_dir, "scored_feed")
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Until the first prediction is written there is no table, and reports are simply empty."""
     return read_table(spark, data_dir, "prediction_log", missing_ok=True)

@@ -1,6 +1,13 @@
 """The results of the jobs in ``predictions``, in DuckDB SQL."""
 
-from playtally.plans.shared_sql import LISTINGS, LIVE_VIEW, PREDICTION_ORDER, PREDICTIONS
+from playtally.plans.shared_sql import (
+    FEED,
+    HAS_MODEL_INPUTS,
+    LISTINGS,
+    LIVE_VIEW,
+    PREDICTION_ORDER,
+    PREDICTIONS,
+)
 
 LIVE_REPORT = f"""
 WITH {LIVE_VIEW}
@@ -86,3 +93,52 @@ FINITE_PREDICTIONS = f"WITH {PREDICTIONS} SELECT * FROM predictions"
 DISTINCT_PREDICTIONS = f"""
 WITH {PREDICTIONS} SELECT *, count(*) AS copies FROM predictions GROUP BY ALL
 """
+
+DAILY_LOSSES = f"""
+WITH matched AS (
+    SELECT arrived_at::DATE AS arrival_day, {HAS_MODEL_INPUTS} AS is_due,
+           (SELECT count(*) FROM scored_feed AS s
+            WHERE s.file_id = f.file_id AND s.line_no = f.line_no) AS copies
+    FROM sale_feed AS f
+)
+SELECT arrival_day, count(*) AS records, count(*) FILTER (is_due) AS expected,
+       count(*) FILTER (is_due AND copies = 0) AS lost,
+       count(*) FILTER (is_due AND copies > 1) AS doubled,
+       coalesce(sum(copies - 1) FILTER (is_due AND copies > 1), 0)::BIGINT AS extra_rows,
+       coalesce(sum(copies) FILTER (NOT is_due), 0)::BIGINT AS stray_rows,
+       sum(copies)::BIGINT AS stored_rows
+FROM matched GROUP BY arrival_day
+UNION ALL
+SELECT NULL, 0, 0, 0, 0, 0, count(*), count(*)
+FROM scored_feed ANTI JOIN sale_feed USING (file_id, line_no) HAVING count(*) > 0
+"""
+
+KEPT_PREDICTIONS = f"""
+WITH {FEED}
+SELECT file_id, line_no, r.game_name, r.platform, r.genre, r.global_sales AS real_sales,
+       r.transaction_time, count(scored_at) AS copies,
+       first(ai_prediction ORDER BY scored_at, ai_prediction) FILTER (isfinite(ai_prediction))
+           AS kept_prediction
+FROM scorable AS r LEFT JOIN scored_feed USING (file_id, line_no) GROUP BY ALL
+"""
+
+HOURLY_BACKLOG = """
+WITH spans AS (
+    SELECT arrived_at, greatest(arrived_at, min(scored_at)) AS scored_at
+    FROM sale_feed JOIN scored_feed USING (file_id, line_no) GROUP BY file_id, line_no, arrived_at
+), waits AS (
+    SELECT date_trunc('hour', arrived_at)::TIMESTAMP AS hour_start,
+           date_diff('microsecond', arrived_at, scored_at) / 1e6 AS wait
+    FROM spans
+), changes AS (
+    SELECT arrived_at AS instant, 1 AS change FROM spans
+    UNION ALL SELECT scored_at, -1 FROM spans
+    UNION ALL SELECT hour_start, 0 FROM waits
+), peaks AS (
+    SELECT date_trunc('hour', instant)::TIMESTAMP AS hour_start, max(backlog)::BIGINT AS peak
+    FROM (SELECT instant, sum(change) OVER (ORDER BY instant) AS backlog FROM changes) GROUP BY ALL
+)
+SELECT hour_start, count(*) AS records, count(*) FILTER (wait > 5) AS slow,
+       avg(wait) AS mean_wait, max(wait) AS max_wait, max(peak) AS peak_backlog
+FROM waits JOIN peaks USING (hour_start) GROUP BY hour_start
+"""

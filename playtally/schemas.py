@@ -91,4 +91,8 @@ INPUT_TABLES = {
         )
     ),
     "prediction_log": PREDICTION,
+    "scored_feed": StructType(
+        _fields(file_id=LongType(), line_no=IntegerType(), scored_at=TimestampNTZType())
+        + PREDICTION.fields
+    ),
 }

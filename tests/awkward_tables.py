@@ -65,15 +65,16 @@ OFFSETS = [0, 5, 59, 60, 120, 181, 241, 302, 303, 600]
 
 
 def awkward_tables(seed=7, learnable=False):
-    """The rows of all five input tables; if ``learnable``, sales depend on the model's inputs."""
+    """The rows of all six input tables; if ``learnable``, sales depend on the model's inputs."""
     maker = _LearnableMaker(seed) if learnable else _Maker(seed)
-    return {
+    tables = {
         "game_history": [maker.listing(rank) for rank in maker.ranks],
         "history_csv": [{"line_no": 2 * n, "line_text": maker.export_line()} for n in range(600)],
         "sale_feed": maker.feed(),
         "feed_files": maker.files(),
         "prediction_log": maker.predictions(),
     }
+    return {**tables, "scored_feed": maker.traced(tables["prediction_log"], tables["sale_feed"])}
 
 
 class _Maker(random.Random):
@@ -137,6 +138,16 @@ class _Maker(random.Random):
         distinct[0].update(real_sales=0.25, ai_prediction=0.5, transaction_time=str(MOMENTS[0]))
         return [self.pick(distinct) for _ in range(1200)]
 
+    def traced(self, predictions, feed):
+        unknown = {"file_id": 999, "line_no": 2, "arrived_at": MOMENTS[0]}
+        rows = []
+        for prediction in predictions:
+            record = self.pick(feed, [unknown], 0.02)
+            wait = timedelta(seconds=self.choice([-3, 0, 0.5, 5, 5.000001, 120, 180, 3600, 90_000]))
+            origin = {"file_id": record["file_id"], "line_no": record["line_no"]}
+            rows.append({**origin, "scored_at": record["arrived_at"] + wait, **prediction})
+        return rows
+
     def line(self, values):
         cells = ["" if value is None else str(value).replace("\r\n", " ") for value in values]
         for position in (0, 3, 6, 10):

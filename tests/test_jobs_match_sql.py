@@ -50,6 +50,8 @@ SQL_OF_JOB = {
     predictions.predictions_against_baseline: predictions_sql.RMSE_AGAINST_BASELINE,
     predictions.prediction_table_append: predictions_sql.FINITE_PREDICTIONS,
     predictions.prediction_table_repair: predictions_sql.DISTINCT_PREDICTIONS,
+    predictions.prediction_table_audit: predictions_sql.DAILY_LOSSES,
+    predictions.scoring_backlog_by_hour: predictions_sql.HOURLY_BACKLOG,
     feed.feed_file_validation: feed_sql.FILE_FINDINGS,
     feed.feed_arrival_quality: feed_sql.ARRIVAL_QUALITY,
     feed.approx_frequent_publishers: feed_sql.FREQUENT_PUBLISHERS,
