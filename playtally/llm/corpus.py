@@ -12,6 +12,8 @@ from playtally.storage.folders import Location, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # With the space, these are the ASCII white space that separates words.
 _CONTROL_SPACES = "\t\n\x0b\x0c\r"
 
@@ -69,3 +71,9 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send whole documents to Python 8 MB at a time, unless the session has a limit of its own."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")

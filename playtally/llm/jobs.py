@@ -100,12 +100,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
-    model = default_piece_model()
-    return pieces.encode(read_corpus_table(spark, data_dir, "documents"), model).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pieces.encode(docs, default_piece_model(), ["id_bytes", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pieces.id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

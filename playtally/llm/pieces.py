@@ -9,37 +9,45 @@ position. A frequent word thus costs one request for each block, and the text is
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
-from playtally.llm.arrays import in_blocks, pack, ranges, rows_of, runs, starts_of, unpack
-from playtally.llm.corpus import shuffle_partitions, text_or_empty
+from playtally.llm.arrays import (
+    as_strings,
+    end_to_end,
+    in_blocks,
+    marked_runs,
+    pack,
+    ranges,
+    rows_of,
+    runs,
+    starts_of,
+    unpack,
+)
+from playtally.llm.corpus import prefer_small_batches, shuffle_partitions, text_or_empty
 
 _MARKER = "▁"
-
-# A chunk is written without its first space, which the model adds again.
-_CHUNK = re.compile(rb" ( *[^ ]*)")
-
-# This byte occurs in no UTF-8 text.
-_SEPARATOR = b"\xff"
-
 _CHUNKS_AT_ONCE = 20_000
 
+# The forms of a text's ids: their column type, and how they are made from the ids and the model.
+_FORMS = {
+    "ids": ("array<int>", lambda ids, _: ids),
+    "id_bytes": ("binary", lambda ids, _: ids.astype("<u4").tobytes()),
+    "decoded": ("string", lambda ids, model: model.processor.decode(ids.tolist())),
+}
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -64,12 +72,19 @@ class PieceModel:
         return _processor(self.proto)
 
 
-def encode(docs: DataFrame, model: PieceModel, block_words: int = 2_000_000) -> DataFrame:
-    """``doc_id`` and ``ids``, with begin and end ids, exactly as the model encodes each text.
+def encode(
+    docs: DataFrame, model: PieceModel, forms: Sequence[str] = ("ids",), block_bytes: int = 2**23
+) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and some ``forms`` of the ids that the model gives each text.
+
+    The ids include begin and end. ``ids`` is an array, ``id_bytes`` holds them as little-endian
+    unsigned 32-bit integers, and ``decoded`` is the text that they decode to.
 
     Every row is encoded, also with a null or repeated id. A null text is empty. A task holds one
-    block of ``block_words`` words, or the distinct words of one shuffle partition.
+    block of ``block_bytes`` of text, or the distinct words of one shuffle partition.
     """
+    columns = ["doc_id long", "n_tokens long", *(f"{form} {_FORMS[form][0]}" for form in forms)]
+    prefer_small_batches(docs.sparkSession)
     n_buckets = shuffle_partitions(docs)
     # Requests and layouts read the texts apart. Sorting makes both, and any retry, cut like blocks.
     texts = docs.select(
@@ -78,11 +93,11 @@ def encode(docs: DataFrame, model: PieceModel, block_words: int = 2_000_000) ->
 
     def from_each_block(rows_for, schema: str) -> DataFrame:
         return texts.mapInArrow(
-            lambda batches: map(rows_for, _blocks(batches, model, block_words, n_buckets)), schema
+            lambda batches: map(rows_for, _blocks(batches, model, block_bytes, n_buckets)), schema
         )
 
     answers = (
-        from_each_block(_requests, "block string, bucket int, chunks binary")
+        from_each_block(_requests, "block string, bucket int, chunks binary, sizes binary")
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(
             lambda requests: _answer(requests, model),
@@ -95,7 +110,7 @@ def encode(docs: DataFrame, model: PieceModel, block_words: int = 2_000_000) ->
     return (
         layouts.groupBy("block")
         .cogroup(answers.groupBy("asker"))
-        .applyInArrow(lambda left, right: _assemble(left, right, model), "doc_id long, ids array<int>")
+        .applyInArrow(lambda left, right: _assemble(left, right, model, forms), ", ".join(columns))
     )
 
 
@@ -104,31 +119,21 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        decode_ids = model.processor.decode
-        texts = [decode_ids(row.values.to_numpy().tolist()) if row.is_valid else None for row in lists]
+        rows = lists.to_numpy(zero_copy_only=False)
+        texts = [None if row is None else model.processor.decode(row.tolist()) for row in rows]
         return pa.array(texts, pa.string())
 
     return decoded(ids)
 
 
-def id_bytes(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
-
-    @F.arrow_udf("binary")
-    def serialised(lists: pa.Array) -> pa.Array:
-        rows = [r.values.to_numpy().astype("<u4").tobytes() if r.is_valid else None for r in lists]
-        return pa.array(rows, pa.binary())
-
-    return serialised(ids)
-
-
 class _Block(NamedTuple):
-    """Documents as ``slots`` in a list of distinct ``chunks``, each with its bucket."""
+    """Documents of so many ``words``, as ``slots`` among distinct ``chunks`` with their buckets."""
 
     name: str
     doc_ids: tuple[int | None, ...]
-    slots: tuple[np.ndarray, ...]
-    chunks: list[bytes]
+    words: np.ndarray
+    slots: np.ndarray
+    chunks: pa.Array
     buckets: np.ndarray
 
 
@@ -138,65 +143,85 @@ def _processor(proto: bytes) -> SentencePieceProcessor:
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], model: PieceModel, block_words: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], model: PieceModel, block_bytes: int, n_buckets: int
 ) -> Iterator[_Block]:
     normalize, marker = model.processor.normalize, _MARKER.encode()
-    slot_of = defaultdict(count().__next__)
+    texts = (
+        (doc_id, normalize(text).replace(marker, b" ") if text else b"")
+        for doc_id, text in rows_of(batches)
+    )
+    for number, block in enumerate(in_blocks(texts, lambda row: len(row[1]) + 64, block_bytes)):
+        doc_ids, normalized = zip(*block)
+        chunks, words = _split(pa.array(normalized, pa.large_binary()))
+        table = chunks.dictionary_encode()
+        distinct = chain.from_iterable(_lists(table.dictionary))
+        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
+        name = f"{TaskContext.get().partitionId()}-{number}-{xxh3_64_hexdigest(hashes)}"
+        buckets = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
+        yield _Block(name, doc_ids, words, table.indices.to_numpy(), table.dictionary, buckets)
+        pa.default_memory_pool().release_unused()
 
-    def slots(text: bytes) -> np.ndarray:
-        chunks = _CHUNK.findall(normalize(text).replace(marker, b" ")) if text else []
-        return np.fromiter(map(slot_of.__getitem__, chunks), np.int32, len(chunks))
 
-    documents = ((doc_id, slots(text)) for doc_id, text in rows_of(batches))
-    for number, block in enumerate(in_blocks(documents, lambda row: len(row[1]) + 16, block_words)):
-        chunks = list(slot_of)
-        slot_of = defaultdict(count().__next__)
-        hashes = np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks))
-        name = f"{TaskContext.get().partitionId()}-{number}-{xxh3_64_hexdigest(hashes)}"
-        yield _Block(name, *zip(*block), chunks, (hashes % n_buckets).astype(np.int32))
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of normalised texts, which all start with a space, and each text's number."""
+    data, sizes = end_to_end(texts)
+    is_space = data == ord(" ")
+    is_start = is_space & ~np.roll(is_space, 1)
+    is_start[starts_of(sizes)[sizes > 0]] = True
+    starts, lengths = marked_runs(is_start)
+    return as_strings(data, lengths), np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
+
+
+def _lists(chunks: pa.Array) -> Iterator[list[bytes]]:
+    for at in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        yield chunks.slice(at, _CHUNKS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
 
 
 def _requests(block: _Block) -> pa.RecordBatch:
     order = np.argsort(block.buckets, kind="stable")
-    chunks = [block.chunks[slot] for slot in order.tolist()]
-    firsts, sizes = runs(block.buckets[order])
-    asked = [_SEPARATOR.join(chunks[first : first + size]) for first, size in zip(firsts, sizes)]
+    firsts, counts = runs(block.buckets[order])
+    asked = [end_to_end(block.chunks.take(order[at : at + n])) for at, n in zip(firsts, counts)]
     return pa.record_batch(
         {
             "block": pa.array([block.name] * len(asked), pa.string()),
-            "bucket": block.buckets[order[firsts]],
-            "chunks": pa.array([zstandard.compress(text, 1) for text in asked], pa.binary()),
+            "bucket": block.buckets[order[firsts]].astype(np.int32),
+            "chunks": pa.array([pack(data) for data, _ in asked], pa.binary()),
+            "sizes": pa.array([pack(sizes) for _, sizes in asked], pa.binary()),
         }
     )
 
 
 def _layout(block: _Block) -> pa.RecordBatch:
-    """The block's words as small numbers, the most frequent first, and their places in the answers."""
-    slots = np.concatenate(block.slots)
+    """The words as ranks by frequency, which compress well, and their places in the answers."""
     asked = np.argsort(block.buckets, kind="stable")
-    places = np.argsort(-np.bincount(slots)[asked], kind="stable")
+    places = np.argsort(-np.bincount(block.slots)[asked], kind="stable")
     ranks = np.empty(len(asked), np.int32)
     ranks[asked[places]] = np.arange(len(asked))
     return pa.record_batch(
         {
             "block": [block.name],
             "doc_ids": pa.array([block.doc_ids], pa.list_(pa.int64())),
-            "words": [[len(document) for document in block.slots]],
+            "words": [block.words],
             "places": [pack(np.diff(places, prepend=0).astype(np.int32))],
-            "slots": [pack(ranks[slots])],
+            "slots": [pack(ranks[block.slots])],
         }
     )
 
 
 def _answer(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     """Give every request its chunks' ids. A chunk is segmented when it is first asked for."""
-    number_of = defaultdict(count().__next__)
-    lengths = ids = np.empty(0, np.int32)
+    known, lengths, ids = pa.array([], pa.large_binary()), np.empty(0, "i4"), np.empty(0, "i4")
     for batch in requests:
-        texts = (zstandard.decompress(packed.as_py()) for packed in batch["chunks"])
-        asked = [np.fromiter(map(number_of.__getitem__, t.split(_SEPARATOR)), "i4") for t in texts]
-        new = _segment(list(islice(number_of, len(lengths), None)), model.processor)
+        lists = [
+            as_strings(unpack(data, np.uint8), unpack(sizes, np.int64))
+            for _, _, data, sizes in rows_of([batch])
+        ]
+        table = pa.concat_arrays([known, *lists]).dictionary_encode()
+        asked = np.split(table.indices.to_numpy()[len(known) :], np.cumsum([*map(len, lists)])[:-1])
+        new = _segment(table.dictionary[len(known) :], model.processor)
         lengths, ids = (np.concatenate(parts) for parts in zip((lengths, ids), *new))
+        known = table.dictionary
+        pa.default_memory_pool().release_unused()
         starts = starts_of(lengths)
         yield pa.record_batch(
             {
@@ -209,17 +234,20 @@ def _answer(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[p
 
 
 def _segment(
-    chunks: list[bytes], processor: SentencePieceProcessor
+    chunks: pa.Array, processor: SentencePieceProcessor
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For some chunks at a time, the number of ids of each and all their ids in a row."""
     lone_space = [processor.piece_to_id(_MARKER)]
-    for at in range(0, len(chunks), _CHUNKS_AT_ONCE):
-        encoded = processor.encode(chunks[at : at + _CHUNKS_AT_ONCE], num_threads=1)
+    for some in _lists(chunks):
+        # The model puts the first space back.
+        encoded = processor.encode([chunk[1:] for chunk in some], num_threads=1)
         encoded = [pieces or lone_space for pieces in encoded]
         yield np.fromiter(map(len, encoded), "i4"), np.fromiter(chain.from_iterable(encoded), "i4")
 
 
-def _assemble(layouts: pa.Table, answers: pa.Table, model: PieceModel) -> pa.Table:
+def _assemble(
+    layouts: pa.Table, answers: pa.Table, model: PieceModel, forms: Sequence[str]
+) -> pa.Table:
     """Put the ids of a block's chunks at the positions of its words."""
     if len(layouts) != 1:
         raise RuntimeError("The texts differed between two reads. Store them in a table first.")
@@ -236,4 +264,8 @@ def _assemble(layouts: pa.Table, answers: pa.Table, model: PieceModel) -> pa.Tab
         np.concatenate((ends[0], ids[ranges(starts[slots], lengths[slots])], ends[1]), dtype="i4")
         for slots in np.split(unpack(layout["slots"], np.int32), np.cumsum(layout["words"])[:-1])
     ]
-    return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": documents})
+    doc_ids = pa.array(layout["doc_ids"], pa.int64())
+    columns = {"doc_id": doc_ids, "n_tokens": [len(document) for document in documents]}
+    for form in forms:
+        columns[form] = [_FORMS[form][1](document, model) for document in documents]
+    return pa.table(columns)

@@ -23,10 +23,11 @@ def test_ids_and_decoded_texts_equal_the_library(spark, piece_model):
     draw, texts = random.Random(11), mixed_texts()
     parts = [" ", " ", " " * 7, "▁", "\n", "\r", "\t", "the", "a", "});", "é", "語", "🦉", "12"]
     texts |= {10_000 + n: "".join(draw.choices(parts, k=n % 40)) for n in range(500)}
-    encoded = pieces.encode(documents(spark, texts), piece_model, block_words=3000)
+    encoded = pieces.encode(documents(spark, texts), piece_model, block_bytes=20_000)
     found = by_id(encoded.withColumn("decoded", pieces.decode("ids", piece_model)))
     expected = {n: library_ids(piece_model, text) for n, text in texts.items()}
-    assert found == {n: (n, ids, piece_model.processor.decode(ids)) for n, ids in expected.items()}
+    decode = piece_model.processor.decode
+    assert found == {n: (n, len(ids), ids, decode(ids)) for n, ids in expected.items()}
 
 
 def test_repeated_rows_and_blocks_without_words_are_all_encoded(spark, piece_model):
@@ -34,7 +35,7 @@ def test_repeated_rows_and_blocks_without_words_are_all_encoded(spark, piece_mod
     blank = documents(spark, {2: None, 3: ""}, partitions=1)
     docs = part.union(part).union(blank)
     expected = [(row.doc_id, library_ids(piece_model, row.text)) for row in docs.collect()]
-    found = map(tuple, pieces.encode(docs, piece_model, block_words=1).collect())
+    found = map(tuple, pieces.encode(docs, piece_model, block_bytes=1).collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
