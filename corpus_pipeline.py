@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, its SentencePiece ``ids`` and their number, ``n_tokens``."""
-    encoded = pieces.encode(docs, default_piece_model())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return pieces.encode(docs, default_piece_model())
 
 
 STAGES = [
