@@ -27,6 +27,9 @@ ROOT, SHELF, FILE, LARGE_RANGE, SMALL_RANGE, RECORD = LEVELS = range(6)
 _OFFSET_BITS = {RECORD: 0, SMALL_RANGE: 16, LARGE_RANGE: 24, FILE: 63}
 _SHELF_DIGITS = 3
 
+# A node has at most a few thousand children, so one task compares those of this many nodes.
+_NODES_PER_TASK = 64
+
 _NODES = pa.schema(
     {
         "level": pa.int32(),
@@ -57,8 +60,10 @@ def merkle_tree(files: DataFrame) -> DataFrame:
     )
     below = _one_version_per_file(versions)
     shelves = _parents(below.where(F.col("level") == FILE), SHELF, F.lit(""))
-    tops = materialize(shelves.union(_parents(shelves, ROOT, F.lit(None).cast("string"))))
-    return below.unionByName(tops, allowMissingColumns=True)
+    # There are at most 4,096 shelves.
+    shelves = materialize(shelves.repartition(1))
+    root = _parents(shelves, ROOT, F.lit(None).cast("string"))
+    return below.unionByName(shelves.union(root), allowMissingColumns=True)
 
 
 def root_digest(tree: DataFrame) -> str | None:
@@ -71,27 +76,31 @@ def mismatches(primary: DataFrame, replica: DataFrame) -> Iterator[DataFrame]:
 
     Only children of differing nodes are compared, so equal roots end the work at once.
     """
-    opened = None
+    details = F.struct(*_NODES.names[3:])
+    nodes = primary.withColumn("primary", details).unionByName(
+        replica.withColumn("replica", details), allowMissingColumns=True
+    )
+    children, n_opened = nodes, 1
     for level in LEVELS:
-        sides = []
-        for name, tree in {"primary": primary, "replica": replica}.items():
-            nodes = tree.where(F.col("level") == level)
-            if opened is not None:
-                nodes = nodes.join(opened, "parent", "left_semi")
-            sides.append(nodes.select("node", F.struct(*_NODES.names[3:]).alias(name)))
-        same = F.col("primary.digest").eqNullSafe(F.col("replica.digest"))
-        differing = materialize(sides[0].join(sides[1], "node", "full").where(~same))
+        differing = materialize(
+            children.where(F.col("level") == level)
+            .groupBy("node")
+            .agg(*(F.max(side).alias(side) for side in ("primary", "replica")))
+            .where(~F.col("primary.digest").eqNullSafe(F.col("replica.digest")))
+            .coalesce(1 + n_opened // _NODES_PER_TASK)
+        )
         yield differing
-        n_differing, opened = differing.count(), differing.select(F.col("node").alias("parent"))
-        opened = broadcast_if_few(opened, n_differing) if n_differing else opened.limit(0)
+        n_opened = differing.count()
+        opened = broadcast_if_few(differing.select(F.col("node").alias("parent")), n_opened)
+        children = nodes.join(opened, "parent", "left_semi") if n_opened else nodes.limit(0)
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """One row for each place where a replica's tree departs from the primary's.
 
-    ``finding`` is ``changed`` if other bytes start at the ``offset`` of the ``file``, ``missing`` if
-    nothing does, and ``extra`` for what only the replica has. A record that is intact but lies at
-    another offset of its file, as after lost or inserted bytes, has ``moved``. The other columns
+    ``finding`` is ``changed`` if other bytes start at the ``offset`` of the ``file``, ``missing``
+    if nothing does, and ``extra`` for what only the replica has. A record that is intact but lies
+    at another offset of its file, as after lost or inserted bytes, has ``moved``. The other columns
     give the ``uri`` and each side's length, digest and readability.
     """
     *_, leaves = mismatches(primary, replica)
@@ -153,14 +162,15 @@ def _file_tree(file: str, content: bytes) -> list[dict]:
     ]
     for level in (SMALL_RANGE, LARGE_RANGE, FILE):
         families = [list(family) for _, family in groupby(children, lambda child: child["parent"])]
-        children = [
-            node(level, family[0]["offset"], ",".join(c["node"] + c["digest"] for c in family).encode())
-            for family in families
-        ]
+        children = [node(level, family[0]["offset"], _listing(family)) for family in families]
         nodes = nodes + children
     return nodes
 
 
+def _listing(children: list[dict]) -> bytes:
+    return ",".join(child["node"] + child["digest"] for child in children).encode()
+
+
 def _one_version_per_file(versions: DataFrame) -> DataFrame:
     files = versions.where(F.col("level") == FILE).groupBy("file")
     if files.count().where(F.col("count") > 1).count():
