@@ -13,20 +13,18 @@ from playtally.storage.folders import Location
 
 
 def as_pipeline(model: SalesModel) -> PipelineModel:
-    """Indexer, assembler and forest, which turn the four raw inputs into ``prediction``.
+    """Indexers, assembler and forest, which turn the four raw inputs into ``prediction``.
 
     MLlib's indexer holds the model's labels in memory, so an export has to fetch them.
     """
-    in_order = model.index.labels.orderBy("idx")
-    labels = [
-        [row.label for row in in_order.where(F.col("feature") == category).collect()]
-        for category in CATEGORIES
-    ]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        labels, list(CATEGORIES), list(INDEX_COLUMNS), handleInvalid="keep"
-    )
+
+    def indexer(category: str, index_column: str) -> StringIndexerModel:
+        in_order = model.index.labels.where(F.col("feature") == category).orderBy("idx")
+        labels = [row.label for row in in_order.collect()]
+        return StringIndexerModel.from_labels(labels, category, index_column, handleInvalid="keep")
+
     assembler = VectorAssembler(inputCols=[*INDEX_COLUMNS, "release_year"], outputCol="features")
-    return PipelineModel([indexer, assembler, model.forest])
+    return PipelineModel([*map(indexer, CATEGORIES, INDEX_COLUMNS), assembler, model.forest])
 
 
 def export_model(model: SalesModel, root: Location) -> str:

@@ -100,7 +100,8 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
     hours = _rolled_up(_rolled_up(instants, seconds=1), seconds=3600)
     # This window has one row for each hour in which anything happened.
-    hours = hours.withColumn("peak_backlog", _backlog_before(Window.orderBy("time")) + F.col("peak"))
+    carried_over = _backlog_before(Window.orderBy("time"))
+    hours = hours.withColumn("peak_backlog", carried_over + F.col("peak"))
     return hours.where(F.col("records") > 0).select(
         F.col("time").alias("hour_start"),
         "records",

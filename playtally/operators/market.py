@@ -241,8 +241,8 @@ def summary_cube(listings: DataFrame) -> DataFrame:
 def with_model_errors(cards: DataFrame, estimated: DataFrame) -> DataFrame:
     """Add each choice's number of ``training_rows`` and the ``rmse`` of their ``prediction``."""
     squared_error = (F.col("prediction") - F.col("global_sales")) ** 2
-    errors = _by_choice(estimated).groupBy(*CHOICE)
-    errors = errors.agg(F.count("*").alias("training_rows"), F.sqrt(F.avg(squared_error)).alias("rmse"))
+    measures = [F.count("*").alias("training_rows"), F.sqrt(F.avg(squared_error)).alias("rmse")]
+    errors = _by_choice(estimated).groupBy(*CHOICE).agg(*measures)
     return cards.join(errors, list(CHOICE), "left").fillna({"training_rows": 0})
 
 
