@@ -3,19 +3,21 @@
 A line is the set of its words, and two lines match if their Jaccard similarity reaches a threshold.
 With words ordered by rarity, matching lines must share one of their first few (Xiao, Wang, Lin and
 Yu, 2008). Pairs that do are thinned by their sizes, by the shared word's positions and by bitmaps
-(Sandes, Teodoro and Melo, 2020), and the rest are verified on the words themselves. Hash
-collisions can add candidates but never lose or invent a match. Only built-in functions are used.
+(Sandes, Teodoro and Melo, 2020). What passes is verified on the words themselves; hash collisions
+can add candidates but never lose one. Only built-in functions are used.
 
 A line needs just one earlier match, so groups of copies are never expanded into pairs:
 
-1. Equal lines are merged by an aggregation.
+1. Equal lines are found by an aggregation.
 2. Semi-joins, which stop at the first hit, find the postings that have any candidate at all.
-3. Each of those lines is verified against its closest predecessor in the posting lists.
+3. Each of those lines is verified against the one earlier line that looks most like it.
 4. Only the lines that are still unmatched are verified against all their earlier candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -23,21 +25,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.once import computed_once
-from playtally.llm.corpus import broadcast_if_few, has_word, one_row_per_id, words
+from playtally.llm.corpus import (
+    broadcast_if_few,
+    has_word,
+    one_row_per_id,
+    shuffle_partitions,
+    words,
+)
 from playtally.llm.scratch import scratch_tables
 from playtally.storage.folders import materialize
 
 _LINE = ["doc_id", "line_no"]
+_DIGEST = ["digest_high", "digest_low"]
 
-# Words are counted in a hash table of this fixed size, one byte a slot, which every task gets.
-_PAGES, _PAGE_SLOTS = 2048, 2048
+# Words are counted in a hash table that every task gets: a page for so many lines, 64 MB at most.
+_PAGE_SLOTS, _LINES_PER_PAGE, _MAX_PAGES = 1024, 16_384, 8192
 
-# A word's level is twice the binary logarithm of its count. Up to this level, about 260,000
-# occurrences, one task may hold all of its postings.
-_MAX_UNSPLIT_LEVEL = 36
+# A word's level is twice the binary logarithm of the number of lines that hold it. Up to the first
+# level, 16,384 lines, one task may join all its postings. The second level is that of 64 lines.
+_MAX_UNSPLIT_LEVEL, _NEIGHBOURHOOD_LEVEL = 28, 12
 
-# From this many words on, a line also gets a bitmap of four times 64 bits.
-_WIDE_BITMAP_WORDS = 96
+# A task joins by hashing, which cannot spill, only up to this many indexed postings.
+_MAX_HASHED_POSTINGS = 1_000_000
+
+# From this many words on, a line's bitmap has 128 bits rather than 64.
+_LONG_LINE_WORDS = 80
 
 
 def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -52,15 +64,19 @@ def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     duplicates = duplicate_lines(distinct.select("doc_id", "text"), threshold)
     removed = duplicates.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("nos"))
     removed_lines = F.coalesce("nos", F.array().cast("array<int>"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed_lines)
-    clean_text = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
+
+    def staying(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "nos")
+        return F.concat_ws("\n", F.transform(numbers, lambda line_no: lines[line_no]))
+
+    text = F.col("document.text")
+    shortened = F.transform(F.array(F.split(text, "\n")), staying)[0]
     return (
         distinct.select("doc_id", F.struct("*").alias("document"))
         .join(broadcast_if_few(removed, duplicates.count()), "doc_id", "left")
-        .withColumn("lines", computed_once(F.split("document.text", "\n")))
         .select(
             "doc_id",
-            F.when(F.col("lines").isNotNull(), clean_text).alias("clean_text"),
+            F.when(F.col("nos").isNull(), text).otherwise(shortened).alias("clean_text"),
             removed_lines.alias("removed_lines"),
             "document",
         )
@@ -73,19 +89,22 @@ def duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("The threshold must be above 0 and at most 1.")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(has_word(F.col("line"))).withColumn("digest", F.unhex(F.md5("line")))
 
     with scratch_tables(docs.sparkSession) as stored:
-        firsts = stored(_distinct_profiles(lines, _frequency_levels(docs), jaccard))
-        live = stored(_live_postings(firsts, jaccard))
-        suspects = materialize(live.select(_LINE).distinct())
-        wanted = broadcast_if_few(suspects, suspects.count())
-        texts = stored(lines.join(wanted, _LINE, "left_semi").drop("digest"))
-
-        matched = stored(_verified(_closest_predecessors(live, jaccard), texts, jaccard))
-        unmatched = live.join(matched, _LINE, "left_anti")
+        with _cached(_hashed_lines(lines)) as hashed:
+            counted = _with_copies(hashed)
+            copies = stored(counted.where("NOT is_first").select(_LINE))
+            n_pages = min(2 ** (hashed.count() // _LINES_PER_PAGE).bit_length(), _MAX_PAGES)
+            firsts = counted.where("is_first").withColumn("levels", _levels(hashed, n_pages))
+            with _cached(_profiles(firsts, n_pages, jaccard)) as profiles:
+                live = _live_postings(profiles, jaccard, stored)
+        suspects = stored(live.select(_LINE).distinct())
+        texts = stored(lines.join(broadcast_if_few(suspects, suspects.count()), _LINE, "left_semi"))
+
+        matched = stored(_verified(_best_guesses(live, jaccard), texts, jaccard))
+        unmatched = live.join(broadcast_if_few(matched, matched.count()), _LINE, "left_anti")
         others = _verified(_earlier_candidates(unmatched, live, jaccard), texts, jaccard)
-        return materialize(_later_copies(lines, firsts).union(matched).union(others))
+        return materialize(copies.union(matched).union(others))
 
 
 @dataclass(frozen=True)
@@ -115,159 +134,192 @@ class _Jaccard:
     def may_match(self) -> Column:
         """The filters on two postings of one word, named ``a`` and ``b``."""
         size_sum = F.col("a.size") + F.col("b.size")
-
-        def survives(differing_bits: Column) -> Column:
-            return self.allows(F.shiftright(size_sum - differing_bits, 1), size_sum)
-
-        wide_difference = sum(F.expr(f"bit_count(a.wide[{n}] ^ b.wide[{n}])") for n in range(4))
+        differing = F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap"))
+        in_half = F.coalesce(F.col("a.half").bitwiseXOR(F.col("b.half")), F.lit(0))
+        unshared = F.bit_count(in_half) + F.bit_count(differing.bitwiseXOR(in_half))
+        by_bitmap = self.allows(F.shiftright(size_sum - unshared, 1), size_sum)
         by_length = self.allows(F.least("a.size", "b.size"), size_sum)
         by_position = self.allows(F.expr("least(a.size - a.pos, b.size - b.pos)"), size_sum)
-        by_bitmap = survives(F.expr("bit_count(a.bitmap ^ b.bitmap)"))
-        return by_bitmap & by_length & by_position & survives(F.coalesce(wide_difference, F.lit(0)))
+        return by_bitmap & by_length & by_position
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _hashed_lines(lines: DataFrame) -> DataFrame:
+    """Each non-blank line's distinct word ``hashes`` and a 128-bit digest of its text."""
+    line = F.col("line")
+    digest = [F.xxhash64(F.lit(half), line).alias(half) for half in _DIGEST]
+    hashes = F.transform(F.array_distinct(words(line, is_line=True)), lambda word: F.hash(word))
+    return lines.where(has_word(line)).select(*_LINE, *digest, hashes.alias("hashes"))
+
+
+def _with_copies(hashed: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` of each line's text and whether it ``is_first`` among them."""
+    line = F.struct(*_LINE)
+    counts = materialize(hashed.groupBy(_DIGEST).count().where(F.col("count") > 1))
+    n_repeated = counts.count()
+    repeated = materialize(
+        hashed.join(broadcast_if_few(counts, n_repeated), _DIGEST, "left_semi")
+        .groupBy(_DIGEST)
+        .agg(F.min(line).alias("first"), F.count("*").alias("copies"))
+    )
+    return hashed.join(broadcast_if_few(repeated, n_repeated), _DIGEST, "left").withColumns(
+        {"is_first": F.coalesce("first", line) == line, "copies": F.coalesce("copies", F.lit(1))}
+    )
 
 
-def _frequency_levels(docs: DataFrame) -> Column:
-    """A subquery for the array of every slot's level, counted over all words of all documents."""
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word"))
-    counts = counts.groupBy(_slot(F.hash("word")).alias("slot")).count()
-    entry = F.struct(
-        (F.col("slot") % _PAGE_SLOTS).alias("at"), F.ceil(2 * F.log2("count")).alias("level")
-    )
+def _levels(hashed: DataFrame, n_pages: int) -> Column:
+    """A subquery for the array of every slot's level over all lines, in a token's high half."""
+    spark = hashed.sparkSession
+    # A task fills the same small table however much it reads, so fewer tasks shuffle less.
+    all_words = hashed.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("hashes"))
+    counts = all_words.groupBy(_slot(F.col("col"), n_pages).alias("slot")).count()
+    level = F.shiftleft(F.ceil(2 * F.log2("count")), 32) + 2**31
+    entry = F.struct((F.col("slot") % _PAGE_SLOTS).alias("at"), level.alias("level"))
     entries = F.col("entries")
 
     def with_gap_before(this: Column, number: Column) -> Column:
         gap = this["at"] - F.coalesce(F.get(entries, number - 1)["at"], F.lit(-1))
-        return F.array_repeat(this["level"].cast("tinyint"), gap)
+        return F.array_repeat(this["level"], gap)
 
-    levels = F.flatten(F.transform(entries, with_gap_before))
+    blank = F.array_repeat(F.lit(0).cast("long"), _PAGE_SLOTS)
+    filled = F.concat(F.flatten(F.transform(entries, with_gap_before)), blank)
+    levels = F.coalesce(F.slice(filled, 1, _PAGE_SLOTS), blank)
     pages = (
         counts.groupBy(F.floor(F.col("slot") / _PAGE_SLOTS).alias("id"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .join(docs.sparkSession.range(_PAGES), "id", "right")
-        .select("id", levels.alias("levels"))
+        .join(spark.range(n_pages), "id", "right")
+        .select(F.struct("id", levels.alias("levels")).alias("page"))
     )
-    return pages.agg(F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]).scalar()
+    return pages.agg(F.flatten(F.sort_array(F.collect_list("page"))["levels"])).scalar()
 
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_PAGES * _PAGE_SLOTS - 1)
+def _slot(word_hash: Column, n_pages: int) -> Column:
+    return word_hash.bitwiseAND(n_pages * _PAGE_SLOTS - 1)
 
 
-def _distinct_profiles(lines: DataFrame, levels: Column, jaccard: _Jaccard) -> DataFrame:
-    """The first line with each ``digest``, its ``copies``, ``size``, bitmaps and ``prefix``."""
+def _level() -> Column:
+    return F.shiftright("token", 32)
+
+
+def _profiles(lines: DataFrame, n_pages: int, jaccard: _Jaccard) -> DataFrame:
+    """Each line's ``size``, ``prefix`` of tokens, ``bitmap`` and the bitmap of ``half`` its words.
+
+    A token is a word's level and then its hash, so tokens sort by rarity.
+    """
     hashes, size = F.col("hashes"), F.size("hashes")
 
     def token(word_hash: Column) -> Column:
-        page = F.shiftright(_slot(word_hash), _PAGE_SLOTS.bit_length() - 1)
-        level = F.col("levels")[page][word_hash.bitwiseAND(_PAGE_SLOTS - 1)]
-        return F.shiftleft(level.cast("long"), 32) + word_hash
+        # Spark sorts several times faster when it knows that no element is null.
+        return F.coalesce(F.col("levels")[_slot(word_hash, n_pages)], F.lit(0)) + word_hash
 
-    def bitmap(some_hashes: Column) -> Column:
+    def bitmap(bit: Callable[[Column], Column]) -> Column:
         def toggle(bits: Column, word_hash: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word_hash))
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit(word_hash), word_hash))
 
-        return F.aggregate(some_hashes, F.lit(0).cast("long"), toggle)
+        return F.aggregate(hashes, F.lit(0).cast("long"), toggle)
 
-    def quarter(number: int) -> Column:
-        return bitmap(F.filter(hashes, lambda h: F.shiftrightunsigned(h, 30) == number))
-
-    profile = F.struct(
+    half = bitmap(lambda word_hash: F.shiftrightunsigned(word_hash, 31).cast("long"))
+    by_rarity = F.sort_array(F.transform(hashes, token))
+    return lines.select(
         *_LINE,
+        "copies",
         size.alias("size"),
-        bitmap(hashes).alias("bitmap"),
-        F.when(size >= _WIDE_BITMAP_WORDS, F.array(*map(quarter, range(4)))).alias("wide"),
-        F.slice(F.sort_array(F.transform(hashes, token)), 1, jaccard.probing_prefix(size)).alias(
-            "prefix"
-        ),
+        bitmap(lambda _: F.lit(1).cast("long")).alias("bitmap"),
+        F.when(size >= _LONG_LINE_WORDS, half).alias("half"),
+        F.slice(by_rarity, 1, jaccard.probing_prefix(size)).alias("prefix"),
     )
-    word_hashes = F.transform(_word_set("line"), lambda word: F.hash(word))
-    return (
-        lines.select(*_LINE, "digest", computed_once(word_hashes).alias("hashes"))
-        .withColumn("levels", levels)
-        .select("digest", profile.alias("profile"))
-        .groupBy("digest")
-        .agg(F.min("profile").alias("profile"), F.count("*").alias("copies"))
-        .select("digest", "copies", "profile.*")
-    )
-
 
-def _word_set(line: str) -> Column:
-    return F.array_distinct(words(F.col(line)))
 
-
-def _level() -> Column:
-    return F.shiftright(F.col("token") + 2**31, 32)
-
-
-def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    repeated = firsts.where(F.col("copies") > 1).select("digest", F.struct(*_LINE).alias("first"))
-    copies = lines.drop("line").join(broadcast_if_few(repeated, repeated.count()), "digest")
-    return copies.where(F.struct(*_LINE) != F.col("first")).select(_LINE)
-
-
-def _live_postings(firsts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _live_postings(
+    profiles: DataFrame, jaccard: _Jaccard, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The postings that pass the filters with some other line, and all those of hot words."""
-
-    def postings(prefix: Column) -> DataFrame:
-        tokens = F.posexplode(prefix).alias("pos", "token")
-        return firsts.select(*_LINE, "size", "bitmap", "wide", tokens)
-
-    probes = postings(F.col("prefix"))
-    index = postings(F.slice("prefix", 1, jaccard.indexing_prefix(F.col("size"))))
+    tokens = F.posexplode("prefix").alias("pos", "token")
+    postings = profiles.select(*_LINE, "copies", "size", "bitmap", "half", tokens)
     is_hot = _level() > _MAX_UNSPLIT_LEVEL
-    index = index.where(~is_hot).alias("b")
+    probes = postings.where(~is_hot)
+    index = probes.where(F.col("pos") < jaccard.indexing_prefix(F.col("size")))
     meets_smaller = (
         (F.col("a.token") == F.col("b.token"))
         & jaccard.may_match()
         & F.expr("(b.size, b.doc_id, b.line_no) < (a.size, a.doc_id, a.line_no)")
     )
-    larger = probes.where(~is_hot).alias("a").join(index, meets_smaller, "left_semi")
-    larger = materialize(larger)
-    wanted = broadcast_if_few(larger, 2 * larger.count()).alias("a")
-    smaller = index.join(wanted, meets_smaller, "left_semi")
-    return larger.union(smaller).distinct().union(probes.where(is_hot))
+    n_postings = profiles.agg(F.sum(jaccard.indexing_prefix(F.col("size")))).first()[0] or 0
+    fits_in_memory = n_postings <= _MAX_HASHED_POSTINGS * shuffle_partitions(profiles)
+    hinted = index.hint("shuffle_hash" if fits_in_memory else "merge")
+    larger = stored(probes.alias("a").join(hinted.alias("b"), meets_smaller, "left_semi"))
+    wanted = broadcast_if_few(larger, larger.count())
+    smaller = index.alias("b").join(wanted.alias("a"), meets_smaller, "left_semi")
+    return stored(larger.unionByName(smaller).distinct().union(postings.where(is_hot)))
 
 
 def _pair() -> list[Column]:
     return [F.struct(f"{side}.doc_id", f"{side}.line_no").alias(side) for side in "ab"]
 
 
-def _closest_predecessors(live: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """For each line ``a``, the most similar-looking line ``b`` that precedes it in a posting list."""
-    n_parts = F.ceil(F.pow(2, (_level() - _MAX_UNSPLIT_LEVEL) / 2))
-    part = F.pmod(F.xxhash64(*_LINE), n_parts)
-    in_order = Window.partitionBy("token", part).orderBy(*_LINE)
+def _is_earlier_candidate(jaccard: _Jaccard) -> Column:
+    return jaccard.may_match() & F.expr("(b.doc_id, b.line_no) < (a.doc_id, a.line_no)")
+
+
+def _best_guesses(live: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """For each line ``a``, the earlier line ``b`` that looks most like it among a few.
+
+    Each posting list offers its most copied and its shortest line, which are usually the original
+    of a group or the core that it shares, and the predecessor in a small random part of the list.
+    """
+    postings = live.select("token", F.struct("*").alias("a"))
+    n_parts = F.ceil(F.pow(2, (_level() - _NEIGHBOURHOOD_LEVEL) / 2))
+    part = Window.partitionBy("token", F.pmod(F.xxhash64("a"), n_parts))
+    predecessors = postings.withColumn("b", F.lag("a").over(part.orderBy("a.doc_id", "a.line_no")))
+    favourites = [
+        F.min(F.struct(rank, "a"))["a"] for rank in (-F.col("a.copies"), F.col("a.size"))
+    ]
+    originals = (
+        postings.where(_level() > _NEIGHBOURHOOD_LEVEL)
+        .groupBy("token")
+        .agg(F.explode(F.array(*favourites)).alias("b"))
+    )
     difference = F.expr("bit_count(a.bitmap ^ b.bitmap) + abs(a.size - b.size)")
     return (
-        live.withColumn("a", F.struct("*"))
-        .withColumn("b", F.lag("a").over(in_order))
-        .where(jaccard.may_match())
-        .select(*_pair(), difference.alias("difference"))
+        predecessors.union(postings.join(originals, "token"))
+        .where(_is_earlier_candidate(jaccard))
+        .select(*_pair(), F.struct(difference, -F.col("b.copies")).alias("doubt"))
         .groupBy("a")
-        .agg(F.min(F.struct("difference", "b"))["b"].alias("b"))
+        .agg(F.min(F.struct("doubt", "b"))["b"].alias("b"))
     )
 
 
 def _earlier_candidates(probes: DataFrame, live: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Every line ``b`` before a probing line ``a`` that the filters do not rule out."""
-    is_candidate = (
-        (F.col("a.token") == F.col("b.token"))
-        & jaccard.may_match()
-        & F.expr("(b.doc_id, b.line_no) < (a.doc_id, a.line_no)")
-    )
-    return probes.alias("a").join(live.alias("b"), is_candidate).select(*_pair()).distinct()
+    """Every line ``b`` before a probing line ``a`` that the filters do not rule out.
+
+    At least one of two postings must lie in its line's indexing prefix, so the others never meet.
+    """
+    is_indexed = F.col("pos") < jaccard.indexing_prefix(F.col("size"))
+    kinds_met = F.explode(F.when(is_indexed, F.lit([True, False])).otherwise(F.lit([True])))
+    a, b = probes.withColumn("kind", is_indexed), live.withColumn("kind", kinds_met)
+    meet = F.expr("a.token = b.token AND a.kind = b.kind") & _is_earlier_candidate(jaccard)
+    return a.alias("a").join(b.alias("b"), meet).select(*_pair()).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines ``a`` of the pairs whose words really match."""
-    for side in "ab":
+    for side in "ba":
         side_texts = texts.select(F.struct(*_LINE).alias(side), F.col("line").alias(f"{side}_line"))
         pairs = pairs.join(side_texts, side)
-    sets = F.struct(_word_set("a_line").alias("a"), _word_set("b_line").alias("b"))
-    overlap = F.size(F.array_intersect("sets.a", "sets.b"))
+    both = F.struct(*(words(F.col(f"{side}_line"), is_line=True).alias(side) for side in "ab"))
+    shared = F.size(F.array_intersect("words.a", "words.b")).cast("long")
+    either = F.size(F.array_union("words.a", "words.b")).cast("long")
     return (
-        pairs.select("a", computed_once(sets).alias("sets"))
-        .where(jaccard.allows(overlap, F.size("sets.a") + F.size("sets.b")))
-        .select("a.*")
+        pairs.select("a", computed_once(both).alias("words"))
+        .where(shared * jaccard.denominator >= either * jaccard.numerator)
+        .select("a")
         .distinct()
+        .select("a.*")
     )
