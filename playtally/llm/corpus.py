@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,8 @@ from playtally.storage.folders import Location, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-# With the space, these are the ASCII white space that separates words.
-_CONTROL_SPACES = "\t\n\x0b\x0c\r"
+# With the space and the line feed, these are the ASCII white space that separates words.
+_RARE_SPACES = "\t\x0b\x0c\r"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,12 +29,13 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def words(text: Column) -> Column:
-    """The runs of characters other than ASCII white space, in order."""
-    # Replacing and splitting at one fixed character runs no regular expression.
-    for character in _CONTROL_SPACES:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+def words(text: Column, *, is_line: bool = False) -> Column:
+    """The runs of characters other than ASCII white space, in order. A line has no line feed."""
+    # Searching and splitting at one fixed character runs no regular expression.
+    has_rare_spaces = reduce(operator.or_, map(text.contains, _RARE_SPACES))
+    spaced = text if is_line else F.replace(text, F.lit("\n"), F.lit(" "))
+    parts = F.when(has_rare_spaces, F.split(text, r"\s")).otherwise(F.split(spaced, " "))
+    return F.array_remove(parts, "")
 
 
 def has_word(text: Column) -> Column:
@@ -71,9 +72,3 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Send whole documents to Python 8 MB at a time, unless the session has a limit of its own."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")

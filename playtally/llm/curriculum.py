@@ -86,11 +86,12 @@ def plan_curriculum(
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row for each use, range-sorted by ``position``; ``document`` holds the input's columns."""
+    """One row for each use, range-sorted by ``position``; ``document`` holds its columns."""
     distinct = one_row_per_id(docs, prefer=("text", "source"))
+    uses = materialize(plan.select("doc_id", F.explode("positions").alias("position")))
     return (
         distinct.select("doc_id", F.struct("*").alias("document"))
-        .join(materialize(plan.select("doc_id", F.explode("positions").alias("position"))), "doc_id")
+        .join(uses, "doc_id")
         .orderBy("position", "doc_id")
         .select("position", "document")
     )
@@ -128,7 +129,8 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     while True:
         is_capped = words_per_weight * weight >= cap
         spare = budget_share * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))
-        raised = sources.agg(F.try_divide(spare, _stable_sum(F.when(~is_capped, weight)))).first()[0]
+        open_weight = _stable_sum(F.when(~is_capped, weight))
+        raised = sources.agg(F.try_divide(spare, open_weight)).first()[0]
         if raised is None or raised <= words_per_weight:
             break
         words_per_weight = raised

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtally.llm.corpus import broadcast_if_few
 from playtally.llm.warc import extents
+from playtally.llm.workers import prepare_workers
 from playtally.storage.folders import materialize
 
 ROOT, SHELF, FILE, LARGE_RANGE, SMALL_RANGE, RECORD = LEVELS = range(6)
@@ -53,6 +54,7 @@ def merkle_tree(files: DataFrame) -> DataFrame:
     content is an empty file, and a row without a ``file`` is skipped. Of several rows for one file,
     the one with the greatest digest counts. An archive without files has no nodes.
     """
+    prepare_workers(files.sparkSession)
     versions = materialize(
         files.where(F.col("file").isNotNull())
         .select("file", "content")

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.corpus import one_row_per_id
+from playtally.llm.workers import prepare_workers
 from playtally.operators.ordering import top_per_group
 
-# Below this squared length, every inner product and every partial sum of one fits in 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+_MAX_SCORE = 2**63 - 1
+_MAX_TASKS = 100_000
 
 # The best postings of this many strong terms are scored first, to start with a high threshold.
 _SEED_TERMS = 16
@@ -29,18 +30,13 @@ _SEED_TERMS = 16
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and integer ``weights``: each component of ``embedding``, scaled and floored.
 
-    A vector takes no part if it is null, has a null or non-finite component, or is so long that
-    its scores could overflow. Each id counts once.
+    A vector takes no part if it is null or has a null or non-finite component. Each id counts once.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
+    weights = F.transform("embedding", lambda component: F.floor(component.cast("double") * scale))
     return (
         one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", ["embedding"])
-        .where(squared_length < _MAX_SQUARED_LENGTH)
-        .select(
-            F.col("vec_id").cast("long"),
-            F.transform(scaled, lambda value: F.floor(value)).alias("weights"),
-        )
+        .where(F.forall("embedding", lambda component: F.abs(component) < math.inf))
+        .select(F.col("vec_id").cast("long"), weights.alias("weights"))
     )
 
 
@@ -55,8 +51,10 @@ def top_matches(
 
     Both inputs come from ``quantize``. A query never matches the vector with its own id. Ties go
     to the smaller ``vec_id``. Components that a shorter vector lacks are zero, and scores of zero
-    or less count like any other. With fewer than ``k`` candidates, all are returned.
+    or less count like any other. With fewer than ``k`` candidates, all are returned. Weights and
+    scores beyond 64 bits stop at that limit.
     """
+    prepare_workers(vectors.sparkSession)
     parts = {
         "shard": max(1, math.ceil(vectors.count() / shard_vectors)),
         "block": max(1, math.ceil(queries.count() / block_queries)),
@@ -68,7 +66,7 @@ def top_matches(
             rows.selectExpr("vec_id AS id", "weights AS vector")
             .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts[own])).cast("int"))
             .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(parts[every] - 1))))
-            .repartition(min(parts["shard"] * parts["block"], 100_000), "shard", "block")
+            .repartition(min(parts["shard"] * parts["block"], _MAX_TASKS), "shard", "block")
             .groupBy("shard", "block")
         )
 
@@ -107,6 +105,7 @@ class ShardIndex:
     def search(self, query: np.ndarray, k: int, skip_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best vectors other than ``skip_id``, best first."""
         rows, scores = self.competitive(query, k, self.ids != skip_id)
+        scores = scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
@@ -116,6 +115,9 @@ class ShardIndex:
         """The ``allowed`` rows that no bound rules out of the best ``k``, with their scores."""
         n_terms = len(self.by_term)
         query = np.pad(query[:n_terms], (0, max(0, n_terms - len(query))))
+        extremes = self.highest.astype(float) - self.lowest
+        if np.abs(query.astype(float)) @ extremes > _MAX_SCORE / 2:
+            query = query.astype(object)
         bounds = np.maximum(query * self.highest, query * self.lowest)
         terms = [term for term in np.argsort(bounds) if query[term]]
         reach = list(accumulate(int(bounds[term]) for term in terms))
@@ -123,27 +125,28 @@ class ShardIndex:
 
         # The weakest terms are non-essential: together they cannot reach the threshold.
         n_weak = bisect_left(reach, threshold)
-        totals = np.zeros(len(self.ids), np.int64)
+        totals = np.zeros(len(self.ids), query.dtype)
         for term in terms[n_weak:]:
             rows, weights = self.postings[term]
-            totals[rows] += query[term] * weights
+            totals[rows] += query[[term]] * weights
 
         rows = allowed.nonzero()[0]
         scores = totals[rows]
         for place in reversed(range(n_weak)):
             can_compete = scores >= threshold - reach[place]
             rows, term = rows[can_compete], terms[place]
-            scores = scores[can_compete] + query[term] * self.by_term[term][rows]
+            scores = scores[can_compete] + query[[term]] * self.by_term[term][rows]
         return rows[scores >= threshold], scores[scores >= threshold]
 
-    def _threshold(self, query: np.ndarray, terms: list[int], k: int, allowed: np.ndarray) -> int:
-        """A score that at least ``k`` allowed vectors reach, or the lowest score possible."""
+    def _threshold(self, query: np.ndarray, terms: list[int], k: int, allowed: np.ndarray) -> float:
+        """A score that at least ``k`` allowed vectors reach, or minus infinity."""
         is_seed = np.zeros(len(self.ids), bool)
         for term in terms:
             rows, _ = self.postings[term]
             is_seed[rows[-k - 1 :] if query[term] > 0 else rows[: k + 1]] = True
         scores = query @ self.by_term[:, is_seed & allowed]
-        return int(np.sort(scores)[-k]) if len(scores) >= k else np.iinfo(np.int64).min
+        reached = int(np.sort(scores)[-k]) if len(scores) >= k else -math.inf
+        return min(reached, _MAX_SCORE) if reached > -_MAX_SCORE else -math.inf
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

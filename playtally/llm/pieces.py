@@ -36,7 +36,8 @@ from playtally.llm.arrays import (
     starts_of,
     unpack,
 )
-from playtally.llm.corpus import prefer_small_batches, shuffle_partitions, text_or_empty
+from playtally.llm.corpus import shuffle_partitions, text_or_empty
+from playtally.llm.workers import prepare_workers
 
 _MARKER = "▁"
 _CHUNKS_AT_ONCE = 20_000
@@ -81,10 +82,11 @@ def encode(
     unsigned 32-bit integers, and ``decoded`` is the text that they decode to.
 
     Every row is encoded, also with a null or repeated id. A null text is empty. A task holds one
-    block of ``block_bytes`` of text, or the distinct words of one shuffle partition.
+    block of ``block_bytes`` of text, or the distinct words of one shuffle partition. ``docs`` is
+    read twice, so store a random selection of rows before encoding it.
     """
     columns = ["doc_id long", "n_tokens long", *(f"{form} {_FORMS[form][0]}" for form in forms)]
-    prefer_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     n_buckets = shuffle_partitions(docs)
     # Requests and layouts read the texts apart. Sorting makes both, and any retry, cut like blocks.
     texts = docs.select(

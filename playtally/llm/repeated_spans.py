@@ -44,6 +44,7 @@ from playtally.llm.corpus import one_row_per_id, shuffle_partitions, text_or_emp
 from playtally.llm.parcels import PARCELS, ParcelShuffle
 from playtally.llm.scratch import scratch_tables
 from playtally.llm.suffix_array import suffix_arrays
+from playtally.llm.workers import prepare_workers
 from playtally.storage.folders import materialize
 
 # The input that one block and one bucket stand for, and the work that a task holds at a time.
@@ -79,6 +80,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if not anchors.MIN_WINDOW <= min_bytes <= anchors.MAX_WINDOW:
         raise ValueError(f"min_bytes must be from {anchors.MIN_WINDOW} to {anchors.MAX_WINDOW}.")
+    prepare_workers(docs.sparkSession)
     texts = one_row_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
     )
@@ -151,19 +153,20 @@ def _send_anchors(
 def _shared_segments(bucket: int, places: np.ndarray, n_buckets: int) -> pa.Table:
     """The places of a bucket whose anchor occurs in several documents, and where to send them."""
     places = places.compress(EqualKeys(places["key"]).differ(places["doc_id"]))
-    doc_ids, starts, keys = places["doc_id"].copy(), places["start"].copy(), places["key"].astype(int)
+    doc_ids, starts, windows = (places[name].copy() for name in ("doc_id", "start", "windows"))
+    keys = places["key"].astype(int)
     same_anchor = EqualKeys(keys)
     first_doc = same_anchor.smallest(doc_ids)
-    first_start = same_anchor.smallest(np.where(doc_ids == first_doc, starts, starts.max(initial=0)))
+    first_start = same_anchor.smallest(np.where(doc_ids == first_doc, starts, 2**31 - 1))
     stretch = anchors.scramble(first_doc.view("u8")) + (first_start // _STRETCH_BYTES).astype("u8")
 
     distinct_keys, variants = np.unique_counts(np.unique(keys << 8 | places["variant"]) >> 8)
+    is_crowded = np.isin(keys, distinct_keys[variants > _MAX_VARIANTS])
     routes = np.select(
-        [same_anchor.sizes() <= _FEW_PLACES, np.isin(keys, distinct_keys[variants > _MAX_VARIANTS])],
+        [same_anchor.sizes() <= _FEW_PLACES, is_crowded],
         [_routes(anchors.scramble(stretch), n_buckets), _CROWDED],
         bucket << 32 | keys,
     )
-    windows = places["windows"].copy()
     return pa.table({"doc_id": doc_ids, "start": starts, "windows": windows, "route": routes})
 
 
@@ -201,7 +204,7 @@ def _excerpts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _cut_into_windows(
     places: np.ndarray, contents: pa.Array, is_cut: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Replace some excerpts by their single windows, at the end; also give those windows' hashes."""
+    """Replace some excerpts by their single windows, at the end; also give their hashes."""
     if not is_cut.any():
         return np.empty(0, np.uint64), places, contents
     data, lengths = end_to_end(contents.filter(is_cut))
@@ -263,7 +266,8 @@ def _earliest_documents(places: np.ndarray, contents: pa.Array, window: int) ->
 
         suffixes = suffix_arrays(texts, text_lengths[part])
         suffixes = suffixes[cell_at[suffixes] >= 0]
-        firsts, sizes = runs(sliding_window_view(texts, window)[suffixes].view(f"S{window}").ravel())
+        heads = sliding_window_view(texts, window)[suffixes]
+        firsts, sizes = runs(heads.view(f"S{window}").ravel())
         cells = cell_at[suffixes]
         earliest[cells] = np.minimum.reduceat(holders[cells], firsts).repeat(sizes)
     return earliest

@@ -22,6 +22,7 @@ from playtally.llm.arrays import rows_of
 from playtally.llm.bk_trees import build_trees, search_trees
 from playtally.llm.components import connected_components
 from playtally.llm.corpus import broadcast_if_few, one_row_per_id, text_or_empty
+from playtally.llm.workers import prepare_workers
 from playtally.storage.folders import materialize
 
 _HASH_SEED = 42
@@ -57,6 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     Only A to Z are lower-cased. A text with fewer words than a shingle is a single shingle.
     """
+    prepare_workers(docs.sparkSession)
 
     def fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,6 +78,7 @@ def near_links(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
     The trees are broadcast while their nodes, which are counted, are few. Beyond that the same
     join sends each tree only to the shards of its own bucket.
     """
+    prepare_workers(distinct.sparkSession)
     n_fingerprints = distinct.count()
     masks = bucket_masks(n_fingerprints, radius)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
@@ -91,14 +94,16 @@ def near_links(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
         .selectExpr("bucket", "shard", "members.node AS nodes", "members.fingerprint AS bits")
         .mapInArrow(_add_edges, _TREE_SCHEMA)
     )
-    probes = trees.selectExpr(
-        "bucket", "shard AS probe_shard", "nodes AS probe_nodes", "bits AS probe_bits"
-    )
-    return (
-        probes.join(broadcast_if_few(trees, n_fingerprints * len(masks)), "bucket")
-        .where(F.col("probe_shard") >= F.col("shard"))
-        .mapInArrow(partial(_search, radius=radius), "a long, b long")
+    # Each shard probes its own tree and those before it in its bucket.
+    probes = trees.select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
+        F.col("nodes").alias("probe_nodes"),
+        F.col("bits").alias("probe_bits"),
     )
+    sent_trees = broadcast_if_few(trees, n_fingerprints * len(masks))
+    meetings = probes.join(sent_trees, ["bucket", "shard"])
+    return meetings.mapInArrow(partial(_search, radius=radius), "a long, b long")
 
 
 def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:

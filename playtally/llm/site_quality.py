@@ -79,7 +79,7 @@ def score_quality(
     )
     parents = hosts.toDF("host", "parent_n", "parent_good")
     paths = look_up(paths, parents, "host", _bytes_of(hosts, "host"))
-    paths = paths.withColumns({name: F.col(name).cast("double") for name in ("good", "parent_good")})
+    paths = paths.withColumns({n: F.col(n).cast("double") for n in ("good", "parent_good")})
     path_strength = _prior_strength(paths)
 
     host_prior = _shrunk(

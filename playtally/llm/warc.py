@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import rows_of
 from playtally.llm.corpus import one_row_per_id
+from playtally.llm.workers import prepare_workers
 from playtally.sources.tables import require
 from playtally.storage.folders import Location
 
@@ -52,6 +53,7 @@ def write_archive(
     give the same files. Each ``page_id`` counts once. Null HTML is empty, and a page without a
     ``url`` is filed under its record id.
     """
+    prepare_workers(pages.sparkSession)
     distinct = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", ["html", "url"])
     n_files = 1 + (distinct.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // file_bytes
 

@@ -32,7 +32,8 @@ def test_sources_meet_their_capped_targets_in_any_layout(spark, tmp_path):
     runs = []
     for partitions in (1, 5):
         folder = tmp_path / str(partitions)
-        documents(spark, texts, sources, partitions).write.parquet(str(folder / "documents.parquet"))
+        docs = documents(spark, texts, sources, partitions)
+        docs.write.parquet(str(folder / "documents.parquet"))
         runs.append(by_id(jobs.source_mix(spark, str(folder))))
     assert runs[0] == runs[1]
 
@@ -42,7 +43,8 @@ def test_sources_meet_their_capped_targets_in_any_layout(spark, tmp_path):
     targets = plain_targets(sizes)
     assert 0 < sum(targets[source] == 2 * size for source, size in sizes.items()) < len(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
     for source, target in targets.items():
         assert abs(sum(row.taken for row in rows if row.source == source) - target) <= 29 / 2

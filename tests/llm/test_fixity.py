@@ -36,12 +36,18 @@ def tree_of(spark, folder: Path):
     return fixity.merkle_tree(warc.read_archive(Location(spark, str(folder))))
 
 
+def listed_tree(spark, *files):
+    with_clashing_column = spark.createDataFrame(list(files), FILES).selectExpr("*", "1 AS level")
+    return fixity.merkle_tree(with_clashing_column)
+
+
 def test_every_page_is_one_gzip_member(archive, pages):
     bodies = []
     for file in archive.glob("*.warc.gz"):
         content = file.read_bytes()
         for offset, length, is_record, _ in warc.extents(content):
-            header, _, rest = gzip.decompress(content[offset : offset + length]).partition(b"\r\n\r\n")
+            record = gzip.decompress(content[offset : offset + length])
+            header, _, rest = record.partition(b"\r\n\r\n")
             assert is_record and header.endswith(b"Content-Length: %d" % (len(rest) - 4))
             bodies.append(rest[:-4].decode())
     assert sorted(bodies) == sorted(html or "" for _, _, html in pages)
@@ -72,26 +78,24 @@ def test_audit_locates_each_kind_of_damage(spark, archive, tmp_path):
 def test_only_mismatching_branches_are_opened(spark, archive):
     files = [(file.name, gzip.decompress(file.read_bytes())) for file in archive.glob("*.warc.gz")]
     damaged = [(files[0][0], files[0][1].replace(b"<p>", b"<b>", 1)), *files[1:]]
-    primary, replica = (fixity.merkle_tree(spark.createDataFrame(f, FILES)) for f in (files, damaged))
+    primary, replica = listed_tree(spark, *files), listed_tree(spark, *damaged)
     assert fixity.root_digest(primary) != fixity.root_digest(replica)
     # Were the intact files' records compared, their absence would show.
     pruned = replica.where(f"level <= {fixity.FILE} OR file = '{files[0][0]}'")
-    assert [nodes.count() for nodes in fixity.mismatches(primary, pruned)] == [1] * len(fixity.LEVELS)
+    assert [nodes.count() for nodes in fixity.mismatches(primary, pruned)] == [1] * 6
 
 
 def test_odd_listings_have_defined_trees(spark):
-    def tree(*files):
-        return fixity.merkle_tree(spark.createDataFrame(list(files), FILES).selectExpr("*", "1 AS level"))
-
-    plain, odd = tree(("a", b"x"), ("b", b"")), tree(("b", None), ("a", b"x"), ("a", b"x"), (None, b"y"))
+    plain, empty = listed_tree(spark, ("a", b"x"), ("b", b"")), listed_tree(spark)
+    odd = listed_tree(spark, ("b", None), ("a", b"x"), ("a", b"x"), (None, b"y"))
     assert fixity.root_digest(plain) == fixity.root_digest(odd)
     assert fixity.audit(plain, odd).isEmpty()
-    assert fixity.root_digest(tree()) is None
-    assert [row.finding for row in fixity.audit(tree(), plain).collect()] == ["extra"] * 2
+    assert fixity.root_digest(empty) is None
+    assert [row.finding for row in fixity.audit(empty, plain).collect()] == ["extra"] * 2
 
 
 def test_very_long_pages_and_empty_tables_are_written(spark, folder):
-    rows = spark.sql("SELECT id AS page_id, 'u' AS url, repeat('x', 17000000) AS html FROM range(2)")
+    rows = spark.sql("SELECT id page_id, 'u' url, repeat('x', 17000000) html FROM range(2)")
     warc.write_archive(rows, folder / "long", CRAWLED_AT, file_bytes=2**30)
     [file] = warc.read_archive(folder / "long").collect()
     assert [extent.is_record for extent in warc.extents(file.content)] == [True, True]

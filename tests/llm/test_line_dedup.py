@@ -26,7 +26,8 @@ def borderline_texts():
     """Lines of all sizes, each derived from an earlier one by edits that straddle the threshold."""
     draw = random.Random(8)
     vocabulary = [f"w{n}" for n in range(600)]
-    lines = [" ".join(draw.sample(vocabulary, n)) for n in [1, 2, 4, 5, 9, 10, 20, 45, 90, 100, 300] * 3]
+    sizes = [1, 2, 4, 5, 9, 10, 20, 45, 90, 100, 300] * 3
+    lines = [" ".join(draw.sample(vocabulary, size)) for size in sizes]
     for _ in range(700):
         tokens = draw.choice(lines).split(" ")
         few = draw.randint(0, 1 + len(tokens) // 6)

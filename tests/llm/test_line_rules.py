@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from playtally.llm import jobs
-from playtally.llm.line_rules import LineRules, clean_lines
+from playtally.llm.line_rules import RULES, LineRules, clean_lines
 from tests.llm.corpora import by_id, documents, mixed_texts, physical_plan, words
 
 STORY = "The ferry left at dawn, and nobody on the quay waved.\nIts captain said, \"We are late!\""
@@ -46,8 +46,9 @@ def test_each_rule_removes_its_lines_and_heavy_losses_reject(spark):
     assert (found[1].clean_text, found[1].lost_share, found[1].kept) == (STORY, 0, True)
     assert (found[2].clean_text, found[2].kept) == (f"{STORY}\n\nIt rained.", True)
     page = found[3]
-    assert (page.n_navigation_lines, page.n_boilerplate_lines, page.n_punctuation_lines) == (4, 2, 3)
-    assert (page.clean_text, page.base_failed, page.kept) == (f"no full stop!\n{STORY}", False, False)
+    assert [page[f"n_{rule}_lines"] for rule in RULES] == [2, 4, 3]
+    assert page.clean_text == f"no full stop!\n{STORY}"
+    assert not page.base_failed and not page.kept
 
 
 def test_a_stray_last_word_does_not_cost_a_paragraph(spark):

@@ -14,7 +14,8 @@ def plain_matches(vectors, k):
     weights = {n: [math.floor(1024 * x) for x in vector] for n, vector in vectors.items()}
     rows = []
     for query_id, query in weights.items():
-        scores = {n: sum(a * b for a, b in zip(query, w)) for n, w in weights.items() if n != query_id}
+        scores = {n: sum(a * b for a, b in zip(query, w)) for n, w in weights.items()}
+        del scores[query_id]
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         rows += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
     return sorted(rows)
@@ -26,9 +27,10 @@ def test_sharded_search_equals_all_pairs(spark):
     sparse = [[draw.choice([0.0, 0.0, 0.0, 0.5, -0.5]) for _ in range(12)] for _ in range(80)]
     odd = [[], [0.0] * 12, [-9.0], [0.1] * 20, [1e5] * 12, *[dense[0]] * 15]
     usable = dict(enumerate(dense + sparse + odd, start=-50))
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf]]
     rows = [*usable.items(), *enumerate(unusable, start=1000), (None, dense[1]), (0, usable[0])]
-    vectors = maxscore.quantize(spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "0 AS shard"))
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "0 AS shard")
+    vectors = maxscore.quantize(embeddings)
     found = maxscore.top_matches(vectors, vectors, shard_vectors=80, block_queries=100)
     assert sorted(found.collect()) == plain_matches(usable, 10)
 
@@ -41,6 +43,13 @@ def test_few_candidates_are_all_returned_and_none_give_no_rows(spark):
     assert maxscore.top_matches(vectors.limit(0), vectors).isEmpty()
 
 
+def test_huge_components_cancel_exactly_and_huge_scores_stop_at_the_limit(spark):
+    rows = [(0, [1e9, 1e9, 1.0]), (1, [1e9, -1e9, 1.0]), (2, [1e300]), (3, [-1e300])]
+    vectors = maxscore.quantize(spark.createDataFrame(rows, EMBEDDINGS))
+    found = maxscore.top_matches(vectors.where("vec_id = 0"), vectors)
+    assert sorted(found.collect()) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**20), (0, 3, 3, 1 - 2**63)]
+
+
 def test_postings_of_weak_terms_are_not_traversed():
     class Recording(list):
         def __getitem__(self, term):

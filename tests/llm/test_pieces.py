@@ -52,6 +52,7 @@ def test_job_on_the_sample_documents(spark, sample_dir, piece_model):
 
 def test_a_model_whose_pieces_cross_words_is_refused(piece_model, tmp_path):
     # This vocabulary is altered for the test.
-    (tmp_path / "model").write_bytes(piece_model.proto.replace("▁because".encode(), "be▁cause".encode()))
+    altered = piece_model.proto.replace("▁because".encode(), "be▁cause".encode())
+    (tmp_path / "model").write_bytes(altered)
     with pytest.raises(ValueError, match="word"):
         pieces.PieceModel.load(tmp_path / "model")

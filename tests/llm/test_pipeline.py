@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playtally.llm import jobs, line_rules, repeated_spans, sharding
+from playtally.llm.__main__ import main
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, by_id, documents, edited, prose, words
 
 UNRULY = [*enumerate(ODD_TEXTS), (None, "no id"), (None, None), (50, "a"), (50, "b"), (50, "b")]
@@ -45,7 +46,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, tm
 def test_the_first_of_each_group_of_near_duplicates_stays(spark, sample_dir):
     draw = random.Random(14)
     text = prose(draw, 3000)
-    docs = documents(spark, {4: text, 3: edited(draw, text, 1), 5: text.upper(), 6: prose(draw, 50)})
+    docs = documents(spark, {4: text, 3: edited(draw, text, 1), 5: text.upper(), 6: "Other."})
     assert by_id(corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir)).keys() == {3, 6}
 
 
@@ -71,3 +72,9 @@ def test_other_operators_take_unruly_and_empty_tables(spark, unruly):
         assert operator(documents(spark, {})).collect() == []
     assert len(line_rules.clean_lines(unruly).collect()) == len(UNRULY)
     assert line_rules.clean_lines(documents(spark, {})).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, folder):
+    main(["line_quality", "--data", sample_dir, "--output", folder.uri])
+    documents_read = spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+    assert spark.read.parquet(folder.uri).count() == documents_read

@@ -56,7 +56,7 @@ def test_spans_equal_a_set_of_all_windows(spark, monkeypatch, window, fan_out):
     for n in range(100):
         texts[-1000 - n] = "".join(draw.choices("ab\0", [20, 1, 1], k=draw.randrange(150)))
     found = by_id(repeated_spans.remove_repeated_spans(documents(spark, texts), window))
-    assert {n: (row.spans, row.kept_bytes) for n, row in found.items()} == plain_removal(texts, window)
+    assert {n: row[2:] for n, row in found.items()} == plain_removal(texts, window)
 
 
 def test_job_on_the_sample_documents(spark, sample_dir):

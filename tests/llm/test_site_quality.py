@@ -18,7 +18,7 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, sample_dir):
     held_out = labels.where("doc_id % 2 = 1").collect()
     assert len(scores) == docs.count()
     for quality, least in ((1, 0.97), (0, 0.85)):
-        verdicts = [scores[row.doc_id].kept == quality for row in held_out if row.quality == quality]
+        verdicts = [scores[r.doc_id].kept == quality for r in held_out if r.quality == quality]
         assert sum(verdicts) >= least * len(verdicts)
 
 
@@ -32,7 +32,8 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_stay_near_the_corpus(spark
     for section, count in junk_sections.items():
         pages += [(section, "WIN!! $$$ " * draw.randint(20, 60), 0) for _ in range(count)]
     pages += [(f"other{n}.example/a", doubtful, n % 2) for n in range(20)]
-    probes = {name: len(pages) + n for n, name in enumerate([*sections, *junk_sections, "new.example/a"])}
+    places = [*sections, *junk_sections, "new.example/a"]
+    probes = {section: len(pages) + n for n, section in enumerate(places)}
     pages += [(section, doubtful, None) for section in probes]
 
     rows = [(n, f"https://www.{section}/{n}", text) for n, (section, text, _) in enumerate(pages)]
@@ -50,4 +51,5 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_stay_near_the_corpus(spark
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (None, 0), (2, None), (2, 7), (99, 0)]])
 def test_without_examples_of_junk_everything_stays(spark, labels):
     docs = documents(spark, {1: "Some text.", 2: None, 3: "!!!"})
-    assert all(row.kept for row in score_quality(docs, spark.createDataFrame(labels, LABELS)).collect())
+    scores = score_quality(docs, spark.createDataFrame(labels, LABELS))
+    assert [row.kept for row in scores.collect()] == [True] * 3
