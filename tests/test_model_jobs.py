@@ -158,7 +158,14 @@ def test_depth_tuning_marks_and_saves_the_best_depth(spark, learnable_dir, train
         assert score.is_best == (score.max_depth == mean_rmse.idxmin())
     saved = SalesModel.load(folder)
     assert saved.sales.rows == len(training)
-    assert max(tree.depth for tree in saved.forest.trees) == mean_rmse.idxmin() != 5
+    assert max(tree.depth for tree in saved.forest.trees) == mean_rmse.idxmin()
+
+
+def test_a_best_depth_other_than_the_default_is_saved(spark, learnable_dir, folder, monkeypatch):
+    scores = frame(spark, "max_depth int, is_best boolean", [(3, True), (5, False)])
+    monkeypatch.setattr(evaluation, "cross_validate_depths", lambda rows: scores)
+    modelling.model_depth_tuning(spark, learnable_dir, folder.uri)
+    assert max(tree.depth for tree in SalesModel.load(folder).forest.trees) == 3
 
 
 def test_the_backtest_fits_on_earlier_years_only(spark, learnable_dir, training):
