@@ -35,7 +35,7 @@ def test_repeated_rows_and_blocks_without_words_are_all_encoded(spark, piece_mod
     blank = documents(spark, {2: None, 3: ""}, partitions=1)
     docs = part.union(part).union(blank)
     expected = [(row.doc_id, library_ids(piece_model, row.text)) for row in docs.collect()]
-    found = map(tuple, pieces.encode(docs, piece_model, block_bytes=1).collect())
+    found = map(tuple, pieces.encode(docs, piece_model, block_bytes=1).drop("n_tokens").collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
