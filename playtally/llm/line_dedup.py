@@ -25,13 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.once import computed_once
-from playtally.llm.corpus import (
-    broadcast_if_few,
-    has_word,
-    one_row_per_id,
-    shuffle_partitions,
-    words,
-)
+from playtally.llm.corpus import broadcast_if_few, has_word, one_row_per_id, words
 from playtally.llm.scratch import scratch_tables
 from playtally.storage.folders import materialize
 
@@ -39,18 +33,18 @@ _LINE = ["doc_id", "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 
 # Words are counted in a hash table that every task gets: a page for so many lines, 64 MB at most.
-_PAGE_SLOTS, _LINES_PER_PAGE, _MAX_PAGES = 1024, 16_384, 8192
+_PAGE_SLOTS, _LINES_PER_PAGE, _MAX_PAGES = 1024, 4096, 8192
 
 # A word's level is twice the binary logarithm of the number of lines that hold it. Up to the first
 # level, 16,384 lines, one task may join all its postings. The second level is that of 64 lines.
 _MAX_UNSPLIT_LEVEL, _NEIGHBOURHOOD_LEVEL = 28, 12
 
-# A task joins by hashing, which cannot spill, only up to this many indexed postings.
-_MAX_HASHED_POSTINGS = 1_000_000
-
 # From this many words on, a line's bitmap has 128 bits rather than 64.
 _LONG_LINE_WORDS = 80
 
+# The few lines that have a candidate get a finer bitmap, in these 64-bit columns.
+_FINE_BITMAP = [f"fine_{part}" for part in range(8)]
+
 
 def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, the ``clean_text``, the numbers of the ``removed_lines`` and the ``document``.
@@ -99,7 +93,10 @@ def duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             with _cached(_profiles(firsts, n_pages, jaccard)) as profiles:
                 live = _live_postings(profiles, jaccard, stored)
         suspects = stored(live.select(_LINE).distinct())
-        texts = stored(lines.join(broadcast_if_few(suspects, suspects.count()), _LINE, "left_semi"))
+        n_suspects = suspects.count()
+        texts = stored(lines.join(broadcast_if_few(suspects, n_suspects), _LINE, "left_semi"))
+        finer = broadcast_if_few(_fine_bitmaps(texts), 4 * n_suspects)
+        live = stored(live.drop("bitmap", "half").join(finer, _LINE))
 
         matched = stored(_verified(_best_guesses(live, jaccard), texts, jaccard))
         unmatched = live.join(broadcast_if_few(matched, matched.count()), _LINE, "left_anti")
@@ -131,12 +128,9 @@ class _Jaccard:
     def _prefix(size: Column, shared: int, of: int) -> Column:
         return F.call_function("div", size.cast("long") * (of - shared), F.lit(of)).cast("int") + 1
 
-    def may_match(self) -> Column:
-        """The filters on two postings of one word, named ``a`` and ``b``."""
+    def may_match(self, unshared: Column) -> Column:
+        """The filters on two postings ``a`` and ``b`` of lines with at least ``unshared`` words."""
         size_sum = F.col("a.size") + F.col("b.size")
-        differing = F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap"))
-        in_half = F.coalesce(F.col("a.half").bitwiseXOR(F.col("b.half")), F.lit(0))
-        unshared = F.bit_count(in_half) + F.bit_count(differing.bitwiseXOR(in_half))
         by_bitmap = self.allows(F.shiftright(size_sum - unshared, 1), size_sum)
         by_length = self.allows(F.least("a.size", "b.size"), size_sum)
         by_position = self.allows(F.expr("least(a.size - a.pos, b.size - b.pos)"), size_sum)
@@ -246,26 +240,45 @@ def _live_postings(
     is_hot = _level() > _MAX_UNSPLIT_LEVEL
     probes = postings.where(~is_hot)
     index = probes.where(F.col("pos") < jaccard.indexing_prefix(F.col("size")))
+    in_half = F.expr("coalesce(a.half ^ b.half, 0)")
+    in_other_half = F.expr("a.bitmap ^ b.bitmap").bitwiseXOR(in_half)
     meets_smaller = (
         (F.col("a.token") == F.col("b.token"))
-        & jaccard.may_match()
+        & jaccard.may_match(F.bit_count(in_half) + F.bit_count(in_other_half))
         & F.expr("(b.size, b.doc_id, b.line_no) < (a.size, a.doc_id, a.line_no)")
     )
-    n_postings = profiles.agg(F.sum(jaccard.indexing_prefix(F.col("size")))).first()[0] or 0
-    fits_in_memory = n_postings <= _MAX_HASHED_POSTINGS * shuffle_partitions(profiles)
-    hinted = index.hint("shuffle_hash" if fits_in_memory else "merge")
-    larger = stored(probes.alias("a").join(hinted.alias("b"), meets_smaller, "left_semi"))
+    larger = stored(probes.alias("a").join(index.alias("b"), meets_smaller, "left_semi"))
     wanted = broadcast_if_few(larger, larger.count())
     smaller = index.alias("b").join(wanted.alias("a"), meets_smaller, "left_semi")
     return stored(larger.unionByName(smaller).distinct().union(postings.where(is_hot)))
 
 
+def _fine_bitmaps(texts: DataFrame) -> DataFrame:
+    word_hash = F.col("hash")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), word_hash)
+    part = F.pmod(F.shiftright(word_hash, 6), F.lit(len(_FINE_BITMAP)))
+    parts = [F.bit_or(F.when(part == n, bit).otherwise(0)) for n in range(len(_FINE_BITMAP))]
+    return (
+        texts.select(*_LINE, F.explode(words(F.col("line"), is_line=True)).alias("word"))
+        .withColumn("hash", F.hash(F.xxhash64("word")))
+        .groupBy(_LINE)
+        .agg(*parts)
+        .toDF(*_LINE, *_FINE_BITMAP)
+    )
+
+
+def _unshared_words() -> Column:
+    """A lower bound on the number of words that only one of the lines ``a`` and ``b`` has."""
+    return sum(F.expr(f"bit_count(a.{part} ^ b.{part})") for part in _FINE_BITMAP)
+
+
 def _pair() -> list[Column]:
     return [F.struct(f"{side}.doc_id", f"{side}.line_no").alias(side) for side in "ab"]
 
 
 def _is_earlier_candidate(jaccard: _Jaccard) -> Column:
-    return jaccard.may_match() & F.expr("(b.doc_id, b.line_no) < (a.doc_id, a.line_no)")
+    is_earlier = F.expr("(b.doc_id, b.line_no) < (a.doc_id, a.line_no)")
+    return jaccard.may_match(_unshared_words()) & is_earlier
 
 
 def _best_guesses(live: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -286,7 +299,7 @@ def _best_guesses(live: DataFrame, jaccard: _Jaccard) -> DataFrame:
         .groupBy("token")
         .agg(F.explode(F.array(*favourites)).alias("b"))
     )
-    difference = F.expr("bit_count(a.bitmap ^ b.bitmap) + abs(a.size - b.size)")
+    difference = _unshared_words() / F.expr("a.size + b.size")
     return (
         predecessors.union(postings.join(originals, "token"))
         .where(_is_earlier_candidate(jaccard))
