@@ -74,7 +74,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the lines that resemble an earlier line."""
     cleaned = line_dedup.remove_duplicate_lines(
-        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), native=False
     )
     return cleaned.select(
         "doc_id",

@@ -4,7 +4,8 @@ A line is the set of its words, and two lines match if their Jaccard similarity
 With words ordered by rarity, matching lines must share one of their first few (Xiao, Wang, Lin and
 Yu, 2008). Pairs that do are thinned by their sizes, by the shared word's positions and by bitmaps
 (Sandes, Teodoro and Melo, 2020). What passes is verified on the words themselves; hash collisions
-can add candidates but never lose one. Only built-in functions are used.
+can add candidates but never lose one. Only built-in functions are used, unless ``native=False``
+hands the splitting, counting and ordering of words to ``line_profiles``.
 
 A line needs just one earlier match, so groups of copies are never expanded into pairs:
 
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.once import computed_once
+from playtally.llm import line_profiles
 from playtally.llm.corpus import broadcast_if_few, has_word, one_row_per_id, words
 from playtally.llm.scratch import scratch_tables
 from playtally.storage.folders import materialize
@@ -46,7 +48,9 @@ _LONG_LINE_WORDS = 80
 _FINE_BITMAP = [f"fine_{part}" for part in range(8)]
 
 
-def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_duplicate_lines(
+    docs: DataFrame, threshold: float = 0.8, *, native: bool = True
+) -> DataFrame:
     """``doc_id``, the ``clean_text``, the numbers of the ``removed_lines`` and the ``document``.
 
     Lines end at LF and count from 0. A line is removed if it matches any line before it in the
@@ -55,7 +59,7 @@ def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     the input's columns, and each id counts once.
     """
     distinct = one_row_per_id(docs)
-    duplicates = duplicate_lines(distinct.select("doc_id", "text"), threshold)
+    duplicates = duplicate_lines(distinct.select("doc_id", "text"), threshold, native=native)
     removed = duplicates.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("nos"))
     removed_lines = F.coalesce("nos", F.array().cast("array<int>"))
 
@@ -77,7 +81,7 @@ def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     )
 
 
-def duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def duplicate_lines(docs: DataFrame, threshold: float = 0.8, *, native: bool = True) -> DataFrame:
     """``doc_id`` and ``line_no`` of each line that matches an earlier one. Ids must be unique."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -85,13 +89,9 @@ def duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
     with scratch_tables(docs.sparkSession) as stored:
-        with _cached(_hashed_lines(lines)) as hashed:
-            counted = _with_copies(hashed)
+        with _profiled_lines(lines, jaccard, native) as (counted, profiles):
             copies = stored(counted.where("NOT is_first").select(_LINE))
-            n_pages = min(2 ** (hashed.count() // _LINES_PER_PAGE).bit_length(), _MAX_PAGES)
-            firsts = counted.where("is_first").withColumn("levels", _levels(hashed, n_pages))
-            with _cached(_profiles(firsts, n_pages, jaccard)) as profiles:
-                live = _live_postings(profiles, jaccard, stored)
+            live = _live_postings(profiles, jaccard, stored)
         suspects = stored(live.select(_LINE).distinct())
         n_suspects = suspects.count()
         texts = stored(lines.join(broadcast_if_few(suspects, n_suspects), _LINE, "left_semi"))
@@ -129,7 +129,7 @@ class _Jaccard:
         return F.call_function("div", size.cast("long") * (of - shared), F.lit(of)).cast("int") + 1
 
     def may_match(self, unshared: Column) -> Column:
-        """The filters on two postings ``a`` and ``b`` of lines with at least ``unshared`` words."""
+        """The filters on postings ``a`` and ``b`` of lines with at least ``unshared`` words."""
         size_sum = F.col("a.size") + F.col("b.size")
         by_bitmap = self.allows(F.shiftright(size_sum - unshared, 1), size_sum)
         by_length = self.allows(F.least("a.size", "b.size"), size_sum)
@@ -145,12 +145,27 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _hashed_lines(lines: DataFrame) -> DataFrame:
-    """Each non-blank line's distinct word ``hashes`` and a 128-bit digest of its text."""
+@contextmanager
+def _profiled_lines(
+    lines: DataFrame, jaccard: _Jaccard, native: bool
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """All non-blank lines ``_with_copies``, and the ``_profiles`` of the first of each text."""
     line = F.col("line")
     digest = [F.xxhash64(F.lit(half), line).alias(half) for half in _DIGEST]
+    worded = lines.where(has_word(line)).select("*", *digest)
+    if not native:
+        threshold = Fraction(jaccard.numerator, jaccard.denominator)
+        with _cached(line_profiles.profiled(worded, threshold, _LONG_LINE_WORDS)) as profiles:
+            counted = _with_copies(profiles)
+            yield counted, counted.where("is_first")
+        return
     hashes = F.transform(F.array_distinct(words(line, is_line=True)), lambda word: F.hash(word))
-    return lines.where(has_word(line)).select(*_LINE, *digest, hashes.alias("hashes"))
+    with _cached(worded.withColumn("hashes", hashes).drop("line")) as hashed:
+        counted = _with_copies(hashed)
+        n_pages = min(2 ** (hashed.count() // _LINES_PER_PAGE).bit_length(), _MAX_PAGES)
+        firsts = counted.where("is_first").withColumn("levels", _levels(hashed, n_pages))
+        with _cached(_profiles(firsts, n_pages, jaccard)) as profiles:
+            yield counted, profiles
 
 
 def _with_copies(hashed: DataFrame) -> DataFrame:

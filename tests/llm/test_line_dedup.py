@@ -44,15 +44,23 @@ def borderline_texts():
     return dict(zip(draw.sample(range(-100, 900), len(texts)), texts))
 
 
-def assert_exact(spark, threshold):
+def assert_exact(spark, threshold, native=True):
     texts = borderline_texts()
-    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts), float(threshold)))
+    docs = documents(spark, texts)
+    found = by_id(line_dedup.remove_duplicate_lines(docs, float(threshold), native=native))
     assert {n: row[1:3] for n, row in found.items()} == plain_removal(texts, Fraction(threshold))
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.5", "1"])
-def test_removed_lines_equal_all_pairs(spark, threshold):
-    assert_exact(spark, threshold)
+@pytest.mark.parametrize(
+    "threshold, native", [("0.8", True), ("0.5", True), ("1", True), ("0.8", False), ("0.6", False)]
+)
+def test_removed_lines_equal_all_pairs(spark, threshold, native):
+    assert_exact(spark, threshold, native)
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: " \n"}])
+def test_numpy_profiles_take_a_corpus_without_words(spark, texts):
+    assert line_dedup.duplicate_lines(documents(spark, texts), native=False).isEmpty()
 
 
 def test_hot_words_and_shuffled_joins_give_the_same_lines(spark, monkeypatch):
