@@ -5,6 +5,7 @@ Everything is a column expression on one row, so the operator neither shuffles n
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from playtally.llm.corpus import has_word, text_or_empty, words
 RULES = ("boilerplate", "navigation", "punctuation")
 
 _WINDOW_WORDS = 5
+_START_MASK = 2**31 - 1
 _SYMBOL = "[#*$%&|<>]"
 _LOUD_MARK = r"[#*$%&<>!?^~=_{}]"
 _MENU_SEPARATOR = r"\s[|>»›·•/]\s"
@@ -106,7 +108,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         docs.select("doc_id", text_or_empty().alias("text"))
         .select("doc_id", "text", computed_once(parts).alias("parts"))
         .select("doc_id", "text", "parts.*")
-        .withColumn("windows", computed_once(_windows(F.col("words"))))
+        .withColumn("hashed", computed_once(F.sort_array(_hashed_windows(F.col("words")))))
     )
     worded_lines = F.filter("lines.text", has_word)
     passing = F.filter("lines", lambda line: line["rule"].isNull())["text"]
@@ -116,7 +118,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         "word_chars": _characters(F.col("words")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(worded_lines) - F.size(F.array_distinct(worded_lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("words"), F.col("hashed")),
         **{f"n_{rule}_lines": _occurrences(F.col("lines.rule"), rule) for rule in RULES},
     }
     measures = F.struct(
@@ -142,26 +144,35 @@ def _occurrences(values: Column, wanted: str) -> Column:
     return F.size(F.filter(values, lambda value: value == wanted))
 
 
-def _windows(text_words: Column) -> Column:
-    """Every stretch of five words, joined by spaces."""
-    first_words = F.slice(text_words, 1, F.greatest(F.size(text_words) - _WINDOW_WORDS + 1, F.lit(0)))
+def _hashed_windows(text_words: Column) -> Column:
+    """One number for each stretch of five words: its hash above, its start in the low bits."""
+    n_windows = F.greatest(F.size(text_words) - _WINDOW_WORDS + 1, F.lit(0))
+    shifted = [F.slice(text_words, 1 + skip, n_windows) for skip in range(_WINDOW_WORDS)]
     return F.transform(
-        first_words,
-        lambda word, at: F.concat_ws(
-            " ", word, *(text_words[at + step] for step in range(1, _WINDOW_WORDS))
-        ),
+        F.arrays_zip(*shifted), lambda window, at: F.xxhash64(window).bitwiseAND(~_START_MASK) + at
     )
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """The number of words that lie in a window that occurs more than once."""
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def has_one(entry: Column, at: Column) -> Column:
+        return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_a_neighbour(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    return F.filter(ordered, has_one)
+
+
+def _words_in_repeats(text_words: Column, hashed: Column) -> Column:
+    """The number of words that lie in a window that occurs more than once.
+
+    Only the windows with a repeated hash in the sorted ``hashed`` are spelled out and compared.
+    """
+
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(_START_MASK).cast("int")
+        window = F.array_join(F.slice(text_words, start + 1, _WINDOW_WORDS), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, equals_a_neighbour)["start"])
+    def repeated_starts(ordered: Column) -> Column:
+        return F.sort_array(_with_equal_neighbour(ordered, lambda entry: entry["window"])["start"])
 
     def covered(starts: Column) -> Column:
         added = F.transform(
@@ -169,9 +180,7 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    numbered = F.transform(
-        windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))
-    )
+    suspects = _with_equal_neighbour(hashed, lambda entry: entry.bitwiseAND(~_START_MASK))
+    ordered = F.sort_array(F.transform(suspects, spelled_out))
     # Mapping over an array of one element names a value, so that it is computed only once.
-    count = F.transform(F.transform(F.array(F.sort_array(numbered)), repeated_starts), covered)[0]
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(count)
+    return F.transform(F.transform(F.array(ordered), repeated_starts), covered)[0]
