@@ -2,7 +2,7 @@
 
 Linked documents start spread evenly. In each pass they ask to join the shard that holds most of
 their neighbours, and quotas grant as many of the wishes as the shards' capacities allow. Documents
-without links then fill the room that is left. The driver sees only counts for pairs of shards.
+without links then fill the room that is left. Only counts for pairs of shards are collected.
 """
 
 from __future__ import annotations
