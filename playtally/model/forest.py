@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ SEED = 42
 # The bins for a feature's split points, unless a category has more values than this.
 BINS = 2000
 
+# For each level of 50 trees, a task reads about 850 bytes for each of its examples.
+_EXAMPLES_PER_TASK = 250_000
+
 
 class SalesSummary(NamedTuple):
     """The sales figures that a model was fitted on."""
@@ -63,7 +67,7 @@ class TrainingSet:
         )
         if not summary[0]:
             raise NoTrainingRowsError(f"No row has all of {', '.join(TRAINING_COLUMNS)}.")
-        return cls(index, _examples(index.encode(counted)), SalesSummary(*summary))
+        return cls(index, _examples(index.encode(counted), summary[0]), SalesSummary(*summary))
 
     def fit(self, depth: int = DEPTH, trees: int = TREES, seed: int = SEED) -> SalesModel:
         """Grow a forest in which every value of a category has an index of its own."""
@@ -146,19 +150,21 @@ class SalesModel:
         return estimated.withColumnRenamed(self.forest.getPredictionCol(), column)
 
 
-def _examples(counted: DataFrame) -> DataFrame:
+def _examples(counted: DataFrame, n_rows: int) -> DataFrame:
     """Every counted row as often as it occurs, in a layout that depends only on the rows and cores.
 
     MLlib draws its samples by partition and position. Copies travel as counts, and those of a
-    frequent row are dealt out in parts.
+    frequent row are dealt out in parts. More rows make more tasks for each core, not larger ones.
     """
     spark, copies = counted.sparkSession, F.col("copies")
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(n_rows / (cores * _EXAMPLES_PER_TASK))
     n_parts = F.floor(F.sqrt(copies))
     place = [*FEATURE_COLUMNS, "global_sales", "part"]
     parts = (
         counted.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         .select(*place, F.floor((copies + F.col("part")) / n_parts).cast("int").alias("copies"))
-        .repartition(spark.sparkContext.defaultParallelism, *place)
+        .repartition(n_tasks, *place)
         .sortWithinPartitions(*place)
     )
     examples = with_feature_vector(parts).select(

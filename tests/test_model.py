@@ -7,6 +7,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import functions as F
 
 from playtally.errors import ModelNotFoundError, NoTrainingRowsError
+from playtally.model import forest
 from playtally.model.categories import INDEX_COLUMNS
 from playtally.model.export import export_model, newest_export
 from playtally.model.forest import SalesModel, TrainingSet
@@ -130,3 +131,16 @@ def test_every_row_of_a_frequent_input_reaches_mllib(spark, monkeypatch):
     listings = [listing(n, global_sales=label) for n, label in enumerate(labels)]
     TrainingSet.of(history(spark, listings)).fit(trees=2)
     assert received == [(label, 1.0) for label in sorted(labels)]
+
+
+@pytest.mark.parametrize("tasks_per_core", [1, 4])
+def test_more_rows_make_more_training_tasks_of_the_same_size(spark, monkeypatch, tasks_per_core):
+    per_task = 200
+    monkeypatch.setattr(forest, "_EXAMPLES_PER_TASK", per_task, raising=False)
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    listings = [listing(n, global_sales=n / 4) for n in range(n_tasks * per_task)]
+    examples = TrainingSet.of(history(spark, listings)).examples.where("weight > 0")
+    tasks = examples.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert (len(sizes), sum(sizes)) == (n_tasks, len(listings))
+    assert max(sizes) < 1.5 * per_task
