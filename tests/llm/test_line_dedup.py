@@ -1,11 +1,13 @@
 """The similarity join against comparing every line with every earlier one."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from playtally.llm import corpus, line_dedup
+from playtally.llm import corpus, jobs, line_dedup
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, words
 
 
@@ -72,3 +74,20 @@ def test_hot_words_and_shuffled_joins_give_the_same_lines(spark, monkeypatch):
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         line_dedup.duplicate_lines(documents(spark, {}), 0)
+
+
+def test_the_ready_made_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    def write_and_record(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        usual_write(writer, *args, **options)
+
+    texts = {1: "a b c d e\nf g", 2: "e d c b a z\n\nf g\na b c", 3: None}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    plans, usual_write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    jobs.distinct_lines(spark, str(tmp_path)).write.parquet(str(tmp_path / "cleaned"))
+
+    assert len(plans) > 1 and not re.search("Python|Arrow|Pandas", " ".join(plans))
+    cleaned = spark.read.parquet(str(tmp_path / "cleaned")).collect()
+    found = {row.doc_id: (row.text, row.removed_lines) for row in cleaned}
+    assert found == plain_removal(texts, Fraction("0.8"))
