@@ -76,7 +76,8 @@ def cross_validate_depths(
         training = TrainingSet.of(rows.where(F.col("fold") != fold))
         held_out = rows.where(F.col("fold") == fold)
         split = {"fold": fold, "fit_rows": training.sales.rows}
-        errors = {depth: score_model(training.fit(depth), held_out).first() for depth in depths}
+        models = training.fit_depths(depths)
+        errors = {depth: score_model(model, held_out).first() for depth, model in models.items()}
         return [{"max_depth": depth, **split, **row.asDict()} for depth, row in errors.items()]
 
     testable = sorted(sizes) if len(sizes) > 1 else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from playtally.model.categories import (
     CategoryIndex,
     with_feature_vector,
 )
+from playtally.model.pruning import pruned_forests
 from playtally.schemas import TRAINING_COLUMNS
 from playtally.session import run_concurrently
 from playtally.storage.commits import CommittedFolder
@@ -84,6 +86,15 @@ class TrainingSet:
             forest = regressor.setBootstrap(False).fit(self.examples)
         return SalesModel(self.index, forest, self.sales)
 
+    def fit_depths(self, depths: Sequence[int]) -> dict[int, SalesModel]:
+        """A model of each depth. The levels that their forests have in common are grown once."""
+        if not depths:
+            return {}
+        *shallower, deepest = sorted(set(depths))
+        forests = {deepest: self.fit(deepest).forest}
+        forests |= pruned_forests(self.examples.sparkSession, forests[deepest], shallower)
+        return {depth: SalesModel(self.index, forests[depth], self.sales) for depth in depths}
+
     def _has_empty_tree(self, forest: RandomForestRegressionModel) -> bool:
         """On a handful of rows a tree can draw none. It then predicts 0, whatever the labels."""
         anything = Vectors.zeros(len(FEATURE_COLUMNS))

@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import functions as F
 
 from playtally.errors import ModelNotFoundError, NoTrainingRowsError
-from playtally.model import forest
+from playtally.model import evaluation, forest
 from playtally.model.categories import INDEX_COLUMNS
 from playtally.model.export import export_model, newest_export
 from playtally.model.forest import SalesModel, TrainingSet
@@ -144,3 +144,21 @@ def test_more_rows_make_more_training_tasks_of_the_same_size(spark, monkeypatch,
     sizes = [size for _, size in tasks.collect()]
     assert (len(sizes), sum(sizes)) == (n_tasks, len(listings))
     assert max(sizes) < 1.5 * per_task
+
+
+def test_cross_validation_grows_each_level_once_for_the_same_errors(training_rows, monkeypatch):
+    def fit_and_record(regressor, examples):
+        grown.append(regressor.getMaxDepth())
+        return usual_fit(regressor, examples)
+
+    grown, usual_fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_record)
+    scores = evaluation.cross_validate_depths(training_rows, depths=(1, 4, 3), folds=2)
+    assert grown == [4, 4]
+
+    errors = dict(rows_of(scores.where("fold = 0"), "max_depth", "rmse"))
+    is_held_out = F.col("game_rank") % 2 == 0
+    training = TrainingSet.of(training_rows.where(~is_held_out))
+    for depth in (1, 3):
+        alone = evaluation.score_model(training.fit(depth), training_rows.where(is_held_out))
+        assert errors[depth] == pytest.approx(alone.first().rmse, rel=1e-12)
