@@ -40,7 +40,8 @@ def words(text: Column, *, is_line: bool = False) -> Column:
 
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return text.rlike(r"\S")
+    # All white space sorts before "!", so the first byte mostly tells and nothing is decoded.
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def one_row_per_id(

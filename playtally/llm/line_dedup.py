@@ -94,7 +94,7 @@ def duplicate_lines(docs: DataFrame, threshold: float = 0.8, *, native: bool = T
             live = _live_postings(profiles, jaccard, stored)
         suspects = stored(live.select(_LINE).distinct())
         n_suspects = suspects.count()
-        texts = stored(lines.join(broadcast_if_few(suspects, n_suspects), _LINE, "left_semi"))
+        texts = stored(_with_texts(suspects, n_suspects, docs))
         finer = broadcast_if_few(_fine_bitmaps(texts), 4 * n_suspects)
         live = stored(live.drop("bitmap", "half").join(finer, _LINE))
 
@@ -170,16 +170,18 @@ def _profiled_lines(
 
 def _with_copies(hashed: DataFrame) -> DataFrame:
     """Add the number of ``copies`` of each line's text and whether it ``is_first`` among them."""
-    line = F.struct(*_LINE)
-    counts = materialize(hashed.groupBy(_DIGEST).count().where(F.col("count") > 1))
+    tallies = [F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")]
+    counts = materialize(hashed.groupBy(_DIGEST).agg(*tallies).where(F.col("copies") > 1))
     n_repeated = counts.count()
+    # The first document and then its first line: the minimum of a struct would need a sort.
     repeated = materialize(
-        hashed.join(broadcast_if_few(counts, n_repeated), _DIGEST, "left_semi")
-        .groupBy(_DIGEST)
-        .agg(F.min(line).alias("first"), F.count("*").alias("copies"))
+        hashed.join(broadcast_if_few(counts, n_repeated), [*_DIGEST, "doc_id"])
+        .groupBy(*_DIGEST, "copies", F.col("doc_id").alias("first_doc"))
+        .agg(F.min("line_no").alias("first_line"))
     )
+    is_first = F.expr("copies IS NULL OR doc_id = first_doc AND line_no = first_line")
     return hashed.join(broadcast_if_few(repeated, n_repeated), _DIGEST, "left").withColumns(
-        {"is_first": F.coalesce("first", line) == line, "copies": F.coalesce("copies", F.lit(1))}
+        {"is_first": is_first, "copies": F.coalesce("copies", F.lit(1))}
     )
 
 
@@ -268,6 +270,17 @@ def _live_postings(
     return stored(larger.unionByName(smaller).distinct().union(postings.where(is_hot)))
 
 
+def _with_texts(wanted: DataFrame, n_wanted: int, docs: DataFrame) -> DataFrame:
+    """Add the ``line`` itself to some line numbers. Only their documents are split."""
+    numbers = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("nos"))
+    return (
+        docs.join(broadcast_if_few(numbers, n_wanted), "doc_id")
+        .select("doc_id", "nos", computed_once(F.split("text", "\n")).alias("lines"))
+        .select("doc_id", "lines", F.explode("nos").alias("line_no"))
+        .select(*_LINE, F.col("lines")[F.col("line_no")].alias("line"))
+    )
+
+
 def _fine_bitmaps(texts: DataFrame) -> DataFrame:
     word_hash = F.col("hash")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), word_hash)

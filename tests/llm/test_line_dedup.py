@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from playtally.llm import corpus, jobs, line_dedup
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, words
@@ -91,3 +92,27 @@ def test_the_ready_made_job_runs_no_python_on_the_executors(spark, tmp_path, mon
     cleaned = spark.read.parquet(str(tmp_path / "cleaned")).collect()
     found = {row.doc_id: (row.text, row.removed_lines) for row in cleaned}
     assert found == plain_removal(texts, Fraction("0.8"))
+
+
+def test_the_first_of_equal_lines_is_found_without_sorting(spark, monkeypatch):
+    def materialize_and_record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return usual_materialize(rows)
+
+    plans, usual_materialize = [], line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", materialize_and_record)
+    lines = [(2, 0, 7, 7), (1, 5, 7, 7), (1, 3, 7, 7), (1, 0, 7, 8)]
+    hashed = spark.createDataFrame(lines, ["doc_id", "line_no", "digest_high", "digest_low"])
+    counted = line_dedup._with_copies(hashed).collect()
+
+    found = {(row.doc_id, row.line_no): (row.copies, row.is_first) for row in counted}
+    assert found == {(2, 0): (3, False), (1, 5): (3, False), (1, 3): (3, True), (1, 0): (1, True)}
+    assert plans and "SortAggregate" not in " ".join(plans)
+
+
+def test_a_word_is_found_whatever_character_starts_the_text(spark):
+    starts = [chr(n) for n in (*range(35), 0x7F, 0x85, 0xA0, 0x2003, 0x1F600)]
+    texts = ["", *starts, *(f"{start} a" for start in starts)]
+    rows = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
+    found = [row[0] for row in rows.select(corpus.has_word(F.col("text"))).collect()]
+    assert found == [*(bool(words(text)) for text in texts), None]
