@@ -29,15 +29,23 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def words(text: Column, *, is_line: bool = False) -> Column:
-    """The runs of characters other than ASCII white space, in order. A line has no line feed."""
+def words(text: Column) -> Column:
+    """The runs of characters other than ASCII white space, in order."""
     # Searching and splitting at one fixed character runs no regular expression.
-    has_rare_spaces = reduce(operator.or_, map(text.contains, _RARE_SPACES))
-    spaced = text if is_line else F.replace(text, F.lit("\n"), F.lit(" "))
-    parts = F.when(has_rare_spaces, F.split(text, r"\s")).otherwise(F.split(spaced, " "))
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    parts = F.when(_has_rare_spaces(text), F.split(text, r"\s")).otherwise(F.split(spaced, " "))
     return F.array_remove(parts, "")
 
 
+def with_plain_spaces(line: Column) -> Column:
+    """A line, which has no line feed, with a space for each ASCII white space character."""
+    return F.when(_has_rare_spaces(line), F.regexp_replace(line, r"\s", " ")).otherwise(line)
+
+
+def _has_rare_spaces(text: Column) -> Column:
+    return reduce(operator.or_, map(text.contains, _RARE_SPACES))
+
+
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
     # All white space sorts before "!", so the first byte mostly tells and nothing is decoded.

@@ -22,31 +22,43 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from playtally.functions.once import computed_once
 from playtally.llm import line_profiles
-from playtally.llm.corpus import broadcast_if_few, has_word, one_row_per_id, words
+from playtally.llm.corpus import broadcast_if_few, has_word, one_row_per_id, with_plain_spaces
 from playtally.llm.scratch import scratch_tables
 from playtally.storage.folders import materialize
 
 _LINE = ["doc_id", "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 
-# Words are counted in a hash table that every task gets: a page for so many lines, 64 MB at most.
+# All that the filters need to know of a posting.
+_SKETCH = ["token", "after", "after_line", "half", "bitmap", "size", "pos"]
+
+# Words are counted in a hash table that every task gets: a page for so many lines, 8 MB at most.
 _PAGE_SLOTS, _LINES_PER_PAGE, _MAX_PAGES = 1024, 4096, 8192
 
+# The table is collected in this many parts, few enough for Spark to group them without a sort.
+_TABLE_PARTS = 64
+
 # A word's level is twice the binary logarithm of the number of lines that hold it. Up to the first
 # level, 16,384 lines, one task may join all its postings. The second level is that of 64 lines.
 _MAX_UNSPLIT_LEVEL, _NEIGHBOURHOOD_LEVEL = 28, 12
 
+# Up to this level, 1,024 lines, a posting may search its whole list for a line that is new to it.
+_MAX_SEARCHED_LEVEL = 20
+
 # From this many words on, a line's bitmap has 128 bits rather than 64.
 _LONG_LINE_WORDS = 80
 
 # The few lines that have a candidate get a finer bitmap, in these 64-bit columns.
 _FINE_BITMAP = [f"fine_{part}" for part in range(8)]
 
+_ADAPTIVE_PLANS = "spark.sql.adaptive.enabled"
+
 
 def remove_duplicate_lines(
     docs: DataFrame, threshold: float = 0.8, *, native: bool = True
@@ -96,7 +108,7 @@ def duplicate_lines(docs: DataFrame, threshold: float = 0.8, *, native: bool = T
         n_suspects = suspects.count()
         texts = stored(_with_texts(suspects, n_suspects, docs))
         finer = broadcast_if_few(_fine_bitmaps(texts), 4 * n_suspects)
-        live = stored(live.drop("bitmap", "half").join(finer, _LINE))
+        live = stored(live.join(finer, _LINE))
 
         matched = stored(_verified(_best_guesses(live, jaccard), texts, jaccard))
         unmatched = live.join(broadcast_if_few(matched, matched.count()), _LINE, "left_anti")
@@ -128,6 +140,11 @@ class _Jaccard:
     def _prefix(size: Column, shared: int, of: int) -> Column:
         return F.call_function("div", size.cast("long") * (of - shared), F.lit(of)).cast("int") + 1
 
+    def most_unshared(self, size: Column) -> Column:
+        """In how many words a set can differ from a match that is no larger."""
+        spare = size.cast("long") * (2 * (self.denominator - self.numerator))
+        return F.call_function("div", spare, F.lit(self.denominator + self.numerator))
+
     def may_match(self, unshared: Column) -> Column:
         """The filters on postings ``a`` and ``b`` of lines with at least ``unshared`` words."""
         size_sum = F.col("a.size") + F.col("b.size")
@@ -138,11 +155,25 @@ class _Jaccard:
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame, array: str) -> Iterator[DataFrame]:
+    """Keep rows of numbers and one ``array``, which is read only where it is used."""
+    # Spark tries to compress each plain column, which is lost on hashes, but leaves a struct alone.
+    packed = rows.select(F.struct(*rows.drop(array).columns).alias("numbers"), array)
     try:
-        yield rows.persist()
+        yield packed.persist().select("numbers.*", array)
     finally:
-        rows.unpersist()
+        packed.unpersist()
+
+
+@contextmanager
+def _fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Suspend adaptive planning, which never reuses a shuffle of cached rows."""
+    setting = spark.conf.get(_ADAPTIVE_PLANS)
+    spark.conf.set(_ADAPTIVE_PLANS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE_PLANS, setting)
 
 
 @contextmanager
@@ -155,19 +186,26 @@ def _profiled_lines(
     worded = lines.where(has_word(line)).select("*", *digest)
     if not native:
         threshold = Fraction(jaccard.numerator, jaccard.denominator)
-        with _cached(line_profiles.profiled(worded, threshold, _LONG_LINE_WORDS)) as profiles:
+        profiled = line_profiles.profiled(worded, threshold, _LONG_LINE_WORDS)
+        with _cached(profiled, "prefix") as profiles:
             counted = _with_copies(profiles)
             yield counted, counted.where("is_first")
         return
-    hashes = F.transform(F.array_distinct(words(line, is_line=True)), lambda word: F.hash(word))
-    with _cached(worded.withColumn("hashes", hashes).drop("line")) as hashed:
+    # The argument of a transform is not compiled, so white space is evened out in a step before.
+    spaced = worded.select(*_LINE, *_DIGEST, computed_once(with_plain_spaces(line)).alias("line"))
+    hashes = F.transform(_distinct_words(line), lambda word: F.hash(word))
+    with _cached(spaced.withColumn("hashes", hashes).drop("line"), "hashes") as hashed:
         counted = _with_copies(hashed)
         n_pages = min(2 ** (hashed.count() // _LINES_PER_PAGE).bit_length(), _MAX_PAGES)
         firsts = counted.where("is_first").withColumn("levels", _levels(hashed, n_pages))
-        with _cached(_profiles(firsts, n_pages, jaccard)) as profiles:
+        with _cached(_profiles(firsts, n_pages, jaccard), "prefix") as profiles:
             yield counted, profiles
 
 
+def _distinct_words(plainly_spaced: Column) -> Column:
+    return F.array_except(F.split(plainly_spaced, " "), F.lit([""]))
+
+
 def _with_copies(hashed: DataFrame) -> DataFrame:
     """Add the number of ``copies`` of each line's text and whether it ``is_first`` among them."""
     tallies = [F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")]
@@ -186,29 +224,26 @@ def _with_copies(hashed: DataFrame) -> DataFrame:
 
 
 def _levels(hashed: DataFrame, n_pages: int) -> Column:
-    """A subquery for the array of every slot's level over all lines, in a token's high half."""
-    spark = hashed.sparkSession
+    """A subquery for the array of ``2 * level + 1`` of every slot, counted over all lines.
+
+    With one byte a slot, the array stays in the processor's cache while words are looked up.
+    """
+    spark, n_slots = hashed.sparkSession, n_pages * _PAGE_SLOTS
+    # Every slot is counted once more, so that none is missing from the array.
+    start = F.col("id").cast("int")
+    slots = spark.range(0, n_slots, _PAGE_SLOTS).select(F.sequence(start, start + _PAGE_SLOTS - 1))
     # A task fills the same small table however much it reads, so fewer tasks shuffle less.
-    all_words = hashed.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("hashes"))
+    padded = hashed.coalesce(spark.sparkContext.defaultParallelism).select("hashes").union(slots)
+    all_words = padded.select(F.explode("hashes"))
     counts = all_words.groupBy(_slot(F.col("col"), n_pages).alias("slot")).count()
-    level = F.shiftleft(F.ceil(2 * F.log2("count")), 32) + 2**31
-    entry = F.struct((F.col("slot") % _PAGE_SLOTS).alias("at"), level.alias("level"))
-    entries = F.col("entries")
-
-    def with_gap_before(this: Column, number: Column) -> Column:
-        gap = this["at"] - F.coalesce(F.get(entries, number - 1)["at"], F.lit(-1))
-        return F.array_repeat(this["level"], gap)
-
-    blank = F.array_repeat(F.lit(0).cast("long"), _PAGE_SLOTS)
-    filled = F.concat(F.flatten(F.transform(entries, with_gap_before)), blank)
-    levels = F.coalesce(F.slice(filled, 1, _PAGE_SLOTS), blank)
-    pages = (
-        counts.groupBy(F.floor(F.col("slot") / _PAGE_SLOTS).alias("id"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .join(spark.range(n_pages), "id", "right")
-        .select(F.struct("id", levels.alias("levels")).alias("page"))
+    level = F.expr("int(least(ceil(2 * log2(greatest(count - 1, 1))), 63))")
+    entries = F.sort_array(F.collect_list(F.shiftleft("slot", 7) + 2 * level + 1))
+    levels = F.transform(entries, lambda entry: entry.bitwiseAND(127).cast("byte"))
+    parts = counts.groupBy(F.floor(F.col("slot") / (n_slots // _TABLE_PARTS)).alias("part")).agg(
+        levels.alias("levels")
     )
-    return pages.agg(F.flatten(F.sort_array(F.collect_list("page"))["levels"])).scalar()
+    in_order = F.sort_array(F.collect_list(F.struct("part", "levels")))
+    return parts.agg(F.flatten(in_order["levels"])).scalar()
 
 
 def _slot(word_hash: Column, n_pages: int) -> Column:
@@ -228,7 +263,9 @@ def _profiles(lines: DataFrame, n_pages: int, jaccard: _Jaccard) -> DataFrame:
 
     def token(word_hash: Column) -> Column:
         # Spark sorts several times faster when it knows that no element is null.
-        return F.coalesce(F.col("levels")[_slot(word_hash, n_pages)], F.lit(0)) + word_hash
+        entry = F.coalesce(F.col("levels")[_slot(word_hash, n_pages)].cast("long"), F.lit(0))
+        # The entry's lowest bit makes up for the hash's sign.
+        return F.shiftleft(entry, 31) + word_hash
 
     def bitmap(bit: Callable[[Column], Column]) -> Column:
         def toggle(bits: Column, word_hash: Column) -> Column:
@@ -248,36 +285,59 @@ def _profiles(lines: DataFrame, n_pages: int, jaccard: _Jaccard) -> DataFrame:
     )
 
 
+def _postings(profiles: DataFrame) -> DataFrame:
+    """A row for each token of a prefix. It comes ``after`` a token or the start of its line."""
+    previous = F.when(_level() <= _MAX_SEARCHED_LEVEL, F.get("prefix", F.col("pos") - 1))
+    kind = "long" if isinstance(profiles.schema["doc_id"].dataType, IntegralType) else "string"
+    return (
+        profiles.select("*", F.posexplode("prefix").alias("pos", "token"))
+        .withColumn("after", F.coalesce(previous.cast(kind), F.col("doc_id").cast(kind)))
+        .withColumn("after_line", F.when(previous.isNull(), F.col("line_no") + 1).otherwise(0))
+        .select(*_LINE, "copies", *_SKETCH)
+    )
+
+
 def _live_postings(
     profiles: DataFrame, jaccard: _Jaccard, stored: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The postings that pass the filters with some other line, and all those of hot words."""
-    tokens = F.posexplode("prefix").alias("pos", "token")
-    postings = profiles.select(*_LINE, "copies", "size", "bitmap", "half", tokens)
-    is_hot = _level() > _MAX_UNSPLIT_LEVEL
+    """The postings that pass the filters with some other line, and all those of hot words.
+
+    Two lines need to meet only at the first word that they share, so postings that follow the same
+    word pass each other by. Near copies then leave one or two postings each, not a whole prefix.
+    """
+    postings, is_hot = _postings(profiles), _level() > _MAX_UNSPLIT_LEVEL
     probes = postings.where(~is_hot)
-    index = probes.where(F.col("pos") < jaccard.indexing_prefix(F.col("size")))
-    in_half = F.expr("coalesce(a.half ^ b.half, 0)")
-    in_other_half = F.expr("a.bitmap ^ b.bitmap").bitwiseXOR(in_half)
+    in_all, in_half = F.expr("a.bitmap ^ b.bitmap"), F.expr("coalesce(a.half ^ b.half, 0)")
+    same_token = F.col("a.token") == F.col("b.token")
     meets_smaller = (
-        (F.col("a.token") == F.col("b.token"))
-        & jaccard.may_match(F.bit_count(in_half) + F.bit_count(in_other_half))
-        & F.expr("(b.size, b.doc_id, b.line_no) < (a.size, a.doc_id, a.line_no)")
+        (F.bit_count(in_all) <= F.col("a.most_unshared"))
+        & (F.col("b.size") <= F.col("a.size"))
+        & jaccard.may_match(F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half)))
+        & F.expr("a.after != b.after OR a.after_line != b.after_line")
     )
-    larger = stored(probes.alias("a").join(index.alias("b"), meets_smaller, "left_semi"))
-    wanted = broadcast_if_few(larger, larger.count())
-    smaller = index.alias("b").join(wanted.alias("a"), meets_smaller, "left_semi")
-    return stored(larger.unionByName(smaller).distinct().union(postings.where(is_hot)))
+
+    # Both sides read the same shuffle: Spark cannot move the join or the filter in front of it.
+    sketches, size = probes.select(_SKETCH).repartition("token"), F.col("size")
+    a = sketches.withColumn("most_unshared", computed_once(jaccard.most_unshared(size))).alias("a")
+    is_indexed = computed_once(F.col("pos") < jaccard.indexing_prefix(size))
+    b = sketches.withColumn("is_indexed", is_indexed).where("is_indexed").alias("b")
+    with _fixed_plans(profiles.sparkSession):
+        larger = stored(a.join(b.hint("merge"), same_token & meets_smaller, "left_semi"))
+
+    wanted = broadcast_if_few(larger, larger.count()).alias("a")
+    is_itself = F.expr(" AND ".join(f"a.{name} <=> b.{name}" for name in _SKETCH))
+    met = probes.alias("b").join(wanted, same_token & (is_itself | meets_smaller), "left_semi")
+    return stored(met.union(postings.where(is_hot)).drop("after", "after_line", "bitmap", "half"))
 
 
 def _with_texts(wanted: DataFrame, n_wanted: int, docs: DataFrame) -> DataFrame:
-    """Add the ``line`` itself to some line numbers. Only their documents are split."""
+    """Add the plainly spaced ``line`` to some line numbers. Only their documents are split."""
     numbers = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("nos"))
     return (
         docs.join(broadcast_if_few(numbers, n_wanted), "doc_id")
         .select("doc_id", "nos", computed_once(F.split("text", "\n")).alias("lines"))
         .select("doc_id", "lines", F.explode("nos").alias("line_no"))
-        .select(*_LINE, F.col("lines")[F.col("line_no")].alias("line"))
+        .select(*_LINE, with_plain_spaces(F.col("lines")[F.col("line_no")]).alias("line"))
     )
 
 
@@ -287,7 +347,8 @@ def _fine_bitmaps(texts: DataFrame) -> DataFrame:
     part = F.pmod(F.shiftright(word_hash, 6), F.lit(len(_FINE_BITMAP)))
     parts = [F.bit_or(F.when(part == n, bit).otherwise(0)) for n in range(len(_FINE_BITMAP))]
     return (
-        texts.select(*_LINE, F.explode(words(F.col("line"), is_line=True)).alias("word"))
+        texts.select(*_LINE, F.explode(F.split("line", " ")).alias("word"))
+        .where(F.col("word") != "")
         .withColumn("hash", F.hash(F.xxhash64("word")))
         .groupBy(_LINE)
         .agg(*parts)
@@ -300,8 +361,14 @@ def _unshared_words() -> Column:
     return sum(F.expr(f"bit_count(a.{part} ^ b.{part})") for part in _FINE_BITMAP)
 
 
+def _named(side: str) -> list[str]:
+    return [f"{side}_{name}" for name in _LINE]
+
+
 def _pair() -> list[Column]:
-    return [F.struct(f"{side}.doc_id", f"{side}.line_no").alias(side) for side in "ab"]
+    # Spark sorts and groups plain columns much faster than structs.
+    lines = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in _LINE]
+    return [*lines, F.expr("a.size + b.size AS size_sum")]
 
 
 def _is_earlier_candidate(jaccard: _Jaccard) -> Column:
@@ -328,12 +395,14 @@ def _best_guesses(live: DataFrame, jaccard: _Jaccard) -> DataFrame:
         .agg(F.explode(F.array(*favourites)).alias("b"))
     )
     difference = _unshared_words() / F.expr("a.size + b.size")
+    guess = F.struct("difference", -F.col("copies"), *_named("b"), "size_sum")
     return (
         predecessors.union(postings.join(originals, "token"))
         .where(_is_earlier_candidate(jaccard))
-        .select(*_pair(), F.struct(difference, -F.col("b.copies")).alias("doubt"))
-        .groupBy("a")
-        .agg(F.min(F.struct("doubt", "b"))["b"].alias("b"))
+        .select(*_pair(), difference.alias("difference"), "b.copies")
+        .groupBy(_named("a"))
+        .agg(F.min(guess).alias("best"))
+        .select(*_named("a"), "best.*")
     )
 
 
@@ -352,15 +421,7 @@ def _earlier_candidates(probes: DataFrame, live: DataFrame, jaccard: _Jaccard) -
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines ``a`` of the pairs whose words really match."""
     for side in "ba":
-        side_texts = texts.select(F.struct(*_LINE).alias(side), F.col("line").alias(f"{side}_line"))
-        pairs = pairs.join(side_texts, side)
-    both = F.struct(*(words(F.col(f"{side}_line"), is_line=True).alias(side) for side in "ab"))
-    shared = F.size(F.array_intersect("words.a", "words.b")).cast("long")
-    either = F.size(F.array_union("words.a", "words.b")).cast("long")
-    return (
-        pairs.select("a", computed_once(both).alias("words"))
-        .where(shared * jaccard.denominator >= either * jaccard.numerator)
-        .select("a")
-        .distinct()
-        .select("a.*")
-    )
+        pairs = pairs.join(texts.toDF(*_named(side), f"{side}_line"), _named(side))
+    both, size_sum = F.concat_ws(" ", "a_line", "b_line"), F.col("size_sum")
+    shared = size_sum - F.size(_distinct_words(both))
+    return pairs.where(jaccard.allows(shared, size_sum)).select(_named("a")).distinct().toDF(*_LINE)

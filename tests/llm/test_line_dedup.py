@@ -116,3 +116,43 @@ def test_a_word_is_found_whatever_character_starts_the_text(spark):
     rows = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
     found = [row[0] for row in rows.select(corpus.has_word(F.col("text"))).collect()]
     assert found == [*(bool(words(text)) for text in texts), None]
+
+
+def live_postings(spark, lines):
+    """The live postings of some lines, and the plan of the join that looks for them."""
+
+    def stored(rows):
+        kept = spark.createDataFrame(rows.collect(), rows.schema)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    plans, jaccard = [], line_dedup._Jaccard(4, 5)
+    rows = [(doc_id, 0, line) for doc_id, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "doc_id long, line_no int, line string")
+    with line_dedup._profiled_lines(table, jaccard, True) as (_, profiles):
+        return line_dedup._live_postings(profiles, jaccard, stored).collect(), plans[0]
+
+
+def test_lines_of_the_same_words_meet_once_and_in_one_shuffle(spark):
+    tokens = [f"w{n}" for n in range(100)]
+    live, plan = live_postings(spark, [" ".join(tokens), "\t".join(tokens[::-1]), "other words"])
+    assert sorted((row.doc_id, row.pos) for row in live) == [(0, 0), (1, 0)]
+    assert re.search(r"ReusedExchange .* hashpartitioning\(token", plan)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_words_with_the_same_hash_still_count_as_two(spark):
+    vocabulary = spark.range(400_000).select(F.concat(F.lit("word"), "id").alias("word"))
+    groups = vocabulary.groupBy(F.hash("word")).agg(F.min("word"), F.max("word"))
+    _, one, other = groups.where("`min(word)` != `max(word)`").first()
+    lines = [f"{one} {other} a b", f"b\x0b{other}  {one} a c\r", f"{one} d", f"{other} d"]
+    found = line_dedup.duplicate_lines(documents(spark, dict(enumerate(lines))))
+    assert found.collect() == [(1, 0)]
+
+
+def test_text_ids_and_words_too_common_to_search_give_the_same_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MAX_SEARCHED_LEVEL", 11)
+    texts = {f"page-{doc_id}": text for doc_id, text in borderline_texts().items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {row.doc_id: row[1:3] for row in line_dedup.remove_duplicate_lines(docs).collect()}
+    assert found == plain_removal(texts, Fraction("0.8"))
