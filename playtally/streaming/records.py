@@ -1,5 +1,8 @@
 """Streams that pass live records on one by one."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +25,6 @@ from playtally.streaming.job import (
     table_folder,
 )
 
-# The copies of one record first meet in this many places.
-_COPY_SALTS = 64
-
 
 def clean_records(feed: DataFrame, folder: Location) -> StreamJob:
     """Append the scorable records, with null for non-finite numbers."""
@@ -54,7 +54,7 @@ def encode_records(feed: DataFrame, index: CategoryIndex, folder: Location) -> S
 def first_sightings(feed: DataFrame, folder: Location) -> StreamJob:
     """Append each distinct record in the batch that first brings it, however late its copies are.
 
-    The state holds a SHA-256 digest of each record. Copies are first dropped under several salts,
+    The state holds a SHA-256 digest of each record. Copies are first dropped where they are read,
     so that those of a very frequent record do not all go to one task.
     """
     # Adding zero turns -0.0 into 0.0, which JSON would tell apart.
@@ -63,13 +63,9 @@ def first_sightings(feed: DataFrame, folder: Location) -> StreamJob:
         for name in SALE_RECORD.names
     ]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-    salt = F.pmod(F.hash("file_id", "line_no"), F.lit(_COPY_SALTS))
-    new = (
-        with_finite_numbers(feed)
-        .select(*SALE_RECORD.names, digest.alias("digest"), salt.alias("salt"))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-    )
+    records = _without_nearby_copies(with_finite_numbers(feed).select(SALE_RECORD.names))
+    # Digests do not compress, so they route the records but become a column only after the shuffle.
+    new = records.repartition(digest).withColumn("digest", digest).dropDuplicates(["digest"])
     return append_to_folder(new.select(SALE_RECORD.names), folder, LARGE_STATE)
 
 
@@ -88,3 +84,18 @@ def listing_changes(feed: DataFrame, listings: DataFrame, folder: Location) -> S
 
     records = scorable(feed).select("file_id", "line_no", "game_rank", "global_sales")
     return for_each_batch(records, "append", compare, folder, table.read)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep the distinct rows of each Arrow batch, 10,000 rows by default, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such map-side step, and an aggregation, which has one,
+    would keep whole rows in its state.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

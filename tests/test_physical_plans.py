@@ -10,12 +10,13 @@ from playtally.model.scoring import score_records
 from playtally.operators.cleaning import complete_listings
 from playtally.operators.reconcile import merge_feed
 from playtally.plans import feed, history, market, predictions
-from playtally.schemas import MODEL_INPUTS, PREDICTION, TRAINING_COLUMNS
+from playtally.schemas import MODEL_INPUTS, PREDICTION, SALE_RECORD, TRAINING_COLUMNS
 from playtally.sources import tables
 from playtally.sources.csv_files import parse_feed_files
 from playtally.sources.tables import read_table, stream_table
 from playtally.streaming.job import append_to_folder
-from tests.support import plan_of, write_tables
+from playtally.streaming.records import first_sightings
+from tests.support import plan_of, record, write_tables
 
 REPORTS = [
     market.sales_by_year,
@@ -100,6 +101,23 @@ def test_a_hot_game_shrinks_before_the_merge_shuffles_it(spark, awkward_dir):
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_resent_records_shrink_before_their_only_shuffle(spark, tmp_path, folder):
+    copies = [record(n) for n in range(3000)]
+    data_dir = write_tables(tmp_path / "data", files=3, sale_feed=copies)
+    query = first_sightings(stream_table(spark, data_dir, "sale_feed"), folder).start("0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    execution = query._jsq.streamingQuery().lastExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == SALE_RECORD.names
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 3
+
+
 @pytest.mark.parametrize("job", REPORTS, ids=lambda job: job.__name__)
 def test_reports_use_no_single_task_no_cross_join_and_no_python(spark, awkward_dir, job):
     plan = plan_of(job(spark, awkward_dir))

@@ -1,9 +1,12 @@
 """Streams give the same result across batch cuts, restarts and a batch repeated after a crash."""
 
+import math
+
 import pytest
 
 from playtally.errors import StorageError
 from playtally.plans import streams
+from playtally.schemas import SALE_RECORD
 from playtally.sources.tables import stream_table
 from playtally.streaming import totals
 from playtally.streaming.job import append_to_folder
@@ -117,6 +120,20 @@ def test_records_that_differ_only_in_where_a_value_stands_are_all_new(spark, tmp
     assert streams.stream_drop_resent(spark, write_tables(tmp_path, sale_feed=records)).count() == 4
 
 
+def test_odd_records_and_repeated_ids_pass_once_across_a_restart(spark, tmp_path, folder):
+    records = [
+        record(1, **dict.fromkeys(SALE_RECORD.names)),
+        *(record(1, game_name=name) for name in (None, "", " ", "\u00e9", "e\u0301", "x" * 3000)),
+        *(record(2, global_sales=sales) for sales in (None, math.nan, math.inf, -math.inf)),
+    ]
+    job = streams.stream_drop_resent
+    for arrivals in (records * 2, [], records[::-1]):
+        data_dir = write_tables(tmp_path / "data", sale_feed=arrivals)
+        result = job(spark, data_dir, folder.uri)
+        assert result.count() == 8
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+
+
 def test_an_alert_needs_enough_rows_and_more_than_a_tenth_of_misses(spark, tmp_path):
     def hour(number, hits, misses):
         time = f"2025-03-03 {number:02d}:00:00"
