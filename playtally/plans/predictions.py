Count copies once in prediction_table_repair

Symptom: prediction_table_repair shuffled 108 MB to repair a table of 15 MB.
Evidence: The same scan and aggregation ran twice, for the replacement table (53 MB) and for the returned counts (54 MB). The first was also squeezed into the two tasks that write the compact files.
Fix: Stage the counted rows once as Parquet in spark.checkpoint.dir, which a cluster must therefore set, and read both the replacement table and the result from there.
Effect: at 1 GB of input CPU 247 -> 235 s, shuffle 1.13 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.62 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 812 -> 638 s, shuffle 6.72 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 3.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 261 -> 240 s, shuffle 1.10 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.59 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -14,7 +14,7 @@ from playtally.plans.modelling import model_location
 from playtally.sources.tables import read_table
 from playtally.storage.catalog import CatalogTable
 from playtally.storage.folders import job_folder
-from playtally.storage.tables import publish
+from playtally.storage.tables import publish, staged_table
 
 _log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def prediction_table_repair(
 ) -> DataFrame:
     """Write the predictions without repeated rows into few files; return each with its copies."""
     stored = read_table(spark, data_dir, "prediction_log")
-    counted, files = count_copies(stored), max(1, stored.count() // _ROWS_PER_FILE)
+    counted, files = staged_table(count_copies(stored)), max(1, stored.count() // _ROWS_PER_FILE)
     publish(counted.drop("copies").coalesce(files), job_folder(spark, output))
     return counted
 

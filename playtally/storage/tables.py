@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from playtally.errors import InputNotFoundError
 from playtally.storage.commits import CommittedFolder
-from playtally.storage.folders import Location
+from playtally.storage.folders import Location, job_folder
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,6 +26,17 @@ def small_table(spark: SparkSession, columns: str, rows: Sequence[Mapping]) -> D
     return spark.createDataFrame(pa.table(values), schema) if rows else empty_table(spark, schema)
 
 
+def staged_table(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet files in the shared folder, and return them as stored.
+
+    Unlike the checkpoint of ``materialize``, the files are compressed, which suits wide rows.
+    """
+    spark = rows.sparkSession
+    folder = job_folder(spark)
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
 def namespace_of(root: Location) -> str:
     """The catalog namespace that belongs to an output folder."""
     return f"playtally_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}"

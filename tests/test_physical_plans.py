@@ -118,6 +118,10 @@ def test_resent_records_shrink_before_their_only_shuffle(spark, tmp_path, folder
     assert state.customMetrics["numDroppedDuplicateRows"] < 3
 
 
+def test_the_repair_does_not_count_copies_again_for_its_result(spark, awkward_dir):
+    assert "Exchange" not in plan_of(predictions.prediction_table_repair(spark, awkward_dir))
+
+
 @pytest.mark.parametrize("job", REPORTS, ids=lambda job: job.__name__)
 def test_reports_use_no_single_task_no_cross_join_and_no_python(spark, awkward_dir, job):
     plan = plan_of(job(spark, awkward_dir))

@@ -1,6 +1,7 @@
 """What the batch jobs write beside their results, their parameters, and their estimates."""
 
 import bisect
+import math
 import random
 from collections import defaultdict
 
@@ -91,6 +92,21 @@ def test_the_repaired_table_is_compact_and_needs_no_repair(spark, awkward_dir, f
     assert count_copies(repaired).where("copies > 1").isEmpty()
 
 
+def test_the_repair_counts_copies_of_odd_rows(spark, tmp_path, folder):
+    blank = {"game_name": None, "transaction_time": None}
+    log = [prediction(**blank, real_sales=sales) for sales in (None, math.nan, math.inf, 0.0, -0.0)]
+    log += [prediction(game_name=name) for name in ("", "", " ")]
+    data_dir = write_tables(tmp_path / "data", files=2, prediction_log=log)
+    counted = predictions.prediction_table_repair(spark, data_dir, folder.uri)
+    assert rows_of(counted, "game_name", "real_sales", "copies") == [
+        (None, None, 3),
+        (None, 0.0, 2),
+        ("", 1.0, 2),
+        (" ", 1.0, 1),
+    ]
+    assert rows_of(read_published(folder)) == rows_of(counted, *PREDICTION.names)
+
+
 def test_faulty_files_are_set_aside_whole(spark, awkward_dir, folder):
     feed.feed_file_validation(spark, awkward_dir, folder.uri)
     faulty = f"""SELECT feed_files.*, status FROM feed_files
