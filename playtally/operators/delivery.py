Book waits by the hour in scoring_backlog_by_hour

Symptom: scoring_backlog_by_hour shuffled 115 MB for 79 MB of input, more of it after its join than for it.
Evidence: The three shuffles by time wrote 50, 10 and 8 MB. Each of 1.8 million instants carried four wait figures that are only needed per hour.
Fix: Book each wait at the start of its hour, where it is summed before any shuffle. All other instants carry only their change of backlog.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 334 -> 341 s, shuffle 1.29 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 386 MB; at 6 GB of input CPU 1143 -> 950 s, shuffle 8.37 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.45 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 332 -> 335 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 386 MB.

@@ -80,9 +80,11 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     arrived = F.col("arrived_at")
     first_scored = stored.groupBy(RECORD_KEY).agg(F.min("scored_at").alias("scored_at"))
     scored = F.greatest(arrived, "scored_at")
+    # Waits are booked at their hour's start, so all other instants carry only a change of backlog.
     events = F.array(
-        F.struct(arrived.alias("time"), seconds_between(arrived, scored).alias("wait")),
-        F.struct(scored.alias("time"), F.lit(None).cast("double").alias("wait")),
+        _event(arrived, change=F.when(arrived.isNotNull(), 1).otherwise(-1)),
+        _event(scored, change=-1),
+        _event(start_of(arrived, 3600), wait=seconds_between(arrived, scored)),
     )
     wait = F.col("wait")
     instants = (
@@ -94,7 +96,7 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
             F.count_if(wait > SLOW_SECONDS).alias("slow"),
             F.sum(wait.cast("decimal(18,6)")).alias("total_wait"),
             F.max(wait).alias("max_wait"),
-            (2 * F.count(wait) - F.count("*")).alias("change"),
+            F.sum("change").alias("change"),
         )
         .withColumn("peak", F.col("change"))
     )
@@ -112,6 +114,12 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _event(time: Column, change: Column | int = 0, wait: Column | None = None) -> Column:
+    return F.struct(
+        time.alias("time"), F.lit(change).alias("change"), F.lit(wait).cast("double").alias("wait")
+    )
+
+
 def _backlog_before(in_order: Window) -> Column:
     return F.sum("change").over(in_order) - F.col("change")
 

@@ -126,6 +126,22 @@ def plan_of(result):
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_by(result, column):
+    """Run a query; give the rows and bytes of the shuffles whose key begins with this column."""
+    result.collect()
+    rows = size = 0
+    nodes = [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.simpleString(10).startswith(f"Exchange hashpartitioning({column}#"):
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+            size += node.metrics().apply("shuffleBytesWritten").value()
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    return rows, size
+
+
 def _arrow_table(schema, rows):
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

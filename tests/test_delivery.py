@@ -1,5 +1,6 @@
 """Auditing and mending the predictions table against the feed."""
 
+import random
 from datetime import datetime, timedelta
 
 from playtally.model.scoring import score_records
@@ -7,7 +8,26 @@ from playtally.plans import predictions, predictions_sql
 from playtally.plans.shared_sql import FEED
 from playtally.sources.tables import read_table
 from playtally.storage.tables import read_published
-from tests.support import assert_matches_sql, prediction, record, rows_of, write_tables
+from tests.support import assert_matches_sql, prediction, record, rows_of, shuffled_by, write_tables
+
+MORNING = datetime(2025, 3, 24, 10)
+
+
+def backlog_of(spark, data_dir, arrivals, scorings):
+    """The hourly backlog of ``(file_id, line_no, seconds after MORNING)`` rows."""
+
+    def at(seconds):
+        return None if seconds is None else MORNING + timedelta(seconds=seconds)
+
+    data_dir = write_tables(
+        data_dir,
+        sale_feed=[record(file, line, arrived_at=at(time)) for file, line, time in arrivals],
+        scored_feed=[
+            prediction(file_id=file, line_no=line, scored_at=at(time))
+            for file, line, time in scorings
+        ],
+    )
+    return predictions.scoring_backlog_by_hour(spark, data_dir)
 
 
 def test_reconciling_keeps_first_estimates_and_scores_the_rest(
@@ -52,3 +72,24 @@ def test_a_backlog_counts_at_an_hours_start_unless_it_ends_just_then(spark, tmp_
         (at(60), 3, 660.0, 2),
         (at(120), 1, 0.0, 2),
     ]
+
+
+def test_the_backlog_with_null_keys_repeated_ids_and_unmatched_rows(spark, tmp_path):
+    null_keys = [(None, 2, 0), (1, None, 0), (None, None, 0)]
+    arrivals = [(1, 2, 0), (1, 2, 0), (1, 2, 4), (1, 3, 0), (1, -1, 1), (2, 2**31 - 1, 2)]
+    scorings = [(1, 2, 9), (1, 2, 8), (1, 2, None), (1, 4, 3), (1, -1, None), (2, 2**31 - 1, 7)]
+    hours = backlog_of(spark, tmp_path, arrivals + null_keys, scorings + null_keys)
+    assert rows_of(hours) == [(MORNING, 5, 2, 5.0, 8.0, 4)]
+
+
+def test_a_record_without_an_arrival_time_is_in_no_hour(spark, tmp_path):
+    hours = backlog_of(spark, tmp_path, [(1, 2, 0), (1, 3, None)], [(1, 2, 3), (1, 3, 9)])
+    assert rows_of(hours, "hour_start", "records", "max_wait") == [(MORNING, 1, 3.0)]
+
+
+def test_the_backlogs_instants_are_shuffled_without_their_waits(spark, tmp_path):
+    chance = random.Random(1)
+    arrivals = [(n, 2, chance.uniform(0, 3600)) for n in range(5000)]
+    scorings = [(file, line, time + chance.uniform(0, 9)) for file, line, time in arrivals]
+    rows, size = shuffled_by(backlog_of(spark, tmp_path, arrivals, scorings), "time")
+    assert size < 20 * rows
