Keep a file's records together in scoring_backlog_by_hour

Symptom: scoring_backlog_by_hour still shuffled 79 MB, although it needs only three columns of each table.
Evidence: The join on file and line wrote 46 MB and scattered each file over all tasks, so 1.8 million rows were then shuffled for 0.3 million instants.
Fix: Match arrivals and predictions in one shuffle by file and block of lines. Repeats in the busiest files, of which at most 10,000 ids are broadcast, are reduced first, so a record stored very often is still no hot key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 334 -> 341 s, shuffle 1.29 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 386 MB; at 6 GB of input CPU 1143 -> 950 s, shuffle 8.37 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.45 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 332 -> 335 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 386 MB.

@@ -1,7 +1,7 @@
 """Whether every feed record reached the predictions table, once and in time.
 
-A stored prediction belongs to the feed record with its ``file_id`` and ``line_no``. Predictions are
-first reduced to one row for each record, so a record that was stored very often is no hot key.
+A stored prediction belongs to the feed record with its ``file_id`` and ``line_no``. Those of a
+record that was stored very often are first reduced to one row, so that it is no hot key.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,12 @@ RECORD_KEY = ["file_id", "line_no"]
 # A record is slow if it waits for more than one trigger of the scoring stream.
 SLOW_SECONDS = 5
 
+# A file's lines stay together in blocks of this many, so that a huge file still spreads over tasks.
+_BLOCK_LINES = 4096
+
+# The ids of at most this many files are broadcast, whatever the size of the tables.
+_MAX_BUSY_FILES = 10_000
+
 
 def daily_losses(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """For each day of arrival, the scorable records that were ``lost`` or ``doubled``.
@@ -78,7 +84,6 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     were never scored count nowhere, and one that was stamped before it arrived waited no time.
     """
     arrived = F.col("arrived_at")
-    first_scored = stored.groupBy(RECORD_KEY).agg(F.min("scored_at").alias("scored_at"))
     scored = F.greatest(arrived, "scored_at")
     # Waits are booked at their hour's start, so all other instants carry only a change of backlog.
     events = F.array(
@@ -88,7 +93,7 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
     wait = F.col("wait")
     instants = (
-        feed.join(first_scored, RECORD_KEY)
+        _scored_arrivals(feed, stored)
         .select(F.inline(events))
         .groupBy("time")
         .agg(
@@ -114,6 +119,44 @@ def hourly_backlog(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _scored_arrivals(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``arrived_at`` and the earliest ``scored_at`` of each record that has a prediction.
+
+    A file's records mostly share their times. Kept together, they compress well and merge into few
+    instants within one task, whereas a join on the record key would scatter them over all tasks.
+    """
+    time, is_stored = F.col("time"), F.col("is_stored")
+    arrivals = feed.select(*RECORD_KEY, F.col("arrived_at").alias("time"))
+    rows = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
+        _scorings(stored).withColumn("is_stored", F.lit(True))
+    )
+    block = F.floor(F.col("line_no") / _BLOCK_LINES)
+    same_record = Window.partitionBy("file_id", block, "line_no")
+    return (
+        rows.where("file_id IS NOT NULL AND line_no IS NOT NULL")
+        .repartition("file_id", block)
+        .select(
+            time.alias("arrived_at"),
+            F.min(F.when(is_stored, time)).over(same_record).alias("scored_at"),
+            (~is_stored & F.max(is_stored).over(same_record)).alias("is_scored_arrival"),
+        )
+        .where("is_scored_arrival")
+        .select("arrived_at", "scored_at")
+    )
+
+
+def _scorings(stored: DataFrame) -> DataFrame:
+    """Each prediction's record and ``time``; in the busiest files, only each record's earliest.
+
+    Any other file has at most a block's worth of rows, or a tiny share of all, and so no hot key.
+    """
+    rows = stored.select(*RECORD_KEY, F.col("scored_at").alias("time"))
+    sizes = rows.groupBy("file_id").count().where(F.col("count") > _BLOCK_LINES)
+    busiest = F.broadcast(sizes.orderBy(F.desc("count"), "file_id").limit(_MAX_BUSY_FILES))
+    busy, others = (rows.join(busiest, "file_id", how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(busy.groupBy(RECORD_KEY).agg(F.min("time").alias("time")))
+
+
 def _event(time: Column, change: Column | int = 0, wait: Column | None = None) -> Column:
     return F.struct(
         time.alias("time"), F.lit(change).alias("change"), F.lit(wait).cast("double").alias("wait")

@@ -3,7 +3,10 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from playtally.model.scoring import score_records
+from playtally.operators import delivery
 from playtally.plans import predictions, predictions_sql
 from playtally.plans.shared_sql import FEED
 from playtally.sources.tables import read_table
@@ -93,3 +96,23 @@ def test_the_backlogs_instants_are_shuffled_without_their_waits(spark, tmp_path)
     scorings = [(file, line, time + chance.uniform(0, 9)) for file, line, time in arrivals]
     rows, size = shuffled_by(backlog_of(spark, tmp_path, arrivals, scorings), "time")
     assert size < 20 * rows
+
+
+def test_a_files_records_merge_before_their_instants_are_shuffled(spark, tmp_path):
+    arrivals = [(file, line, 10 * file) for file in range(20) for line in range(2, 32)]
+    scorings = [(file, line, time + 3) for file, line, time in arrivals]
+    rows, _ = shuffled_by(backlog_of(spark, tmp_path, arrivals, scorings), "time")
+    assert 0 < rows <= 3 * 20
+
+
+@pytest.mark.parametrize("busy_files", [1, 2])
+def test_a_record_stored_very_often_shrinks_before_it_meets_its_arrival(
+    spark, tmp_path, monkeypatch, busy_files
+):
+    monkeypatch.setattr(delivery, "_BLOCK_LINES", 4)
+    monkeypatch.setattr(delivery, "_MAX_BUSY_FILES", busy_files)
+    arrivals = [(1, 3, 0), (1, 4, 0), (2, 2, 0), (3, 2, 0)]
+    scorings = [(1, 3, 1002 - n) for n in range(1000)] + [(2, 2, 6)] * 10 + [(1, 4, 1), (3, 2, 2)]
+    hours = backlog_of(spark, tmp_path, arrivals, scorings)
+    assert 0 < shuffled_by(hours, "file_id")[0] < 50
+    assert hours.collect() == [(MORNING, 4, 1, 3.0, 6.0, 4)]
